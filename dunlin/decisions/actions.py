@@ -26,11 +26,14 @@ def rank_actions(leads: DataFrame, prices: Mapping[str, float], model: Model) ->
 
     Of two actions that are worth the same, the cheaper comes first.
     """
-    offers = F.map_from_arrays(F.lit(list(prices)).cast("array<string>"), F.lit(list(prices.values())).cast("array<double>"))
+    offers = F.map_from_arrays(F.lit(list(prices)), F.lit(list(prices.values()))).cast("map<string, double>")
     scored = model.score(leads.select("*", F.explode(offers).alias(ACTION, "cost")))
-    due = recoverable(F.col("total_due"))
-    valued = scored.select(LEAD, ACTION, due.alias("due"), "cost", "score", (F.col("score") * due - F.col("cost")).alias("net"))
-    return valued.withColumn("action_rank", F.row_number().over(Window.partitionBy(LEAD).orderBy(F.desc("net"), "cost", ACTION)))
+    preference = Window.partitionBy(LEAD).orderBy(F.desc("net"), "cost", ACTION)
+    return (
+        scored.select(LEAD, ACTION, recoverable(F.col("total_due")).alias("due"), "cost", "score")
+        .withColumn("net", F.col("score") * F.col("due") - F.col("cost"))
+        .withColumn("action_rank", F.row_number().over(preference))
+    )
 
 
 def compare_policies(examples: DataFrame, leads: DataFrame, prices: Mapping[str, float], model: Model) -> DataFrame:
@@ -41,14 +44,14 @@ def compare_policies(examples: DataFrame, leads: DataFrame, prices: Mapping[str,
     """
     counted = examples.where(F.col(ACTION).isin(list(prices))).groupBy(LEAD, ACTION).count()
     demand = counted.groupBy(LEAD).agg(
-        F.sum("count").alias("of_lead"), F.map_from_entries(F.collect_list(F.struct(ACTION, "count"))).alias("of_action")
+        F.sum("count").alias("of_lead"),
+        F.map_from_entries(F.collect_list(F.struct(ACTION, "count"))).alias("of_action"),
     )
     ranked = rank_actions(leads.join(demand, LEAD, "semi"), prices, model).join(demand, LEAD)
 
-    weights = F.create_map(
-        F.lit("suggested"), F.try_element_at("of_action", ACTION),
-        F.lit("best"), F.when(F.col("action_rank") == 1, F.col("of_lead")),
-        F.concat(F.lit("always_"), ACTION), F.col("of_lead"),
+    weights = F.map_from_arrays(
+        F.array(F.lit("suggested"), F.lit("best"), F.concat(F.lit("always_"), ACTION)),
+        F.array(F.try_element_at("of_action", ACTION), F.when(F.col("action_rank") == 1, F.col("of_lead")), "of_lead"),
     )
     weight = F.col("weight")
     totals = ranked.select("*", F.explode(weights).alias("policy", "weight")).groupBy("policy").agg(
@@ -59,4 +62,5 @@ def compare_policies(examples: DataFrame, leads: DataFrame, prices: Mapping[str,
     policies = ["suggested", "best", *(f"always_{action}" for action in prices)]
     listed = small_table(examples.sparkSession, [(policy,) for policy in policies], "policy string")
     recovery, cost = F.col("expected_recovery"), F.col("total_cost")
-    return listed.join(totals, "policy", "left").fillna(0).withColumns({"net": recovery - cost, "roi": return_on_cost(recovery, cost)})
+    report = listed.join(totals, "policy", "left").fillna(0)
+    return report.withColumns({"net": recovery - cost, "roi": return_on_cost(recovery, cost)})

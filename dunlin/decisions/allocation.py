@@ -46,7 +46,9 @@ def budget_worklist(candidates: DataFrame, budget: float | None = None) -> DataF
     return ranked.withColumn("funded", F.col("running_cost") <= available).drop("whole_cost")
 
 
-def capacity_plan(candidates: DataFrame, call_share: Fraction = CALL_SHARE, visit_share: Fraction = VISIT_SHARE) -> DataFrame:
+def capacity_plan(
+    candidates: DataFrame, call_share: Fraction = CALL_SHARE, visit_share: Fraction = VISIT_SHARE
+) -> DataFrame:
     """At most one of the `profitable_actions` for each lead, when only a share of them can be called or visited.
 
     A scarce action's gain is what it nets beyond the lead's best unlimited one. Line the leads up by how much
@@ -60,9 +62,10 @@ def capacity_plan(candidates: DataFrame, call_share: Fraction = CALL_SHARE, visi
         _best_of(action == "visit").alias("visit"),
         _best_of(~action.isin("call", "visit")).alias("unlimited"),
     )
-    gains = options.withColumns(
-        {f"{kind}_gain": F.greatest(F.col(f"{kind}.net") - or_zero("unlimited.net"), F.lit(0.0)) for kind in ("call", "visit")}
-    ).withColumn("advantage", F.col("visit_gain") - F.col("call_gain"))
+    call_gain, visit_gain = (
+        F.greatest(F.col(kind)["net"] - or_zero("unlimited.net"), F.lit(0.0)) for kind in ("call", "visit")
+    )
+    gains = options.withColumns({"call_gain": call_gain, "visit_gain": visit_gain, "advantage": visit_gain - call_gain})
     line = pin(accumulate(gains, [], [F.desc("advantage"), LEAD], place=sum_before(F.lit(1))))
 
     leads = line.count()

@@ -12,7 +12,6 @@ from dunlin.functions.numbers import (
     finite,
     flag,
     is_probability,
-    or_zero,
     row_total,
     safe_rate,
     seeded_hash,

@@ -77,10 +77,15 @@ class UpliftStudy:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, settings: TreeSettings, baseline: str = BASELINE_ACTION, dearer: Sequence[str] = DEARER_ACTIONS
+        cls,
+        train: DataFrame,
+        settings: TreeSettings,
+        baseline: str = BASELINE_ACTION,
+        dearer: Sequence[str] = DEARER_ACTIONS,
     ) -> Self:
         """Learn from the enriched examples that have a valid target and one of the actions."""
-        usable = with_lead_folds(train.where(is_probability(F.col("target")) & F.col(ACTION).isin(baseline, *dearer)), folds=HALVES)
+        comparable = is_probability(F.col("target")) & F.col(ACTION).isin(baseline, *dearer)
+        usable = with_lead_folds(train.where(comparable), folds=HALVES)
         spread = usable.groupBy(ACTION).agg(F.count("*").alias("examples"), F.count_distinct("fold").alias("halves"))
         sizes = {row[ACTION]: row.examples for row in spread.collect() if row.halves == HALVES}
         if baseline not in sizes or len(sizes) < 2:
@@ -91,8 +96,8 @@ class UpliftStudy:
         arm = (F.array_position(F.lit(actions), F.col(ACTION)) - 1).cast("int")
         vectors = space.with_vector(usable).select("id", LEAD, "fold", arm.alias("arm"), "target", FEATURES)
         examples = arrange_for_training(vectors.where(F.col("arm") >= 0), sum(sizes.values()))
-        models = FoldModels.fit(examples, partial(_ActionModels.fit, arms=len(actions), settings=settings), folds=HALVES)
-        return cls(actions, space, examples, models)
+        learn = partial(_ActionModels.fit, arms=len(actions), settings=settings)
+        return cls(actions, space, examples, FoldModels.fit(examples, learn, folds=HALVES))
 
     def average(self) -> DataFrame:
         """For each dearer action, the plain `observed_difference` and the corrected `average_uplift`.
@@ -131,7 +136,11 @@ class UpliftStudy:
         scored = self._per_dearer_action(self.models.out_of_fold(self.space.with_vector(halved), "expected"))
         baseline, dearer = F.col("expected.outcome")[0], F.col("expected.outcome")[F.col("dearer_arm")]
         return scored.select(
-            LEAD, ACTION, baseline.alias("baseline_chance"), dearer.alias("action_chance"), (dearer - baseline).alias("uplift")
+            LEAD,
+            ACTION,
+            baseline.alias("baseline_chance"),
+            dearer.alias("action_chance"),
+            (dearer - baseline).alias("uplift"),
         )
 
     def _per_dearer_action(self, rows: DataFrame) -> DataFrame:

@@ -45,7 +45,10 @@ def feature_statistics(examples: DataFrame) -> DataFrame:
 
 def feature_auc(train: DataFrame) -> DataFrame:
     """How well each feature alone ranks successes, over all examples and for each action."""
-    values = long_form(train, ["suggested_action", "label"], numeric_features(train))
+    features = numeric_features(train)
+    # A row without a value counts for nothing, but keeps its feature in the report when there are no examples.
+    listed = small_table(train.sparkSession, [(name,) for name in features], "feature string")
+    values = union_all([long_form(train, ["suggested_action", "label"], features), listed])
     segmented = values.withColumn("segment", F.explode(F.array_distinct(F.array(F.lit(ALL), "suggested_action"))))
     return roc_auc(segmented.where(F.col("segment").isNotNull()), ["feature", "segment"], score="value")
 
@@ -90,7 +93,8 @@ def feature_drift(examples: DataFrame, categories: Sequence[str] = CATEGORIES) -
     number_bins = ranked.groupBy("feature", F.when(F.col("value").isNotNull(), cuts_below).alias("bin")).agg(
         *(F.sum(split).alias(split) for split in (TRAIN, TEST))
     )
-    text_bins = examples.unpivot("split", list(categories), "feature", "level").groupBy("feature", "level").agg(*per_split)
+    texts = examples.unpivot("split", list(categories), "feature", "level")
+    text_bins = texts.groupBy("feature", "level").agg(*per_split)
 
     binned = union_all([number_bins, text_bins]).withColumn("sizes", examples.agg(F.struct(*per_split)).scalar())
     before, after = (

@@ -24,7 +24,9 @@ def both_splits(train: DataFrame | None, test: DataFrame | None) -> DataFrame:
     sides = {split: side for split, side in ((TRAIN, train), (TEST, test)) if side is not None}
     shared = [name for name in common_columns(*sides.values()) if name != "target"]
     outcome = {TRAIN: ["target", threshold_label(F.col("target")).alias("label")], TEST: []}
-    return union_all(side.select(F.lit(split).alias("split"), *shared, *outcome[split]) for split, side in sides.items())
+    return union_all(
+        side.select(F.lit(split).alias("split"), *shared, *outcome[split]) for split, side in sides.items()
+    )
 
 
 def of_split(examples: DataFrame, split: str) -> DataFrame:

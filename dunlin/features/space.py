@@ -51,7 +51,7 @@ class FeatureSpace:
         """All numeric features of enriched examples, and a flag for every level of the categories in them."""
         features = [Feature(name) for name in numeric_features(examples)]
         if categories:
-            levels = category_values(examples, categories).distinct().orderBy("source_column", "level").take(MAX_LEVELS + 1)
+            levels = category_values(examples, categories).distinct().orderBy("level").take(MAX_LEVELS + 1)
             if len(levels) > MAX_LEVELS:
                 raise InputError(f"{', '.join(categories)} have over {MAX_LEVELS} levels; use integer codes instead")
             features += [Feature(*level) for level in levels]
@@ -105,9 +105,8 @@ class FeatureSpace:
 
     def unseen_levels(self) -> Column:
         """How many of the row's categories hold a value that has no flag."""
-        return row_total(
-            [flag(F.col(source).isNotNull() & ~F.col(source).isin(levels)) for source, levels in self._levels(CATEGORIES).items()]
-        )
+        known = self._levels(CATEGORIES).items()
+        return row_total([flag(F.col(source).isNotNull() & ~F.col(source).isin(levels)) for source, levels in known])
 
     def _levels(self, categories: Sequence[str]) -> dict[str, list[str]]:
         levels: dict[str, list[str]] = {source: [] for source in categories}

@@ -118,5 +118,6 @@ def _leaves(nodes: Sequence[Row], tree_weights: Sequence[float], fact_of: Sequen
             yield _Leaf(2 * tree_weights[node.tree] * node.prediction, path)
             continue
         for child, goes_left in ((by_id[node.tree, node.left], True), (by_id[node.tree, node.right], False)):
-            test = _Test(fact_of[node.feature_index], node.feature_index, node.threshold, goes_left, child.rows / node.rows)
+            share = child.rows / node.rows
+            test = _Test(fact_of[node.feature_index], node.feature_index, node.threshold, goes_left, share)
             pending.append((child, (*path, test)))

@@ -36,8 +36,9 @@ def predict_intents(callbacks: DataFrame, held_out_share: float = HELD_OUT_SHARE
     hashing = HashingTF(inputCol="terms", outputCol=FEATURES, numFeatures=HASHED_TERMS, binary=True)
     vectors = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
     intents = F.lit(taught)
-    model = NaiveBayes(smoothing=0.1).fit(vectors.where(teaches).withColumn("label", F.array_position(intents, tag) - 1))
-    return model.transform(vectors).select(*described, intents[F.col("prediction").cast("int")].alias("predicted_intent"))
+    labelled = vectors.where(teaches).withColumn("label", F.array_position(intents, tag) - 1)
+    predicted = NaiveBayes(smoothing=0.1).fit(labelled).transform(vectors)
+    return predicted.select(*described, intents[F.col("prediction").cast("int")].alias("predicted_intent"))
 
 
 def _distinct_transcripts(callbacks: DataFrame) -> DataFrame:

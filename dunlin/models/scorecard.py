@@ -39,5 +39,6 @@ def logistic_scorecard(train: DataFrame, space: FeatureSpace, penalty: float = P
         # With one label the best intercept is infinite; half an example of the other label keeps it finite.
         coefficients, intercept = np.zeros_like(center), math.log((positives + 0.5) / (examples - positives + 0.5))
 
-    rows = [*zip(space.names, center.tolist(), spread.tolist(), coefficients.tolist()), (INTERCEPT, None, None, intercept)]
+    rows = list(zip(space.names, center.tolist(), spread.tolist(), coefficients.tolist()))
+    rows.append((INTERCEPT, None, None, intercept))
     return small_table(train.sparkSession, rows, "feature string, center double, spread double, coefficient double")

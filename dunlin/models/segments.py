@@ -31,7 +31,9 @@ def assign_segments(profile: DataFrame, segments: int = SEGMENTS, seed: int = SE
     if leads < 2:
         return rates.withColumn("segment", F.lit(0))
     points = arrange_for_training(rates.withColumn(FEATURES, array_to_vector(F.array(*RESPONSE_RATES))), leads, LEAD)
-    learners = [KMeans(k=segments, seed=seed + start, maxIter=50, tol=1e-3, predictionCol="segment") for start in range(STARTS)]
+    learners = [
+        KMeans(k=segments, seed=seed + start, maxIter=50, tol=1e-3, predictionCol="segment") for start in range(STARTS)
+    ]
     models = concurrently(profile.sparkSession, lambda learner: learner.fit(points), learners)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop(FEATURES)

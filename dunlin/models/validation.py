@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -31,10 +32,10 @@ class FoldModels:
     column: str = "fold"
 
     @classmethod
-    def fit(cls, rows: DataFrame, learn: Callable[[DataFrame], Model], column: str = "fold", folds: int = FOLDS) -> Self:
-        """Train the folds side by side, so that one's tasks fill the gaps between another's stages."""
-        models = concurrently(rows.sparkSession, lambda fold: learn(rows.where(F.col(column) != fold)), range(folds))
-        return cls(models, column)
+    def fit(
+        cls, rows: DataFrame, learn: Callable[[DataFrame], Model], column: str = "fold", folds: int = FOLDS
+    ) -> Self:
+        return cls(_learn_without(rows, learn, column, range(folds)), column)
 
     def out_of_fold(self, rows: DataFrame, into: str = "score") -> DataFrame:
         """Score every training row with the model that held it out."""
@@ -88,19 +89,23 @@ def fit_early_stopped(rows: DataFrame, settings: TreeSettings, patience: int) ->
     trained again at greater length only if its curve was still rising; a fold that peaks early never pays
     for the whole budget.
     """
-    fold = F.col("fold")
     models: dict[int, BoostedTrees] = {}
     curves: dict[int, Curve] = {}
     rising, trees = list(range(FOLDS)), patience
     while rising:
         trees = min(trees * GROWTH, settings.n_estimators)
-        attempts = [(rows.where(fold != held_out), replace(settings, n_estimators=trees)) for held_out in rising]
-        fitted = dict(zip(rising, concurrently(rows.sparkSession, lambda attempt: BoostedTrees.fit(*attempt), attempts)))
+        learn = partial(BoostedTrees.fit, settings=replace(settings, n_estimators=trees))
+        fitted = dict(zip(rising, _learn_without(rows, learn, "fold", rising)))
         models |= fitted
-        curves |= {held_out: Curve.follow(aucs, patience) for held_out, aucs in _staged_aucs(fitted, rows).items()}
-        rising = [held_out for held_out in rising if trees < settings.n_estimators and not curves[held_out].lost_patience]
-    kept = [models[held_out].cut(curves[held_out].best_round) for held_out in range(FOLDS)]
-    return FoldModels(kept), [curves[held_out] for held_out in range(FOLDS)]
+        curves |= {fold: Curve.follow(aucs, patience) for fold, aucs in _staged_aucs(fitted, rows).items()}
+        rising = [fold for fold in rising if trees < settings.n_estimators and not curves[fold].lost_patience]
+    kept = [models[fold].cut(curves[fold].best_round) for fold in range(FOLDS)]
+    return FoldModels(kept), [curves[fold] for fold in range(FOLDS)]
+
+
+def _learn_without(rows: DataFrame, learn: Callable[[DataFrame], Model], column: str, folds: Sequence[int]) -> list:
+    """Train the folds side by side, so that one's tasks fill the gaps between another's stages."""
+    return concurrently(rows.sparkSession, lambda fold: learn(rows.where(F.col(column) != fold)), folds)
 
 
 def _staged_aucs(models: Mapping[int, BoostedTrees], rows: DataFrame) -> dict[int, list[float | None]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import or_zero
 from dunlin.operators.running import BEFORE, SLICE, with_slices
+from dunlin.session import shuffle_partitions
 
 
 def roc_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = "label") -> DataFrame:
@@ -24,7 +25,8 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score", label
         F.count_if(scored & (F.col(label) == 0)).alias("negatives"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    runs = with_slices(ties, [*by, score]).withColumn("wins", pairs / 2)
+    sliced = with_slices(ties, [*by, score]).repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    runs = sliced.withColumn("wins", pairs / 2)
     groups = _join_parts(_join_parts(runs, [*by, SLICE], score), by, SLICE)
     return groups.select(*by, "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))
 

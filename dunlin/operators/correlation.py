@@ -34,14 +34,14 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = numbers.mapInPandas(_task_moments, MOMENTS_SCHEMA)
 
     n, pair = F.col("n"), Window.partitionBy(*SIDES)
-    shifted = parts.withColumns(
-        {f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair) for side in SIDES}
-    )
+    overall_mean = {side: F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair) for side in SIDES}
+    shifted = parts.withColumns({f"shift_{side}": F.col(f"mean_{side}") - overall_mean[side] for side in SIDES})
     products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
     norm_a, norm_b = (F.sqrt(F.sum(F.col(f"squares_{side}") + n * F.col(f"shift_{side}") ** 2)) for side in SIDES)
     varies_a, varies_b = (F.min(f"low_{side}") < F.max(f"high_{side}") for side in SIDES)
     merged = shifted.groupBy(*SIDES).agg(
-        F.sum(n).alias("pairs"), F.when(varies_a & varies_b, F.try_divide(products, norm_a * norm_b)).alias("correlation")
+        F.sum(n).alias("pairs"),
+        F.when(varies_a & varies_b, F.try_divide(products, norm_a * norm_b)).alias("correlation"),
     )
     names = F.lit(list(columns))
     return merged.select(
@@ -99,7 +99,8 @@ def _task_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     total = reduce(_Moments.merge, blocks, first)
     a, b = np.nonzero(np.triu(total.n, k=1))
-    sides = {f"{name}_{side}": getattr(total, name)[at] for name in PER_SIDE for side, at in zip(SIDES, [(a, b), (b, a)])}
+    entries = {"a": (a, b), "b": (b, a)}
+    sides = {f"{name}_{side}": getattr(total, name)[entries[side]] for name in PER_SIDE for side in SIDES}
     yield pd.DataFrame({"a": a, "b": b, "n": total.n[a, b], "products": total.products[a, b], **sides})
 
 

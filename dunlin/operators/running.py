@@ -5,9 +5,10 @@ instead. Each slice is windowed alone, and then adds what the group's other slic
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class Running:
     def over(self, window: WindowSpec) -> Column:
         return self.aggregate(self.value).over(window.rowsBetween(*self.frame))
 
+    def of_slices(self, total: Column) -> Self:
+        """The measure over slice totals that gives what a slice must merge with its own result."""
+        return replace(self, value=total, frame=WHOLE if self.frame == WHOLE else BEFORE)
+
 
 def running_sum(value: Column) -> Running:
     """The sum over this row and all earlier ones."""
@@ -81,8 +86,10 @@ def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **measures: Run
         return accumulate(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
     # Slice bounds come from a sample. Pinning makes both uses below see the same ones.
     sliced = pin(with_slices(rows, [*by, *order]))
-    within = Window.partitionBy(SLICE, *by).orderBy(*order)
-    local = sliced.withColumns({name: measure.over(within) for name, measure in measures.items()})
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return _windowed(sliced.drop(SLICE), by, order, measures)
+    local = _windowed(sliced.repartitionById(slices, SLICE), [SLICE, *by], order, measures)
     same_slice = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_of.{name}")) for name in (SLICE, *by)))
     joined = local.join(F.broadcast(_carried_over(sliced, by, measures)), same_slice, "left")
     merged = (measure.merge(F.col(f"_carried.{name}"), F.col(name)).alias(name) for name, measure in measures.items())
@@ -99,10 +106,7 @@ def accumulate_by_key(
     """
 
     def windowed(part: DataFrame) -> DataFrame:
-        window = Window.partitionBy(key).orderBy(*order)
-        return part.withColumns(
-            {name: measure.merge(F.lit(None), measure.over(window)) for name, measure in measures.items()}
-        )
+        return _windowed(part, [key], order, measures)
 
     def sliced(part: DataFrame) -> DataFrame:
         # The numbers are pinned before they steer a shuffle, so a retried task sends each row the same way.
@@ -113,10 +117,19 @@ def accumulate_by_key(
 
 
 def with_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the ordered rows into ranges of similar size, one per shuffle partition, numbered upward in `SLICE`."""
+    """Cut the ordered rows into ranges of similar size, one per shuffle partition, numbered upward in `SLICE`.
+
+    Use `repartitionById` before grouping by slice: a hash would put several slices into one task.
+    """
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def _windowed(rows: DataFrame, by: Sequence[str], order: Order, measures: Mapping[str, Running]) -> DataFrame:
+    window = Window.partitionBy(*by).orderBy(*order)
+    nothing = F.lit(None)
+    return rows.withColumns({name: measure.merge(nothing, measure.over(window)) for name, measure in measures.items()})
+
+
 def _carried_over(sliced: DataFrame, by: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
     """What a group's other slices add to each of its slices.
 
@@ -126,10 +139,7 @@ def _carried_over(sliced: DataFrame, by: Sequence[str], measures: Mapping[str, R
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
     slices = Window.partitionBy(*by).orderBy(SLICE)
-    carried = (
-        measure.aggregate(F.col(name)).over(slices.rowsBetween(*(WHOLE if measure.frame == WHOLE else BEFORE))).alias(name)
-        for name, measure in measures.items()
-    )
+    carried = (measure.of_slices(F.col(name)).over(slices).alias(name) for name, measure in measures.items())
     return totals.select(
         F.struct(SLICE, *by).alias("_of"),
         F.struct(*carried).alias("_carried"),

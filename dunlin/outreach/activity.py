@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import or_zero
 from dunlin.functions.times import fractional_days_since
+from dunlin.operators.frames import named
 from dunlin.outreach.contacts import attempts, contacts, is_contact
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import LEAD
@@ -61,7 +62,7 @@ def daily_channel_activity(logs: Tables, reach_days: int = REACH_DAYS) -> DataFr
         "leads": F.count("*"),
         "new_leads": F.count_if("is_first"),
     }
-    cohorts = marked.groupBy("channel", "day", "vouches_for").agg(*(value.alias(name) for name, value in counters.items()))
+    cohorts = marked.groupBy("channel", "day", "vouches_for").agg(*named(counters))
 
     spread = cohorts.withColumn("contact_date", F.explode(F.sequence(day, F.date_add(day, F.col("vouches_for") - 1))))
     on_the_day = F.col("contact_date") == day

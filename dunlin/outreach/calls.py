@@ -93,7 +93,9 @@ def call_limit_breaches(calls: DataFrame, limit: int = CALL_LIMIT, within: timed
     return spans.where(F.col("calls_in_span") > limit).select(*moments.columns, "calls_in_span", "span_first_call")
 
 
-def message_before_call(placed_calls: DataFrame, messages: DataFrame, within: timedelta = MESSAGE_LEAD_TIME) -> DataFrame:
+def message_before_call(
+    placed_calls: DataFrame, messages: DataFrame, within: timedelta = MESSAGE_LEAD_TIME
+) -> DataFrame:
     """Every call with the number of messages to that lead in the span before it, and the latest of them.
 
     The span includes both its ends. `message_stage` runs from 1 for sent to 4 for replied, and is 0 otherwise.

@@ -10,6 +10,7 @@ from dunlin.codes import VISIT_SHIFTED
 from dunlin.functions.numbers import finite, or_zero, row_total, safe_rate
 from dunlin.functions.text import or_all, or_none
 from dunlin.functions.times import days_since
+from dunlin.operators.frames import named
 from dunlin.outreach.contacts import attempts
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import LEAD, LOGS
@@ -22,7 +23,7 @@ MIN_REMOTE_ATTEMPTS = 3
 def channel_overlap(leads: DataFrame, logs: Tables) -> DataFrame:
     """Borrowers, their log rows and their debt for each combination of channels that was used on them."""
     flags = {f"has_{log.channel}": F.bool_or(F.col("channel") == log.channel) for log in LOGS.values()}
-    used = attempts(logs).groupBy(LEAD).agg(F.count("*").alias("rows"), *(on.alias(name) for name, on in flags.items()))
+    used = attempts(logs).groupBy(LEAD).agg(F.count("*").alias("rows"), *named(flags))
     everyone = leads.join(used, LEAD, "left").fillna(False, list(flags))
     return everyone.groupBy(*flags).agg(
         F.count("*").alias("leads"),
@@ -85,7 +86,8 @@ def visit_worklists(
     # Spark applies a filter on `row_number` before the shuffle too, so a task sends only `length` rows per state.
     place = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("total_due"), LEAD))
     ranked = _in_debt(leads).where(F.col("state").isNotNull()).join(unreachable, LEAD).withColumn("place", place)
-    return ranked.where(F.col("place") <= length).select("state", "place", LEAD, "total_due", "attempts", "last_visit_time")
+    listed = ranked.where(F.col("place") <= length)
+    return listed.select("state", "place", LEAD, "total_due", "attempts", "last_visit_time")
 
 
 def _in_debt(leads: DataFrame) -> DataFrame:

@@ -56,11 +56,9 @@ def talk_time_quantiles(logs: Tables) -> DataFrame:
         for name in CALL_LOGS
     )
     estimates = F.percentile_approx("seconds", list(TALK_TIME_QUANTILES.values()), RANK_ACCURACY)
-    return (
-        answered.where(F.col("seconds") >= 0)
-        .groupBy("channel", "week_start")
-        .agg(F.count("*").alias("calls"), *(estimates[place].alias(name) for place, name in enumerate(TALK_TIME_QUANTILES)))
-    )
+    quantiles = (estimates[place].alias(name) for place, name in enumerate(TALK_TIME_QUANTILES))
+    weeks = answered.where(F.col("seconds") >= 0).groupBy("channel", "week_start")
+    return weeks.agg(F.count("*").alias("calls"), *quantiles)
 
 
 def heavy_leads(logs: Tables, share: float = HEAVY_SHARE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dunlin import codes
 from dunlin.functions.numbers import count_positive, flag, or_zero, row_total, safe_rate
 from dunlin.functions.times import days_since, row_latest
-from dunlin.operators.frames import named
+from dunlin.operators.frames import named, quoted
 from dunlin.profiles.tallies import FUNNEL, merge_tallies
 from dunlin.sources.schemas import LEAD
 
@@ -123,7 +123,7 @@ def visit_measures() -> Measures:
 
 def remark_measures(keywords: Sequence[str] = codes.REMARK_KEYWORDS) -> Measures:
     """Whether any of the lead's remarks holds each keyword."""
-    return {f"remark_{keyword}": or_zero(f"any_remark_{keyword}") for keyword in keywords}
+    return {f"remark_{keyword}": or_zero(quoted(f"any_remark_{keyword}")) for keyword in keywords}
 
 
 def activity_measures(groups: Sequence[Sequence[str]]) -> Measures:
@@ -134,4 +134,4 @@ def activity_measures(groups: Sequence[Sequence[str]]) -> Measures:
 
 def counts(*names: str) -> Measures:
     """Tallies that are published under their own names, as 0 where they are null."""
-    return {name: or_zero(name) for name in names}
+    return {name: or_zero(quoted(name)) for name in names}

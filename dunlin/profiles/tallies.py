@@ -19,7 +19,7 @@ from dunlin.functions.geo import is_located
 from dunlin.functions.numbers import coerce_number, flag, flag_equals, flag_in
 from dunlin.functions.text import has_word
 from dunlin.functions.transcripts import parse_transcript, sentiment
-from dunlin.operators.frames import named, union_all
+from dunlin.operators.frames import named, quoted, union_all
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import LEAD
 
@@ -36,7 +36,7 @@ def tally(log: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
 
 def merged(name: str) -> Column:
     """The aggregate that merges the tally of this name."""
-    return F.max(name) if name.startswith(MAX_PREFIXES) else F.sum(name)
+    return F.max(quoted(name)) if name.startswith(MAX_PREFIXES) else F.sum(quoted(name))
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str] = (LEAD,)) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.numbers import finite, is_probability, or_zero, parse_number
+from dunlin.functions.numbers import finite, is_probability, parse_number
 from dunlin.functions.text import ascii_upper
 from dunlin.functions.times import seconds_between
 from dunlin.operators.frames import union_all

@@ -17,8 +17,8 @@ from dunlin.sources.schemas import LEAD
 
 def hourly_funnel(messages: DataFrame) -> DataFrame:
     """The message funnel of every clock hour, over all leads."""
-    sent_at = F.col("sent_at")
-    rows = messages.where(sent_at.isNotNull()).select(hour_start(sent_at).alias("hour_start"), *named(message_tallies()))
+    dated = messages.where(F.col("sent_at").isNotNull())
+    rows = dated.select(hour_start(F.col("sent_at")).alias("hour_start"), *named(message_tallies()))
     sent, read, replied = (F.col(f"message_{step}") for step in ("sent", "read", "replied"))
     return merge_tallies(rows.drop("last_message"), by=["hour_start"]).select(
         "hour_start",
@@ -42,9 +42,8 @@ def latest_intents(callbacks: DataFrame) -> DataFrame:
     # Spark does not push a filter through `inline`, where it would parse every transcript a second time.
     parsed = dated.select(LEAD, time, F.inline(F.array(parse_transcript(F.col("transcript_json"), ["intent"]))))
     last = {name: F.col(f"last_{name}") for name in sorted(INTENTS)}
-    state = parsed.where(intent.isin(*INTENTS)).groupBy(LEAD).agg(
-        F.count("*").alias("tagged_calls"), *(F.max(F.when(intent == name, time)).alias(f"last_{name}") for name in last)
-    )
+    last_times = (F.max(F.when(intent == name, time)).alias(f"last_{name}") for name in last)
+    state = parsed.where(intent.isin(*INTENTS)).groupBy(LEAD).agg(F.count("*").alias("tagged_calls"), *last_times)
     latest = F.greatest(*last.values())
     return state.select(
         LEAD,

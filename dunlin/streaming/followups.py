@@ -31,31 +31,34 @@ def followup_changes(calls: DataFrame, store: BatchStore, within: timedelta = FO
         .agg(F.count("*").alias("missed_calls"))
         .withColumns({"is_new": F.lit(True), "answered_at": F.lit(None).cast("timestamp_ntz")})
     )
-    moments = new
-    if store.batches():
-        days = math.ceil(within / timedelta(days=1))
-        nearby = new.select(LEAD, F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days))).alias("day")).distinct()
-        missed = store.read(MISSED_CALLS, matching=nearby).withColumnRenamed("missed_at", "at")
-        answers = store.read(ANSWERS, matching=nearby)
-        moments = (
-            union_all([new, missed.withColumn("is_answer", F.lit(False)), answers.withColumn("is_answer", F.lit(True))])
-            .groupBy(LEAD, "day", "at", "is_answer")
-            .agg(F.sum("missed_calls").alias("missed_calls"), F.max("is_new").alias("is_new"), F.max("answered_at").alias("answered_at"))
-        )
+    moments = _with_stored_neighbours(new, store, within) if store.batches() else new
 
     # Backwards in time, and a miss ahead of an answer at the same moment, which is too early to serve it.
     swept = accumulate_by_key(
         moments, LEAD, [F.desc("at"), "is_answer"], weigh=new, next_answer=running_min(F.when(is_answer, F.col("at")))
     )
-    match = F.when(F.col("next_answer") <= F.col("at") + span(within), F.col("next_answer"))
+    # A stored match stands unless an earlier answer turns up; it may lie on a day that was not read.
+    match = F.least("answered_at", F.when(F.col("next_answer") <= F.col("at") + span(within), F.col("next_answer")))
     changed = swept.where(~is_answer & (F.col("is_new") | ~match.eqNullSafe(F.col("answered_at"))))
-    return {
-        MISSED_CALLS: changed.select(LEAD, "day", F.col("at").alias("missed_at"), "missed_calls", match.alias("answered_at")),
-        ANSWERS: new.where(is_answer).select(*ANSWERS.key),
-    }
+    missed = changed.select(LEAD, "day", F.col("at").alias("missed_at"), "missed_calls", match.alias("answered_at"))
+    return {MISSED_CALLS: missed, ANSWERS: new.where(is_answer).select(*ANSWERS.key)}
 
 
 def stored_followups(store: BatchStore) -> DataFrame:
     """Every moment with a missed call, with the answer that followed and the wait for it, or nulls."""
     wait = seconds_between(F.col("missed_at"), F.col("answered_at"))
     return store.read(MISSED_CALLS).drop("day").withColumn("wait_seconds", wait)
+
+
+def _with_stored_neighbours(new: DataFrame, store: BatchStore, within: timedelta) -> DataFrame:
+    days = math.ceil(within / timedelta(days=1))
+    around = F.sequence(F.date_sub("day", days), F.date_add("day", days))
+    nearby = new.select(LEAD, F.explode(around).alias("day")).distinct()
+    missed = store.read(MISSED_CALLS, matching=nearby).withColumn("is_answer", F.lit(False))
+    answers = store.read(ANSWERS, matching=nearby).withColumn("is_answer", F.lit(True))
+    moments = union_all([new, missed.withColumnRenamed("missed_at", "at"), answers])
+    return moments.groupBy(LEAD, "day", "at", "is_answer").agg(
+        F.sum("missed_calls").alias("missed_calls"),
+        F.max("is_new").alias("is_new"),
+        F.max("answered_at").alias("answered_at"),
+    )

@@ -35,21 +35,23 @@ def session_changes(contacts: DataFrame, store: BatchStore, gap: timedelta = SES
     # A lead has at most one new and one stored piece for each `gap` of time, however many contacts it has.
     in_order = Window.partitionBy(LEAD).orderBy(*BOUNDS)
     opens = F.col("session_start") > F.max("session_end").over(in_order.rowsBetween(*BEFORE)) + span(gap)
-    numbered = pieces.withColumn("opens", flag(opens)).withColumn("session", F.sum("opens").over(in_order.rangeBetween(*THROUGH)))
+    session = F.sum("opens").over(in_order.rangeBetween(*THROUGH))
+    numbered = pieces.withColumn("opens", flag(opens)).withColumn("session", session)
     sessions = numbered.groupBy(LEAD, "session").agg(
-        F.struct(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")).alias("bounds"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
         F.sum("contacts").alias("contacts"),
         F.sum("reached").alias("reached"),
         F.bit_or("channel_bits").alias("channel_bits"),
         F.bool_or("is_new").alias("changed"),
         F.collect_list(F.when(F.col("is_new").isNull(), F.struct(*BOUNDS))).alias("absorbed"),
     )
-    versions = sessions.where("changed").select(
-        "*", F.posexplode(F.array_union(F.array("bounds"), "absorbed")).alias("place", "key")
-    )
-    return {
-        SESSIONS: versions.select(LEAD, "key.*", "contacts", "reached", "channel_bits", (F.col("place") > 0).alias(DELETED))
-    }
+
+    # A session is stored under its own bounds, which come first; any other bounds that it absorbed are deleted.
+    keys = F.array_union(F.array(F.struct(*BOUNDS)), "absorbed")
+    versions = sessions.where("changed").select("*", F.posexplode(keys).alias("place", "key"))
+    superseded = (F.col("place") > 0).alias(DELETED)
+    return {SESSIONS: versions.select(LEAD, "key.*", "contacts", "reached", "channel_bits", superseded)}
 
 
 def stored_sessions(store: BatchStore) -> DataFrame:
