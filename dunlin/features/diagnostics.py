@@ -1,7 +1,7 @@
 """Reports on the numeric features of enriched examples."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from dunlin.codes import ALL
 from dunlin.features.examples import CATEGORIES, TEST, TRAIN, numeric_features
 from dunlin.functions.numbers import flag, or_zero, row_total
-from dunlin.operators.auc import roc_auc
+from dunlin.operators.auc import auc_of_ties, count_ties
 from dunlin.operators.correlation import pairwise_correlations
 from dunlin.operators.frames import long_form, union_all
-from dunlin.operators.quantiles import HALF, exact_quantiles
+from dunlin.operators.quantiles import HALF, quantile
 from dunlin.operators.running import accumulate, group_sum, sum_before
 from dunlin.session import small_table
 from dunlin.sources.storage import pin
@@ -23,34 +23,49 @@ BIN_RANK_ACCURACY = 10_000
 
 
 def feature_statistics(examples: DataFrame) -> DataFrame:
-    """Counts, range, mean, exact median and spread of every feature in each split."""
+    """Counts, range, mean, exact median and spread of every feature in each split, all from its value counts."""
     features = numeric_features(examples)
-    keys = ["split", "feature"]
-    values = long_form(pin(examples.select("split", *features)), ["split"], features)
-    value = F.col("value")
-    moments = values.groupBy(*keys).agg(
-        F.count(value).alias("present"),
-        F.count_if(value.isNull()).alias("missing"),
-        F.count_if(value == 0).alias("zeros"),
+    keys = ["split", "feature_no"]
+    value, count = F.col("value"), F.col("count")
+    copies = F.when(value.isNotNull(), count)
+    ranked = accumulate(
+        long_form(examples, ["split"], features).groupBy(*keys, "value").count(),
+        keys,
+        ["value"],
+        below=sum_before(copies),
+        size=group_sum(copies),
+        total=group_sum(value * copies),
+    )
+    mean = F.try_divide("total", "size")
+    described = ranked.groupBy(*keys).agg(
+        F.max("size").alias("present"),
+        F.sum(F.when(value.isNull(), count)).alias("missing"),
+        F.sum(F.when(value == 0, count)).alias("zeros"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
-        F.stddev_samp(value).alias("std_value"),
+        F.max(mean).alias("mean_value"),
+        quantile(HALF).alias("median_value"),
+        F.sqrt(F.try_divide(F.sum(copies * (value - mean) ** 2), F.max("size") - 1)).alias("std_value"),
     )
-    medians = exact_quantiles(values, keys, {"median_value": HALF})
-    listed = small_table(examples.sparkSession, product((TRAIN, TEST), features), "split string, feature string")
-    report = listed.join(moments, keys, "left").join(medians, keys, "left").fillna(0, ["present", "missing", "zeros"])
-    return report.select(*moments.columns[:-1], "median_value", "std_value")
+    listed = _listed(examples, features).withColumn("split", F.explode(F.lit([TRAIN, TEST])))
+    return listed.join(described, keys, "left").fillna(0, ["present", "missing", "zeros"]).drop("feature_no")
 
 
 def feature_auc(train: DataFrame) -> DataFrame:
     """How well each feature alone ranks successes, over all examples and for each action."""
     features = numeric_features(train)
-    # A row without a value counts for nothing, but keeps its feature in the report when there are no examples.
-    listed = small_table(train.sparkSession, [(name,) for name in features], "feature string")
-    values = union_all([long_form(train, ["suggested_action", "label"], features), listed])
-    segmented = values.withColumn("segment", F.explode(F.array_distinct(F.array(F.lit(ALL), "suggested_action"))))
-    return roc_auc(segmented.where(F.col("segment").isNotNull()), ["feature", "segment"], score="value")
+    keys = ["feature_no", "segment"]
+    values = long_form(train, ["suggested_action", "label"], features)
+    # The listed rows count for nothing, but keep every feature in the report when there are no examples.
+    per_action = union_all([count_ties(values, ["feature_no", "suggested_action"], "value"), _listed(train, features)])
+    segments = F.array_compact(F.array_distinct(F.array(F.lit(ALL), "suggested_action")))
+    ties = (
+        per_action.withColumn("segment", F.explode(segments))
+        .groupBy(*keys, "value")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    )
+    name = F.get(F.lit(features), "feature_no").alias("feature")
+    return auc_of_ties(ties, keys, "value").select(name, "segment", "positives", "negatives", "auc")
 
 
 def feature_correlations(train: DataFrame) -> DataFrame:
@@ -65,11 +80,11 @@ def approx_feature_bins(train: DataFrame, bins: int = 5) -> DataFrame:
     """Inner edges of equal-frequency bins for the features and the target, from one pass with a sketch each."""
     columns = [*numeric_features(train), "target"]
     shares = [edge / bins for edge in range(1, bins)]
-    sketched = long_form(train, [], columns).groupBy("feature").agg(
+    sketched = long_form(train, [], columns).groupBy("feature_no").agg(
         F.count("value").alias("present"), F.percentile_approx("value", shares, BIN_RANK_ACCURACY).alias("edges")
     )
-    listed = small_table(train.sparkSession, product(columns, range(1, bins)), "feature string, edge_no int")
-    return listed.join(sketched, "feature", "left").select(
+    listed = _listed(train, columns).withColumn("edge_no", F.explode(F.lit(list(range(1, bins)))))
+    return listed.join(sketched, "feature_no", "left").select(
         "feature", "edge_no", or_zero("present").alias("present"), F.get("edges", F.col("edge_no") - 1).alias("edge")
     )
 
@@ -84,13 +99,14 @@ def feature_drift(examples: DataFrame, categories: Sequence[str] = CATEGORIES) -
     examples = pin(examples.select("split", *features, *categories))
     per_split = [F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, TEST)]
 
-    by_value = long_form(examples, ["split"], features).groupBy("feature", "value").agg(*per_split)
+    by_value = long_form(examples, ["split"], features).groupBy("feature_no", "value").agg(*per_split)
     trained = F.when(F.col("value").isNotNull(), F.col(TRAIN))
-    ranked = accumulate(by_value, ["feature"], ["value"], below=sum_before(trained), size=group_sum(trained))
+    ranked = accumulate(by_value, ["feature_no"], ["value"], below=sum_before(trained), size=group_sum(trained))
     # The k-th cut lies below a value exactly when at least k tenths of the training values do.
     below, size = F.col("below"), F.col("size")
     cuts_below = row_total([flag(below * DRIFT_BINS >= size * cut) for cut in range(1, DRIFT_BINS)])
-    number_bins = ranked.groupBy("feature", F.when(F.col("value").isNotNull(), cuts_below).alias("bin")).agg(
+    name = F.get(F.lit(features), "feature_no").alias("feature")
+    number_bins = ranked.groupBy(name, F.when(F.col("value").isNotNull(), cuts_below).alias("bin")).agg(
         *(F.sum(split).alias(split) for split in (TRAIN, TEST))
     )
     texts = examples.unpivot("split", list(categories), "feature", "level")
@@ -104,5 +120,10 @@ def feature_drift(examples: DataFrame, categories: Sequence[str] = CATEGORIES) -
     drift = binned.groupBy("feature").agg(
         F.count("*").cast("int").alias("bins"), F.sum((after - before) * F.log(after / before)).alias("psi")
     )
-    listed = small_table(examples.sparkSession, [(name,) for name in (*features, *categories)], "feature string")
+    listed = _listed(examples, [*features, *categories]).drop("feature_no")
     return listed.join(drift, "feature", "left").fillna(0, ["bins"])
+
+
+def _listed(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows that a report must have even for a feature without values."""
+    return small_table(examples.sparkSession, enumerate(features), "feature_no int, feature string")

@@ -44,7 +44,9 @@ def enrich(examples: DataFrame, leads: DataFrame, profile: DataFrame, stored: bo
 
     `stored` says that the profile is a table, or pinned, and so is cheap to read twice.
     """
-    return with_amounts(lookup(examples, LEAD, leads, profile, costly=not stored))
+    if stored:
+        return with_amounts(lookup(examples, LEAD, leads, profile))
+    return with_amounts(lookup(examples, LEAD, leads, derived=[profile]))
 
 
 def enrich_leads(leads: DataFrame, profile: DataFrame) -> DataFrame:

@@ -15,17 +15,27 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score", label
 
     The AUC is the share of positive-negative pairs in which the positive scores higher, a tie counting half;
     it is null without both classes. Rows with a null score are not counted, but their group is reported.
-
-    No pair is ever formed. Rows collapse into runs of one score, runs into slices of the score range, and
-    slices into the group; at each step a part's positives win against all negatives of the parts below it.
     """
+    return auc_of_ties(count_ties(rows, by, score, label), by, score)
+
+
+def count_ties(rows: DataFrame, by: Sequence[str], score: str, label: str = "label") -> DataFrame:
+    """The `positives` and `negatives` that share each score in each group."""
     scored = F.col(score).isNotNull()
-    ties = rows.groupBy(*by, score).agg(
+    return rows.groupBy(*by, score).agg(
         F.count_if(scored & (F.col(label) == 1)).alias("positives"),
         F.count_if(scored & (F.col(label) == 0)).alias("negatives"),
     )
+
+
+def auc_of_ties(ties: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """`roc_auc` from `count_ties`.
+
+    No pair is ever formed. Ties are joined into slices of the score range, and slices into the group; at each
+    step a part's positives win against all negatives of the parts below it.
+    """
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    sliced = with_slices(ties, [*by, score]).repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    sliced = with_slices(ties, [*by, score]).repartitionById(shuffle_partitions(ties.sparkSession), SLICE)
     runs = sliced.withColumn("wins", pairs / 2)
     groups = _join_parts(_join_parts(runs, [*by, SLICE], score), by, SLICE)
     return groups.select(*by, "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))

@@ -37,9 +37,12 @@ def numeric_columns(frame: DataFrame, without: Sequence[str] = ()) -> list[str]:
 
 
 def long_form(frame: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row for each row and numeric feature: the `keep` columns, `feature` and its `value` as a double."""
-    doubles = frame.select(*keep, *(quoted(name).cast("double") for name in features))
-    return doubles.unpivot(list(keep), None, "feature", "value")
+    """One row for each row and numeric feature: the `keep` columns, `feature_no` and the `value` as a double.
+
+    `feature_no` is the place in `features`, which is much cheaper to group and sort by than the name.
+    """
+    values = F.array(*(quoted(name).cast("double") for name in features))
+    return frame.select(*keep, F.posexplode(values).alias("feature_no", "value"))
 
 
 def require_unique(frame: DataFrame, key: str, what: str) -> None:

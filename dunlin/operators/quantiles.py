@@ -55,11 +55,11 @@ def with_medians(rows: DataFrame, key: str, medians: Mapping[str, str], size: st
         return part.withColumns({size: F.count("*").over(same_key), **middle})
 
     def sliced(part: DataFrame) -> DataFrame:
-        ranked = ranked_values(long_form(part, [key], list(medians.values())), [key, "feature"])
-        each = ranked.groupBy(key, "feature").agg(quantile(HALF).alias("median"), F.max("size").alias("size"))
+        ranked = ranked_values(long_form(part, [key], list(medians.values())), [key, "feature_no"])
+        each = ranked.groupBy(key, "feature_no").agg(quantile(HALF).alias("median"), F.max("size").alias("size"))
         middle = (
-            F.max(F.when(F.col("feature") == source, F.col("median"))).alias(name)
-            for name, source in medians.items()
+            F.max(F.when(F.col("feature_no") == place, F.col("median"))).alias(name)
+            for place, name in enumerate(medians)
         )
         one_per_heavy_key = each.groupBy(key).agg(F.max("size").alias(size), *middle)
         return part.join(F.broadcast(one_per_heavy_key), key)

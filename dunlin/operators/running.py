@@ -42,6 +42,13 @@ class Running:
         return replace(self, value=total, frame=WHOLE if self.frame == WHOLE else BEFORE)
 
 
+class _Previous(Running):
+    """Within a slice, `lag` finds what the maximum of the earlier rows would, without comparing anything."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.lag(self.value).over(window)
+
+
 def running_sum(value: Column) -> Running:
     """The sum over this row and all earlier ones."""
     return Running(value, F.sum, _add, THROUGH)
@@ -72,9 +79,9 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest, THROUGH)
 
 
-def max_before(value: Column) -> Running:
-    """The largest value in earlier rows. For a value that rises with the order, that is the previous one."""
-    return Running(value, F.max, F.greatest, BEFORE)
+def previous(value: Column) -> Running:
+    """The value in the row before. It must never be null, and must rise with the order."""
+    return _Previous(value, F.max, F.greatest, BEFORE)
 
 
 def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **measures: Running) -> DataFrame:

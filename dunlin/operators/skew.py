@@ -5,7 +5,7 @@ task, so such keys are found first and handled by a plan that never groups their
 which keys count as heavy changes the speed of a job and never its result.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,11 +50,14 @@ def route_by_weight(
     return ordinary(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
-def lookup(rows: DataFrame, key: str, *dimensions: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: str, *dimensions: DataFrame, derived: Sequence[DataFrame] = (), how: str = "left"
+) -> DataFrame:
     """Join rows to dimensions that each have one row per key, as a "left" or "inner" join.
 
     Rows of heavy keys are not shuffled: they meet a broadcast of only their own dimension rows, one for each
-    of `heavy_keys`. That reads the dimensions twice, so those that are `costly` to compute are pinned first.
+    of `heavy_keys`. That reads a dimension twice. Those that are costly to compute go in `derived` instead,
+    and are pinned if it comes to that.
     """
 
     def joined(part: DataFrame, sides: Iterable[DataFrame]) -> DataFrame:
@@ -62,12 +65,11 @@ def lookup(rows: DataFrame, key: str, *dimensions: DataFrame, how: str = "left",
 
     keys = heavy_keys(rows, key)
     if not keys:
-        return joined(rows, dimensions)
-    if costly:
-        dimensions = tuple(map(pin, dimensions))
+        return joined(rows, [*dimensions, *derived])
+    sides = [*dimensions, *map(pin, derived)]
     is_heavy = _is_among(F.col(key), keys)
-    in_place = joined(rows.where(is_heavy), (F.broadcast(side.where(is_heavy)) for side in dimensions))
-    return joined(rows.where(~is_heavy), dimensions).unionByName(in_place)
+    in_place = joined(rows.where(is_heavy), (F.broadcast(side.where(is_heavy)) for side in sides))
+    return joined(rows.where(~is_heavy), sides).unionByName(in_place)
 
 
 def _is_among(key: Column, keys: list) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.times import seconds_between
 from dunlin.operators.frames import union_all
 from dunlin.operators.quantiles import HALF, exact_quantiles
-from dunlin.operators.running import accumulate_by_key, max_before, row_number
+from dunlin.operators.running import accumulate_by_key, previous, row_number
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import LEAD, LOGS
 from dunlin.sources.storage import pin
@@ -49,13 +49,13 @@ def channel_transitions(logs: Tables) -> DataFrame:
     """Which channel follows which, how soon, and how often the follow-up gets through."""
     origin = ["from_channel", "from_reached"]
     route = [*origin, "to_channel"]
-    previous = F.col("previous")
+    before = F.col("before")
     steps = pin(
         _in_sequence(logs)
-        .where(previous.isNotNull())
+        .where(before.isNotNull())
         .select(
-            previous["channel"].alias("from_channel"),
-            previous["reached"].alias("from_reached"),
+            before["channel"].alias("from_channel"),
+            before["reached"].alias("from_reached"),
             F.col("channel").alias("to_channel"),
             LEAD,
             "reached",
@@ -74,6 +74,6 @@ def channel_transitions(logs: Tables) -> DataFrame:
 def _in_sequence(logs: Tables) -> DataFrame:
     order = ["event_time", "channel", "result"]
     ordered = accumulate_by_key(
-        contacts(logs), LEAD, order, seq=row_number(), previous=max_before(F.struct(*order, "reached"))
+        contacts(logs), LEAD, order, seq=row_number(), before=previous(F.struct(*order, "reached"))
     )
-    return ordered.withColumn("gap_seconds", seconds_between(F.col("previous.event_time"), F.col("event_time")))
+    return ordered.withColumn("gap_seconds", seconds_between(F.col("before.event_time"), F.col("event_time")))

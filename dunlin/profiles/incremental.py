@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dunlin.operators.frames import union_all
 from dunlin.profiles.measures import Measures, summarise
 from dunlin.profiles.summaries import profile_measures
-from dunlin.profiles.tallies import merge_tallies, remote_tallies
+from dunlin.profiles.tallies import merge_logs, merge_tallies, remote_tallies
 from dunlin.sources import deliveries
 from dunlin.sources.batch_store import BatchStore, StoredTable
 from dunlin.sources.inputs import Tables
@@ -24,7 +24,7 @@ PROFILE_TALLIES = StoredTable("profile_tallies", key=(LEAD,))
 
 def start_profile(logs: Tables, store: BatchStore) -> None:
     """Store the profile of the four remote logs as the first batch."""
-    store.commit({PROFILE_TALLIES: merge_tallies(_with_origin(remote_tallies(logs), delivered=False))})
+    store.commit({PROFILE_TALLIES: _with_origin(merge_logs(remote_tallies(logs)), delivered=False)})
 
 
 def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
@@ -38,7 +38,7 @@ def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
 
 def stored_profile(store: BatchStore, extra: Measures | None = None) -> DataFrame:
     """The customer profile as of the store's last batch."""
-    return summarise(store.read(PROFILE_TALLIES), profile_measures() | (extra or {}))
+    return summarise([store.read(PROFILE_TALLIES)], profile_measures() | (extra or {}))
 
 
 def row_state() -> Measures:
@@ -49,7 +49,7 @@ def row_state() -> Measures:
 
 def _apply_lines(lines: DataFrame, store: BatchStore) -> None:
     accepted = {feed: deliveries.accepted_rows(lines, feed) for feed in REMOTE_LOGS}
-    new = _with_origin(remote_tallies(accepted), delivered=True)
+    new = _with_origin(union_all(remote_tallies(accepted)), delivered=True)
     mentioned = lines.where(F.col("verdict") == deliveries.ACCEPTED).select(LEAD).distinct()
     store.commit(
         {

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dunlin import codes
 from dunlin.functions.numbers import count_positive, flag, or_zero, row_total, safe_rate
 from dunlin.functions.times import days_since, row_latest
-from dunlin.operators.frames import named, quoted
-from dunlin.profiles.tallies import FUNNEL, merge_tallies
+from dunlin.operators.frames import named, quoted, union_all
+from dunlin.profiles.tallies import FUNNEL, merge_logs
 from dunlin.sources.schemas import LEAD
 
 Measures = dict[str, Column]
@@ -35,16 +35,17 @@ CALL_COLUMNS = {
 }
 
 
-def summarise(tallies: DataFrame, measures: Measures) -> DataFrame:
-    """Merge tallies into one row per lead and work out the measures.
+def summarise(logs: Sequence[DataFrame], measures: Measures) -> DataFrame:
+    """Merge the tallies of some logs into one row per lead, and work out the measures.
 
     The end of each log stands in for "now". It comes from a one-row subquery that reads only the time columns,
     and that Spark leaves out when no measure needs it.
     """
-    leads = merge_tallies(tallies).where(F.col(LEAD).isNotNull())
-    times = [name for name in tallies.columns if name.startswith("last_")]
+    leads = merge_logs(logs).where(F.col(LEAD).isNotNull())
+    times = [name for name in leads.columns if name.startswith("last_")]
     if times:
-        ends = tallies.agg(F.struct(*(F.max(name).alias(name) for name in times)))
+        dated = union_all(log for log in logs if set(times) & set(log.columns))
+        ends = dated.agg(F.struct(*(F.max(name).alias(name) for name in times)))
         leads = leads.withColumn(LOG_ENDS, ends.scalar())
     return leads.select(LEAD, *named(measures))
 

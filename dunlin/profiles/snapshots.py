@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.times import days_since, month_start
-from dunlin.operators.frames import named
+from dunlin.operators.frames import named, union_all
 from dunlin.profiles.measures import call_measures, last_time, message_measures
-from dunlin.profiles.tallies import merge_tallies, merged, remote_tallies
+from dunlin.profiles.tallies import merge_logs, merged, remote_tallies
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import CALL_LOGS, LEAD, LOGS
 
@@ -21,25 +21,24 @@ def profile_snapshots(logs: Tables, cutoffs: Sequence[date] | None = None) -> Da
     """One row per cutoff and lead, built only from the lead's rows before that cutoff.
 
     A cutoff is the first day of a month; by default there is one after every month that holds a contact.
-    The logs are aggregated once, by lead and month, whatever the number of cutoffs.
+    The `SNAPSHOT_LOGS` are aggregated once, by lead and month, whatever the number of cutoffs.
     """
     if cutoffs is not None and (not cutoffs or any(cutoff.day != 1 for cutoff in cutoffs)):
         raise ValueError("give at least one cutoff, each the first day of a month")
-    time = last_time(*CHANNELS)
-    rows = remote_tallies({name: logs[name] for name in SNAPSHOT_LOGS})
-    dated = rows.where(F.col(LEAD).isNotNull() & time.isNotNull())
-    dated = dated.withColumn("counts_from", F.add_months(month_start(time), 1))
+    dated = [_dated(log, max(cutoffs) if cutoffs else None) for log in remote_tallies(logs)]
     if cutoffs is None:
-        wanted = dated.select("counts_from").distinct().agg(F.collect_list("counts_from")).scalar()
+        found = union_all(log.select("counts_from") for log in dated).distinct()
+        wanted = found.agg(F.collect_list("counts_from")).scalar()
     else:
         wanted = F.lit(sorted(set(cutoffs)))
-        dated = dated.where(time < F.lit(max(cutoffs)).cast("timestamp_ntz"))
 
     # A lead has one row for each month in which it was active, so the calendar bounds this window.
+    keys = [LEAD, "counts_from"]
+    monthly = merge_logs(dated, keys)
     months = Window.partitionBy(LEAD).orderBy("counts_from")
-    so_far = merge_tallies(dated, by=[LEAD, "counts_from"]).select(
+    so_far = monthly.select(
         LEAD,
-        *(merged(name).over(months).alias(name) for name in rows.columns if name != LEAD),
+        *(merged(name).over(months).alias(name) for name in monthly.columns if name not in keys),
         "counts_from",
         F.lead("counts_from").over(months).alias("outdated_at"),
     )
@@ -48,6 +47,7 @@ def profile_snapshots(logs: Tables, cutoffs: Sequence[date] | None = None) -> Da
         lambda cutoff: (cutoff >= F.col("counts_from")) & F.coalesce(cutoff < F.col("outdated_at"), F.lit(True)),
     )
     spread = so_far.withColumn("wanted", wanted).withColumn("cutoff", F.explode(current))
+    time = last_time(*CHANNELS)
     return spread.select(
         "cutoff",
         LEAD,
@@ -55,3 +55,11 @@ def profile_snapshots(logs: Tables, cutoffs: Sequence[date] | None = None) -> Da
         time.alias("last_interaction_time"),
         days_since(time, F.col("cutoff").cast("timestamp_ntz")).alias("days_before_cutoff"),
     )
+
+
+def _dated(tallies: DataFrame, before: date | None) -> DataFrame:
+    """One log's tallies that have a lead and a time, each with the first cutoff that it `counts_from`."""
+    (time,) = (F.col(name) for name in tallies.columns if name.startswith("last_"))
+    in_time = time.isNotNull() if before is None else time < F.lit(before).cast("timestamp_ntz")
+    placed = tallies.where(F.col(LEAD).isNotNull() & in_time)
+    return placed.withColumn("counts_from", F.add_months(month_start(time), 1))

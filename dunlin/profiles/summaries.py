@@ -20,12 +20,12 @@ def message_funnel(messages: DataFrame, stages: Sequence[str] = codes.MESSAGE_ST
         "whatsapp_days_since_last_message": idle_days("message"),
         "whatsapp_last_message_date": last_time("message"),
     }
-    return summarise(tally(messages, tallies.message_tallies(stages)), measures.message_measures() | recency)
+    return summarise([tally(messages, tallies.message_tallies(stages))], measures.message_measures() | recency)
 
 
 def sms_delivery(receipts: DataFrame) -> DataFrame:
     """Texts and deliveries, and whether any arrived."""
-    return summarise(tally(receipts, tallies.sms_tallies()), measures.sms_measures() | measures.sms_flag())
+    return summarise([tally(receipts, tallies.sms_tallies())], measures.sms_measures() | measures.sms_flag())
 
 
 def voice_summary(placed_calls: DataFrame, callbacks: DataFrame) -> DataFrame:
@@ -61,18 +61,18 @@ def bot_and_human_recency(placed_calls: DataFrame, callbacks: DataFrame) -> Data
 def transcript_signals(callbacks: DataFrame, intents: Sequence[str] = codes.INTENTS) -> DataFrame:
     """Intent counts and mean sentiment from the transcripts of bot calls."""
     rows = tally(tallies.with_transcript(callbacks), tallies.transcript_tallies(intents))
-    return summarise(rows, measures.counts("transcripts", "unreadable") | measures.transcript_measures(intents))
+    return summarise([rows], measures.counts("transcripts", "unreadable") | measures.transcript_measures(intents))
 
 
 def visit_summary(visits: DataFrame) -> DataFrame:
     """Visit outcomes, mean position and recency."""
     rows = tally(visits, tallies.visit_tallies())
-    return summarise(rows, measures.visit_measures() | measures.counts("located_visits"))
+    return summarise([rows], measures.visit_measures() | measures.counts("located_visits"))
 
 
 def remark_flags(visits: DataFrame, keywords: Sequence[str] = codes.REMARK_KEYWORDS) -> DataFrame:
     """A 0/1 column for each keyword, saying whether any remark holds it as a whole word."""
-    return summarise(tally(visits, tallies.remark_tallies(keywords)), measures.remark_measures(keywords))
+    return summarise([tally(visits, tallies.remark_tallies(keywords))], measures.remark_measures(keywords))
 
 
 def customer_profile(logs: Tables) -> DataFrame:

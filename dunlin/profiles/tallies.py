@@ -1,8 +1,8 @@
 """Tallies: the sums and maxima from which every profile feature follows.
 
 Each log row is turned into a tally of its own, and any set of tallies merges into one. The same declarations
-therefore serve a full rebuild, a month-end snapshot, a daily update and a stream. All logs merge in a single
-aggregation, whose map-side step absorbs busy leads before anything is shuffled.
+therefore serve a full rebuild, a month-end snapshot, a daily update and a stream. Merging is an aggregation,
+whose map-side step absorbs busy leads before anything is shuffled.
 
 A tally's name says how it merges: those starting with one of `MAX_PREFIXES` keep the largest value, and all
 others add up. A tally is null for a lead that is absent from its log. Rows without a lead are tallied under
@@ -44,6 +44,16 @@ def merge_tallies(tallies: DataFrame, by: Sequence[str] = (LEAD,)) -> DataFrame:
     return tallies.groupBy(*by).agg(*(merged(name).alias(name) for name in tallies.columns if name not in by))
 
 
+def merge_logs(logs: Sequence[DataFrame], by: Sequence[str] = (LEAD,)) -> DataFrame:
+    """Merge the tallies of several logs without a join.
+
+    Each log is merged alone first, so its shuffle carries only its own columns. The results are partitioned
+    alike, which lets Spark unite and merge them where they lie.
+    """
+    each = [merge_tallies(log, by) for log in logs]
+    return merge_tallies(union_all(each), by) if len(each) > 1 else each[0]
+
+
 def message_tallies(stages: Sequence[str] = codes.MESSAGE_STAGES) -> Tallies:
     """A message logs only the furthest of the four `stages` that it reached, and counts for all up to that."""
     passed = {f"message_{step}": flag_in(F.col("status"), stages[place:]) for place, step in enumerate(FUNNEL)}
@@ -103,7 +113,7 @@ def remark_tallies(keywords: Sequence[str] = codes.REMARK_KEYWORDS) -> Tallies:
     return {f"any_remark_{keyword}": flag(has_word(F.col("remarks"), keyword)) for keyword in keywords}
 
 
-def remote_tallies(logs: Tables) -> DataFrame:
+def remote_tallies(logs: Tables) -> list[DataFrame]:
     """The tallies of those of the message, SMS, human-call and bot-call logs that are given."""
     declared = {
         "messages": message_tallies,
@@ -111,17 +121,15 @@ def remote_tallies(logs: Tables) -> DataFrame:
         "placed_calls": lambda: call_tallies("call"),
         "callbacks": lambda: call_tallies("bot"),
     }
-    return union_all(tally(logs[name], tallies()) for name, tallies in declared.items() if name in logs)
-
-
-def five_channel_tallies(logs: Tables) -> DataFrame:
-    """The tallies of all five logs, with transcripts and remarks. Each log is read once."""
-    return union_all(
-        [
-            tally(logs["messages"], message_tallies()),
-            tally(logs["sms_receipts"], sms_tallies()),
-            tally(logs["placed_calls"], call_tallies("call")),
-            tally(with_transcript(logs["callbacks"]), call_tallies("bot") | transcript_tallies()),
-            tally(logs["field_visits"], visit_tallies() | remark_tallies()),
-        ]
-    )
+    return [tally(logs[name], tallies()) for name, tallies in declared.items() if name in logs]
+
+
+def five_channel_tallies(logs: Tables) -> list[DataFrame]:
+    """The tallies of all five logs, with transcripts and remarks."""
+    return [
+        tally(logs["messages"], message_tallies()),
+        tally(logs["sms_receipts"], sms_tallies()),
+        tally(logs["placed_calls"], call_tallies("call")),
+        tally(with_transcript(logs["callbacks"]), call_tallies("bot") | transcript_tallies()),
+        tally(logs["field_visits"], visit_tallies() | remark_tallies()),
+    ]

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dunlin.errors import InputError
 from dunlin.session import concurrently
@@ -16,6 +17,9 @@ Tables = Mapping[str, DataFrame]
 # `spark.dunlin.input.<table>` names the file of a table that is not called after it.
 FILE_NAME_SETTING = "spark.dunlin.input."
 
+# `spark.dunlin.extraColumns.<table>` declares further columns, such as "age int, income double".
+EXTRA_COLUMNS_SETTING = "spark.dunlin.extraColumns."
+
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Open several tables by name. All are checked before any work starts."""
@@ -24,18 +28,25 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table with its declared columns. Stops if one is missing or has another type."""
-    path = table_path(spark, data_dir, table)
+    """Open a table with its `declared_columns`. Stops if one is missing or has another type."""
+    path, columns = table_path(spark, data_dir, table), declared_columns(spark, table)
     if ".csv" in path.rpartition("/")[2].lower():
-        return read_csv(spark, path, SCHEMAS[table])
+        return read_csv(spark, path, columns)
     stored = spark.read.parquet(path)
-    require_schema(stored, table)
-    return stored.select(*SCHEMAS[table])
+    require_schema(stored, columns, table)
+    return stored.select(*columns)
+
+
+def declared_columns(spark: SparkSession, table: str) -> dict[str, str]:
+    """The table's standard columns and their types, followed by any that the session adds."""
+    extra = spark.conf.get(EXTRA_COLUMNS_SETTING + table, None)
+    fields = StructType.fromDDL(extra) if extra else ()
+    return SCHEMAS[table] | {field.name: field.dataType.simpleString() for field in fields}
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Follow the folder `<table>.parquet` as a stream of the files that land in it."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(declared_columns(spark, table))).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet((Location(spark, str(data_dir)) / f"{table}.parquet").path)
 
 

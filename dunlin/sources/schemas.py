@@ -79,9 +79,9 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
         raise InputError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
-def require_schema(frame: DataFrame, table: str) -> None:
+def require_schema(frame: DataFrame, declared: Mapping[str, str], table: str) -> None:
     """Stop unless the frame has every declared column of the table, each with its declared type."""
-    declared, found = SCHEMAS[table], dict(frame.dtypes)
+    found = dict(frame.dtypes)
     require_columns(frame, declared, table)
     wrong = [f"{name} is {found[name]}, not {kind}" for name, kind in declared.items() if found[name] != kind]
     if wrong:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.features.examples import enrich
 from dunlin.models.scorer import Scorer
-from dunlin.operators.frames import require_unique
+from dunlin.operators.frames import require_unique, union_all
 from dunlin.outreach.contacts import contacts
 from dunlin.profiles.incremental import PROFILE_TALLIES, stored_profile
 from dunlin.profiles.tallies import merge_tallies, remote_tallies
@@ -31,7 +31,7 @@ def stream_customer_profile(
 ) -> DataFrame:
     """Keep every lead's profile current while the four remote logs arrive."""
     store = _store(spark, output_dir, "profile_stream")
-    tallies = merge_tallies(remote_tallies(_streams(spark, data_dir, pace, *REMOTE_LOGS)))
+    tallies = merge_tallies(union_all(remote_tallies(_streams(spark, data_dir, pace, *REMOTE_LOGS))))
     run_stream(tallies, store, lambda changed: {PROFILE_TALLIES: changed}, pace, mode="update")
     return stored_profile(store)
 

@@ -18,7 +18,8 @@ ACTIONS = [None, "Call", *["message", "bot", "call", "visit"] * 3]
 TARGETS = [None, nan, inf, -0.2, 1.5, 0.0, 0.0, 0.5, 0.5, 1.0]
 STATUSES = [None, "sent", "SENT", "ſent", "DELIVERED", "delivered ", "READ", " READ", "REPLIED", "FAILED", "FAILED"]
 DISPOSITIONS = [None, "ANSWERED", "ANSWERED", "answered", "NO ANSWER", "NO ANSWER", "BUSY"]
-DURATIONS = [None, "0", "72", " 45.5 ", "+8", "1e2", "-1", ".5", "5.", "12d", "NaN", "1e999", "0x1p3", "7\n", "٣", "1,2"]
+JUNK_DURATIONS = ["12d", "NaN", "1e999", "0x1p3", "7\n", "٣", "1,2"]
+DURATIONS = [None, "0", "72", " 45.5 ", "+8", "1e2", "-1", ".5", "5.", *JUNK_DURATIONS]
 OUTCOMES = [None, "MET", "met", "DOOR_LOCKED", "DOOR LOCKED", "SHIFTED", "SHIFTED"]
 POSITIONS = [(0.0, 0.0), (999.0, 999.0), (nan, 70.0), (None, 70.0), (12.0, None), (90.0, 180.0), (-90.0, -180.0)]
 REMARKS = [
@@ -73,7 +74,10 @@ DELIVERIES = [
         " 2025-03-01 10:00:00,READ,r,L1,x\r\n"
         "2025-03-01 10:00:00.1234567,READ,r,L1,x\r\n",
     ),
-    ("sms_receipts", 'lead_code,status\nL3,DELIVERED\nL3,DELIVERED\n,\n \nL4\nL4,a,b\nL4,"cut\nL4,a"b\nL4,"a"b\nL5,ok\r'),
+    (
+        "sms_receipts",
+        'lead_code,status\nL3,DELIVERED\nL3,DELIVERED\n,\n \nL4\nL4,a,b\nL4,"cut\nL4,a"b\nL4,"a"b\nL5,ok\r',
+    ),
     (
         "placed_calls",
         "duration,disposition,start_time,lead_code\n"
@@ -110,7 +114,8 @@ def messy_tables(seed=7):
         return pick(TARGETS) if chance.random() < 0.4 else round(chance.random(), 2)
 
     files = [
-        (number, feed, datetime(2025, 4, 1 + number % 3, 9), content) for number, (feed, content) in enumerate(DELIVERIES)
+        (number, feed, datetime(2025, 4, 1 + number % 3, 9), content)
+        for number, (feed, content) in enumerate(DELIVERIES)
     ]
     return {
         "leads": [(code, pick(DUES), pick(BUCKETS), pick(STATES)) for code in KNOWN_LEADS],

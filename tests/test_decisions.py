@@ -36,11 +36,13 @@ def test_the_best_action_nets_most_and_the_cheaper_wins_a_tie(leads):
     ranked = actions.rank_actions(leads, PRICES, FixedChances())
     assert ranked.count() == 12
     best = {row.lead_code: (row.suggested_action, row.net) for row in ranked.where("action_rank = 1").collect()}
-    assert best == {"large": ("visit", 900), "tied": ("message", 10), "credit": ("message", 0), "unknown": ("message", 0)}
+    assert (best["large"], best["tied"]) == (("visit", 900), ("message", 10))
+    assert best["credit"] == best["unknown"] == ("message", 0)
 
 
 def test_policies_worked_out_by_hand(spark, leads):
-    given = [("large", "bot"), ("large", "bot"), ("tied", "visit"), ("tied", "letter"), ("closed", "bot"), (None, "bot")]
+    covered = [("large", "bot"), ("large", "bot"), ("tied", "visit")]
+    given = [*covered, ("tied", "letter"), ("closed", "bot"), (None, "bot")]
     examples = frame(spark, "test_examples", [(number, *example) for number, example in enumerate(given)])
     found = actions.compare_policies(examples, leads, PRICES, FixedChances()).collect()
     assert {policy: tuple(figures) for policy, *figures in found} == {
@@ -87,9 +89,9 @@ def share_of_best(plan, candidates, call_share=Fraction(1, 10), visit_share=Frac
 @pytest.mark.parametrize(("lead_count", "largest_net"), [(1, 9), (2, 9), (7, 1), (30, 3), (120, 4), (200, 10_000)])
 def test_the_capacity_plan_is_optimal_even_with_many_ties(spark, lead_count, largest_net):
     chance = random.Random(lead_count)
-    offers = [(f"L{lead}", action) for lead in range(lead_count) for action in chance.choices(["call", "visit", "bot"], k=3)]
+    offers = [(f"L{number // 3}", chance.choice(["call", "visit", "bot"])) for number in range(3 * lead_count)]
     rows = [(number, *offer, 1.0, float(chance.randint(1, largest_net))) for number, offer in enumerate(offers)]
-    candidates = small_table(spark, rows, "id bigint, lead_code string, suggested_action string, cost double, net double")
+    candidates = small_table(spark, rows, "id int, lead_code string, suggested_action string, cost double, net double")
     for shares in [(Fraction(1, 10), Fraction(1, 25)), (Fraction(1, 2), Fraction(1, 3))]:
         plan = to_pandas(allocation.capacity_plan(candidates, *shares))
         assert share_of_best(plan, to_pandas(candidates), *shares) == 1
@@ -146,4 +148,5 @@ def test_uplift_recovers_effects_that_plain_averages_get_backwards(spark):
     assert average.uplift_low < effect.mean() < average.uplift_high < average.uplift_low + 0.02
 
     per_lead = to_pandas(study.per_lead(train.drop("id", "suggested_action", "target"))).merge(examples, on="lead_code")
-    assert per_lead.groupby("dpd_bucket")["uplift"].mean().to_dict() == pytest.approx({"0-30": 0, "180+": 0.2}, abs=0.02)
+    by_bucket = per_lead.groupby("dpd_bucket")["uplift"].mean().to_dict()
+    assert by_bucket == pytest.approx({"0-30": 0, "180+": 0.2}, abs=0.02)

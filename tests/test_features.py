@@ -11,9 +11,9 @@ from dunlin.features import folds, space
 from dunlin.features.examples import both_splits
 from dunlin.features.space import FeatureSpace
 from dunlin.session import small_table
-from dunlin.sources.inputs import read_table
+from dunlin.sources.inputs import EXTRA_COLUMNS_SETTING, read_table
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, specified, to_pandas, write_tables
+from tests.support import assert_same_rows, configured, specified, to_pandas, write_tables
 
 
 def examples_with(spark, targets):
@@ -88,6 +88,15 @@ def test_both_splits_get_a_flag_for_every_level_and_their_shared_numbers(spark):
     ]
 
 
+def test_an_extra_numeric_column_of_the_accounts_becomes_a_feature(spark, tmp_path):
+    tables = messy_tables()
+    del tables["leads"]
+    (tmp_path / "leads.csv").write_text("lead_code,total_due,dpd_bucket,state,age\nbusy,10,0-30,North,44\n")
+    with configured(spark, {EXTRA_COLUMNS_SETTING + "leads": "age int"}):
+        matrix = plans.feature_matrix(spark, write_tables(tmp_path, tables))
+    assert {row.age for row in matrix.collect()} == {44, None}
+
+
 def test_too_many_levels_stop_the_job_instead_of_being_dropped(spark, monkeypatch):
     monkeypatch.setattr(space, "MAX_LEVELS", 2)
     with pytest.raises(InputError, match="over 2 levels"):

@@ -4,7 +4,8 @@ import math
 from math import inf, nan
 
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dunlin.functions import csv_text, geo, numbers, text, times, transcripts
@@ -56,7 +57,8 @@ def test_an_hour_that_daylight_saving_skips_is_kept(spark):
 
 
 def test_times_in_a_custom_pattern(spark):
-    found = evaluate(spark, lambda value: times.parse_time(value, "dd/MM/yyyy HH:mm"), "string", ["09/03/2025 02:30", "?"])
+    texts = ["09/03/2025 02:30", "?"]
+    found = evaluate(spark, lambda value: times.parse_time(value, "dd/MM/yyyy HH:mm"), "string", texts)
     assert found == [at("2025-03-09 02:30"), None]
 
 
@@ -73,7 +75,8 @@ def test_distances_along_the_equator(spark):
 
 def test_a_transcript_must_be_one_whole_json_object(spark):
     # Made up for the test: the first two are valid, and the rest are damaged on purpose.
-    texts = ['{"intent":"pay"}', '{"intent":"x","intent":"pay"}', '{"intent":"pay"}]}', '{"intent":"pay",}', '{"a":NaN}']
+    texts = ['{"intent":"pay"}', '{"intent":"x","intent":"pay"}']
+    texts += ['{"intent":"pay"}]}', '{"intent":"pay",}', '{"a":NaN}']
     found = evaluate(spark, lambda value: transcripts.parse_transcript(value, ["intent"]), "string", texts)
     assert [parsed and parsed.intent for parsed in found] == ["pay", "pay", None, None, None]
     assert found[2:] == [None] * 3
@@ -90,7 +93,7 @@ def test_only_the_speakers_own_turns_are_read(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(strategies.lists(strategies.lists(strategies.text('a ,"é😀\\'), min_size=2, max_size=5), min_size=20, max_size=40))
+@given(st.lists(st.lists(st.text('a ,"é😀\\'), min_size=2, max_size=5), min_size=20, max_size=40))
 def test_csv_fields_survive_a_round_trip(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)

@@ -39,7 +39,9 @@ def assert_good_test_scores(data_dir, scores):
 
 
 def exported_scores(folder):
-    exported = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in (folder / "scores.csv").glob("*.csv"))
+    parts = (folder / "scores.csv").glob("*.csv")
+    types = {"id": "int64", "TARGET": "float64"}
+    exported = pd.concat(pd.read_csv(part, dtype=types, float_precision="round_trip") for part in parts)
     assert list(exported.columns) == ["id", "TARGET"]
     return exported.set_index("id")["TARGET"].sort_index()
 
@@ -139,7 +141,8 @@ def test_the_regression_is_in_scale(spark, medium_dir, tmp_path):
     assert_scores_every_example(medium_dir, "train_examples", predicted["id"], predicted["prediction"])
     assert ((predicted["prediction"] - predicted["target"]) ** 2).mean() <= 0.75 * predicted["target"].var()
     assert predicted["prediction"].mean() == pytest.approx(predicted["target"].mean(), abs=0.02)
-    assert_good_test_scores(medium_dir, pd.read_parquet(tmp_path / "fold_mean_predictions").set_index("id")["prediction"])
+    averaged = pd.read_parquet(tmp_path / "fold_mean_predictions")
+    assert_good_test_scores(medium_dir, averaged.set_index("id")["prediction"])
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "medium_dir"])
@@ -176,7 +179,8 @@ def test_a_saved_model_scores_new_examples_without_the_training_data(spark, tmp_
     assert list(first.loc[[1000, 1001, 1002], "unseen_levels"]) == [3, 2, 0]
 
     del tables["train_examples"], tables["test_examples"][:70]
-    plans.score_with_model(spark, write_tables(tmp_path / "new", tables), str(tmp_path / "model"), str(tmp_path / "later"))
+    new_dir = write_tables(tmp_path / "new", tables)
+    plans.score_with_model(spark, new_dir, str(tmp_path / "model"), str(tmp_path / "later"))
     later = exported_scores(tmp_path / "later")
     assert len(later) == 13
     assert later.equals(first.loc[later.index, "score"])

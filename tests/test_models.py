@@ -146,10 +146,11 @@ def test_explanations_are_exact_shapley_values(examples, space, saved):
     found = to_pandas(explain_scores(some, scorer, scorer.trees.saved_nodes(folder), reasons=4))
     for example in space.with_vector(some).collect():
         reasons = found[found["id"] == example.id].sort_values("reason_rank")
-        assert list(reasons["contribution"]) == pytest.approx([shapley(example.features, fact) for fact in reasons["feature"]])
+        expected = [shapley(example.features, fact) for fact in reasons["feature"]]
+        assert list(reasons["contribution"]) == pytest.approx(expected)
         assert reasons["contribution"].abs().is_monotonic_decreasing
         score, base = reasons.iloc[0][["score", "base_score"]]
-        assert math.log(base / (1 - base)) + reasons["contribution"].sum() == pytest.approx(math.log(score / (1 - score)))
+        assert reasons["contribution"].sum() == pytest.approx(math.log(score / (1 - score) * (1 - base) / base))
 
 
 def test_candidates_are_repeatable_and_cover_their_ranges():

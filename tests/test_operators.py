@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, pairwise_auc, physical_plan, to_pand
 def skewed(spark):
     chance = random.Random(1)
     keys = ["busy"] * 200 + [None] * 100 + [f"k{number % 40}" for number in range(300)]
-    rows = [(number, key, chance.choice([None, *range(-5, 30)]), chance.randint(0, 1)) for number, key in enumerate(keys)]
+    values = [None, *range(-5, 30)]
+    rows = [(number, key, chance.choice(values), chance.randint(0, 1)) for number, key in enumerate(keys)]
     chance.shuffle(rows)
     return small_table(spark, rows, "id int, key string, value double, label int")
 
@@ -39,7 +40,7 @@ def test_no_key_is_heavy_while_one_task_can_take_it(skewed):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(spark, skewed, either_scale, how):
     dimension = small_table(spark, [("busy", 1), ("k1", 2), (None, 3), ("unused", 4)], "key string, size int")
-    assert_same_rows(lookup(skewed, "key", dimension, how=how, costly=True), skewed.join(dimension, "key", how))
+    assert_same_rows(lookup(skewed, "key", derived=[dimension], how=how), skewed.join(dimension, "key", how))
 
 
 def test_lookup_shuffles_no_row_of_a_heavy_key(spark, skewed, as_if_large):
@@ -59,7 +60,7 @@ def test_running_measures_equal_a_plain_window(skewed, either_scale, route):
         "whole": running.group_sum(value),
         "low": running.running_min(value),
         "high": running.running_max(value),
-        "earlier": running.max_before(value),
+        "earlier": running.previous(F.struct(-F.col("label"), "id")),
     }
     by = [] if route == "whole table" else ["key"]
     if route == "keys":
@@ -76,9 +77,9 @@ def test_running_measures_equal_a_plain_window(skewed, either_scale, route):
         "whole": F.sum(value).over(Window.partitionBy(*by)),
         "low": F.min(value).over(through),
         "high": F.max(value).over(through),
-        "earlier": F.max(value).over(before),
+        "earlier": F.lag("id").over(through),
     }
-    assert_same_rows(found, skewed.withColumns(expected))
+    assert_same_rows(found.withColumn("earlier", F.col("earlier.id")), skewed.withColumns(expected))
 
 
 def test_a_flood_of_identical_rows_is_numbered_by_several_tasks(spark, as_if_large):

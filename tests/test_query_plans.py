@@ -11,10 +11,10 @@ from dunlin.sources.schemas import ALL_LOGS
 from tests.support import physical_plan
 
 
-@pytest.mark.parametrize("profile", [summaries.customer_profile, summaries.five_channel_profile])
-def test_a_profile_shuffles_the_logs_once_and_joins_nothing(spark, small_dir, profile):
+@pytest.mark.parametrize(("profile", "logs"), [(summaries.customer_profile, 4), (summaries.five_channel_profile, 5)])
+def test_a_profile_shuffles_each_log_once_and_joins_nothing(spark, small_dir, profile, logs):
     plan = physical_plan(profile(read_tables(spark, small_dir, *ALL_LOGS)))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == logs
     assert "Join" not in plan
     assert "SortAggregate" not in plan
 

@@ -64,7 +64,8 @@ def test_an_unreadable_csv_time_stops_the_job(spark, tmp_path):
 def test_parquet_inputs_must_have_the_declared_columns_and_types(spark, tmp_path):
     small_table(spark, [(1, "x")], "lead_code int, status string").write.parquet(f"{tmp_path}/sms_receipts.parquet")
     small_table(spark, [("L1",)], "lead_code string").write.parquet(f"{tmp_path}/messages.parquet")
-    for table, complaint in [("sms_receipts", "lead_code is int"), ("messages", "sent_at, status"), ("leads", "holds no")]:
+    complaints = {"sms_receipts": "lead_code is int", "messages": "sent_at, status", "leads": "holds no"}
+    for table, complaint in complaints.items():
         with pytest.raises(InputError, match=complaint):
             read_table(spark, str(tmp_path), table)
 

@@ -50,7 +50,7 @@ def stop_at_next_commit(monkeypatch, run, committed):
 
 
 @pytest.mark.parametrize(("job", "tables", "statement"), STREAMS)
-def test_late_rows_and_restarts_do_not_change_the_result(spark, tmp_path, monkeypatch, as_if_large, job, tables, statement):
+def test_late_rows_and_restarts_change_nothing(spark, tmp_path, monkeypatch, as_if_large, job, tables, statement):
     landing = write_tables(tmp_path / "in", {"leads": messy_tables()["leads"]})
     write_tables(landing, dict.fromkeys({*REMOTE_LOGS, *DATED_LOGS} - set(tables), ()))
 
@@ -121,6 +121,7 @@ def test_streamed_scores_equal_batch_scores(spark, messy_dir, tmp_path, monkeypa
 
     stop_at_next_commit(monkeypatch, run, committed=True)
     streamed = run()
-    assert_same_rows(streamed.drop("has_profile"), plans.score_with_model(spark, messy_dir, model_dir).select("id", "score"))
+    at_once = plans.score_with_model(spark, messy_dir, model_dir)
+    assert_same_rows(streamed.drop("has_profile"), at_once.select("id", "score"))
     expected = {number: lead in profiled for number, lead, _ in messy_tables()["test_examples"]}
     assert dict(streamed.select("id", "has_profile").collect()) == expected
