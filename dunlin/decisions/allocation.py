@@ -18,7 +18,7 @@ VISIT_SHARE = Fraction(1, 25)
 
 # The search for the dividing line tries this many places in one pass, and ends within 1 / PRECISION of the leads.
 PROBES = 12
-PRECISION = 20_000
+PRECISION = 10_000
 
 
 def profitable_actions(examples: DataFrame, leads: DataFrame, costs: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Dearer actions go to accounts that are further overdue, so comparing plain avera
 the account. The doubly robust estimate corrects that with two models: one of the outcome under each action,
 and one of which action a lead was likely to get. It is right if either model is, provided that the features
 hold everything that influenced both the choice of action and the outcome.
+
+That gives every example a noisy but unbiased effect of each action. Their mean is the average uplift, and a
+forest that smooths them over the features gives each lead's own (the DR-learner of Kennedy, 2023).
 """
 
 from collections.abc import Sequence
@@ -14,20 +17,22 @@ from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.decisions.returns import ACTION, CONFIDENCE
 from dunlin.errors import InputError
-from dunlin.features.folds import with_lead_folds
+from dunlin.features.folds import SEED, with_lead_folds
 from dunlin.features.space import FEATURES, FeatureSpace
-from dunlin.functions.numbers import is_probability, or_zero
+from dunlin.functions.numbers import clip, is_probability, or_zero
 from dunlin.models.boosting import arrange_for_training
 from dunlin.models.regression import TargetRegressor
 from dunlin.models.settings import TreeSettings
 from dunlin.models.validation import FoldModels
-from dunlin.session import together
+from dunlin.session import concurrently, together
 from dunlin.sources.schemas import LEAD
+from dunlin.sources.storage import pin
 
 BASELINE_ACTION = "message"
 DEARER_ACTIONS = ("bot", "call", "visit")
@@ -36,6 +41,9 @@ HALVES = 2
 # No single example may weigh more than 1 / MIN_PROPENSITY others.
 MIN_PROPENSITY = 0.02
 
+# Large leaves, because both forests estimate averages of noisy values.
+FOREST = {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 50, "featureSubsetStrategy": "0.5", "seed": SEED}
+
 
 @dataclass(frozen=True)
 class _ActionModels:
@@ -46,9 +54,7 @@ class _ActionModels:
 
     @classmethod
     def fit(cls, rows: DataFrame, arms: int, settings: TreeSettings) -> Self:
-        chooser = RandomForestClassifier(
-            labelCol="arm", numTrees=30, minInstancesPerNode=50, featureSubsetStrategy="0.5", seed=settings.seed
-        )
+        chooser = RandomForestClassifier(labelCol="arm", **FOREST)
         per_arm = (partial(TargetRegressor.fit, rows.where(F.col("arm") == arm), settings) for arm in range(arms))
         assignment, *outcomes = together(rows.sparkSession, partial(chooser.fit, rows), *per_arm)
         return cls(outcomes, assignment)
@@ -65,7 +71,7 @@ class _ActionModels:
 
 @dataclass(frozen=True)
 class UpliftStudy:
-    """Models fitted on two halves of the leads; a lead is always judged by the half that it is not in.
+    """Examples with their `effects`, each worked out by the models of the half of the leads that it is not in.
 
     `actions` begins with the baseline. A dearer action is left out unless both halves have examples of it.
     """
@@ -97,7 +103,9 @@ class UpliftStudy:
         vectors = space.with_vector(usable).select("id", LEAD, "fold", arm.alias("arm"), "target", FEATURES)
         examples = arrange_for_training(vectors.where(F.col("arm") >= 0), sum(sizes.values()))
         learn = partial(_ActionModels.fit, arms=len(actions), settings=settings)
-        return cls(actions, space, examples, FoldModels.fit(examples, learn, folds=HALVES))
+        models = FoldModels.fit(examples, learn, folds=HALVES)
+        effects = F.array(*(_corrected_outcome(place) - _corrected_outcome(0) for place in range(len(actions))))
+        return cls(actions, space, pin(models.out_of_fold(examples, "expected").withColumn("effects", effects)), models)
 
     def average(self) -> DataFrame:
         """For each dearer action, the plain `observed_difference` and the corrected `average_uplift`.
@@ -105,11 +113,11 @@ class UpliftStudy:
         A lead's examples are not independent of each other, so the standard error counts leads.
         """
         arm, target = F.col("arm"), F.col("target")
-        scored = self._per_dearer_action(self.models.out_of_fold(self.examples, "expected"))
+        scored = self._per_dearer_action(self.examples)
         treated, untreated = arm == F.col("dearer_arm"), arm == 0
         per_lead = scored.groupBy(ACTION, LEAD, F.when(F.col(LEAD).isNull(), F.col("id"))).agg(
             F.count("*").cast("double").alias("size"),
-            F.sum(_corrected_outcome(F.col("dearer_arm")) - _corrected_outcome(F.lit(0))).alias("effect"),
+            F.sum(F.get("effects", "dearer_arm")).alias("effect"),
             F.count_if(treated).alias("treated"),
             F.sum(F.when(treated, target)).alias("treated_sum"),
             F.count_if(untreated).alias("untreated"),
@@ -131,16 +139,29 @@ class UpliftStudy:
         )
 
     def per_lead(self, leads: DataFrame) -> DataFrame:
-        """For every enriched lead and dearer action, the chance of payment under it and under the baseline."""
+        """For every enriched lead and dearer action, the `uplift`, and the chance of payment without and with it."""
+        learners = [
+            RandomForestRegressor(labelCol="effect", predictionCol=f"_uplift_{arm}", **FOREST)
+            for arm in range(1, len(self.actions))
+        ]
+        forests = concurrently(
+            leads.sparkSession,
+            lambda place: learners[place].fit(self.examples.withColumn("effect", F.col("effects")[place + 1])),
+            range(len(learners)),
+        )
         halved = with_lead_folds(leads.withColumn("id", F.lit(None).cast("bigint")), folds=HALVES)
-        scored = self._per_dearer_action(self.models.out_of_fold(self.space.with_vector(halved), "expected"))
-        baseline, dearer = F.col("expected.outcome")[0], F.col("expected.outcome")[F.col("dearer_arm")]
-        return scored.select(
+        scored = self.models.out_of_fold(self.space.with_vector(halved), "expected")
+        for forest in forests:
+            scored = forest.transform(scored)
+
+        baseline = F.col("expected.outcome")[0]
+        uplift = F.element_at(F.array(*(forest.getPredictionCol() for forest in forests)), F.col("dearer_arm"))
+        return self._per_dearer_action(scored).select(
             LEAD,
             ACTION,
             baseline.alias("baseline_chance"),
-            dearer.alias("action_chance"),
-            (dearer - baseline).alias("uplift"),
+            clip(baseline + uplift).alias("action_chance"),
+            uplift.alias("uplift"),
         )
 
     def _per_dearer_action(self, rows: DataFrame) -> DataFrame:
@@ -148,7 +169,7 @@ class UpliftStudy:
         return repeated.where(F.col("dearer_arm") > 0)
 
 
-def _corrected_outcome(arm: Column) -> Column:
+def _corrected_outcome(arm: int) -> Column:
     """The expected outcome under an arm, plus, where the example got that arm, the error weighted by its rarity."""
     expected = F.col("expected.outcome")[arm]
     propensity = F.greatest(F.col("expected.propensity")[arm], F.lit(MIN_PROPENSITY))

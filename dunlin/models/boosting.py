@@ -8,12 +8,11 @@ from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
 from dunlin.models.settings import TreeSettings
-from dunlin.operators.running import THROUGH
 from dunlin.sources.storage import Location, pin
 
 # Every tree level is a Spark job, so tasks much smaller than this spend their time on being scheduled.
@@ -77,20 +76,22 @@ class BoostedTrees:
         if self.rounds == self.model.getNumTrees:
             probability = vector_to_array("_probability")[1]
         else:
-            margin = F.aggregate(self._tree_outputs(), F.lit(0.0), lambda total, output: total + output)
-            probability = 1 / (1 + F.exp(-2 * margin))
+            probability = 1 / (1 + F.exp(-2 * _total(self._tree_outputs())))
         return self.model.transform(rows).select(*rows.columns, probability.alias(into))
 
-    def staged_margins(self, rows: DataFrame) -> DataFrame:
-        """Each example's `label`, and for every `round_no` the `margin` that the trees up to it give.
+    def staged_margins(self, rows: DataFrame, after: int = 0) -> DataFrame:
+        """Each example's `fold`, `label` and, for every `round_no` past `after`, the `margin` of the trees up to it.
 
-        Margins rank examples as probabilities do. The rows are shuffled before they multiply, not after.
+        Margins rank examples as probabilities do.
         """
-        outputs = self.model.transform(rows.repartition("id")).select(
-            "id", "label", F.posexplode(self._tree_outputs()).alias("tree", "output")
+        outputs = self.model.transform(rows).select("fold", "label", self._tree_outputs().alias("outputs"))
+        margins = F.aggregate(
+            F.slice("outputs", after + 1, self.rounds),
+            F.array(_total(F.slice("outputs", 1, after))),
+            lambda so_far, output: F.array_append(so_far, F.element_at(so_far, -1) + output),
         )
-        so_far = F.sum("output").over(Window.partitionBy("id").orderBy("tree").rowsBetween(*THROUGH))
-        return outputs.select("label", (F.col("tree") + 1).alias("round_no"), so_far.alias("margin"))
+        staged = outputs.select("*", F.posexplode(margins).alias("added", "margin")).where(F.col("added") > 0)
+        return staged.select("fold", "label", (F.col("added") + after).alias("round_no"), "margin")
 
     def _tree_outputs(self) -> Column:
         """What each tree in use adds to the margin, looked up from the leaf that MLlib sent the row to."""
@@ -103,3 +104,7 @@ class BoostedTrees:
         table = F.from_json(F.lit(json.dumps(outputs)), "array<array<double>>")
         leaves = F.slice(vector_to_array("_leaves"), 1, self.rounds)
         return F.transform(leaves, lambda leaf, tree: table[tree][leaf.cast("int")])
+
+
+def _total(outputs: Column) -> Column:
+    return F.aggregate(outputs, F.lit(0.0), lambda total, output: total + output)

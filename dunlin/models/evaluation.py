@@ -57,9 +57,11 @@ def score_gains(scored: DataFrame, parts: int = 10) -> DataFrame:
 def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
     """The non-decreasing map from score to success rate with the least squared error.
 
-    MLlib pools each range of scores where it lies, and gathers only the ends of the pooled steps.
+    Equal scores become one weighted point first, since MLlib would sort all of them in one task. It then pools
+    each range of scores where it lies, and gathers only the ends of the pooled steps.
     """
-    return IsotonicRegression(featuresCol="score", predictionCol="calibrated").fit(scored)
+    points = scored.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+    return IsotonicRegression(featuresCol="score", weightCol="examples", predictionCol="calibrated").fit(points)
 
 
 def calibrate(scored: DataFrame, calibration: IsotonicRegressionModel) -> DataFrame:

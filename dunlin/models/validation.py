@@ -19,6 +19,9 @@ from dunlin.session import concurrently
 # The first attempt at a fold grows this many times `patience` trees, and every further one this many times more.
 GROWTH = 4
 
+# An exact AUC sorts the held-out rows once for every tree. One job does so for at most this many trees.
+STRETCH = 50
+
 
 class Model(Protocol):
     def score(self, rows: DataFrame, into: str = "score") -> DataFrame: ...
@@ -90,14 +93,14 @@ def fit_early_stopped(rows: DataFrame, settings: TreeSettings, patience: int) ->
     for the whole budget.
     """
     models: dict[int, BoostedTrees] = {}
-    curves: dict[int, Curve] = {}
+    curves = dict.fromkeys(range(FOLDS), Curve.follow([], patience))
     rising, trees = list(range(FOLDS)), patience
     while rising:
         trees = min(trees * GROWTH, settings.n_estimators)
         learn = partial(BoostedTrees.fit, settings=replace(settings, n_estimators=trees))
         fitted = dict(zip(rising, _learn_without(rows, learn, "fold", rising)))
         models |= fitted
-        curves |= {fold: Curve.follow(aucs, patience) for fold, aucs in _staged_aucs(fitted, rows).items()}
+        curves = _extended(curves, fitted, rows, patience)
         rising = [fold for fold in rising if trees < settings.n_estimators and not curves[fold].lost_patience]
     kept = [models[fold].cut(curves[fold].best_round) for fold in range(FOLDS)]
     return FoldModels(kept), [curves[fold] for fold in range(FOLDS)]
@@ -108,10 +111,24 @@ def _learn_without(rows: DataFrame, learn: Callable[[DataFrame], Model], column:
     return concurrently(rows.sparkSession, lambda fold: learn(rows.where(F.col(column) != fold)), folds)
 
 
-def _staged_aucs(models: Mapping[int, BoostedTrees], rows: DataFrame) -> dict[int, list[float | None]]:
-    margins = union_all(
-        model.staged_margins(rows.where(F.col("fold") == fold)).withColumn("fold", F.lit(fold))
+def _extended(
+    curves: Mapping[int, Curve], models: Mapping[int, BoostedTrees], rows: DataFrame, patience: int
+) -> dict[int, Curve]:
+    """The curves carried on over the models' further trees, one stretch at a time, while their patience lasts."""
+    curves = dict(curves)
+    while stretches := {
+        fold: model.cut(min(len(curves[fold].aucs) + STRETCH, model.rounds))
         for fold, model in models.items()
-    )
-    found = {(row.fold, row.round_no): row.auc for row in roc_auc(margins, ["fold", "round_no"], "margin").collect()}
-    return {fold: [found.get((fold, tree + 1)) for tree in range(model.rounds)] for fold, model in models.items()}
+        if not curves[fold].lost_patience and len(curves[fold].aucs) < model.rounds
+    }:
+        margins = union_all(
+            model.staged_margins(rows.where(F.col("fold") == fold), after=len(curves[fold].aucs))
+            for fold, model in stretches.items()
+        )
+        measured = roc_auc(margins, ["fold", "round_no"], "margin")
+        found = {(row.fold, row.round_no): row.auc for row in measured.collect()}
+        for fold, model in stretches.items():
+            known = curves[fold].aucs
+            added = (found.get((fold, tree + 1)) for tree in range(len(known), model.rounds))
+            curves[fold] = Curve.follow([*known, *added], patience)
+    return curves

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.features import categories, diagnostics, folds
-from dunlin.features.examples import both_splits, numeric_features, with_label
+from dunlin.features.examples import CATEGORIES, both_splits, numeric_features, with_amounts, with_label
 from dunlin.features.space import FeatureSpace
 from dunlin.operators.skew import lookup
 from dunlin.plans.preparation import MODEL_TABLES, TRAINING_TABLES, enriched_examples, write_matrices
-from dunlin.profiles.summaries import profile_measures
+from dunlin.profiles.summaries import profile_features
 from dunlin.sources.inputs import read_table, read_tables
 from dunlin.sources.schemas import EXAMPLE_TABLES, LEAD
 from dunlin.sources.storage import output_folder, pin
@@ -40,7 +40,7 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the levels with their codes as `category_codes`, and the result as `coded_examples`.
     """
     output = output_folder(spark, output_dir)
-    examples = pin(_with_accounts(spark, data_dir))
+    examples = pin(_with_accounts(spark, data_dir).select("split", "id", *CATEGORIES))
     codes = (output / "category_codes").write_table(categories.category_codes(examples))
     coded = categories.with_codes(examples, codes).select("split", "id", *categories.CODE_COLUMNS.values())
     return (output / "coded_examples").write_table(coded)
@@ -48,8 +48,8 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every one-hot feature with its place in the matrix, exposing levels that training never saw."""
-    numeric = ["total_due", "log_total_due", *(name for name in profile_measures() if name != "last_interaction_time")]
-    return categories.category_vocabulary(_with_accounts(spark, data_dir), numeric)
+    examples = _with_accounts(spark, data_dir)
+    return categories.category_vocabulary(examples, [*numeric_features(examples), *profile_features()])
 
 
 def target_strata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +91,4 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, leads = read_tables(spark, data_dir, *EXAMPLE_TABLES, "leads").values()
-    return lookup(both_splits(train, test).drop("target", "label"), LEAD, leads.drop("total_due")).drop(LEAD)
+    return with_amounts(lookup(both_splits(train, test), LEAD, leads))

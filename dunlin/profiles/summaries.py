@@ -99,6 +99,11 @@ def profile_measures() -> Measures:
     }
 
 
+def profile_features() -> list[str]:
+    """The names of the numeric columns of `customer_profile`."""
+    return [name for name in profile_measures() if name != "last_interaction_time"]
+
+
 def five_channel_profile(logs: Tables) -> DataFrame:
     """The wider profile: bot calls are a channel of their own, and transcripts, visits and remarks are added.
 

@@ -54,8 +54,10 @@ def _with_stored_neighbours(new: DataFrame, store: BatchStore, within: timedelta
     days = math.ceil(within / timedelta(days=1))
     around = F.sequence(F.date_sub("day", days), F.date_add("day", days))
     nearby = new.select(LEAD, F.explode(around).alias("day")).distinct()
-    missed = store.read(MISSED_CALLS, matching=nearby).withColumn("is_answer", F.lit(False))
-    answers = store.read(ANSWERS, matching=nearby).withColumn("is_answer", F.lit(True))
+    # A constant bound lets Parquet skip the files that hold only older days.
+    recent = F.col("day") >= F.lit(new.agg(F.date_sub(F.min("day"), days)).first()[0])
+    missed = store.read(MISSED_CALLS, matching=nearby).where(recent).withColumn("is_answer", F.lit(False))
+    answers = store.read(ANSWERS, matching=nearby).where(recent).withColumn("is_answer", F.lit(True))
     moments = union_all([new, missed.withColumnRenamed("missed_at", "at"), answers])
     return moments.groupBy(LEAD, "day", "at", "is_answer").agg(
         F.sum("missed_calls").alias("missed_calls"),

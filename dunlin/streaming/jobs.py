@@ -106,7 +106,10 @@ def stream_score_examples(
     profile = Location(spark, profile_table).read_table().withColumn("has_profile", F.lit(True))
 
     def scores(examples: DataFrame) -> Changes:
-        scored = scorer.score(enrich(examples, leads, profile, stored=True))
+        # An outer join would shuffle both stored tables whole. A semi join can broadcast a batch that is small.
+        wanted = examples.select(LEAD).distinct()
+        accounts, profiles = (table.join(wanted, LEAD, "semi") for table in (leads, profile))
+        scored = scorer.score(enrich(examples, accounts, profiles, stored=True))
         return {EXAMPLE_SCORES: scored.select("id", F.col("has_profile").isNotNull().alias("has_profile"), "score")}
 
     run_stream(stream_table(spark, data_dir, "test_examples", pace.files_per_batch), store, scores, pace)

@@ -10,7 +10,7 @@ import pytest
 
 from dunlin.errors import InputError
 from dunlin.features.space import FeatureSpace
-from dunlin.models import evaluation, search
+from dunlin.models import evaluation, search, validation
 from dunlin.models.boosting import BoostedTrees, arrange_for_training
 from dunlin.models.explanations import explain_scores
 from dunlin.models.importance import fold_importances
@@ -85,7 +85,8 @@ def test_training_does_not_depend_on_the_layout_of_the_input(examples, space, ro
     assert_same_rows(again.score(rows).select("id", "score"), saved[0].trees.score(rows).select("id", "score"))
 
 
-def test_early_stopping_equals_training_the_whole_budget_and_reading_the_curve(rows):
+def test_early_stopping_equals_training_the_whole_budget_and_reading_the_curve(rows, monkeypatch):
+    monkeypatch.setattr(validation, "STRETCH", 3)
     settings = replace(SETTINGS, n_estimators=9, learning_rate=0.1)
     models, curves = fit_early_stopped(rows, settings, patience=1)
     assert {model.model.getNumTrees for model in models.models} == {4, 9}
