@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -30,8 +31,8 @@ def setting(text: str) -> tuple[str, str]:
 
 # The option behind each parameter that a job may have.
 OPTIONS = {
-    "model_dir": ("--model", {"required": True, "help": "folder of the saved model"}),
-    "profile_table": ("--profile", {"required": True, "help": "the stored customer profile"}),
+    "model_dir": ("--model", {"help": "folder of the saved model"}),
+    "profile_table": ("--profile", {"help": "the stored customer profile"}),
     "cutoffs": ("--cutoffs", {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these snapshots"}),
     "keywords": ("--keywords", {"nargs": "+", "help": "the words to look for"}),
     "limit": ("--limit", {"type": int, "help": "the calls allowed within the span"}),
@@ -44,6 +45,8 @@ OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 0, or 1 if the input is unusable."""
     chosen = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("dunlin").setLevel(logging.INFO)
     spark = build_session(f"dunlin {chosen.job}", dict(chosen.conf))
     try:
         _run(spark, chosen)
@@ -88,7 +91,8 @@ def _add_options(command: argparse.ArgumentParser, job: inspect.Signature) -> No
     command.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     for name, (option, details) in OPTIONS.items():
         if name in job.parameters:
-            command.add_argument(option, dest=name, **details)
+            required = job.parameters[name].default is inspect.Parameter.empty
+            command.add_argument(option, dest=name, required=required, **details)
     if "budget" in job.parameters:
         budget = command.add_argument_group("training budget")
         budget.add_argument("--quick", action="store_true", help="start from the quick budget, not the full one")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from dunlin.errors import InputError
 from dunlin.features.categories import category_values
 from dunlin.features.examples import CATEGORIES, numeric_features
 from dunlin.functions.numbers import flag, flag_equals, row_total
-from dunlin.operators.frames import quoted
+from dunlin.operators.frames import named, quoted
 from dunlin.sources.schemas import require_columns
 
 FEATURES = "features"
@@ -73,9 +73,9 @@ class FeatureSpace:
         """The names as a table can hold them. Spark ignores case, so `~` marks those that differ only by it."""
         taken: dict[str, str] = {}
         for name in self.names:
-            while name.lower() in taken:
+            while name.upper().casefold() in taken:
                 name += "~"
-            taken[name.lower()] = name
+            taken[name.upper().casefold()] = name
         return list(taken.values())
 
     def matrix(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -87,13 +87,13 @@ class FeatureSpace:
     def with_vector(self, examples: DataFrame) -> DataFrame:
         """Add the `features` vector to enriched examples."""
         self._require_sources(examples)
-        return examples.withColumn(FEATURES, self._vector([feature.value() for feature in self.features]))
+        return self._assemble(examples, examples.columns, [feature.value() for feature in self.features])
 
     def matrix_with_vector(self, matrix: DataFrame) -> DataFrame:
         """Replace the feature columns of a `matrix` by the `features` vector."""
-        vector = self._vector([quoted(name) for name in self.column_names])
-        features = set(self.column_names)
-        return matrix.select(*(name for name in matrix.columns if name not in features), vector.alias(FEATURES))
+        features = self.column_names
+        keep = [name for name in matrix.columns if name not in features]
+        return self._assemble(matrix, keep, [quoted(name) for name in features])
 
     def hot_features(self) -> Column:
         """The names of the row's level flags that are 1, in name order, joined by `|`."""
@@ -115,9 +115,13 @@ class FeatureSpace:
                 levels.setdefault(feature.source, []).append(feature.level)
         return levels
 
-    def _vector(self, values: Sequence[Column]) -> Column:
+    def _assemble(self, rows: DataFrame, keep: Sequence[str], values: Sequence[Column]) -> DataFrame:
         missing = F.lit(self.missing)
-        return array_to_vector(F.array(*(F.ifnull(value, missing) for value in values)))
+        inputs = {f"_feature_{place}": F.ifnull(value, missing) for place, value in enumerate(values)}
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
+        # Without its description of every feature, the column is cheap to carry through plans and tasks.
+        vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(inputs)}})
+        return assembler.transform(rows.select(*keep, *named(inputs))).select(*keep, vector)
 
     def _require_sources(self, examples: DataFrame) -> None:
         require_columns(examples, (feature.source for feature in self.features), "the model's input")

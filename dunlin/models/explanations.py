@@ -33,33 +33,28 @@ def explain_scores(examples: DataFrame, scorer: Scorer, nodes: DataFrame, reason
     leaves = list(_leaves(nodes.collect(), scorer.trees.model.treeWeights, [facts.index(fact) for fact in fact_of]))
     base_log_odds = sum(leaf.log_odds * leaf.shares.prod() for leaf in leaves)
 
-    @F.pandas_udf("array<double>")
-    def contributions(vectors: pd.Series) -> pd.Series:
+    @F.pandas_udf("facts array<int>, contributions array<double>")
+    def strongest(vectors: pd.Series) -> pd.DataFrame:
         features = np.stack(vectors.to_numpy(), axis=1)
         total = np.zeros((len(facts), len(vectors)))
         for leaf in leaves:
             total[leaf.facts] += leaf.shapley_values(features)
-        return pd.Series(list(total.T))
-
-    scored = scorer.trees.score(scorer.space.with_vector(examples))
-    explained = scored.withColumn("_contributions", contributions(vector_to_array(FEATURES)))
-    described = [
-        F.struct(
-            (-F.abs(F.col("_contributions")[place])).alias("order"),
-            F.lit(fact).alias("feature"),
-            F.col(fact).cast("string").alias("value"),
-            F.col("_contributions")[place].alias("contribution"),
-        )
-        for place, fact in enumerate(facts)
-    ]
-    strongest = F.slice(F.sort_array(F.array(*described)), 1, reasons)
-    contribution = F.col("reason.contribution")
-    return explained.select("id", "score", F.posexplode(strongest).alias("place", "reason")).select(
+        order = np.argsort(-np.abs(total), axis=0, kind="stable")[:reasons]
+        return pd.DataFrame({"facts": list(order.T), "contributions": list(np.take_along_axis(total, order, axis=0).T)})
+
+    scored = scorer.trees.score(scorer.space.with_vector(examples)).select(
+        "id",
+        "score",
+        F.array(*(F.col(fact).cast("string") for fact in facts)).alias("values"),
+        strongest(vector_to_array(FEATURES)).alias("reasons"),
+    )
+    contribution = F.get("reasons.contributions", "place")
+    return scored.select("*", F.posexplode_outer("reasons.facts").alias("place", "fact")).select(
         "id",
         (F.col("place") + 1).alias("reason_rank"),
-        "reason.feature",
-        "reason.value",
-        contribution,
+        F.get(F.lit(facts), "fact").alias("feature"),
+        F.get("values", "fact").alias("value"),
+        contribution.alias("contribution"),
         F.when(contribution > 0, "raised").when(contribution < 0, "lowered").otherwise("none").alias("effect"),
         "score",
         F.lit(float(1 / (1 + np.exp(-base_log_odds)))).alias("base_score"),

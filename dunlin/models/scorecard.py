@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.errors import InputError
 from dunlin.features.space import FEATURES, FeatureSpace
 from dunlin.models.boosting import arrange_for_training
 from dunlin.session import small_table
@@ -23,6 +24,8 @@ def logistic_scorecard(train: DataFrame, space: FeatureSpace, penalty: float = P
     Missing values count as 0. The coefficients minimise the mean logistic loss plus `penalty` times the sum
     of their squares; the intercept, the log-odds of an example at every center, is not penalised.
     """
+    if train.isEmpty():
+        raise InputError("there are no training examples")
     vectors = replace(space, missing=0.0).with_vector(train).select("id", "label", FEATURES)
     metrics = Summarizer.metrics("mean", "std", "min", "max").summary(F.col(FEATURES))
     summary, examples, positives = vectors.agg(metrics, F.count("*"), F.sum("label")).first()

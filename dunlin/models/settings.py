@@ -71,5 +71,5 @@ class Budget:
 
 FULL_BUDGET = Budget()
 
-# Seconds instead of hours, for a first look at new data. It gives up two or three points of AUC.
+# Seconds instead of hours, for a first look at new data. It gives up about four points of AUC.
 QUICK_BUDGET = Budget(trees=20, patience=5, candidates=3, min_search_trees=10, max_search_trees=20)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.codes import MESSAGE_STAGES
-from dunlin.functions.numbers import or_zero
+from dunlin.functions.numbers import flag, or_zero
 from dunlin.functions.times import span
 from dunlin.operators.frames import union_all
-from dunlin.operators.running import accumulate_by_key, running_max, running_min, running_sum
+from dunlin.operators.running import accumulate_by_key, running_max, running_min, running_sum, sum_before
 from dunlin.sources.schemas import LEAD
 
 CALL_LIMIT = 7
@@ -48,25 +48,34 @@ def call_streaks(calls: DataFrame) -> DataFrame:
 
     `calls` are `contacts` of the call logs. At equal times, missed calls come before answered ones.
     """
-    reached, run, missed = F.col("reached"), F.col("run"), F.col("missed")
-    # An answer opens a new run, and the calls missed after it share its number. Run 0 precedes all answers.
-    numbered = accumulate_by_key(
-        calls.select(LEAD, "event_time", "reached"),
-        LEAD,
-        ["event_time", "reached"],
-        run=running_sum(reached.cast("int")),
-    )
-    runs = numbered.groupBy(LEAD, "run").agg(
-        F.count_if(~reached).alias("missed"), F.min(F.when(reached, F.col("event_time"))).alias("answer_time")
-    )
-    missed_at_first = or_zero(F.max(F.when(run == 0, missed)))
-    return runs.groupBy(LEAD).agg(
-        (F.sum(missed) + F.max(run)).alias("calls"),
-        F.when(F.max(run) > 0, missed_at_first + 1).alias("attempts_to_answer"),
-        F.min("answer_time").alias("first_answer_time"),
+    missed, answer_time = F.col("missed"), F.col("answer_time")
+    return _runs(calls).groupBy(LEAD).agg(
+        (F.sum(missed) + F.count(answer_time)).alias("calls"),
+        F.max(F.when((F.col("run") == 0) & answer_time.isNotNull(), missed + 1)).alias("attempts_to_answer"),
+        F.min(answer_time).alias("first_answer_time"),
         F.max(missed).alias("longest_miss_streak"),
-        F.max_by(missed, run).alias("current_miss_streak"),
+        or_zero(F.max(F.when(answer_time.isNull(), missed))).alias("current_miss_streak"),
+    )
+
+
+def call_fatigue(calls: DataFrame) -> DataFrame:
+    """The answer rate of calls by how many calls in a row the lead had just missed, to show when to give up.
+
+    `calls` are `contacts` of the call logs. The bands double in width: 0, 1, 2 to 3, 4 to 7 and so on.
+    """
+    missed, band = F.col("missed"), F.col("band")
+    totals = _runs(calls).groupBy(missed).agg(F.count("*").alias("runs"), F.count("answer_time").alias("answered"))
+
+    # A run of m misses holds one call after each of 0 to m - 1 misses, and its answer comes after m.
+    width = F.call_function("shiftleft", F.lit(1).cast("bigint"), band)
+    banded = totals.withColumn("band", F.explode(F.sequence(F.lit(0), F.length(F.bin(missed))))).withColumns(
+        {"misses_from": F.shiftright(width, 1), "misses_to": width - 1}
     )
+    low, high = F.col("misses_from"), F.col("misses_to")
+    unanswered = F.sum(F.col("runs") * F.greatest(F.least(missed, high + 1) - low, F.lit(0)))
+    answered = F.sum(F.col("answered") * flag(missed.between(low, high)))
+    report = banded.groupBy(low, high).agg((unanswered + answered).alias("calls"), answered.alias("answered"))
+    return report.where(F.col("calls") > 0).withColumn("answer_rate", F.col("answered") / F.col("calls"))
 
 
 def call_limit_breaches(calls: DataFrame, limit: int = CALL_LIMIT, within: timedelta = CALL_LIMIT_SPAN) -> DataFrame:
@@ -127,3 +136,17 @@ def message_before_call(
         latest["at"].alias("message_time"),
         latest["stage"].alias("message_stage"),
     )
+
+
+def _runs(calls: DataFrame) -> DataFrame:
+    """Each lead's runs of `missed` calls, numbered from 0. A run ends at its `answer_time`, or is still open."""
+    reached = F.col("reached")
+    numbered = accumulate_by_key(
+        calls.select(LEAD, "event_time", "reached"),
+        LEAD,
+        ["event_time", "reached"],
+        run=sum_before(reached.cast("int")),
+    )
+    return numbered.groupBy(LEAD, "run").agg(
+        F.count_if(~reached).alias("missed"), F.min(F.when(reached, F.col("event_time"))).alias("answer_time")
+    )

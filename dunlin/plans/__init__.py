@@ -27,12 +27,19 @@ from dunlin.plans.features import (
     stratified_folds,
     target_strata,
 )
-from dunlin.plans.ingestion import infer_log_schemas, ingest_log_files, input_validation, log_coverage
+from dunlin.plans.ingestion import (
+    infer_log_schemas,
+    ingest_log_files,
+    input_validation,
+    lead_code_repairs,
+    log_coverage,
+)
 from dunlin.plans.outreach import (
     approx_duration_quantiles,
     approx_heavy_leads,
     approx_reach,
     best_call_hour,
+    call_fatigue,
     call_limit_breaches,
     call_streaks,
     channel_overlap,
@@ -95,6 +102,7 @@ __all__ = [
     "bot_and_human_recency",
     "budget_worklist",
     "calibrated_scores",
+    "call_fatigue",
     "call_limit_breaches",
     "call_streaks",
     "capacity_action_plan",
@@ -122,6 +130,7 @@ __all__ = [
     "infer_log_schemas",
     "ingest_log_files",
     "input_validation",
+    "lead_code_repairs",
     "lead_grouped_validation",
     "lead_segments",
     "log_coverage",

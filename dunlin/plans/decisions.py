@@ -8,30 +8,44 @@ from dunlin.features.examples import enrich_leads
 from dunlin.models.boosting import BoostedTrees
 from dunlin.models.scorer import Scorer
 from dunlin.models.settings import QUICK_BUDGET, Budget
-from dunlin.plans.preparation import MODEL_TABLES, TRAINING_TABLES, enriched_examples, prepare
+from dunlin.operators.frames import require_unique
+from dunlin.plans.preparation import TRAINING_TABLES, enriched_examples, prepare
 from dunlin.profiles.summaries import customer_profile
-from dunlin.sources.inputs import Tables, read_tables
-from dunlin.sources.storage import output_folder, pin
+from dunlin.sources.inputs import Tables, read_table, read_tables
+from dunlin.sources.schemas import EXAMPLE_TABLES, LEAD, REMOTE_LOGS
+from dunlin.sources.storage import Location, output_folder, pin
 
 
 def next_best_action(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = QUICK_BUDGET,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every action for every lead and rank them by expected recovery after cost.
 
-    Replaces `ranked_actions`, and `next_best_action` with each lead's first choice.
+    Uses the model saved in `model_dir`, or else trains one. Replaces `ranked_actions`, and `next_best_action`
+    with each lead's first choice.
     """
-    tables = read_tables(spark, data_dir, *MODEL_TABLES, "action_costs")
+    tables, leads, scorer = _leads_and_model(spark, data_dir, budget, model_dir)
     output = output_folder(spark, output_dir)
-    ranked = (output / "ranked_actions").write_table(actions.rank_actions(*_leads_prices_and_model(tables, budget)))
+    prices = actions.price_list(tables["action_costs"])
+    ranked = (output / "ranked_actions").write_table(actions.rank_actions(leads, prices, scorer))
     (output / "next_best_action").write_table(ranked.where(ranked["action_rank"] == 1).drop("action_rank"))
     return ranked
 
 
-def policy_comparison(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
-    """Compare the predicted return of the suggested actions with the best ones, and with one action for all."""
-    tables = read_tables(spark, data_dir, *MODEL_TABLES, "action_costs")
-    return actions.compare_policies(tables["test_examples"], *_leads_prices_and_model(tables, budget))
+def policy_comparison(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET, model_dir: str | None = None
+) -> DataFrame:
+    """Compare the predicted return of the suggested actions with the best ones, and with one action for all.
+
+    Uses the model saved in `model_dir`, or else trains one.
+    """
+    examples = read_table(spark, data_dir, "test_examples")
+    tables, leads, scorer = _leads_and_model(spark, data_dir, budget, model_dir)
+    return actions.compare_policies(examples, leads, actions.price_list(tables["action_costs"]), scorer)
 
 
 def roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +98,17 @@ def _examples_leads_and_costs(spark: SparkSession, data_dir: str) -> list[DataFr
     return list(read_tables(spark, data_dir, "train_examples", "leads", "action_costs").values())
 
 
-def _leads_prices_and_model(tables: Tables, budget: Budget) -> tuple[DataFrame, dict[str, float], Scorer]:
-    profile = pin(customer_profile(tables))
-    data = prepare(tables, examples=pin(enriched_examples(tables, profile)))
-    scorer = Scorer(data.space, BoostedTrees.fit(data.train, budget.tree_settings()))
-    return enrich_leads(tables["leads"], profile), actions.price_list(tables["action_costs"]), scorer
+def _leads_and_model(
+    spark: SparkSession, data_dir: str, budget: Budget, model_dir: str | None
+) -> tuple[Tables, DataFrame, Scorer]:
+    to_learn_from = () if model_dir else EXAMPLE_TABLES
+    tables = read_tables(spark, data_dir, "leads", "action_costs", *REMOTE_LOGS, *to_learn_from)
+    profile = customer_profile(tables)
+    if model_dir:
+        require_unique(tables["leads"], LEAD, "leads")
+        scorer = Scorer.load(Location(spark, model_dir))
+    else:
+        profile = pin(profile)
+        data = prepare(tables, examples=pin(enriched_examples(tables, profile)))
+        scorer = Scorer(data.space, BoostedTrees.fit(data.train, budget.tree_settings()))
+    return tables, enrich_leads(tables["leads"], profile), scorer

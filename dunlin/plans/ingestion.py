@@ -33,6 +33,12 @@ def input_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return (output_folder(spark, output_dir) / "input_validation").write_table(quality.validation_report(tables))
 
 
+def lead_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mistyped lead codes in the logs and examples, each with the one account that it must mean."""
+    tables = read_tables(spark, data_dir, "leads", *EXAMPLE_TABLES, *ALL_LOGS)
+    return quality.lead_code_repairs(tables.pop("leads"), tables)
+
+
 def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each dated log ends, since that moment is the "now" of its recency features."""
     return quality.log_coverage(read_tables(spark, data_dir, *DATED_LOGS))

@@ -55,6 +55,11 @@ def call_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.call_streaks(_calls(spark, data_dir))
 
 
+def call_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the chance of an answer falls with the number of calls in a row that a lead has missed."""
+    return calls.call_fatigue(_calls(spark, data_dir))
+
+
 def call_limit_breaches(
     spark: SparkSession, data_dir: str, limit: int = calls.CALL_LIMIT, within: timedelta = calls.CALL_LIMIT_SPAN
 ) -> DataFrame:

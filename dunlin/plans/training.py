@@ -1,14 +1,16 @@
 """The training steps that several jobs share, each with the files it leaves behind."""
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.features.space import FEATURES, FeatureSpace
+from dunlin.features.space import FeatureSpace
 from dunlin.functions.numbers import clip
 from dunlin.models import importance, search
 from dunlin.models.boosting import BoostedTrees
+from dunlin.models.scorer import Scorer
 from dunlin.models.settings import Budget
 from dunlin.models.validation import Curve, FoldModels, fit_early_stopped
 from dunlin.session import concurrently, together
@@ -16,6 +18,8 @@ from dunlin.sources.csv_files import write_scores
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 SCORE_FILE = "scores.csv"
 
 
@@ -26,6 +30,7 @@ def train_fold_models(train: DataFrame, budget: Budget, output: Location) -> tup
     folds = [{"best_round": curve.best_round, "auc": curve.aucs[curve.best_round - 1]} for curve in curves]
     report = {"trees": budget.trees, "patience": budget.patience, "settings": asdict(settings), "folds": folds}
     (output / "cross_validation.json").write_json(report)
+    log.info("cross-validation with up to %d trees and patience %d: %s", budget.trees, budget.patience, folds)
     return models, curves
 
 
@@ -63,6 +68,7 @@ def write_search(train: DataFrame, budget: Budget, stages: Stages) -> tuple[sear
     output = stages.folder
     trials = search.run_search(train, budget, stages)
     winner = search.best_trial(trials)
+    log.info("the best of %d candidates has mean AUC %s: %s", len(trials), winner.mean_auc, winner.settings)
     (output / "search.json").write_json(
         {
             "budget": asdict(budget),
@@ -74,9 +80,17 @@ def write_search(train: DataFrame, budget: Budget, stages: Stages) -> tuple[sear
     return winner, (output / "search_results").write_table(search.trials_table(output.spark, trials))
 
 
-def write_tuned_scores(train: DataFrame, test: DataFrame, budget: Budget, stages: Stages) -> search.Trial:
-    """Search, refit the winner on all training rows and export its scores as `SCORE_FILE`. Returns the winner."""
+def write_tuned_scores(
+    train: DataFrame, test: DataFrame, space: FeatureSpace, budget: Budget, stages: Stages
+) -> search.Trial:
+    """Search, refit the winner on all training rows, save it as `model` and export its scores. Returns the winner."""
+    output = stages.folder
     winner, _ = write_search(train, budget, stages)
-    scored = BoostedTrees.fit(train, winner.settings).score(test.select("id", FEATURES))
-    write_scores(scored.withColumn("score", clip(F.col("score"))), "score", (stages.folder / SCORE_FILE).path)
+    trees = BoostedTrees.fit(train, winner.settings)
+    scored = trees.score(test).withColumn("score", clip(F.col("score")))
+    together(
+        output.spark,
+        lambda: write_scores(scored, "score", (output / SCORE_FILE).path),
+        lambda: Scorer(space, trees).save(output / "model"),
+    )
     return winner

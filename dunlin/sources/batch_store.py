@@ -4,6 +4,7 @@ A batch writes each table's new rows to a folder of their own, and then one comm
 last commit file, so a job that stops halfway has changed nothing and simply does that batch again.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from dunlin.session import concurrently
 from dunlin.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 BATCH = "_batch"
 DELETED = "_deleted"
 
@@ -33,7 +36,8 @@ class BatchStore:
     """A folder of `StoredTable`s with a single writer.
 
     A batch costs only its own rows. To keep reads short, every `compact_every`-th batch stores a keyed table
-    whole; the folders before it are not read again and may be left to a retention policy.
+    whole. The commit file names that batch as the table's `since`. Folders before it are never read again, but
+    the store leaves deleting them to its owner, who knows when the last old reader has finished.
     """
 
     def __init__(self, folder: Location, compact_every: int = 20) -> None:
@@ -87,6 +91,7 @@ class BatchStore:
             "tables": dict(concurrently(self.folder.spark, write, changes)),
         }
         (self.folder / f"_commits/{batch:010d}.json").write_json(commit)
+        log.info("committed batch %d to %s", batch, self.folder.path)
 
     def _last_commit(self) -> dict:
         found = (self.folder / "_commits").last_match("*.json")

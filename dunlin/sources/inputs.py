@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from dunlin.errors import InputError
 from dunlin.session import concurrently
-from dunlin.sources.csv_files import read_csv
+from dunlin.sources.csv_files import TIME_PATTERN_SETTING, read_csv
 from dunlin.sources.schemas import SCHEMAS, ddl, require_schema
 from dunlin.sources.storage import Location
 
@@ -62,8 +62,9 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
-    """A value that changes whenever a file of these tables is added, removed or rewritten. Reads no content."""
+    """A value that changes with the files of these tables and with the settings for reading them. Reads no content."""
     paths = [table_path(spark, data_dir, table) for table in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"
+    settings = [TIME_PATTERN_SETTING, *(EXTRA_COLUMNS_SETTING + table for table in tables)]
+    return ":".join([str(count), str(digest), *(spark.conf.get(setting, "") for setting in settings)])

@@ -44,6 +44,20 @@ def validation_report(tables: Tables) -> DataFrame:
     return checks.join(found, checks.columns, "left").fillna(0)
 
 
+def lead_code_repairs(leads: DataFrame, tables: Tables) -> DataFrame:
+    """Unknown lead codes that differ from exactly one account's only by ASCII case and outer spaces.
+
+    Codes are matched exactly everywhere, so the `affected_rows` are missing from that account's profile.
+    """
+    used = union_all(table.select(F.lit(name).alias("table_name"), LEAD) for name, table in tables.items())
+    counted = used.where(F.col(LEAD).isNotNull()).groupBy("table_name", LEAD).agg(F.count("*").alias("affected_rows"))
+    plain = ascii_upper(F.trim(LEAD)).alias("plain")
+    accounts = leads.groupBy(plain).agg(F.count("*").alias("accounts"), F.min(LEAD).alias("account_code"))
+    matched = counted.select("*", plain).join(accounts.where(F.col("accounts") == 1), "plain")
+    repairs = matched.where(F.col(LEAD) != F.col("account_code"))
+    return repairs.select("table_name", LEAD, "account_code", "affected_rows")
+
+
 def log_coverage(tables: Tables) -> DataFrame:
     """For each log, the span of its times and how far its end trails the latest time of all logs.
 

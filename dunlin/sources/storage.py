@@ -26,6 +26,11 @@ class Location:
         files, path = self._hadoop()
         return files.exists(path)
 
+    def modified_at(self) -> int | None:
+        """When the file was last written, in milliseconds, or None if there is none."""
+        files, path = self._hadoop()
+        return files.getFileStatus(path).getModificationTime() if files.exists(path) else None
+
     def last_match(self, pattern: str) -> Self | None:
         """Of the entries of this folder that match a glob pattern, the last in name order."""
         files, path = (self / pattern)._hadoop()

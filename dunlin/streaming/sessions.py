@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import flag
 from dunlin.functions.times import seconds_between, span
-from dunlin.operators.frames import union_all
+from dunlin.operators.frames import as_constant, union_all
 from dunlin.operators.running import BEFORE, THROUGH
 from dunlin.sources.batch_store import DELETED, BatchStore, Changes, StoredTable
 from dunlin.sources.schemas import LEAD, LOGS
@@ -27,10 +27,9 @@ def session_changes(contacts: DataFrame, store: BatchStore, gap: timedelta = SES
     pieces = _pieces(contacts, gap)
     if store.batches():
         pieces = pin(pieces)
-        # A constant bound lets Parquet skip the files that hold only older sessions.
-        horizon = pieces.agg((F.min("session_start") - span(gap)).cast("string")).first()[0]
+        horizon = as_constant(pieces, F.min("session_start") - span(gap))
         stored = store.read(SESSIONS, matching=pieces.select(LEAD).distinct())
-        pieces = union_all([pieces, stored.where(F.col("session_end") >= F.lit(horizon).cast("timestamp_ntz"))])
+        pieces = union_all([pieces, stored.where(F.col("session_end") >= horizon)])
 
     # A lead has at most one new and one stored piece for each `gap` of time, however many contacts it has.
     in_order = Window.partitionBy(LEAD).orderBy(*BOUNDS)

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from dunlin.operators.skew import HEAVY_ROWS_SETTING
 from dunlin.session import build_session
 from tests.messy import messy_tables
-from tests.support import configured, write_tables
+from tests.support import AS_IF_LARGE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,9 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any step that lets the session's zone touch the logs' local times.
         "spark.sql.session.timeZone": "America/New_York",
@@ -41,13 +43,7 @@ def messy_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few hundred rows take the routes of a large job: heavy keys, many slices, no automatic broadcast."""
-    settings = {
-        HEAVY_ROWS_SETTING: "20",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -96,7 +96,8 @@ def messy_tables(seed=7):
     pick = chance.choice
 
     def lead():
-        return "busy" if chance.random() < 1 / 3 else pick([None, "closed", *KNOWN_LEADS[: chance.randint(3, 60)]])
+        unknown = pick(["closed", "BUSY", "l1", " L2 "])
+        return "busy" if chance.random() < 1 / 3 else pick([None, unknown, *KNOWN_LEADS[: chance.randint(3, 60)]])
 
     def time():
         on_grid = datetime(2025, 3, 9, 2, 30) + timedelta(hours=3 * round(chance.gauss(0, pick([8, 150]))))

@@ -1,5 +1,6 @@
 """Building tables and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,12 +11,20 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from dunlin.operators.skew import HEAVY_ROWS_SETTING
 from dunlin.session import small_table
 from dunlin.sources.schemas import SCHEMAS, ddl
 from dunlin.specifications import specification
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 
+# Make a few hundred rows take the routes of a large job: heavy keys, many slices and no automatic broadcast.
+AS_IF_LARGE = {
+    HEAVY_ROWS_SETTING: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 at = datetime.fromisoformat
 
 
@@ -74,6 +83,12 @@ def to_pandas(result):
     return result if isinstance(result, pd.DataFrame) else result.toArrow().to_pandas()
 
 
+def run_side_by_side(run, names, workers=5):
+    """A finished future with the rows of `run(name)` for each name. On small data, jobs mostly wait on planning."""
+    with ThreadPoolExecutor(workers) as pool:
+        return {name: pool.submit(lambda name: to_pandas(run(name)), name) for name in names}
+
+
 def assert_same_rows(actual, expected):
     """Same columns, types and rows, in any row order, with numbers equal to nine digits."""
     actual, expected = to_pandas(actual), to_pandas(expected)

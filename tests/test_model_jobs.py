@@ -15,11 +15,55 @@ from dunlin.plans.preparation import MODEL_TABLES
 from dunlin.sources.csv_files import write_csv
 from dunlin.sources.inputs import read_table
 from tests.messy import messy_tables
-from tests.support import Stopped, file_times, pairwise_auc, run_sql, specified, to_pandas, write_tables
+from tests.support import (
+    Stopped,
+    file_times,
+    pairwise_auc,
+    run_side_by_side,
+    run_sql,
+    specified,
+    to_pandas,
+    write_tables,
+)
 
 BUDGET = Budget(trees=8, patience=3, candidates=2, min_search_trees=4, max_search_trees=6)
 TINY_BUDGET = Budget(trees=2, patience=1, candidates=2, min_search_trees=1, max_search_trees=2)
 
+# For each job, the rows that it must return on the messy tables, and a column that must have a number in each.
+ON_MESSY_TABLES = {
+    "recovery_scoring_run": (80, "target"),
+    "five_channel_scoring_run": (380, "score"),
+    "early_stopping_curve": (5 * 2, "valid_auc"),
+    "fold_importances": (5 * (27 + 6 + 3 + 5), "gain_share"),
+    "segment_model_quality": (1 + 6 + 4 + 6, "brier"),
+    "score_gains": (10, "lift"),
+    "target_regression": (300, "prediction"),
+    "next_best_action": (66 * 5, "net"),
+    "policy_comparison": (2 + 5, "roi"),
+    "score_explanations": (80 * 3, "contribution"),
+    "action_uplift": (66 * 3, "uplift"),
+}
+
+
+@pytest.fixture(scope="module")
+def on_messy(spark, messy_dir):
+    return run_side_by_side(lambda job: getattr(plans, job)(spark, messy_dir, budget=TINY_BUDGET), ON_MESSY_TABLES)
+
+
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir, tmp_path_factory):
+    """Gives the rows and the output folder of a job that was run on the medium tables."""
+    writing = ["cross_validate", "calibrated_scores", "target_regression"]
+    writing += ["ensemble_scores", "five_channel_scoring_run"]
+    folders = {job: tmp_path_factory.mktemp(job) for job in writing}
+
+    def run(job):
+        output = {"output_dir": str(folders[job])} if job in folders else {}
+        return getattr(plans, job)(spark, medium_dir, budget=BUDGET, **output)
+
+    results = run_side_by_side(run, ["feature_group_ablation", "lead_grouped_validation", *writing], workers=3)
+    return lambda job: (results[job].result(), folders.get(job))
+
 
 def assert_scores_every_example(data_dir, table, ids, scores):
     assert sorted(ids) == sorted(run_sql(data_dir, f"SELECT id FROM {table}")["id"])
@@ -72,24 +116,26 @@ def test_the_scoring_run_goes_from_csv_to_csv_and_resumes(spark, medium_dir, tmp
     assert file_times(output) == complete
 
 
-def test_cross_validation(spark, medium_dir, tmp_path):
-    scores = to_pandas(plans.cross_validate(spark, medium_dir, str(tmp_path), BUDGET))
+def test_cross_validation(medium_dir, trained):
+    scores, output = trained("cross_validate")
     assert_scores_every_example(medium_dir, "train_examples", scores["id"], scores["score"])
     assert pairwise_auc(scores["label"], scores["score"]) >= 0.78
 
-    report = json.loads((tmp_path / "cross_validation.json").read_text())
+    report = json.loads((output / "cross_validation.json").read_text())
     assert (report["trees"], report["patience"]) == (8, 3)
     for recorded, (_, fold) in zip(report["folds"], scores.groupby("fold"), strict=True):
         assert set(fold["best_round"]) == {recorded["best_round"]}
         assert pairwise_auc(fold["label"], fold["score"]) == pytest.approx(recorded["auc"])
-    assert_good_test_scores(medium_dir, pd.read_parquet(tmp_path / "fold_mean_scores").set_index("id")["score"])
-    importances = pd.read_parquet(tmp_path / "fold_importances")
+    assert_good_test_scores(medium_dir, pd.read_parquet(output / "fold_mean_scores").set_index("id")["score"])
+    importances = pd.read_parquet(output / "fold_importances")
     assert list(importances.groupby("fold")["gain_share"].sum()) == pytest.approx([1] * 5)
     assert importances[importances["feature"].str.startswith("suggested_action")].groupby("fold")["splits"].sum().all()
 
-    calibrated = to_pandas(plans.calibrated_scores(spark, medium_dir, str(tmp_path), BUDGET)).sort_values("id")
-    assert list(calibrated["score"]) == pytest.approx(list(scores.sort_values("id")["score"]))
-    corners = pd.read_parquet(tmp_path / "calibration").sort_values("score")
+
+def test_calibration_maps_the_scores_of_cross_validation(trained):
+    (scores, _), (calibrated, output) = trained("cross_validate"), trained("calibrated_scores")
+    assert list(calibrated.sort_values("id")["score"]) == pytest.approx(list(scores.sort_values("id")["score"]))
+    corners = pd.read_parquet(output / "calibration").sort_values("score")
     mapped = np.interp(calibrated["score"], corners["score"], corners["calibrated"])
     assert mapped == pytest.approx(calibrated["calibrated"].to_numpy())
 
@@ -103,32 +149,34 @@ def test_tuning_refits_the_winner_of_the_search(spark, medium_dir, tmp_path):
     assert_good_test_scores(medium_dir, exported_scores(tmp_path))
 
 
-def test_the_ensemble_is_the_mean_of_five_different_models(spark, medium_dir, tmp_path):
-    scores = to_pandas(plans.ensemble_scores(spark, medium_dir, str(tmp_path), BUDGET)).set_index("id").sort_index()
+def test_the_ensemble_is_the_mean_of_five_different_models(medium_dir, trained):
+    rows, output = trained("ensemble_scores")
+    scores = rows.set_index("id").sort_index()
     members = scores.drop(columns="target")
     assert len(members.T.drop_duplicates()) == 5
-    assert list(exported_scores(tmp_path)) == pytest.approx(list(members.mean(axis=1)))
+    assert list(exported_scores(output)) == pytest.approx(list(members.mean(axis=1)))
     assert_good_test_scores(medium_dir, scores["target"])
 
 
-def test_the_five_channel_run(spark, medium_dir, tmp_path):
-    scores = to_pandas(plans.five_channel_scoring_run(spark, medium_dir, str(tmp_path), BUDGET))
+def test_the_five_channel_run(medium_dir, trained):
+    scores, output = trained("five_channel_scoring_run")
     train, test = (scores[scores["split"] == split] for split in ("train", "test"))
     assert_scores_every_example(medium_dir, "train_examples", train["id"], train["score"])
     assert pairwise_auc(train["label"], train["score"]) >= 0.78
     assert test[["label", "fold"]].isna().all(axis=None)
-    assert_good_test_scores(medium_dir, exported_scores(tmp_path))
+    assert_good_test_scores(medium_dir, exported_scores(output))
 
 
-def test_quality_holds_on_unseen_borrowers(spark, medium_dir):
-    scores = to_pandas(plans.lead_grouped_validation(spark, medium_dir, BUDGET))
+def test_quality_holds_on_unseen_borrowers(medium_dir, trained):
+    scores, _ = trained("lead_grouped_validation")
     assert_scores_every_example(medium_dir, "train_examples", scores["id"], scores["score"])
     assert scores.groupby("lead_code")["fold"].nunique().max() == 1
     assert pairwise_auc(scores["label"], scores["score"]) >= 0.78
 
 
-def test_the_action_and_the_account_are_missed_when_removed(spark, medium_dir):
-    report = to_pandas(plans.feature_group_ablation(spark, medium_dir, BUDGET)).set_index("removed_group")
+def test_the_action_and_the_account_are_missed_when_removed(trained):
+    rows, _ = trained("feature_group_ablation")
+    report = rows.set_index("removed_group")
     removed = (report.loc["none", "features"] - report["features"]).to_dict()
     assert [removed[group] for group in ("none", "messages", "sms", "calls", "overall")] == [0, 8, 3, 11, 3]
     assert sum(removed.values()) == report.loc["none", "features"]
@@ -136,12 +184,12 @@ def test_the_action_and_the_account_are_missed_when_removed(spark, medium_dir):
     assert report.loc[["action", "account"], "auc_drop"].min() >= 0.02
 
 
-def test_the_regression_is_in_scale(spark, medium_dir, tmp_path):
-    predicted = to_pandas(plans.target_regression(spark, medium_dir, str(tmp_path), BUDGET))
+def test_the_regression_is_in_scale(medium_dir, trained):
+    predicted, output = trained("target_regression")
     assert_scores_every_example(medium_dir, "train_examples", predicted["id"], predicted["prediction"])
     assert ((predicted["prediction"] - predicted["target"]) ** 2).mean() <= 0.75 * predicted["target"].var()
     assert predicted["prediction"].mean() == pytest.approx(predicted["target"].mean(), abs=0.02)
-    averaged = pd.read_parquet(tmp_path / "fold_mean_predictions")
+    averaged = pd.read_parquet(output / "fold_mean_predictions")
     assert_good_test_scores(medium_dir, averaged.set_index("id")["prediction"])
 
 
@@ -185,6 +233,12 @@ def test_a_saved_model_scores_new_examples_without_the_training_data(spark, tmp_
     assert len(later) == 13
     assert later.equals(first.loc[later.index, "score"])
 
+    explained = to_pandas(plans.score_explanations(spark, new_dir, model_dir=str(tmp_path / "model")))
+    assert explained.groupby("id")["score"].first().equals(later)
+    ranked = to_pandas(plans.next_best_action(spark, new_dir, model_dir=str(tmp_path / "model")))
+    suggested = ranked.merge(run_sql(new_dir, "FROM test_examples"))
+    assert list(suggested["score"]) == list(later[suggested["id"]]) != []
+
 
 def test_segments_are_tight_and_stable(spark, medium_dir, tmp_path):
     found = to_pandas(plans.lead_segments(spark, medium_dir, str(tmp_path))).set_index("lead_code").sort_index()
@@ -212,26 +266,11 @@ def test_every_readable_transcript_gets_an_intent(spark, messy_dir):
     assert found[found["held_out"]]["tagged_intent"].notna().all()
 
 
-@pytest.mark.parametrize(
-    ("job", "rows", "never_null"),
-    [
-        (plans.recovery_scoring_run, 80, "target"),
-        (plans.five_channel_scoring_run, 380, "score"),
-        (plans.early_stopping_curve, 5 * 2, "valid_auc"),
-        (plans.fold_importances, 5 * (27 + 6 + 3 + 5), "gain_share"),
-        (plans.segment_model_quality, 1 + 6 + 4 + 6, "brier"),
-        (plans.score_gains, 10, "lift"),
-        (plans.target_regression, 300, "prediction"),
-        (plans.next_best_action, 66 * 5, "net"),
-        (plans.policy_comparison, 2 + 5, "roi"),
-        (plans.score_explanations, 80 * 3, "contribution"),
-        (plans.action_uplift, 66 * 3, "uplift"),
-    ],
-)
-def test_messy_tables_lose_no_row(spark, messy_dir, job, rows, never_null):
-    result = to_pandas(job(spark, messy_dir, budget=TINY_BUDGET))
-    assert len(result) == rows
-    assert np.isfinite(result[never_null]).all()
+@pytest.mark.parametrize("job", ON_MESSY_TABLES)
+def test_messy_tables_lose_no_row(on_messy, job):
+    rows, never_null = ON_MESSY_TABLES[job]
+    assert len(on_messy[job].result()) == rows
+    assert np.isfinite(on_messy[job].result()[never_null]).all()
 
 
 def test_folds_with_one_class_or_no_example_keep_their_first_tree(spark, tmp_path):

@@ -56,6 +56,7 @@ def test_a_missing_csv_column_stops_the_job(spark, tmp_path):
 
 
 def test_an_unreadable_csv_time_stops_the_job(spark, tmp_path):
+    # The impossible date is made up for the test.
     (tmp_path / "messages.csv").write_text("lead_code,status,sent_at\n,READ,2025-02-30 10:00:00\nL1,READ,\n")
     with pytest.raises(Exception, match="unreadable timestamp_ntz in column sent_at: 2025-02-30"):
         plans.message_funnel(spark, str(tmp_path)).collect()
@@ -103,6 +104,18 @@ def test_a_stage_is_redone_only_when_something_changed_or_it_was_cut_short(spark
     assert Stages(folder, "b").run("fit", work, (1, 3)) == 4
 
 
+def test_a_stage_is_redone_when_another_job_has_replaced_its_output(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+
+    def work():
+        (folder / "scores").write_table(spark.range(3))
+
+    Stages(folder, "a").run("score", work, outputs=["scores"])
+    (folder / "scores").write_table(spark.range(5))
+    Stages(folder, "a").run("score", work, outputs=["scores"])
+    assert (folder / "scores").read_table().count() == 3
+
+
 def test_a_store_upserts_deletes_appends_and_compacts(spark, tmp_path):
     store = BatchStore(Location(spark, str(tmp_path)), compact_every=2)
     assert store.read(BALANCES) is None

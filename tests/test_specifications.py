@@ -4,13 +4,14 @@ import pytest
 
 from dunlin import plans
 from dunlin.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, specified, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, run_side_by_side, specified, write_tables
 
 EXACT_JOBS = [
     "action_success_cube",
     "best_call_hour",
     "bot_and_human_recency",
     "budget_worklist",
+    "call_fatigue",
     "call_limit_breaches",
     "call_streaks",
     "category_vocabulary",
@@ -31,6 +32,7 @@ EXACT_JOBS = [
     "infer_log_schemas",
     "ingest_log_files",
     "input_validation",
+    "lead_code_repairs",
     "log_coverage",
     "message_before_call",
     "message_funnel",
@@ -59,23 +61,38 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_all(spark, data_dir):
+    return run_side_by_side(lambda job: getattr(plans, job)(spark, data_dir), EXACT_JOBS)
+
+
+@pytest.fixture(scope="module")
+def on_ordinary(spark, small_dir):
+    return run_all(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy(spark, messy_dir):
+    with configured(spark, AS_IF_LARGE):
+        return run_all(spark, messy_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+def on_empty(spark, tmp_path_factory):
+    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ())))
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_matches_its_sql_on_ordinary_tables(spark, small_dir, job):
-    assert_same_rows(getattr(plans, job)(spark, small_dir), specified(small_dir, job))
+def test_matches_its_sql_on_ordinary_tables(small_dir, on_ordinary, job):
+    assert_same_rows(on_ordinary[job].result(), specified(small_dir, job))
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_matches_its_sql_on_messy_tables_by_the_routes_for_large_data(spark, messy_dir, as_if_large, job):
+def test_matches_its_sql_on_messy_tables_by_the_routes_for_large_data(messy_dir, on_messy, job):
     expected = specified(messy_dir, job)
     assert len(expected) > 0
-    assert_same_rows(getattr(plans, job)(spark, messy_dir), expected)
+    assert_same_rows(on_messy[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_runs_on_empty_tables(spark, empty_dir, job):
-    assert len(getattr(plans, job)(spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(job, 0)
+def test_runs_on_empty_tables(on_empty, job):
+    assert len(on_empty[job].result()) == ROWS_WITHOUT_DATA.get(job, 0)
