@@ -36,11 +36,11 @@ def train_fold_models(train: DataFrame, budget: Budget, output: Location) -> tup
 
 def write_cross_validation(
     train: DataFrame, test: DataFrame, space: FeatureSpace, budget: Budget, output: Location
-) -> DataFrame:
-    """Cross-validate and write `out_of_fold_scores`, which is returned, `fold_mean_scores` and importances."""
+) -> None:
+    """Cross-validate and write `out_of_fold_scores`, the test examples' `fold_mean_scores`, and the importances."""
     models, curves = train_fold_models(train, budget, output)
     best_round = F.lit([curve.best_round for curve in curves])[F.col("fold")].alias("best_round")
-    out_of_fold, _, _ = together(
+    together(
         output.spark,
         lambda: (output / "out_of_fold_scores").write_table(
             models.out_of_fold(train).select("id", "label", "fold", best_round, "score")
@@ -48,7 +48,6 @@ def write_cross_validation(
         lambda: (output / "fold_mean_scores").write_table(models.averaged(test).select("id", "score")),
         lambda: write_importances(models, space, output),
     )
-    return out_of_fold
 
 
 def write_importances(models: FoldModels, space: FeatureSpace, output: Location) -> DataFrame:

@@ -20,6 +20,7 @@ from dunlin.sources.schemas import LEAD, REMOTE_LOGS
 from dunlin.sources.storage import shared_folder
 
 PROFILE_TALLIES = StoredTable("profile_tallies", key=(LEAD,))
+DAY = "day"
 
 
 def start_profile(logs: Tables, store: BatchStore) -> None:
@@ -31,9 +32,20 @@ def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
     """Merge the files that the store has not seen, committing one calendar day of `delivered_at` at a time."""
     parsed = deliveries.parse_lines(deliveries.unseen_files(files, store))
     staging = shared_folder(files.sparkSession) / f"dunlin-lines-{uuid.uuid4().hex}"
-    lines = staging.write_table(parsed.withColumn("day", F.col("delivered_at").cast("date")), ["day"])
-    for day in sorted(row.day for row in lines.select("day").distinct().collect()):
-        _apply_lines(lines.where(F.col("day") == day), store)
+    lines = staging.write_table(parsed.withColumn(DAY, F.col("delivered_at").cast("date")), [DAY])
+    accepted = {feed: deliveries.accepted_rows(lines, feed, keep=[DAY]) for feed in REMOTE_LOGS}
+    tallies = _with_origin(union_all(remote_tallies(accepted, keep=[DAY])), delivered=True)
+
+    for (day,) in sorted(lines.select(DAY).distinct().collect()):
+        lines_of_day, new = (rows.where(F.col(DAY) == day).drop(DAY) for rows in (lines, tallies))
+        known = store.read(PROFILE_TALLIES, matching=lines_of_day.select(LEAD).distinct())
+        store.commit(
+            {
+                PROFILE_TALLIES: merge_tallies(union_all([known, new])),
+                deliveries.QUARANTINE: deliveries.rejected_lines(lines_of_day),
+                deliveries.LEDGER: deliveries.ledger_entries(lines_of_day),
+            }
+        )
 
 
 def stored_profile(store: BatchStore, extra: Measures | None = None) -> DataFrame:
@@ -47,18 +59,5 @@ def row_state() -> Measures:
     return {"row_state": F.when(F.col("any_delivered"), delivered).otherwise("carried")}
 
 
-def _apply_lines(lines: DataFrame, store: BatchStore) -> None:
-    accepted = {feed: deliveries.accepted_rows(lines, feed) for feed in REMOTE_LOGS}
-    new = _with_origin(union_all(remote_tallies(accepted)), delivered=True)
-    mentioned = lines.where(F.col("verdict") == deliveries.ACCEPTED).select(LEAD).distinct()
-    store.commit(
-        {
-            PROFILE_TALLIES: merge_tallies(union_all([store.read(PROFILE_TALLIES, matching=mentioned), new])),
-            deliveries.QUARANTINE: deliveries.rejected_lines(lines),
-            deliveries.LEDGER: deliveries.ledger_entries(lines),
-        }
-    )
-
-
 def _with_origin(tallies: DataFrame, delivered: bool) -> DataFrame:
     return tallies.withColumns({"any_logged": F.lit(not delivered), "any_delivered": F.lit(delivered)})

@@ -29,9 +29,9 @@ MAX_PREFIXES = ("last_", "max_", "any_")
 FUNNEL = ("sent", "delivered", "read", "replied")
 
 
-def tally(log: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
-    """One tally for each row of a log."""
-    return log.select(LEAD, *named(tallies))
+def tally(log: DataFrame, tallies: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One tally for each row of a log, with its lead and the `keep` columns."""
+    return log.select(LEAD, *keep, *named(tallies))
 
 
 def merged(name: str) -> Column:
@@ -113,7 +113,7 @@ def remark_tallies(keywords: Sequence[str] = codes.REMARK_KEYWORDS) -> Tallies:
     return {f"any_remark_{keyword}": flag(has_word(F.col("remarks"), keyword)) for keyword in keywords}
 
 
-def remote_tallies(logs: Tables) -> list[DataFrame]:
+def remote_tallies(logs: Tables, keep: Sequence[str] = ()) -> list[DataFrame]:
     """The tallies of those of the message, SMS, human-call and bot-call logs that are given."""
     declared = {
         "messages": message_tallies,
@@ -121,7 +121,7 @@ def remote_tallies(logs: Tables) -> list[DataFrame]:
         "placed_calls": lambda: call_tallies("call"),
         "callbacks": lambda: call_tallies("bot"),
     }
-    return [tally(logs[name], tallies()) for name, tallies in declared.items() if name in logs]
+    return [tally(logs[name], tallies(), keep) for name, tallies in declared.items() if name in logs]
 
 
 def five_channel_tallies(logs: Tables) -> list[DataFrame]:

@@ -1,8 +1,10 @@
 """The Spark session, and helpers for working with one."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -61,6 +63,17 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return concurrently(spark, lambda step: step(), steps)
 
 
+def once(build: Callable[[], Result]) -> Callable[[], Result]:
+    """Build a value when it is first wanted, and only once, even if steps that run `together` all want it."""
+    cached, lock = cache(build), threading.Lock()
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as model settings. Reading it starts no Python worker."""
     declared = StructType.fromDDL(schema)

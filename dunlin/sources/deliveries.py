@@ -1,6 +1,6 @@
 """Raw CSV deliveries of the remote contact logs: one row per file, with the whole file in `content`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -91,10 +91,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(lines: DataFrame, feed: str) -> DataFrame:
-    """One feed's accepted lines under the column names of its log."""
+def accepted_rows(lines: DataFrame, feed: str, keep: Sequence[str] = ORIGIN) -> DataFrame:
+    """One feed's accepted lines: the `keep` columns, and the fields under the column names of its log."""
     columns = (F.col(field).alias(column) for field, column in _feed_columns(feed).items())
-    return lines.where((F.col("feed") == feed) & (F.col("verdict") == ACCEPTED)).select(*ORIGIN, *columns)
+    return lines.where((F.col("feed") == feed) & (F.col("verdict") == ACCEPTED)).select(*keep, *columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -93,6 +93,12 @@ def test_keywords_are_a_parameter(spark):
     assert flags == {"lead_code": "A", "remark_lost job": 1, "remark_rs.": 1, "remark_ill": 0}
 
 
+@pytest.mark.parametrize("empty", [["callbacks"], ["messages", "placed_calls", "callbacks"]])
+def test_a_profile_may_lack_whole_logs(spark, tmp_path, either_scale, empty):
+    data_dir = write_tables(tmp_path, messy_tables() | dict.fromkeys(empty, ()))
+    assert_same_rows(plans.customer_profile(spark, data_dir), specified(data_dir, "customer_profile"))
+
+
 def test_a_new_profile_replaces_the_old_one(spark, messy_dir, tmp_path):
     plans.customer_profile(spark, messy_dir, str(tmp_path / "out"))
     plans.customer_profile(spark, write_tables(tmp_path / "in", LOGS), str(tmp_path / "out"))
