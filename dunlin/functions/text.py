@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from dunlin.codes import ALL, NONE
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
+SEPARATOR = r"[^\p{L}\p{M}\p{Nd}]"
 
 
 def has_word(text: Column, word: str) -> Column:
-    """Whether the text holds `word`, in any ASCII case, with no letter, mark or digit touching it."""
-    return text.rlike(f"(?i)(?<!{WORD_CHARACTER}){re.escape(word)}(?!{WORD_CHARACTER})")
+    """Whether the text holds `word`, in any ASCII case, with no letter, mark or digit touching it.
+
+    The plain search comes first because it rules out most texts at half the cost. The separator in front is
+    matched outright, since Java's lookbehind sees only half of a letter that takes two UTF-16 units.
+    """
+    literal = f"(?i:{re.escape(word)})"
+    return text.rlike(literal) & text.rlike(f"(?:^|{SEPARATOR}){literal}(?!{WORD_CHARACTER})")
 
 
 def or_none(name: str) -> Column:

@@ -52,7 +52,7 @@ def unseen_files(files: DataFrame, store: BatchStore) -> DataFrame:
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """Judge every line against its file's header and its feed's declared columns, and type the good ones.
+    """Check every line against its file's header and its feed's declared columns, and type the good ones.
 
     `verdict` is the first of `REJECTIONS` that applies, or else "ok". Accepted lines have the `FIELDS` and
     rejected ones their `raw_text`. Line 1 has no verdict; it is kept so that an empty file leaves a trace.

@@ -45,9 +45,15 @@ def declared_columns(spark: SparkSession, table: str) -> dict[str, str]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow the folder `<table>.parquet` as a stream of the files that land in it."""
-    reader = spark.readStream.schema(ddl(declared_columns(spark, table))).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet((Location(spark, str(data_dir)) / f"{table}.parquet").path)
+    """Follow the folder `<table>.parquet` as a stream of the files that land in it.
+
+    Spark would read a missing column as nulls, so a file that is already there is checked first.
+    """
+    folder, columns = Location(spark, str(data_dir)) / f"{table}.parquet", declared_columns(spark, table)
+    landed = folder.last_match("[!._]*.parquet")
+    if landed:
+        require_schema(landed.read_table(), columns, table)
+    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -31,6 +31,7 @@ REMARKS = [
     'said "MOVED"\nrefused',
     "unpaid, épaid, paid2, disputé",
     "😀paid😀",
+    "𠀀moved 𝟗refused",
     "x " * 5000 + "dispute",
 ]
 TRANSCRIPTS = [

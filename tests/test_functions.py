@@ -63,8 +63,8 @@ def test_times_in_a_custom_pattern(spark):
 
 
 def test_keywords_are_literal_whole_words(spark):
-    remarks = ["a.b", "A.B-c", "axb", "éa.b", "a.b́", "a.b_1"]
-    assert evaluate(spark, lambda value: text.has_word(value, "a.b"), "string", remarks) == [1, 1, 0, 0, 0, 1]
+    remarks = ["a.b", "A.B-c", "axb", "éa.b", "a.b́", "a.b_1", "𠀀a.b"]
+    assert evaluate(spark, lambda value: text.has_word(value, "a.b"), "string", remarks) == [1, 1, 0, 0, 0, 1, 0]
 
 
 def test_distances_along_the_equator(spark):

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dunlin import plans, streaming
+from dunlin.errors import InputError
 from dunlin.models.settings import Budget
+from dunlin.session import small_table
 from dunlin.sources import deliveries
 from dunlin.sources.batch_store import BatchStore
 from dunlin.sources.schemas import CALL_LOGS, DATED_LOGS, REMOTE_LOGS
@@ -76,6 +78,13 @@ def test_a_stream_may_start_before_any_file_has_come(spark, messy_dir, tmp_path,
     assert_same_rows(job(spark, landing, str(tmp_path / "out")), specified(messy_dir, statement))
 
 
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, tmp_path):
+    undated = small_table(spark, [("L1", "READ")], "lead_code string, status string")
+    undated.write.parquet(f"{tmp_path}/messages.parquet")
+    with pytest.raises(InputError, match="sent_at"):
+        streaming.stream_hourly_funnel(spark, str(tmp_path))
+
+
 def test_a_late_contact_joins_two_sessions(spark, tmp_path):
     far_apart = [("A", "sent", at("2025-01-01 00:00")), ("A", "READ", at("2025-01-01 12:00"))]
     landing = write_tables(tmp_path / "in", dict.fromkeys(DATED_LOGS, ()) | {"messages": far_apart})
