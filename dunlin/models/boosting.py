@@ -23,7 +23,8 @@ MAX_TASK_ROWS = 500_000
 def arrange_for_training(rows: DataFrame, count: int, key: str = "id") -> DataFrame:
     """Pin `count` rows in partitions of a size that suits training, laid out by a unique key.
 
-    MLlib samples rows by their position, so a layout that depends only on the keys makes training repeatable.
+    MLlib samples rows by their position. With this layout, the same rows give the same model on a cluster of the
+    same size, however they were ordered or partitioned before.
     """
     if count < 2:
         raise InputError(f"training needs at least 2 examples, but there are {count}")
