@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.operators.skew import lookup
 from dunlin.sources.storage import shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.dunlin.llm.broadcastRows"
@@ -62,8 +63,17 @@ def broadcast_if_few(narrow: DataFrame, rows: int | None = None) -> DataFrame:
 
     `rows` is a known upper bound. Without it the frame is counted, so it should be a stored one.
     """
+    return F.broadcast(narrow) if _is_few(narrow, rows) else narrow
+
+
+def join_stored(rows: DataFrame, key: str, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table with one short row per key: broadcast if few, else with a route for heavy keys."""
+    return rows.join(F.broadcast(narrow), key, how) if _is_few(narrow) else lookup(rows, key, narrow, how=how)
+
+
+def _is_few(narrow: DataFrame, rows: int | None = None) -> bool:
     limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(narrow) if (narrow.count() if rows is None else rows) <= limit else narrow
+    return (narrow.count() if rows is None else rows) <= limit
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
