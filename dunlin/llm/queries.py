@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm import licenses, mixing, packing, quality_classifier, quality_rules, warc
+from dunlin.llm import licenses, mixing, near_duplicates, packing, passages, quality_classifier, quality_rules, warc
+from dunlin.llm.tables import broadcast_if_few
 from dunlin.sources.storage import Location, output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,6 +32,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at 80% similarity on four-word shingles, and whether it is kept."""
+    return near_duplicates.near_duplicate_classes(corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC files in `<output_dir>/archives`, and describe each page as it is read back."""
     folder = (output_folder(spark, output_dir) / "archives").path
@@ -47,6 +53,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_quality_rules(docs, labels).verdicts
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's `text` without the `passages` of 50 words or more that it repeats from an earlier document.
+
+    `repeated` marks the documents that lost `removed_words`, and those that are named as the source of a passage.
+    """
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = passages.find_repeated_passages(docs)
+    involved = found.select("doc_id", F.struct("start", "end", "source_id").alias("passage")).unionByName(
+        found.select(F.col("source_id").alias("doc_id")).distinct(), allowMissingColumns=True
+    )
+    by_document = involved.groupBy("doc_id").agg(
+        F.sum(F.expr("passage.end - passage.start")).alias("removed_words"),
+        F.sort_array(F.collect_list("passage")).alias("passages"),
+    )
+    cut = passages.remove_passages(docs, found)
+    return cut.join(broadcast_if_few(by_document, 2 * found.count()), "doc_id", "left").select(
+        "doc_id",
+        F.col("passages").isNotNull().alias("repeated"),
+        F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
+        F.coalesce("passages", F.array()).alias("passages"),
+        "text",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a `held_out` third are not used, so it can test the model."""
     docs, labels = (corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
