@@ -178,15 +178,15 @@ def _as_batch(uri: str, records: list[Record]) -> pa.RecordBatch:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
 def _new_archive_folder(spark: SparkSession, folder: str) -> str:
-    """Make the folder, and return it as a full URI that means the same on every executor."""
+    """Make the folder, and return it with its scheme, so that it means the same on every executor."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     path = hadoop_path(str(folder))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
     if files.globStatus(hadoop_path(path, ARCHIVES)):
         raise FileExistsError(f"{folder} already holds archives")
-    return files.makeQualified(path).toUri().toASCIIString()
+    return files.makeQualified(path).toString()
