@@ -28,7 +28,8 @@ SENTENCE_END = "|".join(
     [
         r"[.!?](?<!\b(?i:v|ver|inc|ltd|co|corp|e\.g|i\.e)\.)[\"')\]]*\s",
         r"\n[ \t\r*#/;>%-]*\n",
-        r"\n(?=[ \t*#/;>%-]*(?:SPDX|Copyright|Licensed|Released|All [Rr]ights)\b)",
+        r"\n(?=[ \t*#/;>%-]*(?:SPDX|Copyright|Licensed|Released)\b)",
+        r"\s(?=All\s+[Rr]ights)",
     ]
 )
 
