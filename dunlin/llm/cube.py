@@ -14,8 +14,12 @@ LANDING_UNITS = 8
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but `APPROACH_UNITS` units. Disjoint triples move at once, and each move decides one of three."""
-    chances = chances.copy()
+    """Decide all but `APPROACH_UNITS` units.
+
+    The largest go first, while there are still many to make up for them. The others are close in size to their
+    neighbours, so disjoint triples move at once, and each move decides one of three.
+    """
+    chances = _largest_first(chances, sizes, random, leave=max(len(chances) - APPROACH_UNITS, APPROACH_UNITS))
     while len(units := _undecided(chances)) > APPROACH_UNITS:
         triples = units[: len(units) // 3 * 3].reshape(-1, 3)
         directions = np.cross(sizes[triples], np.ones(3))
@@ -25,18 +29,8 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 
 def approach(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but `LANDING_UNITS` of a few units, so that those left are small.
-
-    Each step pushes the largest unit that can still move, and all the others give way to keep the balance.
-    """
-    chances = chances.copy()
-    while len(units := _undecided(chances)) > LANDING_UNITS:
-        constraints = np.column_stack([np.ones(len(units)), sizes[units] / max(sizes[units].max(), 1)])
-        freedom = np.sqrt(chances[units] * (1 - chances[units]))[:, None]
-        null_space = np.eye(len(units)) - constraints @ np.linalg.pinv(freedom * constraints, 1e-12) * freedom.T
-        movable = np.argmax(np.abs(null_space).max(axis=1) > 1e-6)
-        chances[units] = _step(chances[None, units], null_space[None, movable], random)[0]
-    return chances
+    """Decide all but `LANDING_UNITS` of what the flight left, so that the last ones are small."""
+    return _largest_first(chances, sizes, random, leave=LANDING_UNITS)
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,6 +45,21 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _largest_first(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int) -> np.ndarray:
+    """Push the largest unit that can move, all others giving way, until only `leave` units are undecided."""
+    chances = chances.copy()
+    while len(units := _undecided(chances)) > leave:
+        freedom = chances[units] * (1 - chances[units])
+        spread = sizes[units] - sizes[units[0]]
+        spread -= np.average(spread, weights=freedom)
+        # Pushes on the two largest, projected onto the null space. The first vanishes if all other sizes are equal.
+        overlap = 1 / freedom.sum() + np.outer(spread[:2], spread) / (freedom @ spread**2 or 1)
+        pushes = np.eye(2, len(units)) - freedom * overlap
+        movable = np.argmax(np.abs(pushes).max(axis=1) > 1e-6)
+        chances[units] = _step(chances[None, units], pushes[None, movable], random)[0]
+    return chances
+
+
 def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
