@@ -1,14 +1,14 @@
 """The JSON transcripts of voice-bot calls."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dunlin.codes import INTENTS
 
-# Members whose type matters are read as variants, so that one of the wrong type does not spoil the rest.
-MEMBER_TYPES = {"intent": "string", "sentiment": "variant", "turns": "variant"}
+# Any JSON value can be read as a string. A variant also tells a number from the same digits in quotes.
+MEMBER_TYPES = {"intent": "string", "sentiment": "variant", "turns": "string"}
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,12 +17,23 @@ STRICT_JSON = {
 
 
 def parse_transcript(text: Column, members: Sequence[str]) -> Column:
-    """A struct of the wanted top-level members, or null unless the whole text is one valid JSON object.
+    """A struct of the wanted top-level members, or null unless the whole text is one valid JSON object."""
+    parsed = _whole_object(text, {member: MEMBER_TYPES[member] for member in members})
+    if "sentiment" not in members:
+        return parsed
+    # A valid value that repeats a key cannot become a variant. It is no number either, so it is read as none.
+    as_strings = F.array(_whole_object(text, dict.fromkeys(members, "string")))
+    without_sentiment = F.transform(as_strings, lambda read: read.withField("sentiment", F.lit(None).cast("variant")))
+    return F.coalesce(parsed, without_sentiment[0])
 
-    Spark's JSON readers stop at the first closing brace and ignore what follows. The text is therefore read
-    as the first item of a list that ends with its own checksum: anything left over breaks that list.
+
+def _whole_object(text: Column, types: Mapping[str, str]) -> Column:
+    """Spark's JSON readers stop at the first closing brace and ignore what follows.
+
+    The text is therefore read as the first item of a list that ends with its own checksum: anything left over breaks
+    that list.
     """
-    fields = ", ".join(f"{member}: {MEMBER_TYPES[member]}" for member in members)
+    fields = ", ".join(f"{member}: {kind}" for member, kind in types.items())
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]}"))
     parsed = F.from_json(wrapped, f"items array<struct<{fields}, _end: string>>, damaged string", STRICT_JSON)
@@ -48,7 +59,7 @@ def sentiment(transcript: Column) -> Column:
 
 def said_by(transcript: Column, speaker: str) -> Column:
     """The texts of one speaker's turns in order; an empty list if there are none."""
-    turns = F.try_variant_get(transcript["turns"], "$", "array<variant>")
-    spoken = F.filter(turns, lambda turn: F.try_variant_get(turn, "$.speaker", "string") == speaker)
-    texts = F.array_compact(F.transform(spoken, lambda turn: F.try_variant_get(turn, "$.text", "string")))
+    items = F.from_json(transcript["turns"], "array<string>")
+    turns = F.transform(items, lambda item: F.from_json(item, "speaker string, text string"))
+    texts = F.array_compact(F.filter(turns, lambda turn: turn["speaker"] == speaker)["text"])
     return F.coalesce(texts, F.array().cast("array<string>"))

@@ -82,6 +82,18 @@ def test_a_transcript_must_be_one_whole_json_object(spark):
     assert found[2:] == [None] * 3
 
 
+def test_a_repeated_key_inside_a_member_spoils_nothing(spark):
+    # Transcripts made up for the test.
+    texts = ['{"intent":"pay","sentiment":{"a":1,"a":2}}']
+    texts += ['{"sentiment":1,"turns":[{"speaker":"lead","text":"a","text":"b"}]}']
+
+    def read(value):
+        parsed = transcripts.parse_transcript(value, ["intent", "sentiment", "turns"])
+        return F.struct(parsed["intent"], transcripts.sentiment(parsed), transcripts.said_by(parsed, "lead"))
+
+    assert list(map(tuple, evaluate(spark, read, "string", texts))) == [("pay", None, []), (None, 1.0, ["b"])]
+
+
 def test_only_the_speakers_own_turns_are_read(spark):
     # A conversation made up for the test.
     turns = '[{"speaker":"bot","text":"Hello"},{"text":"not now","speaker":"lead"},5,{"speaker":"lead"}]'
