@@ -17,6 +17,9 @@ ship_with_tasks(__name__)
 
 REASONS = 3
 
+# Enough points for the deepest tree that MLlib grows.
+QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 17)]
+
 # A feature that only restates another column is credited to that column.
 RESTATED = {"log_total_due": "total_due"}
 
@@ -35,12 +38,13 @@ def explain_scores(examples: DataFrame, scorer: Scorer, nodes: DataFrame, reason
 
     @F.pandas_udf("facts array<int>, contributions array<double>")
     def strongest(vectors: pd.Series) -> pd.DataFrame:
-        features = np.stack(vectors.to_numpy(), axis=1)
-        total = np.zeros((len(facts), len(vectors)))
+        distinct, which = np.unique(np.stack(vectors.to_numpy()), axis=0, return_inverse=True)
+        features, total = np.ascontiguousarray(distinct.T), np.zeros((len(facts), len(distinct)))
         for leaf in leaves:
             total[leaf.facts] += leaf.shapley_values(features)
         order = np.argsort(-np.abs(total), axis=0, kind="stable")[:reasons]
-        return pd.DataFrame({"facts": list(order.T), "contributions": list(np.take_along_axis(total, order, axis=0).T)})
+        contributions = np.take_along_axis(total, order, axis=0)
+        return pd.DataFrame({"facts": list(order.T[which]), "contributions": list(contributions.T[which])})
 
     scored = scorer.trees.score(scorer.space.with_vector(examples)).select(
         "id",
@@ -81,26 +85,26 @@ class _Leaf:
 
     def __init__(self, log_odds: float, path: Sequence[_Test]) -> None:
         self.log_odds = log_odds
-        self.path = path
         self.facts = sorted({test.fact for test in path})
         self.shares = np.array([np.prod([test.share for test in path if test.fact == fact]) for fact in self.facts])
+        steps = [(test.feature, test.threshold, test.goes_left, 1 << self.facts.index(test.fact)) for test in path]
+        self.tests = np.array(steps, [("feature", "i4"), ("threshold", "f8"), ("goes_left", "?"), ("bit", "i4")])
+
+    def shapley_values(self, features: np.ndarray) -> np.ndarray:
+        """One row for each of `facts` and one column for each example, from one row for each feature.
+
+        Only the patterns of failed facts that occur are worked out, so a deep tree needs no exponential table.
+        """
+        tests = self.tests[:, None]
+        failed = (features[self.tests["feature"]] <= tests["threshold"]) != tests["goes_left"]
+        which, patterns = pd.factorize(np.bitwise_or.reduce(failed * tests["bit"], axis=0))
 
         # A Shapley value is the integral, along the line from all facts unknown to all known, of the payout's
         # slope in that fact. The slope is a polynomial, which Gauss-Legendre quadrature integrates exactly.
-        points, weights = np.polynomial.legendre.leggauss(len(self.facts) // 2 + 1)
-        outcomes = np.arange(1 << len(self.facts))
-        passed = 1 - (outcomes >> np.arange(len(self.facts))[:, None] & 1)
-        slope = passed - self.shares[:, None]
+        points, weights = QUADRATURES[len(self.facts) // 2]
+        slope = 1 - (patterns >> np.arange(len(self.facts))[:, None] & 1) - self.shares[:, None]
         factors = self.shares[:, None, None] + slope[:, :, None] * (points + 1) / 2
-        self.values_by_failures = log_odds * slope * ((factors.prod(axis=0) / factors) @ weights / 2)
-
-    def shapley_values(self, features: np.ndarray) -> np.ndarray:
-        """One row for each of `facts` and one column for each example, from one row for each feature."""
-        failures = np.zeros(features.shape[1], dtype=np.int64)
-        for test in self.path:
-            failed = (features[test.feature] <= test.threshold) != test.goes_left
-            failures |= failed.astype(np.int64) << self.facts.index(test.fact)
-        return self.values_by_failures[:, failures]
+        return (self.log_odds * slope * ((factors.prod(axis=0) / factors) @ weights / 2)).take(which, axis=1)
 
 
 def _leaves(nodes: Sequence[Row], tree_weights: Sequence[float], fact_of: Sequence[int]) -> Iterator[_Leaf]:
