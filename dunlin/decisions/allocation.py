@@ -16,8 +16,10 @@ BUDGET_SHARE = 0.25
 CALL_SHARE = Fraction(1, 10)
 VISIT_SHARE = Fraction(1, 25)
 
-# The search for the dividing line tries this many places in one pass, and ends within 1 / PRECISION of the leads.
+# The search for the dividing line tries this many places in one pass.
 PROBES = 12
+
+# A price comes from a quantile sketch, whose rank is right to within 1 / PRECISION of the bidders.
 PRECISION = 10_000
 
 
@@ -93,17 +95,19 @@ def _dividing_place(line: DataFrame, leads: int, calls: int, visits: int) -> int
     On either side, a lead has to outbid the smallest gain that is being served. Along the line the price of a
     visit rises, while that of a call and the lead's advantage fall, so the comparison flips exactly once.
     """
-    place = F.col("place")
-    low, high = 0, leads
-    while high - low > leads // PRECISION:
+    place, low, high = F.col("place"), 0, leads
+
+    def prefers_visit(probe: int) -> Column:
+        own = F.col("probe") == probe
+        visit_price = _price(F.when(own & (place < probe), F.col("visit_gain")), probe, visits)
+        call_price = _price(F.when(own & (place > probe), F.col("call_gain")), leads - probe - 1, calls)
+        return F.when(own, F.max(F.when(place == probe, F.col("advantage"))) >= visit_price - call_price)
+
+    while low < high:
         probes = sorted({low + (high - low) * step // (PROBES + 1) for step in range(1, PROBES + 1)})
-        prefers_visit = [
-            F.max(F.when(place == probe, F.col("advantage")))
-            >= _price(F.when(place < probe, F.col("visit_gain")), probe, visits)
-            - _price(F.when(place > probe, F.col("call_gain")), leads - probe - 1, calls)
-            for probe in probes
-        ]
-        verdicts = dict(zip(probes, line.agg(*prefers_visit).first()))
+        # Each probe is a group of its own, so that no task has to merge the sketches of all.
+        by_probe = line.withColumn("probe", F.explode(F.lit(probes))).groupBy("probe")
+        verdicts = dict(by_probe.agg(F.coalesce(*map(prefers_visit, probes))).collect())
         high = min((probe for probe in probes if not verdicts[probe]), default=high)
         low = max((probe + 1 for probe in probes if probe < high), default=low)
     return low

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dunlin.features.examples import with_label
 from dunlin.functions.numbers import finite, flag, row_total, seeded_hash
 from dunlin.operators.quantiles import quantile, ranked_values, values_around
-from dunlin.operators.running import accumulate, sum_before
+from dunlin.operators.running import with_place
 from dunlin.sources.schemas import LEAD
 
 FOLDS = 5
@@ -56,7 +56,7 @@ def deal(examples: DataFrame, stratum: str, into: str, folds: int = FOLDS, seed:
     The folds' sizes then differ by at most one, both within every stratum and overall.
     """
     shuffled = examples.withColumn("_draw", seeded_hash(seed, F.lit(into), "id"))
-    lined_up = accumulate(shuffled, [], [stratum, "_draw", "id"], _place=sum_before(F.lit(1)))
+    lined_up = with_place(shuffled, [stratum, "_draw", "id"], "_place")
     return lined_up.select(*examples.columns, (F.col("_place") % folds).cast("int").alias(into))
 
 

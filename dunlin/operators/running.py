@@ -4,6 +4,7 @@ A window function sorts each group in one task. Here the sorted rows are cut int
 instead. Each slice is windowed alone, and then adds what the group's other slices carry over to it.
 """
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -123,6 +124,16 @@ def accumulate_by_key(
     return route_by_weight(rows, key, windowed, sliced, weigh)
 
 
+def with_place(rows: DataFrame, order: Order, into: str) -> DataFrame:
+    """Add each row's place in `order`, from 0. Unlike `accumulate`, this shuffles the rows only once."""
+    # The low 33 bits of this id count the rows of a partition.
+    numbered = with_slices(rows, order).sortWithinPartitions(*order).withColumn(into, F.monotonically_increasing_id())
+    sliced = pin(numbered)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    offsets = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return sliced.withColumn(into, F.lit(list(offsets))[F.col(SLICE)] + F.col(into) % (1 << 33)).drop(SLICE)
+
+
 def with_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the ordered rows into ranges of similar size, one per shuffle partition, numbered upward in `SLICE`.
 
