@@ -19,7 +19,7 @@ from dunlin.functions.numbers import (
     threshold_label,
 )
 from dunlin.functions.text import or_all, or_none
-from dunlin.operators.skew import lookup
+from dunlin.operators.skew import lookup, lookup_category
 from dunlin.sources.schemas import LEAD
 
 ACTION = "suggested_action"
@@ -45,7 +45,8 @@ def return_on_cost(recovery: Column, cost: Column) -> Column:
 def priced_examples(examples: DataFrame, leads: DataFrame, costs: DataFrame) -> DataFrame:
     """The examples that have a valid probability and a priced action, with their `cost` and expected `recovery`."""
     owing = lookup(examples.where(is_probability(F.col("target"))), LEAD, leads.select(LEAD, "total_due"))
-    return owing.join(costs, ACTION).withColumn("recovery", F.col("target") * recoverable(F.col("total_due")))
+    priced = lookup_category(owing, ACTION, costs, "inner")
+    return priced.withColumn("recovery", F.col("target") * recoverable(F.col("total_due")))
 
 
 def roi_report(examples: DataFrame, leads: DataFrame, costs: DataFrame) -> DataFrame:
@@ -61,15 +62,20 @@ def roi_report(examples: DataFrame, leads: DataFrame, costs: DataFrame) -> DataF
 
 
 def roi_intervals(
-    examples: DataFrame, leads: DataFrame, costs: DataFrame, redraws: int = REDRAWS, seed: int = SEED
+    examples: DataFrame,
+    leads: DataFrame,
+    costs: DataFrame,
+    redraws: int = REDRAWS,
+    seed: int = SEED,
+    bundle_count: int = RESAMPLED_BUNDLES,
 ) -> DataFrame:
     """Each action's return on cost with a bootstrap interval at `CONFIDENCE`.
 
-    Examples are first summed into random bundles, and each redraw takes every bundle a Poisson number of
-    times. Random bundles vary as their examples do, so the interval is that of redrawing the examples, while
-    the work after the one pass over them does not grow with their number.
+    Examples are first summed into `bundle_count` random bundles, and each redraw takes every bundle a Poisson
+    number of times. Random bundles vary as their examples do, so the interval is that of redrawing the examples, its
+    width within about 1 / sqrt(2 * bundle_count), while the work after the one pass does not grow with their number.
     """
-    bundle = F.pmod(seeded_hash(seed, "id"), F.lit(RESAMPLED_BUNDLES)).alias("bundle")
+    bundle = F.pmod(seeded_hash(seed, "id"), F.lit(bundle_count)).alias("bundle")
     bundles = priced_examples(examples, leads, costs).groupBy(ACTION, bundle).agg(
         F.count("*").alias("examples"), F.sum("recovery").alias("recovery"), F.sum("cost").alias("cost")
     )

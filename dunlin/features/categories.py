@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dunlin.features.examples import CATEGORIES, TEST, TRAIN
 from dunlin.operators.frames import union_all
 from dunlin.operators.running import accumulate, sum_before
+from dunlin.operators.skew import lookup_category
 from dunlin.session import small_table
 
 CODE_COLUMNS = dict(zip(CATEGORIES, ("action_code", "bucket_code", "state_code"), strict=True))
@@ -29,12 +30,12 @@ def category_codes(examples: DataFrame, categories: Sequence[str] = CATEGORIES)
 def with_codes(examples: DataFrame, codes: DataFrame, columns: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
     """Add an integer code for each category. A null or unknown value gets the code after the last level.
 
-    `codes` should be a stored `category_codes` table: Spark then knows its size, and broadcasts it if it is small.
+    `codes` should be a stored `category_codes` table: its size is then known, and it is broadcast if it is small.
     """
     coded = examples
     for source, name in columns.items():
         levels = codes.where(F.col("source_column") == source)
-        matched = coded.join(levels.select(F.col("level").alias(source), F.col("code").alias(name)), source, "left")
+        matched = lookup_category(coded, source, levels.select("level", "code").toDF(source, name))
         coded = matched.withColumn(name, F.coalesce(name, levels.agg(F.count("*").cast("int")).scalar()))
     return coded.select(*examples.columns, *columns.values())
 

@@ -20,6 +20,7 @@ HEAVY_ROWS_SETTING = "spark.dunlin.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 SIGHTINGS = 100
 HEAVY_KEYS_PER_PARTITION = 4
+BROADCAST_BYTES = 8 << 20
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
@@ -72,6 +73,16 @@ def lookup(
     return joined(rows.where(~is_heavy), sides).unionByName(in_place)
 
 
+def lookup_category(rows: DataFrame, key: str, levels: DataFrame, how: str = "left") -> DataFrame:
+    """`lookup` on a key with few values, each of which may be heavy.
+
+    The `levels` are broadcast if the size of their files says that they are small, whatever the session's threshold.
+    """
+    if int(str(levels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(levels), key, how)
+    return lookup(rows, key, levels, how=how)
+
+
 def _is_among(key: Column, keys: list) -> Column:
     """Membership that is never null, so that it and its negation divide the rows between them."""
     listed = key.isNotNull() & key.isin([value for value in keys if value is not None])

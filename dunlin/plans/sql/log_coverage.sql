@@ -6,10 +6,11 @@ WITH times (table_name, moment) AS (
 )
 SELECT
     table_name,
-    count(*) AS total_rows,
+    count(times.table_name) AS total_rows,
     count(moment) AS dated_rows,
     min(moment) AS first_time,
     max(moment) AS last_time,
     date_sub('second', last_time, (SELECT max(moment) FROM times)) AS seconds_behind
-FROM times
+FROM (VALUES ('messages'), ('placed_calls'), ('callbacks'), ('field_visits')) AS logs (table_name)
+LEFT JOIN times USING (table_name)
 GROUP BY table_name

@@ -2,19 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import finite, is_probability, parse_number
 from dunlin.functions.text import ascii_upper
 from dunlin.functions.times import seconds_between
 from dunlin.operators.frames import union_all
+from dunlin.operators.skew import lookup_category
 from dunlin.session import small_table
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import CALL_LOGS, EXAMPLE_TABLES, LEAD, LOGS, Log
 
 TOTAL = "total_rows"
 
+# Long texts are compared by their SHA-256, which keeps them out of the shuffle.
+LONG_TEXTS = ("transcript_json", "remarks")
+
 
 def validation_report(tables: Tables) -> DataFrame:
     """One row per table and check, with the table's `total_rows` and the `bad_rows` that fail it.
@@ -61,19 +65,21 @@ def lead_code_repairs(leads: DataFrame, tables: Tables) -> DataFrame:
 def log_coverage(tables: Tables) -> DataFrame:
     """For each log, the span of its times and how far its end trails the latest time of all logs.
 
-    Recency features are measured from these ends, so a feed that has stalled makes its leads look fresh.
+    Recency features are measured from these ends, so a feed that has stalled makes its leads look fresh. An empty log
+    has its row too.
     """
-    times = union_all(
-        log.select(F.lit(name).alias("table_name"), F.col(LOGS[name].time).alias("time"))
+    spans = union_all(
+        log.select(F.col(LOGS[name].time).alias("time")).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias(TOTAL),
+            F.count("time").alias("dated_rows"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
         for name, log in tables.items()
     )
-    spans = times.groupBy("table_name").agg(
-        F.count("*").alias(TOTAL),
-        F.count("time").alias("dated_rows"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
-    return spans.withColumn("seconds_behind", seconds_between(F.col("last_time"), times.agg(F.max("time")).scalar()))
+    latest = F.max("last_time").over(Window.partitionBy())
+    return spans.withColumn("seconds_behind", seconds_between(F.col("last_time"), latest))
 
 
 def _log_checks(rows: DataFrame, log: Log) -> DataFrame:
@@ -86,7 +92,8 @@ def _log_checks(rows: DataFrame, log: Log) -> DataFrame:
         checks["bad_duration"] = parse_number(F.col("duration")).isNull()
 
     copies = F.col("count")
-    return rows.groupBy(*rows.columns).count().groupBy(LEAD).agg(
+    compared = (F.sha2(name, 256).alias(name) if name in LONG_TEXTS else name for name in rows.columns)
+    return rows.groupBy(*compared).count().groupBy(LEAD).agg(
         F.sum(copies).alias(TOTAL),
         F.sum(copies - 1).alias("repeated_row"),
         *(F.sum(F.when(fails, copies)).alias(name) for name, fails in checks.items()),
@@ -98,7 +105,7 @@ def _example_checks(examples: DataFrame, costs: DataFrame) -> DataFrame:
     checks = {"unknown_action": F.col("priced").isNull()}
     if "target" in examples.columns:
         checks["bad_target"] = ~is_probability(F.col("target"))
-    return _count_per_lead(examples.join(priced, "suggested_action", "left"), checks)
+    return _count_per_lead(lookup_category(examples, "suggested_action", priced), checks)
 
 
 def _account_checks(leads: DataFrame) -> DataFrame:
