@@ -4,13 +4,21 @@
 own header, and a broken line must be reported, so these expressions follow RFC 4180 to the letter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dunlin.functions.numbers import INTEGER_PATTERN, parse_number
+from dunlin.functions.times import parse_full_time
+
 BYTE_ORDER_MARK = chr(0xFEFF)
 
 # The ways in which the source systems write a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
+MISSING_FIELDS = (*MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS))
+
+FIELD_CLASSES = ("missing", "integers", "decimals", "times", "texts")
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -34,7 +42,30 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)
 
 
-def field_value(field: Column) -> Column:
-    """The text of one of `raw_fields`, or null if it stands for a missing value, quoted or not."""
-    quoted_words = (f'"{word}"' for word in MISSING_WORDS)
-    return F.when(~field.isin(*MISSING_WORDS, *quoted_words), unquote(field))
+def field_value(field: Column, missing: Sequence[str] = MISSING_FIELDS) -> Column:
+    """The text of one of `raw_fields`, or null if it is written like one of the `missing` fields."""
+    return F.when(~field.isin(*missing), unquote(field))
+
+
+def field_class(value: Column) -> Column:
+    """The first of `FIELD_CLASSES` that a field's value fits."""
+    return (
+        F.when(value.isNull(), "missing")
+        .when(value.rlike(INTEGER_PATTERN), "integers")
+        .when(parse_number(value).isNotNull(), "decimals")
+        .when(parse_full_time(value).isNotNull(), "times")
+        .otherwise("texts")
+    )
+
+
+def fitting_type(without_values: str) -> Column:
+    """The type that fits all values of a column, from its counts in columns named after the `FIELD_CLASSES`."""
+    integers, decimals, times, texts = map(F.col, FIELD_CLASSES[1:])
+    present = integers + decimals + times + texts
+    return (
+        F.when(present == 0, without_values)
+        .when(integers == present, "bigint")
+        .when(integers + decimals == present, "double")
+        .when(times == present, "timestamp_ntz")
+        .otherwise("string")
+    )

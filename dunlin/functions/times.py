@@ -4,6 +4,7 @@ The logs carry wall-clock times without a zone. Several of Spark's time function
 session's zone, which moves times around a daylight-saving change; the ones here never do.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from dunlin.functions.numbers import whole_quotient
 
 SECONDS_PER_DAY = 86_400
-TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
+FULL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+TIME_PATTERN = rf"^{FULL_TIME}\z"
+OFFSET_TIME_PATTERN = rf"^{FULL_TIME}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 
 
 def parse_time(text: Column, pattern: str | None = None) -> Column:
@@ -29,6 +32,23 @@ def parse_full_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), parse_time(text))
 
 
+def parse_logged_time(text: Column, pattern: str | None = None, zone: str | None = None) -> Column:
+    """A complete time, in ISO style or the given pattern, as a local time; null if it is cut off or unreadable.
+
+    A time with an offset is converted to `zone`, the zone of the logs' local times. Without one it is unreadable.
+    """
+    pattern_has_offset = pattern is not None and re.search("[XxZzOV]", re.sub("'[^']*'", "", pattern))
+    if pattern is not None and not pattern_has_offset:
+        return parse_time(text, pattern)
+    local = F.lit(None).cast("timestamp_ntz") if pattern else parse_full_time(text)
+    if zone is None:
+        return local
+    with_offset = F.when(text.rlike(OFFSET_TIME_PATTERN), text.try_cast("timestamp"))
+    instant = F.try_to_timestamp(text, F.lit(pattern)) if pattern else with_offset
+    in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * span(timedelta(microseconds=1))
+    return F.coalesce(local, F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc))
+
+
 def span(length: timedelta) -> Column:
     """A length of time that can be added to a time column."""
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

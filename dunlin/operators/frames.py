@@ -45,12 +45,6 @@ def long_form(frame: DataFrame, keep: Sequence[str], features: Sequence[str]) ->
     return frame.select(*keep, F.posexplode(values).alias("feature_no", "value"))
 
 
-def as_constant(frame: DataFrame, aggregate: Column) -> Column:
-    """An aggregate worked out now. Unlike a subquery, a constant in a filter lets Parquet skip whole files."""
-    result = frame.agg(aggregate.alias("value"))
-    return F.lit(result.select(F.col("value").cast("string")).first()[0]).cast(result.schema["value"].dataType)
-
-
 def require_unique(frame: DataFrame, key: str, what: str) -> None:
     """Stop if a key occurs twice, because a join on it would silently multiply rows."""
     repeated = frame.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).first()

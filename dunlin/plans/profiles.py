@@ -48,13 +48,14 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Bring a stored profile up to date with the deliveries in `log_files`, one day at a time.
 
     The logs are read only to start `profile_store`. A later run, or one after a stop, merges just the files
-    that the store's ledger lacks.
+    that the store's ledger lacks. The profile is published as `profile_store/customer_profile`.
     """
     store = BatchStore(output_folder(spark, output_dir) / "profile_store")
     if store.batches() == 0:
         incremental.start_profile(read_tables(spark, data_dir, *REMOTE_LOGS), store)
+        incremental.publish_profile(store, incremental.row_state())
     incremental.apply_deliveries(read_table(spark, data_dir, "log_files"), store)
-    return incremental.stored_profile(store, incremental.row_state())
+    return incremental.publish_profile(store, incremental.row_state())
 
 
 def message_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """A stored profile that new deliveries are merged into, without reading the old logs again.
 
 The store holds each lead's tallies rather than its finished features. Idle days move for every lead whenever
-a log's end does; working them out on reading means that a day's batch rewrites only the leads it mentions.
+a log's end does; working them out only for the published profile lets a batch leave other leads' buckets alone.
 """
 
 import uuid
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.operators.frames import union_all
-from dunlin.profiles.measures import Measures, summarise
+from dunlin.profiles.measures import Measures, summarise_merged
 from dunlin.profiles.summaries import profile_measures
 from dunlin.profiles.tallies import merge_logs, merge_tallies, remote_tallies
 from dunlin.sources import deliveries
@@ -20,15 +22,19 @@ from dunlin.sources.schemas import LEAD, REMOTE_LOGS
 from dunlin.sources.storage import shared_folder
 
 PROFILE_TALLIES = StoredTable("profile_tallies", key=(LEAD,))
+PUBLISHED_PROFILE = "customer_profile"
 DAY = "day"
 
+# Called with a day and its new tallies just before they are committed.
+BeforeDay = Callable[[date, DataFrame], None]
+
 
 def start_profile(logs: Tables, store: BatchStore) -> None:
     """Store the profile of the four remote logs as the first batch."""
     store.commit({PROFILE_TALLIES: _with_origin(merge_logs(remote_tallies(logs)), delivered=False)})
 
 
-def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
+def apply_deliveries(files: DataFrame, store: BatchStore, before_day: BeforeDay | None = None) -> None:
     """Merge the files that the store has not seen, committing one calendar day of `delivered_at` at a time."""
     parsed = deliveries.parse_lines(deliveries.unseen_files(files, store))
     staging = shared_folder(files.sparkSession) / f"dunlin-lines-{uuid.uuid4().hex}"
@@ -38,6 +44,8 @@ def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
 
     for (day,) in sorted(lines.select(DAY).distinct().collect()):
         lines_of_day, new = (rows.where(F.col(DAY) == day).drop(DAY) for rows in (lines, tallies))
+        if before_day:
+            before_day(day, new)
         known = store.read(PROFILE_TALLIES, matching=lines_of_day.select(LEAD).distinct())
         store.commit(
             {
@@ -50,7 +58,12 @@ def apply_deliveries(files: DataFrame, store: BatchStore) -> None:
 
 def stored_profile(store: BatchStore, extra: Measures | None = None) -> DataFrame:
     """The customer profile as of the store's last batch."""
-    return summarise([store.read(PROFILE_TALLIES)], profile_measures() | (extra or {}))
+    return summarise_merged(store.read(PROFILE_TALLIES), profile_measures() | (extra or {}))
+
+
+def publish_profile(store: BatchStore, extra: Measures | None = None) -> DataFrame:
+    """Write the `stored_profile` as the table `customer_profile` in the store's folder, for other tools to read."""
+    return (store.folder / PUBLISHED_PROFILE).write_table(stored_profile(store, extra))
 
 
 def row_state() -> Measures:

@@ -41,10 +41,15 @@ def summarise(logs: Sequence[DataFrame], measures: Measures) -> DataFrame:
     The end of each log stands in for "now". It comes from a one-row subquery that reads only the time columns,
     and that Spark leaves out when no measure needs it.
     """
-    leads = merge_logs(logs).where(F.col(LEAD).isNotNull())
+    return summarise_merged(merge_logs(logs), measures, logs)
+
+
+def summarise_merged(merged: DataFrame, measures: Measures, logs: Sequence[DataFrame] = ()) -> DataFrame:
+    """`summarise` for tallies that have one row per lead. Without `logs`, the ends come from these rows too."""
+    leads = merged.where(F.col(LEAD).isNotNull())
     times = [name for name in leads.columns if name.startswith("last_")]
     if times:
-        dated = union_all(log for log in logs if set(times) & set(log.columns))
+        dated = union_all(log for log in logs or [merged] if set(times) & set(log.columns))
         ends = dated.agg(F.struct(*(F.max(name).alias(name) for name in times)))
         leads = leads.withColumn(LOG_ENDS, ends.scalar())
     return leads.select(LEAD, *named(measures))

@@ -1,48 +1,51 @@
-"""Parquet tables that advance together, one numbered batch at a time.
+"""Partitioned Parquet tables that advance together, one numbered batch at a time.
 
-A batch writes each table's new rows to a folder of their own, and then one commit file. Readers follow the
-last commit file, so a job that stops halfway has changed nothing and simply does that batch again.
+A batch first stages the new content of the partitions that it touches, then writes a commit file, and then has Spark
+overwrite those partitions. A job that stops before the commit has changed nothing; one that stops after it publishes
+the staged partitions when it resumes. Between batches, any Parquet reader sees exactly the current rows.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dunlin.session import concurrently
-from dunlin.sources.storage import Location
+from dunlin.session import concurrently, shuffle_partitions
+from dunlin.sources.storage import Location, pin
 
 log = logging.getLogger(__name__)
 
-BATCH = "_batch"
+PART = "part"
 DELETED = "_deleted"
+BUCKETS_SETTING = "spark.dunlin.store.buckets"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Without a key, batches append rows. With one, a row replaces the stored row that has its key."""
+    """Without a key, each batch appends a partition. With one, a row replaces the stored row that has its key.
+
+    `partition` is SQL over the key columns that is never null. It may use `{buckets}`, and by default hashes the key.
+    """
 
     name: str
     key: tuple[str, ...] = ()
+    partition: str = "pmod(xxhash64({key}), {buckets})"
+
+    def part(self, buckets: int) -> Column:
+        return F.expr(self.partition.format(key=", ".join(self.key), buckets=buckets)).cast("string").alias(PART)
 
 
 Changes = Mapping[StoredTable, DataFrame]
 
 
 class BatchStore:
-    """A folder of `StoredTable`s with a single writer.
-
-    A batch costs only its own rows. To keep reads short, every `compact_every`-th batch stores a keyed table
-    whole. The commit file names that batch as the table's `since`. Folders before it are never read again, but
-    the store leaves deleting them to its owner, who knows when the last old reader has finished.
-    """
+    """The one writer of a folder of `StoredTable`s. Its number of buckets is fixed by the first batch."""
 
-    def __init__(self, folder: Location, compact_every: int = 20) -> None:
+    def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.compact_every = compact_every
 
     def batches(self) -> int:
         """The number of batches committed so far."""
@@ -52,19 +55,22 @@ class BatchStore:
         """The id of the last micro-batch that a stream committed here, or -1."""
         return self._last_commit()["stream_position"]
 
-    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame | None:
-        """The table's current rows, or None before its first batch.
+    def read(
+        self, table: StoredTable, matching: DataFrame | None = None, parts: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The table's rows until the next commit, or None before its first batch.
 
-        `matching` holds some of the key columns and narrows the result to the rows that agree with it.
+        `matching` holds some of the key columns and narrows the result to the rows that agree with it. Only the
+        partitions that these can lie in are opened; where the columns do not tell, `parts` must list them.
         """
-        versions = self._versions(table, self._last_commit())
-        if versions is None:
+        commit = self._last_commit()
+        entry = commit["tables"].get(table.name)
+        if entry is None:
             return None
-        if matching is not None:
-            wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns))
-            agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
-            versions = versions.join(wanted, agree, "semi")
-        return _newest(versions, table).drop(BATCH, DELETED) if table.key else versions
+        if matching is None:
+            return self._partitions(table.name, entry, entry["parts"])
+        wanted = _distinct(matching.select(table.part(commit["buckets"])) if parts is None else parts)
+        return _agreeing(self._partitions(table.name, entry, wanted), matching, "semi")
 
     def commit(self, changes: Changes, stream_position: int | None = None) -> None:
         """Apply the next batch to all tables or to none. In a keyed table, a true `DELETED` removes the row."""
@@ -74,41 +80,68 @@ class BatchStore:
         if left_out:
             raise ValueError(f"batch {batch} of {self.folder.path} leaves out {', '.join(sorted(left_out))}")
 
-        def write(table: StoredTable) -> tuple[str, dict]:
+        def stage(table: StoredTable) -> tuple[str, dict]:
             rows = changes[table]
-            since = last["tables"].get(table.name, {}).get("since", batch)
+            entry = last["tables"].get(table.name, {"schema": rows.drop(DELETED).schema.jsonValue(), "parts": []})
             if table.key:
-                deleted = F.coalesce(DELETED, F.lit(False)) if DELETED in rows.columns else F.lit(False)
-                rows = rows.withColumns({DELETED: deleted, BATCH: F.lit(batch)})
-                if batch - since >= self.compact_every:
-                    rows, since = _newest(self._versions(table, last).unionByName(rows), table), batch
-            rows.write.mode("overwrite").parquet(self._batch_path(table, batch))
-            return table.name, {"since": since, "schema": rows.schema.jsonValue()}
-
-        commit = {
-            "batch": batch,
-            "stream_position": last["stream_position"] if stream_position is None else stream_position,
-            "tables": dict(concurrently(self.folder.spark, write, changes)),
-        }
-        (self.folder / f"_commits/{batch:010d}.json").write_json(commit)
+                return table.name, entry | self._stage_upsert(table, entry, pin(rows), table.part(last["buckets"]))
+            self._partition(table.name, batch).write_table(rows)
+            return table.name, entry | {"parts": [*entry["parts"], str(batch)]}
+
+        position = last["stream_position"] if stream_position is None else stream_position
+        tables = dict(concurrently(self.folder.spark, stage, changes))
+        commit = last | {"batch": batch, "stream_position": position, "tables": tables}
+        # Two commit files take turns, so the last good one is never the one being replaced.
+        (self.folder / f"_commits/{batch % 2}.json").write_json(commit)
+        self._publish(commit)
         log.info("committed batch %d to %s", batch, self.folder.path)
 
+    def _stage_upsert(self, table: StoredTable, entry: dict, rows: DataFrame, part: Column) -> dict:
+        touched, deletes = _distinct(rows.select(part)), DELETED in rows.columns
+        unchanged = _agreeing(self._partitions(table.name, entry, touched), rows.select(*table.key), "anti")
+        current = unchanged.unionByName(rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if deletes else rows)
+        staged = (self.folder / f"_staged/{table.name}").write_table(current.select("*", part).hint("rebalance", PART))
+        emptied = touched - _distinct(staged.select(PART)) if deletes else set()
+        return {"parts": sorted({*entry["parts"], *touched} - emptied), "emptied": sorted(emptied)}
+
+    def _publish(self, commit: dict) -> None:
+        def publish(name: str) -> None:
+            staged = (self.folder / f"_staged/{name}").read_table(_schema(commit["tables"][name]).add(PART, "string"))
+            writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(PART).parquet((self.folder / name).path)
+            for part in commit["tables"][name]["emptied"]:
+                self._partition(name, part).write_table(staged.drop(PART).limit(0))
+
+        concurrently(self.folder.spark, publish, [name for name, entry in commit["tables"].items() if "emptied" in entry])
+        (self.folder / "_commits/published.json").write_json(commit["batch"])
+
     def _last_commit(self) -> dict:
-        found = (self.folder / "_commits").last_match("*.json")
-        return found.read_json() if found else {"batch": -1, "stream_position": -1, "tables": {}}
+        spark = self.folder.spark
+        commits = list(filter(None, ((self.folder / f"_commits/{turn}.json").read_json() for turn in range(2))))
+        if not commits:
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark))))
+            return {"batch": -1, "stream_position": -1, "buckets": buckets, "tables": {}}
+        last = max(commits, key=lambda commit: commit["batch"])
+        if (self.folder / "_commits/published.json").read_json() != last["batch"]:
+            self._publish(last)
+        return last
+
+    def _partitions(self, name: str, entry: dict, wanted: Collection[str]) -> DataFrame:
+        paths = (self._partition(name, part).path for part in sorted(set(wanted) & set(entry["parts"])))
+        return self.folder.spark.read.schema(_schema(entry)).parquet(*paths)
+
+    def _partition(self, name: str, part: object) -> Location:
+        return self.folder / f"{name}/{PART}={part}"
+
+
+def _schema(entry: dict) -> StructType:
+    return StructType.fromJson(entry["schema"])
 
-    def _versions(self, table: StoredTable, commit: dict) -> DataFrame | None:
-        entry = commit["tables"].get(table.name)
-        if entry is None:
-            return None
-        paths = [self._batch_path(table, batch) for batch in range(entry["since"], commit["batch"] + 1)]
-        return self.folder.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
-    def _batch_path(self, table: StoredTable, batch: int) -> str:
-        return (self.folder / f"{table.name}/batch-{batch:010d}").path
+def _distinct(parts: DataFrame) -> set[str]:
+    return {part for (part,) in parts.distinct().collect()}
 
 
-def _newest(versions: DataFrame, table: StoredTable) -> DataFrame:
-    others = [name for name in versions.columns if name not in table.key]
-    newest = versions.groupBy(*table.key).agg(*(F.max_by(name, BATCH).alias(name) for name in others))
-    return newest.where(~F.col(DELETED))
+def _agreeing(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)

@@ -1,89 +1,209 @@
-"""CSV files with a header, in and out."""
+"""CSV files with a header, in and out.
+
+Spark's CSV parser repairs damage without a word: it pads short lines, and a cut-off quote swallows the rest of a
+file. Here Spark only cuts files into lines, and every record is then held to RFC 4180. All files stay splittable.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from dunlin.errors import InputError
-from dunlin.functions.csv_text import BYTE_ORDER_MARK, null_if_missing
-from dunlin.functions.times import parse_time
+from dunlin.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    FIELD_CLASSES,
+    MISSING_FIELDS,
+    field_class,
+    field_value,
+    fitting_type,
+    null_if_missing,
+    raw_fields,
+    unquote,
+)
+from dunlin.functions.numbers import or_zero
+from dunlin.functions.times import parse_logged_time
+from dunlin.operators.frames import quoted
 from dunlin.sources.schemas import ddl
+from dunlin.sources.storage import Location
+
+WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# With no quote, and two non-characters as separator, Spark's parser yields whole lines and checks each file's header.
+WHOLE_LINES = {"header": True, "enforceSchema": False, "quote": "", "sep": "￿￾", "mode": "FAILFAST"}
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIME_PATTERN_SETTING = "spark.dunlin.csv.timePattern"
-LINE_BREAKS_SETTING = "spark.dunlin.csv.lineBreaksInFields"
+TIME_ZONE_SETTING = "spark.dunlin.csv.timeZone"
+MISSING_SETTING = "spark.dunlin.csv.missing"
+LINE_BREAKS_SETTING = "spark.dunlin.csv.tablesWithLineBreaks"
+CSV_SETTINGS = (TIME_PATTERN_SETTING, TIME_ZONE_SETTING, MISSING_SETTING, LINE_BREAKS_SETTING)
+
+DIALECT_FILE = "_dialect.json"
 
 # The header and types of a score file.
 SCORE_COLUMNS = {"id": "bigint", "TARGET": "double"}
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header.
+@dataclass(frozen=True)
+class Dialect:
+    """Whether quoted fields may hold `line_breaks`, and which fields, quotes and all, stand for a `missing` value."""
+
+    line_breaks: bool = False
+    missing: Sequence[str] = MISSING_FIELDS
+
+    @classmethod
+    def declared(cls, spark: SparkSession, path: str, table: str | None = None) -> Self:
+        """What `write_csv` noted beside the files, or else what the session's settings say about the table."""
+        noted = (Location(spark, path) / DIALECT_FILE).read_json()
+        if noted:
+            return cls(**noted)
+        dialect = cls(line_breaks=table in spark.conf.get(LINE_BREAKS_SETTING, "field_visits").split(","))
+        missing = spark.conf.get(MISSING_SETTING, None)
+        return dialect if missing is None else replace(dialect, missing=missing.split(","))
 
-    The declared `columns` are found by header name, whatever their order, padding or case; others are left
-    out. A missing column stops the job at once, and an unreadable value does so when it is reached. Without
-    `columns`, all columns are kept and Spark infers their types.
+
+@dataclass(frozen=True)
+class CsvTable:
+    """A CSV file, or a folder of files with the same header, whose `records` have been checked against that header.
+
+    A record with broken quotes or a wrong number of fields stops the job when it is reached, and names its file.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, multiLine=_has_line_breaks(spark, path))
-    if columns is None:
-        return trim_headers(reader.csv(path, inferSchema=True))
-    text = trim_headers(reader.csv(path))
-    by_place = text.toDF(*(f"field_{place}" for place in range(len(text.columns))))
-    time_pattern = spark.conf.get(TIME_PATTERN_SETTING, None)
-    return by_place.select(
-        *(
-            _typed(by_place[_place_of(name, text.columns, path)], name, kind, time_pattern)
-            for name, kind in columns.items()
+
+    path: str
+    header: list[str]
+    records: DataFrame
+    dialect: Dialect
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, dialect: Dialect) -> Self:
+        first = spark.read.text(path).where(F.trim("value") != "").select("value", _names(F.col("value"))).first()
+        if first is None or first[1] is None:
+            raise InputError(f"{path} has no readable header")
+        line, header = first
+        texts = (_spanning_records if dialect.line_breaks else _one_line_records)(spark, path, line)
+        fields = F.col("fields")
+        checked = F.when(F.array_size(fields) == len(header), fields).otherwise(
+            _stop(F.when(fields.isNull(), "broken quotes").otherwise(f"not {len(header)} fields"), F.col("record"))
         )
-    )
+        # Spark moves no filter past `explode`, so each record is split once and none escapes the check.
+        split = texts.withColumn("fields", raw_fields(F.col("record")))
+        return cls(path, header, split.select("file", F.explode(F.array(checked)).alias("fields")), dialect)
+
+    def select(self, declared: Mapping[str, str], inferred: Mapping[str, str] | None = None) -> DataFrame:
+        """These columns with these types, found by header name whatever their order, padding or case."""
+        texts = {name: self._text(name) for name in declared}
+        texts |= {name: null_if_missing(self._text(name)) for name in inferred or {}}
+        kinds = {**declared, **(inferred or {})}
+        return self.records.select(*(self._typed(text, name, kinds[name]).alias(name) for name, text in texts.items()))
+
+    def infer_types(self, names: Sequence[str]) -> dict[str, str]:
+        """The type that fits all values of each named column. One without any value counts as numeric."""
+        if not names:
+            return {}
+        texts = F.array(*(null_if_missing(self._text(name)) for name in names))
+        cells = self.records.select(F.posexplode(texts).alias("place", "text"))
+        classified = cells.withColumn("kind", field_class(F.col("text")))
+        too_long = (F.col("kind") == "integers") & F.col("text").try_cast("bigint").isNull()
+        kind = F.when(too_long, "decimals").otherwise(F.col("kind"))
+        counted = classified.groupBy("place").agg(*(F.count_if(kind == name).alias(name) for name in FIELD_CLASSES))
+        found = dict(counted.select("place", fitting_type(without_values="double")).collect())
+        return {name: found.get(place, "double") for place, name in enumerate(names)}
+
+    def _text(self, name: str) -> Column:
+        places = [place for place, found in enumerate(self.header) if found.lower() == name.lower()]
+        if len(places) != 1:
+            raise InputError(f"{self.path} needs exactly one column {name}, but its header is {', '.join(self.header)}")
+        return field_value(F.get("fields", places[0]), self.dialect.missing)
+
+    def _typed(self, text: Column, name: str, kind: str) -> Column:
+        if kind == "string":
+            return text
+        if kind == "timestamp_ntz":
+            settings = self.records.sparkSession.conf
+            value = parse_logged_time(text, *(settings.get(key, None) for key in (TIME_PATTERN_SETTING, TIME_ZONE_SETTING)))
+        else:
+            value = text.try_cast(kind)
+        return F.when(text.isNotNull(), F.coalesce(value, _stop(F.lit(f"unreadable {kind} in column {name}"), text)))
 
 
-def trim_headers(frame: DataFrame) -> DataFrame:
-    """Strip white space and a byte-order mark from the column names. Values are left alone."""
-    return frame.toDF(*(name.lstrip(BYTE_ORDER_MARK).strip() for name in frame.columns))
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """The declared `columns` of a CSV table; without them, all its columns with types inferred from all rows."""
+    table = CsvTable.open(spark, path, Dialect.declared(spark, path))
+    return table.select(columns) if columns else table.select({}, table.infer_types(table.header))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with the header, in place of the earlier one."""
-    frame.write.mode("overwrite").options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    """Write a folder of CSV files, each with the header, in place of the earlier one.
+
+    Only null is written as an empty field, and the folder notes its `Dialect`, so every text is read back unchanged.
+    """
+    texts = [quoted(name) for name, kind in frame.dtypes if kind == "string"]
+    seen = Observation()
+    watched = frame.observe(seen, F.count_if(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("with_breaks"))
+    watched.write.mode("overwrite").options(**WRITING, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    dialect = Dialect(line_breaks=seen.get["with_breaks"] > 0, missing=[""])
+    (Location(frame.sparkSession, path) / DIALECT_FILE).write_json(asdict(dialect))
 
 
 def write_scores(scores: DataFrame, score: str, path: str) -> None:
     """Export one score per example under the header `id,TARGET`."""
-    write_csv(scores.select("id", score).toDF(*SCORE_COLUMNS), path)
+    scores.select("id", score).toDF(*SCORE_COLUMNS).write.mode("overwrite").options(**WRITING).csv(path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The `id` and `target` of an exported score file."""
-    return spark.read.options(**DIALECT).schema(ddl(SCORE_COLUMNS)).csv(path).toDF("id", "target")
+    return spark.read.options(**WRITING).schema(ddl(SCORE_COLUMNS)).csv(path).toDF("id", "target")
+
+
+def _names(header: Column) -> Column:
+    """The names in a header line, without padding or a byte-order mark."""
+    fields = raw_fields(F.ltrim(header, F.lit(BYTE_ORDER_MARK)))
+    return F.transform(fields, lambda field: F.trim(unquote(field), F.lit(" \t")))
 
 
-def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some record spans lines, which shows as a line with an odd number of quotes.
+def _one_line_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    lines = spark.read.schema(StructType().add(header, StringType())).options(**WHOLE_LINES).csv(path)
+    return lines.select(quoted(header).alias("record"), F.col("_metadata.file_path").alias("file"))
 
-    Spark cannot split a file that is read in multi-line mode, so that mode is used only when it is needed.
-    The setting saves this pass where the answer is known.
+
+def _spanning_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """Records of one or more lines. A line lies inside a field if an odd number of quotes comes before it.
+
+    Each split of a file counts its own quotes and adds those of the earlier splits, so no task reads a whole file.
     """
-    known = spark.conf.get(LINE_BREAKS_SETTING, None)
-    if known is not None:
-        return known.lower() == "true"
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def _place_of(name: str, header: Sequence[str], path: str) -> int:
-    places = [place for place, found in enumerate(header) if found.lower() == name.lower()]
-    if len(places) != 1:
-        raise InputError(f"{path} needs exactly one column {name}, but its header is {', '.join(header)}")
-    return places[0]
-
-
-def _typed(field: Column, name: str, kind: str, time_pattern: str | None) -> Column:
-    text = null_if_missing(field)
-    if kind == "string":
-        return text.alias(name)
-    value = parse_time(text, time_pattern) if kind == "timestamp_ntz" else text.try_cast(kind)
-    complaint = F.raise_error(F.concat(F.lit(f"unreadable {kind} in column {name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(value, complaint)).alias(name)
+    line, split = F.col("line"), ["file", "split"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    lines = lines.withColumn("odd", (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2)
+
+    def odd_before(by: Sequence[str], order: str) -> Column:
+        return or_zero(F.sum("odd").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
+
+    per_split = lines.groupBy(*split).agg(F.sum("odd").alias("odd"))
+    placed = lines.join(per_split.select(*split, odd_before(["file"], "split").alias("carried")), split).withColumns(
+        {
+            "before": F.col("carried") + odd_before(split, "place"),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(Window.partitionBy(*split).orderBy("place")) == 1),
+        }
+    )
+    is_whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
+    spanning = placed.where(~is_whole).groupBy("file", F.expr("before div 2").alias("number"))
+    records = placed.where(is_whole).select("file", "is_header", line).unionByName(
+        spanning.agg(F.max("is_header").alias("is_header"), joined.alias("line")).drop("number")
+    )
+    record = F.rtrim(line, F.lit("\r"))
+    is_data = F.when(~F.col("is_header"), record != "").when(record == header, False)
+    kept = records.where(is_data.otherwise(_stop(F.lit("a different header"), record)))
+    return kept.select(record.alias("record"), "file")
+
+
+def _stop(problem: Column, text: Column) -> Column:
+    return F.raise_error(F.concat_ws("", "file", F.lit(" has "), problem, F.lit(": "), F.left(text, F.lit(200))))

@@ -6,8 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.csv_text import BYTE_ORDER_MARK, field_value, raw_fields, unquote
-from dunlin.functions.numbers import INTEGER_PATTERN, coerce_number, parse_number
+from dunlin.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    FIELD_CLASSES,
+    field_class,
+    field_value,
+    fitting_type,
+    raw_fields,
+    unquote,
+)
+from dunlin.functions.numbers import coerce_number
 from dunlin.functions.times import parse_full_time, span
 from dunlin.operators.frames import named, union_all
 from dunlin.sources.batch_store import BatchStore, Changes, StoredTable
@@ -16,14 +24,15 @@ from dunlin.sources.storage import pin
 
 FEED_TABLES = {feed: StoredTable(feed) for feed in REMOTE_LOGS}
 QUARANTINE = StoredTable("quarantine")
-LEDGER = StoredTable("ledger", key=("file_id",))
+
+# Files with neighbouring ids share a partition, so a batch of new files opens few.
+LEDGER = StoredTable("ledger", key=("file_id",), partition="pmod(file_id div 65536, {buckets})")
 
 FIELDS = (LEAD, "status", "event_time", "duration", "transcript_json")
 ORIGIN = ("file_id", "line_no")
 ACCEPTED = "ok"
 REJECTIONS = ("header", "shape", "time")
 LATE_AFTER = timedelta(hours=24)
-FIELD_CLASSES = ("missing", "integers", "decimals", "times", "texts")
 
 
 def delivery_changes(files: DataFrame, store: BatchStore) -> Changes:
@@ -47,7 +56,7 @@ def stored_lines(store: BatchStore) -> DataFrame:
 
 def unseen_files(files: DataFrame, store: BatchStore) -> DataFrame:
     """One copy of each file that is not yet in the store's ledger."""
-    distinct, ledger = files.dropDuplicates(["file_id"]), store.read(LEDGER)
+    distinct, ledger = files.dropDuplicates(["file_id"]), store.read(LEDGER, matching=files.select("file_id"))
     return distinct if ledger is None else distinct.join(ledger, "file_id", "anti")
 
 
@@ -129,30 +138,12 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
     fields = readable.select("feed", "line_no", F.inline(F.when(_fits_header(), cells)))
 
-    value = F.col("value")
-    kind = (
-        F.when(F.col("line_no") == 1, "files")
-        .when(value.isNull(), "missing")
-        .when(value.rlike(INTEGER_PATTERN), "integers")
-        .when(parse_number(value).isNotNull(), "decimals")
-        .when(parse_full_time(value).isNotNull(), "times")
-        .otherwise("texts")
-    )
+    kind = F.when(F.col("line_no") == 1, "files").otherwise(field_class(F.col("value")))
     classified = fields.withColumn("value", field_value(F.col("field"))).withColumn("kind", kind)
     counted = classified.groupBy("feed", "column_name").agg(
         *(F.count_if(F.col("kind") == name).alias(name) for name in ("files", *FIELD_CLASSES))
     )
-
-    integers, decimals, times, texts = map(F.col, FIELD_CLASSES[1:])
-    present = integers + decimals + times + texts
-    inferred = (
-        F.when(present == 0, "string")
-        .when(integers == present, "bigint")
-        .when(integers + decimals == present, "double")
-        .when(times == present, "timestamp_ntz")
-        .otherwise("string")
-    )
-    return counted.withColumn("inferred_type", inferred)
+    return counted.withColumn("inferred_type", fitting_type(without_values="string"))
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The input folder: one `<table>.parquet` or `<table>.csv` for each table, as a file or a folder of files."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dunlin.errors import InputError
+from dunlin.operators.frames import numeric_columns, quoted
 from dunlin.session import concurrently
-from dunlin.sources.csv_files import TIME_PATTERN_SETTING, read_csv
-from dunlin.sources.schemas import SCHEMAS, ddl, require_schema
+from dunlin.sources.csv_files import CSV_SETTINGS, CsvTable, Dialect
+from dunlin.sources.schemas import EXAMPLE_TABLES, SCHEMAS, ddl, require_schema
 from dunlin.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 # `spark.dunlin.input.<table>` names the file of a table that is not called after it.
@@ -20,6 +24,10 @@ FILE_NAME_SETTING = "spark.dunlin.input."
 # `spark.dunlin.extraColumns.<table>` declares further columns, such as "age int, income double".
 EXTRA_COLUMNS_SETTING = "spark.dunlin.extraColumns."
 
+# If this is "true", every undeclared numeric column of these tables becomes a feature.
+UNDECLARED_FEATURES_SETTING = "spark.dunlin.undeclaredFeatures"
+FEATURE_TABLES = ("leads", *EXAMPLE_TABLES)
+
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Open several tables by name. All are checked before any work starts."""
@@ -28,13 +36,39 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table with its `declared_columns`. Stops if one is missing or has another type."""
-    path, columns = table_path(spark, data_dir, table), declared_columns(spark, table)
+    """Open a table with its `declared_columns`. Stops if one is missing or has another type.
+
+    Other columns of `FEATURE_TABLES` are never lost silently: numeric ones are kept if the session asks for that, and
+    the rest are named in a warning.
+    """
+    keep = table in FEATURE_TABLES and spark.conf.get(UNDECLARED_FEATURES_SETTING, "false") == "true"
+    rows, undeclared = read_with_undeclared(spark, data_dir, table, keep)
+    ignored = [name for name in undeclared if name not in rows.columns]
+    if ignored and table in FEATURE_TABLES:
+        log.warning("%s: ignoring the column(s) %s; see %s", table, ", ".join(ignored), UNDECLARED_FEATURES_SETTING)
+    return rows
+
+
+def read_with_undeclared(
+    spark: SparkSession, data_dir: str, table: str, keep_numeric: bool = True
+) -> tuple[DataFrame, dict[str, str]]:
+    """A table with its declared and its undeclared numeric columns, and the types of all undeclared ones.
+
+    In a CSV file these are inferred from all rows. Without `keep_numeric` that pass is saved, and they count as text.
+    """
+    path, declared = table_path(spark, data_dir, table), declared_columns(spark, table)
+    known = {name.lower() for name in declared}
     if ".csv" in path.rpartition("/")[2].lower():
-        return read_csv(spark, path, columns)
-    stored = spark.read.parquet(path)
-    require_schema(stored, columns, table)
-    return stored.select(*columns)
+        source = CsvTable.open(spark, path, Dialect.declared(spark, path, table))
+        others = [name for name in source.header if name.lower() not in known]
+        undeclared = source.infer_types(others) if keep_numeric else dict.fromkeys(others, "string")
+        rows = source.select(declared, undeclared if keep_numeric else None)
+    else:
+        rows = spark.read.parquet(path)
+        require_schema(rows, declared, table)
+        undeclared = {name: kind for name, kind in rows.dtypes if name.lower() not in known}
+    numeric = numeric_columns(rows, without=list(declared)) if keep_numeric else []
+    return rows.select(*map(quoted, [*declared, *numeric])), undeclared
 
 
 def declared_columns(spark: SparkSession, table: str) -> dict[str, str]:
@@ -72,5 +106,5 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> st
     paths = [table_path(spark, data_dir, table) for table in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    settings = [TIME_PATTERN_SETTING, *(EXTRA_COLUMNS_SETTING + table for table in tables)]
+    settings = [*CSV_SETTINGS, UNDECLARED_FEATURES_SETTING, *(EXTRA_COLUMNS_SETTING + table for table in tables)]
     return ":".join([str(count), str(digest), *(spark.conf.get(setting, "") for setting in settings)])

@@ -1,15 +1,17 @@
 """Folders, small documents and tables on whatever file system the cluster shares."""
 
 import json
-import tempfile
+import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "DUNLIN_LOCAL_DIR"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ class Location:
         options[0] = hadoop.Options.Rename.OVERWRITE
         hadoop.FileUtil.rename(files, draft, path, options)
 
-    def read_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read_table(self, schema: StructType | None = None) -> DataFrame:
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table in place of the earlier one, and return it as stored."""
@@ -78,7 +80,7 @@ class Location:
         return self._read_like(frame)
 
     def _read_like(self, frame: DataFrame) -> DataFrame:
-        return self.spark.read.schema(frame.schema).parquet(self.path).to(frame.schema.toNullable())
+        return self.read_table(frame.schema).to(frame.schema.toNullable())
 
     def _hadoop(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -88,14 +90,14 @@ class Location:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors share for intermediate data, as named in `spark.checkpoint.dir`.
 
-    Only a single-machine session may fall back on a temporary folder.
+    Only a single-machine session may leave it unset. It then uses the folder in `DUNLIN_LOCAL_DIR`, or its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="dunlin-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/dunlin-shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.times import seconds_between, span
-from dunlin.operators.frames import as_constant, union_all
+from dunlin.operators.frames import union_all
 from dunlin.operators.running import accumulate_by_key, running_min
 from dunlin.sources.batch_store import BatchStore, Changes, StoredTable
 from dunlin.sources.schemas import LEAD
 from dunlin.sources.storage import pin
 
-MISSED_CALLS = StoredTable("missed_calls", key=(LEAD, "day", "missed_at"))
-ANSWERS = StoredTable("answers", key=(LEAD, "day", "at"))
+MISSED_CALLS = StoredTable("missed_calls", key=(LEAD, "day", "missed_at"), partition="day")
+ANSWERS = StoredTable("answers", key=(LEAD, "day", "at"), partition="day")
 FOLLOWUP_SPAN = timedelta(hours=24)
 
 
@@ -54,9 +54,8 @@ def _with_stored_neighbours(new: DataFrame, store: BatchStore, within: timedelta
     days = math.ceil(within / timedelta(days=1))
     around = F.sequence(F.date_sub("day", days), F.date_add("day", days))
     nearby = new.select(LEAD, F.explode(around).alias("day")).distinct()
-    recent = F.col("day") >= as_constant(new, F.date_sub(F.min("day"), days))
-    missed = store.read(MISSED_CALLS, matching=nearby).where(recent).withColumn("is_answer", F.lit(False))
-    answers = store.read(ANSWERS, matching=nearby).where(recent).withColumn("is_answer", F.lit(True))
+    missed = store.read(MISSED_CALLS, matching=nearby).withColumn("is_answer", F.lit(False))
+    answers = store.read(ANSWERS, matching=nearby).withColumn("is_answer", F.lit(True))
     moments = union_all([new, missed.withColumnRenamed("missed_at", "at"), answers])
     return moments.groupBy(LEAD, "day", "at", "is_answer").agg(
         F.sum("missed_calls").alias("missed_calls"),

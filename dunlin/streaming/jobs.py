@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.features.examples import enrich
+from dunlin.features.examples import with_amounts
 from dunlin.models.scorer import Scorer
 from dunlin.operators.frames import require_unique, union_all
+from dunlin.operators.skew import lookup
 from dunlin.outreach.contacts import contacts
-from dunlin.profiles.incremental import PROFILE_TALLIES, stored_profile
+from dunlin.profiles.incremental import PROFILE_TALLIES, publish_profile
 from dunlin.profiles.tallies import merge_tallies, remote_tallies
 from dunlin.sources import deliveries
 from dunlin.sources.batch_store import BatchStore, Changes, StoredTable
@@ -19,8 +20,9 @@ from dunlin.sources.storage import Location, output_folder
 from dunlin.streaming import aggregates, followups, sessions
 from dunlin.streaming.runner import Pace, run_stream
 
-HOURLY_FUNNEL = StoredTable("hourly_funnel", key=("hour_start",))
+HOURLY_FUNNEL = StoredTable("hourly_funnel", key=("hour_start",), partition="trunc(date(hour_start), 'month')")
 LATEST_INTENTS = StoredTable("latest_intents", key=(LEAD,))
+LEAD_FEATURES = StoredTable("lead_features", key=(LEAD,))
 EXAMPLE_SCORES = StoredTable("example_scores")
 
 CATCH_UP = Pace()
@@ -29,11 +31,16 @@ CATCH_UP = Pace()
 def stream_customer_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every lead's profile current while the four remote logs arrive."""
+    """Keep every lead's profile current while the four remote logs arrive.
+
+    Every batch updates its leads' tallies. The profile is published as `profile_stream/customer_profile` once the
+    stream has caught up, or after every batch if it keeps running.
+    """
     store = _store(spark, output_dir, "profile_stream")
     tallies = merge_tallies(union_all(remote_tallies(_streams(spark, data_dir, pace, *REMOTE_LOGS))))
-    run_stream(tallies, store, lambda changed: {PROFILE_TALLIES: changed}, pace, mode="update")
-    return stored_profile(store)
+    after_batch = publish_profile if pace.poll_interval else None
+    run_stream(tallies, store, lambda changed: {PROFILE_TALLIES: changed}, pace, "update", after_batch)
+    return publish_profile(store)
 
 
 def stream_hourly_funnel(
@@ -104,12 +111,13 @@ def stream_score_examples(
     leads = read_table(spark, data_dir, "leads")
     require_unique(leads, LEAD, "leads")
     profile = Location(spark, profile_table).read_table().withColumn("has_profile", F.lit(True))
+    # Joined once and kept by bucket of leads, so that a batch opens only the buckets of its own.
+    features = BatchStore(output_folder(spark, None))
+    features.commit({LEAD_FEATURES: leads.join(profile, LEAD, "full")})
 
     def scores(examples: DataFrame) -> Changes:
-        # An outer join would shuffle both stored tables whole. A semi join can broadcast a batch that is small.
-        wanted = examples.select(LEAD).distinct()
-        accounts, profiles = (table.join(wanted, LEAD, "semi") for table in (leads, profile))
-        scored = scorer.score(enrich(examples, accounts, profiles, stored=True))
+        known = features.read(LEAD_FEATURES, matching=examples.select(LEAD).distinct())
+        scored = scorer.score(with_amounts(lookup(examples, LEAD, known)))
         return {EXAMPLE_SCORES: scored.select("id", F.col("has_profile").isNotNull().alias("has_profile"), "score")}
 
     run_stream(stream_table(spark, data_dir, "test_examples", pace.files_per_batch), store, scores, pace)

@@ -17,7 +17,12 @@ class Pace:
 
 
 def run_stream(
-    rows: DataFrame, store: BatchStore, changes: Callable[[DataFrame], Changes], pace: Pace, mode: str = "append"
+    rows: DataFrame,
+    store: BatchStore,
+    changes: Callable[[DataFrame], Changes],
+    pace: Pace,
+    mode: str = "append",
+    after_batch: Callable[[BatchStore], object] | None = None,
 ) -> None:
     """Commit the `changes` of each micro-batch. The stream's checkpoint lies in the store, so they resume together."""
 
@@ -27,6 +32,8 @@ def run_stream(
         else:
             # The store committed this batch before a stop, but Spark did not. Its state still has to advance.
             batch.write.format("noop").mode("overwrite").save()
+        if after_batch:
+            after_batch(store)
 
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", (store.folder / "_checkpoint").path)

@@ -11,25 +11,31 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import flag
 from dunlin.functions.times import seconds_between, span
-from dunlin.operators.frames import as_constant, union_all
+from dunlin.operators.frames import union_all
 from dunlin.operators.running import BEFORE, THROUGH
 from dunlin.sources.batch_store import DELETED, BatchStore, Changes, StoredTable
 from dunlin.sources.schemas import LEAD, LOGS
 from dunlin.sources.storage import pin
 
 BOUNDS = ("session_start", "session_end")
-SESSIONS = StoredTable("sessions", key=(LEAD, *BOUNDS))
 SESSION_GAP = timedelta(hours=6)
 
+# A session lies in the partition of its first day. The few that last beyond the next day lie in one of their own.
+LONG = "long"
+SESSIONS = StoredTable(
+    "sessions",
+    key=(LEAD, *BOUNDS),
+    partition=f"if(date(session_end) > date(session_start) + 1, '{LONG}', string(date(session_start)))",
+)
+
 
 def session_changes(contacts: DataFrame, store: BatchStore, gap: timedelta = SESSION_GAP) -> Changes:
     """The sessions that new contacts create or alter, and the deletion of those that they supersede."""
     pieces = _pieces(contacts, gap)
     if store.batches():
         pieces = pin(pieces)
-        horizon = as_constant(pieces, F.min("session_start") - span(gap))
-        stored = store.read(SESSIONS, matching=pieces.select(LEAD).distinct())
-        pieces = union_all([pieces, stored.where(F.col("session_end") >= horizon)])
+        stored = store.read(SESSIONS, matching=pieces.select(LEAD).distinct(), parts=_parts_near(pieces, gap))
+        pieces = union_all([pieces, stored])
 
     # A lead has at most one new and one stored piece for each `gap` of time, however many contacts it has.
     in_order = Window.partitionBy(LEAD).orderBy(*BOUNDS)
@@ -50,12 +56,20 @@ def session_changes(contacts: DataFrame, store: BatchStore, gap: timedelta = SES
     keys = F.array_union(F.array(F.struct(*BOUNDS)), "absorbed")
     versions = sessions.where("changed").select("*", F.posexplode(keys).alias("place", "key"))
     superseded = (F.col("place") > 0).alias(DELETED)
-    return {SESSIONS: versions.select(LEAD, "key.*", "contacts", "reached", "channel_bits", superseded)}
+    channels = F.bit_count("channel_bits").alias("channels")
+    return {SESSIONS: versions.select(LEAD, "key.*", "contacts", "reached", channels, "channel_bits", superseded)}
 
 
 def stored_sessions(store: BatchStore) -> DataFrame:
     """The current sessions, with their contacts, those that reached the lead, and their number of channels."""
-    return store.read(SESSIONS).withColumn("channels", F.bit_count("channel_bits")).drop("channel_bits")
+    return store.read(SESSIONS).drop("channel_bits")
+
+
+def _parts_near(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The partitions that can hold a session within `gap` of a piece."""
+    first, last = (F.col("session_start") - span(gap)).cast("date"), (F.col("session_end") + span(gap)).cast("date")
+    days = F.sequence(F.date_sub(first, 1), last).cast("array<string>")
+    return pieces.select(F.explode(F.array_append(days, LONG)))
 
 
 def _pieces(contacts: DataFrame, gap: timedelta) -> DataFrame:

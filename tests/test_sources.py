@@ -1,4 +1,4 @@
-from pathlib import Path
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dunlin import plans
 from dunlin.errors import InputError
-from dunlin.functions.csv_text import BYTE_ORDER_MARK, MISSING_WORDS
+from dunlin.functions.csv_text import BYTE_ORDER_MARK, MISSING_FIELDS
 from dunlin.session import small_table
 from dunlin.sources import csv_files, deliveries
 from dunlin.sources.batch_store import DELETED, BatchStore, StoredTable
@@ -14,31 +14,70 @@ from dunlin.sources.inputs import FILE_NAME_SETTING, fingerprint, read_table
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location, shared_folder
 from tests.messy import messy_tables
-from tests.support import Stopped, add_file, assert_same_rows, at, configured, specified, write_tables
+from tests.support import Stopped, add_file, assert_same_rows, at, configured, file_times, frame, specified, write_tables
 
 BALANCES = StoredTable("balances", key=("lead",))
 NOTES = StoredTable("notes")
 
 
 @pytest.mark.parametrize("table", ["messages", "placed_calls", "callbacks", "field_visits", "leads", "train_examples"])
-def test_a_csv_round_trip_changes_only_the_words_for_missing(spark, messy_dir, tmp_path, table):
+def test_a_csv_round_trip_changes_nothing(spark, messy_dir, tmp_path, table):
     original = read_table(spark, messy_dir, table)
     csv_files.write_csv(original.repartition(3), f"{tmp_path}/{table}.csv")
-    assert_same_rows(read_table(spark, str(tmp_path), table), original.replace(list(MISSING_WORDS), None))
+    assert_same_rows(read_table(spark, str(tmp_path), table), original)
+
+
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r", "\r\n", "\n\n"]])
+def test_any_text_survives_csv_and_the_file_is_split_across_tasks(spark, tmp_path, breaks):
+    chance, parts = random.Random(0), ["a", " ", "\t", ",", '"', "\\", "#", "é", "lead_code,status", *breaks]
+    texts = [None, *MISSING_FIELDS, *("".join(chance.choices(parts, k=chance.randint(1, 9))) for _ in range(1500))]
+    rows = [("lead_code", "status"), ("long", "".join(parts) * 400), (None, None), *zip(texts, reversed(texts))]
+    original = frame(spark, "sms_receipts", rows)
+    csv_files.write_csv(original.coalesce(1), f"{tmp_path}/sms_receipts.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert_same_rows(read_table(spark, str(tmp_path), "sms_receipts"), original)
+
+
+@pytest.mark.parametrize("with_breaks", ["", "sms_receipts"])
+@pytest.mark.parametrize(
+    ("line", "problem"), [('L10,"DELIV', "broken quotes"), ("L10", "not 2 fields"), ("L10,a,b", "not 2 fields")]
+)
+def test_a_damaged_line_stops_the_job_and_names_its_file(spark, tmp_path, with_breaks, line, problem):
+    # The line is damaged on purpose for the test.
+    lines = ["lead_code,status", *(line if number == 10 else f"L{number},DELIVERED" for number in range(1000))]
+    (tmp_path / "sms_receipts.csv").write_text("\n".join(lines))
+    declared = configured(spark, {csv_files.LINE_BREAKS_SETTING: with_breaks})
+    with declared, pytest.raises(Exception, match=f"sms_receipts.csv has {problem}: L10"):
+        plans.sms_delivery(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("with_breaks", ["", "sms_receipts"])
+def test_files_with_different_headers_stop_the_job(spark, tmp_path, with_breaks):
+    (tmp_path / "sms_receipts.csv").mkdir()
+    (tmp_path / "sms_receipts.csv/a.csv").write_text("lead_code,status\nL1,DELIVERED\n")
+    (tmp_path / "sms_receipts.csv/b.csv").write_text("status,lead_code\nFAILED,L2\n")
+    with configured(spark, {csv_files.LINE_BREAKS_SETTING: with_breaks}), pytest.raises(Exception, match="b.csv"):
+        plans.sms_delivery(spark, str(tmp_path)).collect()
+
+
+def test_the_words_for_missing_are_a_setting(spark, tmp_path):
+    (tmp_path / "sms_receipts.csv").write_text("lead_code,status\nNA,?\n")
+    with configured(spark, {csv_files.MISSING_SETTING: ",?"}):
+        assert tuple(read_table(spark, str(tmp_path), "sms_receipts").first()) == ("NA", None)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     header = f"{BYTE_ORDER_MARK} TARGET ,extra.column,suggested_action, lead_code,id"
-    (tmp_path / "labelled.csv").write_text(f"{header}\r\n0.5,x,NA, L1 ,7\r\n,x\r\n")
+    (tmp_path / "labelled.csv").write_text(f"{header}\r\n0.5,x,NA, L1 ,7\r\n,x,,,\r\n")
     with configured(spark, {FILE_NAME_SETTING + "train_examples": "labelled.csv"}):
         rows = read_table(spark, str(tmp_path), "train_examples").collect()
     assert [tuple(row) for row in rows] == [(7, " L1 ", None, 0.5), (None, None, None, None)]
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
-    (tmp_path / "any.csv").write_text(" id ,amount,name\n1,2.5,x\n")
+    (tmp_path / "any.csv").write_text(" id ,amount,name,seen\n1,2,3,NA\n2,2.5,x,2025-01-01 10:00:00\n")
     found = csv_files.read_csv(spark, f"{tmp_path}/any.csv")
-    assert found.dtypes == [("id", "int"), ("amount", "double"), ("name", "string")]
+    assert found.dtypes == [("id", "bigint"), ("amount", "double"), ("name", "string"), ("seen", "timestamp_ntz")]
 
 
 def test_a_csv_file_without_line_breaks_in_fields_is_split_across_tasks(spark, tmp_path):
@@ -55,13 +94,22 @@ def test_a_missing_csv_column_stops_the_job(spark, tmp_path):
         read_table(spark, str(tmp_path), "messages")
 
 
-def test_an_unreadable_csv_time_stops_the_job(spark, tmp_path):
-    # The impossible date is made up for the test.
-    (tmp_path / "messages.csv").write_text("lead_code,status,sent_at\n,READ,2025-02-30 10:00:00\nL1,READ,\n")
-    with pytest.raises(Exception, match="unreadable timestamp_ntz in column sent_at: 2025-02-30"):
+@pytest.mark.parametrize("time", ["2025-02-30 10:00:00", "2025", "2025-01-01 1", "2025-01-01T10:00:00Z"])
+def test_an_impossible_cut_off_or_zoned_time_stops_the_job(spark, tmp_path, time):
+    # The times are made up for the test.
+    (tmp_path / "messages.csv").write_text(f"lead_code,status,sent_at\n,READ,{time}\nL1,READ,\n")
+    with pytest.raises(Exception, match=f"messages.csv has unreadable timestamp_ntz in column sent_at: {time}"):
         plans.message_funnel(spark, str(tmp_path)).collect()
 
 
+def test_offsets_are_converted_to_the_zone_of_the_logs(spark, tmp_path):
+    times = ["2025-01-01T10:00:00+05:30", "2025-01-01T10:00:00.000001Z", "2025-01-01 10:00:00"]
+    (tmp_path / "messages.csv").write_text("lead_code,status,sent_at\n" + "".join(f"L,READ,{time}\n" for time in times))
+    with configured(spark, {csv_files.TIME_ZONE_SETTING: "Asia/Kolkata"}):
+        found = [row.sent_at for row in read_table(spark, str(tmp_path), "messages").collect()]
+    assert found == [at("2025-01-01 10:00"), at("2025-01-01 15:30:00.000001"), at("2025-01-01 10:00")]
+
+
 def test_parquet_inputs_must_have_the_declared_columns_and_types(spark, tmp_path):
     small_table(spark, [(1, "x")], "lead_code int, status string").write.parquet(f"{tmp_path}/sms_receipts.parquet")
     small_table(spark, [("L1",)], "lead_code string").write.parquet(f"{tmp_path}/messages.parquet")
@@ -116,8 +164,8 @@ def test_a_stage_is_redone_when_another_job_has_replaced_its_output(spark, tmp_p
     assert (folder / "scores").read_table().count() == 3
 
 
-def test_a_store_upserts_deletes_appends_and_compacts(spark, tmp_path):
-    store = BatchStore(Location(spark, str(tmp_path)), compact_every=2)
+def test_a_store_upserts_deletes_and_appends(spark, tmp_path):
+    store = BatchStore(Location(spark, str(tmp_path)))
     assert store.read(BALANCES) is None
     expected = {}
     batches = [[("a", 1), ("b", 2), (None, 3)], [("a", None), (None, 4)], [("c", 5)], [("a", 6), ("b", None)]]
@@ -126,13 +174,24 @@ def test_a_store_upserts_deletes_appends_and_compacts(spark, tmp_path):
         store.commit({BALANCES: rows.withColumn(DELETED, F.col("amount").isNull()), NOTES: rows})
         expected = {lead: amount for lead, amount in (expected | dict(batch)).items() if amount is not None}
         assert dict(store.read(BALANCES).collect()) == expected
+        assert dict(spark.read.parquet(f"{tmp_path}/balances").drop("part").collect()) == expected
         assert store.read(NOTES).count() == sum(map(len, batches[: number + 1]))
 
-    assert len({Path(path).parent for path in store.read(BALANCES).inputFiles()}) == 2
     wanted = small_table(spark, [("c",), (None,), ("b",)], "lead string")
     assert dict(store.read(BALANCES, matching=wanted).collect()) == {"c": 5, None: 4}
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    store = BatchStore(Location(spark, str(tmp_path)))
+    store.commit({BALANCES: small_table(spark, [(f"L{n}", n) for n in range(200)], "lead string, amount int")})
+    before, change = file_times(tmp_path / "balances"), small_table(spark, [("L7", -1)], "lead string, amount int")
+    assert len(store.read(BALANCES).inputFiles()) == 8
+    assert len(store.read(BALANCES, matching=change.select("lead")).inputFiles()) == 1
+    store.commit({BALANCES: change})
+    assert len({path.parent for path, _ in before.items() ^ file_times(tmp_path / "balances").items()}) == 1
+    assert dict(store.read(BALANCES).collect()) == {f"L{n}": n for n in range(200)} | {"L7": -1}
+
+
 def test_a_failed_batch_changes_no_table(spark, tmp_path):
     store = BatchStore(Location(spark, str(tmp_path)))
     rows = small_table(spark, [("a", 1)], "lead string, amount int")

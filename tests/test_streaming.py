@@ -1,6 +1,7 @@
 """Every stream must end up with the batch answer, whatever the batches, their order and the stops between them."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from dunlin.sources.schemas import CALL_LOGS, DATED_LOGS, REMOTE_LOGS
 from dunlin.sources.storage import Location
 from dunlin.streaming.runner import Pace
 from tests.messy import messy_tables
-from tests.support import Stopped, add_file, assert_same_rows, at, specified, to_pandas, write_tables
+from tests.support import Stopped, add_file, assert_same_rows, at, file_times, specified, to_pandas, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -42,9 +43,11 @@ def stop_at_next_commit(monkeypatch, run, committed):
     write_json = Location.write_json
 
     def stop(location, document):
-        if committed:
+        is_output = "/out/" in location.path
+        if committed or not is_output:
             write_json(location, document)
-        raise Stopped
+        if is_output:
+            raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Location, "write_json", stop)
@@ -92,6 +95,28 @@ def test_a_late_contact_joins_two_sessions(spark, tmp_path):
     add_file(landing, "placed_calls", [("A", at("2025-01-01 06:00"), "BUSY", "0")])
     sessions = streaming.stream_contact_sessions(spark, landing, str(tmp_path / "out")).collect()
     assert [tuple(row) for row in sessions] == [("A", at("2025-01-01 00:00"), at("2025-01-01 12:00"), 3, 1, 2)]
+    assert [row.contacts for row in spark.read.parquet(f"{tmp_path}/out/session_stream/sessions").collect()] == [3]
+
+
+def test_a_session_of_many_days_is_extended_without_touching_other_days(spark, tmp_path):
+    start, step = at("2025-01-01 00:00"), timedelta(hours=5)
+    landing = write_tables(tmp_path / "in", dict.fromkeys(DATED_LOGS, ()))
+    add_file(landing, "messages", [("B", "sent", at("2025-03-01 12:00"))])
+    published, other_day = tmp_path / "out/session_stream/sessions", []
+    for steps in (range(1, 4), range(4, 30), [0, 30]):
+        add_file(landing, "messages", [("A", "sent", start + step * number) for number in steps])
+        streaming.stream_contact_sessions(spark, landing, str(tmp_path / "out"))
+        other_day.append(file_times(published / "part=2025-03-01"))
+    assert other_day[0] == other_day[2] != {}
+    sessions = spark.read.parquet(str(published)).where("lead_code = 'A'").collect()
+    assert [(row.session_start, row.session_end, row.contacts) for row in sessions] == [(start, start + 30 * step, 31)]
+
+
+def test_the_stored_profiles_are_plain_parquet_tables(spark, messy_dir, tmp_path):
+    plans.profile_upsert(spark, messy_dir, str(tmp_path))
+    streaming.stream_customer_profile(spark, messy_dir, str(tmp_path))
+    for store, statement in (("profile_store", "profile_upsert"), ("profile_stream", "customer_profile")):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{store}/customer_profile"), specified(messy_dir, statement))
 
 
 def test_a_match_survives_new_calls_on_the_day_before_the_miss(spark, tmp_path):
