@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.decisions.returns import ACTION, recoverable, return_on_cost
-from dunlin.errors import InputError
-from dunlin.features.space import MAX_LEVELS
 from dunlin.models.validation import Model
 from dunlin.session import small_table
 from dunlin.sources.schemas import LEAD
 
 
 def price_list(costs: DataFrame) -> dict[str, float]:
-    """The cost of each action. An action is a level of a one-hot category, so the same bound applies."""
-    prices = costs.select(ACTION, "cost").take(MAX_LEVELS + 1)
-    if len(prices) > MAX_LEVELS:
-        raise InputError(f"there are over {MAX_LEVELS} priced actions")
-    return dict(sorted(prices))
+    """The cost of each action. The price list is a setting: it does not grow with the leads or their contacts."""
+    return dict(sorted(costs.select(ACTION, "cost").collect()))
 
 
 def rank_actions(leads: DataFrame, prices: Mapping[str, float], model: Model) -> DataFrame:

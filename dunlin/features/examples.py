@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import finite, log_amount, threshold_label
-from dunlin.operators.frames import common_columns, numeric_columns, union_all
+from dunlin.operators.frames import common_columns, numeric_columns, quoted, union_all
 from dunlin.operators.skew import lookup
 from dunlin.sources.schemas import LEAD
 
 TRAIN, TEST = "train", "test"
 CATEGORIES = ("suggested_action", "dpd_bucket", "state")
+FLOATING = ("float", "double")
 
 # Numeric columns that identify an example, give its outcome or follow from it.
 NEVER_FEATURES = ("id", "target", "label", "stratum", "lower_edge", "upper_edge", "fold", "search_fold")
@@ -18,15 +19,19 @@ NEVER_FEATURES = ("id", "target", "label", "stratum", "lower_edge", "upper_edge"
 def both_splits(train: DataFrame | None, test: DataFrame | None) -> DataFrame:
     """Training and test examples in one frame, told apart by `split`, so that they cannot fall out of step.
 
-    Columns that only one side has are dropped, except for `target` and `label`, which are null for test
-    examples. Either side may be left out.
+    A numeric column that only one side has is 0 on the other, and any other one-sided column is dropped. `target`
+    and `label` are null for test examples. Either side may be left out.
     """
     sides = {split: side for split, side in ((TRAIN, train), (TEST, test)) if side is not None}
     shared = [name for name in common_columns(*sides.values()) if name != "target"]
+    one_sided = sorted({name for side in sides.values() for name in numeric_features(side)} - set(shared))
     outcome = {TRAIN: ["target", threshold_label(F.col("target")).alias("label")], TEST: []}
-    return union_all(
-        side.select(F.lit(split).alias("split"), *shared, *outcome[split]) for split, side in sides.items()
-    )
+
+    def aligned(split: str, side: DataFrame) -> DataFrame:
+        columns = (quoted(name) if name in side.columns else F.lit(0).alias(name) for name in [*shared, *one_sided])
+        return side.select(F.lit(split).alias("split"), *columns, *outcome[split])
+
+    return union_all(aligned(split, side) for split, side in sides.items())
 
 
 def of_split(examples: DataFrame, split: str) -> DataFrame:
@@ -56,10 +61,10 @@ def enrich_leads(leads: DataFrame, profile: DataFrame) -> DataFrame:
 
 def with_amounts(rows: DataFrame) -> DataFrame:
     """Turn every NaN and infinity into null, and put `log_total_due` beside `total_due`."""
-    cleaned = rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    cleaned = rows.withColumns({name: finite(quoted(name)) for name, kind in rows.dtypes if kind in FLOATING})
     after = rows.columns.index("total_due") + 1
     logarithm = log_amount(F.col("total_due")).alias("log_total_due")
-    return cleaned.select(*rows.columns[:after], logarithm, *rows.columns[after:])
+    return cleaned.select(*map(quoted, rows.columns[:after]), logarithm, *map(quoted, rows.columns[after:]))
 
 
 def numeric_features(examples: DataFrame) -> list[str]:

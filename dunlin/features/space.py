@@ -1,14 +1,14 @@
 """The ordered list of features that a model was trained on, and how to compute them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.errors import InputError
 from dunlin.features.categories import category_values
 from dunlin.features.examples import CATEGORIES, numeric_features
 from dunlin.functions.numbers import flag, flag_equals, row_total
@@ -20,8 +20,8 @@ FEATURES = "features"
 # MLlib's trees reject missing values. A number below all real ones lets them split those rows off instead.
 MISSING = -1e30
 
-# Every level widens every row, so far beyond this one-hot encoding is the wrong tool.
-MAX_LEVELS = 10_000
+# Beyond this many features, a matrix holds them as one sparse vector instead of a column each.
+WIDEST_TABLE = 2_000
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,7 @@ class FeatureSpace:
         """All numeric features of enriched examples, and a flag for every level of the categories in them."""
         features = [Feature(name) for name in numeric_features(examples)]
         if categories:
-            levels = category_values(examples, categories).distinct().orderBy("level").take(MAX_LEVELS + 1)
-            if len(levels) > MAX_LEVELS:
-                raise InputError(f"{', '.join(categories)} have over {MAX_LEVELS} levels; use integer codes instead")
-            features += [Feature(*level) for level in levels]
+            features += [Feature(*level) for level in category_values(examples, categories).distinct().collect()]
         return cls(tuple(sorted(features, key=lambda feature: feature.name)))
 
     @classmethod
@@ -79,21 +76,32 @@ class FeatureSpace:
         return list(taken.values())
 
     def matrix(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns followed by one numeric column per feature. Missing values stay null."""
+        """The `keep` columns followed by one numeric column per feature. Missing values stay null.
+
+        With more than `WIDEST_TABLE` features, the `features` vector takes the place of those columns.
+        """
+        if len(self.features) > WIDEST_TABLE:
+            return self.with_vector(examples).select(*keep, FEATURES)
         self._require_sources(examples)
         values = (feature.value().alias(name) for feature, name in zip(self.features, self.column_names))
         return examples.select(*keep, *values)
 
     def with_vector(self, examples: DataFrame) -> DataFrame:
-        """Add the `features` vector to enriched examples."""
+        """Add the `features` vector to enriched examples. Its cost follows the flags that are set, not all levels."""
         self._require_sources(examples)
-        return self._assemble(examples, examples.columns, [feature.value() for feature in self.features])
+        runs = [list(run) for _, run in groupby(self.features, lambda feature: (feature.source, feature.level is None))]
+        inputs = {f"_feature_{place}": quoted(run[0].source) for place, run in enumerate(runs)}
+        levels = {name: [each.level for each in run] for name, run in zip(inputs, runs) if run[0].level is not None}
+        return self._assemble(examples, examples.columns, inputs, levels)
 
     def matrix_with_vector(self, matrix: DataFrame) -> DataFrame:
         """Replace the feature columns of a `matrix` by the `features` vector."""
+        if len(self.features) > WIDEST_TABLE:
+            return matrix
         features = self.column_names
         keep = [name for name in matrix.columns if name not in features]
-        return self._assemble(matrix, keep, [quoted(name) for name in features])
+        inputs = {f"_feature_{place}": quoted(name) for place, name in enumerate(features)}
+        return self._assemble(matrix, keep, inputs, levels={})
 
     def hot_features(self) -> Column:
         """The names of the row's level flags that are 1, in name order, joined by `|`."""
@@ -115,13 +123,28 @@ class FeatureSpace:
                 levels.setdefault(feature.source, []).append(feature.level)
         return levels
 
-    def _assemble(self, rows: DataFrame, keep: Sequence[str], values: Sequence[Column]) -> DataFrame:
-        missing = F.lit(self.missing)
-        inputs = {f"_feature_{place}": F.ifnull(value, missing) for place, value in enumerate(values)}
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
+    def _assemble(
+        self, rows: DataFrame, keep: Sequence[str], inputs: Mapping[str, Column], levels: Mapping[str, list[str]]
+    ) -> DataFrame:
+        """Join the `inputs` into one vector. Those that have `levels` are categories, and the others numbers."""
+        numbers = {name: F.ifnull(value, F.lit(self.missing)) for name, value in inputs.items() if name not in levels}
+        prepared = rows.select(*map(quoted, keep), *named({**inputs, **numbers}))
+        parts = [f"{name}_flags" if name in levels else name for name in inputs]
+        assembler = VectorAssembler(inputCols=parts, outputCol=FEATURES)
         # Without its description of every feature, the column is cheap to carry through plans and tasks.
-        vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(inputs)}})
-        return assembler.transform(rows.select(*keep, *named(inputs))).select(*keep, vector)
+        vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.features)}})
+        return assembler.transform(_with_flags(prepared, levels)).select(*map(quoted, keep), vector)
 
     def _require_sources(self, examples: DataFrame) -> None:
         require_columns(examples, (feature.source for feature in self.features), "the model's input")
+
+
+def _with_flags(rows: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
+    """Add a sparse vector `<name>_flags` for each category column. Null and unknown values set no flag."""
+    for name, known in levels.items():
+        index = f"{name}_index"
+        indexed = StringIndexerModel.from_labels(known, name, index, handleInvalid="keep").transform(rows)
+        # The last index stands for all other values, and the encoder drops it. Given the size, fitting reads no data.
+        sized = indexed.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}})
+        rows = OneHotEncoder(inputCol=index, outputCol=f"{name}_flags").fit(sized).transform(sized)
+    return rows

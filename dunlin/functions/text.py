@@ -1,6 +1,7 @@
 """Keyword search and report labels."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,4 +34,9 @@ def or_all(name: str) -> Column:
 
 def ascii_upper(text: Column) -> Column:
     """Upper case for a to z alone; `upper` would also fold letters such as the dotless i onto them."""
-    return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower case for A to Z alone."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,7 +2,7 @@
 
 import json
 import math
-import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,61 +13,66 @@ from pyspark.sql import functions as F
 
 from dunlin.errors import InputError
 from dunlin.models.settings import TreeSettings
-from dunlin.sources.storage import Location, pin
+from dunlin.session import once
+from dunlin.sources.storage import Location, output_folder, pin
 
 # Every tree level is a Spark job, so tasks much smaller than this spend their time on being scheduled.
 MIN_TASK_ROWS = 30_000
 MAX_TASK_ROWS = 500_000
 
+# Tasks stay at the smallest size until there are this many, and only then grow.
+EARLY_TASKS = 8
+
 
 def arrange_for_training(rows: DataFrame, count: int, key: str = "id") -> DataFrame:
     """Pin `count` rows in partitions of a size that suits training, laid out by a unique key.
 
-    MLlib samples rows by their position. With this layout, the same rows give the same model on a cluster of the
-    same size, however they were ordered or partitioned before.
+    MLlib samples rows by their position. With this layout, the same rows give the same model on a cluster of any
+    size, however they were ordered or partitioned before.
     """
     if count < 2:
         raise InputError(f"training needs at least 2 examples, but there are {count}")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / MIN_TASK_ROWS)), math.ceil(count / MAX_TASK_ROWS))
+    tasks = max(min(EARLY_TASKS, math.ceil(count / MIN_TASK_ROWS)), math.ceil(count / MAX_TASK_ROWS))
     return pin(rows.repartition(tasks, key).sortWithinPartitions(key))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A classifier of `label` from `features` that scores with the first `rounds` of its trees."""
+    """A classifier of `label` from `features` that scores with the first `rounds` of its trees.
+
+    `partitions` records the layout that it was trained on. `leaf_outputs` gives what each leaf of each tree adds to
+    the margin; only a model that is cut needs them.
+    """
 
     model: GBTClassificationModel
     rounds: int
+    partitions: int
+    leaf_outputs: Callable[[], list[list[float]]]
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TreeSettings) -> Self:
         model = GBTClassifier(**settings.for_mllib(), leafCol="_leaves").fit(rows)
         model.setProbabilityCol("_probability").setPredictionCol("").setRawPredictionCol("")
-        return cls(model, model.getNumTrees)
+
+        def leaf_outputs() -> list[list[float]]:
+            folder = output_folder(rows.sparkSession, None)
+            model.save((folder / "trees").path)
+            return _leaf_outputs(model, folder)
+
+        return cls(model, model.getNumTrees, rows.rdd.getNumPartitions(), once(leaf_outputs))
 
     @classmethod
     def load(cls, folder: Location) -> Self:
-        model = GBTClassificationModel.load((folder / "trees").path)
-        return cls(model, (folder / "rounds.json").read_json()["rounds"])
+        model, noted = GBTClassificationModel.load((folder / "trees").path), (folder / "rounds.json").read_json()
+        return cls(model, noted["rounds"], noted["partitions"], once(lambda: _leaf_outputs(model, folder)))
 
     def save(self, folder: Location) -> None:
         self.model.write().overwrite().save((folder / "trees").path)
-        (folder / "rounds.json").write_json({"rounds": self.rounds})
+        (folder / "rounds.json").write_json({"rounds": self.rounds, "partitions": self.partitions})
 
     def saved_nodes(self, folder: Location) -> DataFrame:
         """The nodes of the trees in use, read from where the model was saved. A leaf has a negative `left`."""
-        return (folder / "trees/data").read_table().where(F.col("treeID") < self.rounds).select(
-            F.col("treeID").alias("tree"),
-            F.col("nodeData.id").alias("node"),
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature_index"),
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("nodeData.impurityStats")[0].alias("rows"),
-            "nodeData.gain",
-            "nodeData.prediction",
-        )
+        return _nodes(folder).where(F.col("tree") < self.rounds)
 
     def cut(self, rounds: int) -> Self:
         return replace(self, rounds=rounds)
@@ -96,16 +101,33 @@ class BoostedTrees:
 
     def _tree_outputs(self) -> Column:
         """What each tree in use adds to the margin, looked up from the leaf that MLlib sent the row to."""
-        # The model's description is the only place where Python sees leaf values. It lists them in leaf order.
-        trees = re.split(r"\n  Tree \d+ ", self.model.toDebugString)[1 : self.rounds + 1]
-        outputs = [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(trees, self.model.treeWeights)
-        ]
-        table = F.from_json(F.lit(json.dumps(outputs)), "array<array<double>>")
+        table = F.from_json(F.lit(json.dumps(self.leaf_outputs()[: self.rounds])), "array<array<double>>")
         leaves = F.slice(vector_to_array("_leaves"), 1, self.rounds)
         return F.transform(leaves, lambda leaf, tree: table[tree][leaf.cast("int")])
 
 
+def _nodes(folder: Location) -> DataFrame:
+    return (folder / "trees/data").read_table().select(
+        F.col("treeID").alias("tree"),
+        F.col("nodeData.id").alias("node"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature_index"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("nodeData.impurityStats")[0].alias("rows"),
+        "nodeData.gain",
+        "nodeData.prediction",
+    )
+
+
+def _leaf_outputs(model: GBTClassificationModel, folder: Location) -> list[list[float]]:
+    """MLlib numbers both the saved nodes and the leaves of a tree from left to right."""
+    weights = model.treeWeights
+    outputs = [[] for _ in weights]
+    for tree, _, prediction in sorted(_nodes(folder).where("left < 0").select("tree", "node", "prediction").collect()):
+        outputs[tree].append(weights[tree] * prediction)
+    return outputs
+
+
 def _total(outputs: Column) -> Column:
     return F.aggregate(outputs, F.lit(0.0), lambda total, output: total + output)

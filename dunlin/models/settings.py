@@ -1,6 +1,6 @@
 """How the trees are grown, and how much training a run may spend."""
 
-import math
+import os
 from dataclasses import dataclass
 
 from dunlin.features.folds import SEED
@@ -10,15 +10,14 @@ from dunlin.features.folds import SEED
 class TreeSettings:
     """Settings of a boosted-tree model, under the names that boosting libraries commonly use.
 
-    MLlib grows trees level by level, so `num_leaves` becomes the depth that first allows that many. It draws
-    the `colsample_bytree` share of features for each node rather than each tree. It has no L1 or L2 penalty
-    on leaves; `min_split_gain` is the nearest brake.
+    MLlib grows trees level by level and has no limit on leaves; the default depth allows 32. It draws the
+    `colsample_bytree` share of features for each node rather than each tree. It has no L1 or L2 penalty on
+    leaves; `min_split_gain` is the nearest brake.
     """
 
     n_estimators: int = 1000
     learning_rate: float = 0.05
-    num_leaves: int = 31
-    max_depth: int | None = None
+    max_depth: int = 5
     min_child_samples: int = 20
     min_split_gain: float = 0.0
     subsample: float = 0.8
@@ -26,17 +25,12 @@ class TreeSettings:
     max_bins: int = 64
     seed: int = SEED
 
-    @property
-    def depth(self) -> int:
-        allowed_by_leaves = math.ceil(math.log2(self.num_leaves))
-        return allowed_by_leaves if self.max_depth is None else min(self.max_depth, allowed_by_leaves)
-
     def for_mllib(self) -> dict:
         """The keyword arguments of `GBTClassifier` and `GBTRegressor`."""
         return {
             "maxIter": self.n_estimators,
             "stepSize": self.learning_rate,
-            "maxDepth": self.depth,
+            "maxDepth": self.max_depth,
             "minInstancesPerNode": self.min_child_samples,
             "minInfoGain": self.min_split_gain,
             "subsamplingRate": self.subsample,
@@ -74,3 +68,11 @@ FULL_BUDGET = Budget()
 
 # Seconds instead of hours, for a first look at new data. It gives up about four points of AUC.
 QUICK_BUDGET = Budget(trees=20, patience=5, candidates=3, min_search_trees=10, max_search_trees=20)
+
+BUDGETS = {"full": FULL_BUDGET, "quick": QUICK_BUDGET}
+BUDGET_VARIABLE = "DUNLIN_BUDGET"
+
+
+def default_budget() -> Budget:
+    """The budget of a job that is given none: the full one, unless the run sets `DUNLIN_BUDGET` to "quick"."""
+    return BUDGETS[os.environ.get(BUDGET_VARIABLE, "full")]

@@ -1,8 +1,7 @@
 """Cross-validation: one model for each fold, trained on the other folds."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,9 @@ from dunlin.features.folds import FOLDS
 from dunlin.functions.numbers import clip, row_total
 from dunlin.models.boosting import BoostedTrees
 from dunlin.models.settings import TreeSettings
-from dunlin.operators.auc import roc_auc
+from dunlin.operators.auc import auc_of_ties, count_ties, roc_auc
 from dunlin.operators.frames import union_all
-from dunlin.session import concurrently
-
-# The first attempt at a fold grows this many times `patience` trees, and every further one this many times more.
-GROWTH = 4
+from dunlin.session import concurrently, shuffle_partitions
 
 # An exact AUC sorts the held-out rows once for every tree. One job does so for at most this many trees.
 STRETCH = 50
@@ -88,22 +84,25 @@ def mean_auc(aucs: Sequence[float | None]) -> float | None:
 def fit_early_stopped(rows: DataFrame, settings: TreeSettings, patience: int) -> tuple[FoldModels, list[Curve]]:
     """Train a model for each `fold` and cut it back to the tree at which its held-out AUC peaked.
 
-    MLlib can neither watch the AUC nor continue a model. So a short model is trained first, and a fold is
-    trained again at greater length only if its curve was still rising; a fold that peaks early never pays
-    for the whole budget.
+    MLlib can neither watch the AUC nor continue a model, so each fold trains its whole budget once. The curve is
+    then read from that model's own trees, and only as far as the patience lasts.
     """
-    models: dict[int, BoostedTrees] = {}
-    curves = dict.fromkeys(range(FOLDS), Curve.follow([], patience))
-    rising, trees = list(range(FOLDS)), patience
-    while rising:
-        trees = min(trees * GROWTH, settings.n_estimators)
-        learn = partial(BoostedTrees.fit, settings=replace(settings, n_estimators=trees))
-        fitted = dict(zip(rising, _learn_without(rows, learn, "fold", rising)))
-        models |= fitted
-        curves = _extended(curves, fitted, rows, patience)
-        rising = [fold for fold in rising if trees < settings.n_estimators and not curves[fold].lost_patience]
-    kept = [models[fold].cut(curves[fold].best_round) for fold in range(FOLDS)]
-    return FoldModels(kept), [curves[fold] for fold in range(FOLDS)]
+
+    def learn(training_rows: DataFrame) -> BoostedTrees:
+        trees = BoostedTrees.fit(training_rows, settings)
+        # Read here, the leaves of all folds are fetched side by side.
+        trees.leaf_outputs()
+        return trees
+
+    models = _learn_without(rows, learn, "fold", range(FOLDS))
+    curves = _curves(models, rows, patience)
+    return FoldModels([model.cut(curve.best_round) for model, curve in zip(models, curves)]), curves
+
+
+def staged_aucs(margins: DataFrame) -> DataFrame:
+    """The exact AUC of each fold after each tree. Margins span a few units, so slices of fixed width spread them."""
+    by, slices_per_unit = ["fold", "round_no"], shuffle_partitions(margins.sparkSession) / STRETCH
+    return auc_of_ties(count_ties(margins, by, "margin"), by, "margin", F.floor(F.col("margin") * slices_per_unit))
 
 
 def _learn_without(rows: DataFrame, learn: Callable[[DataFrame], Model], column: str, folds: Sequence[int]) -> list:
@@ -111,22 +110,19 @@ def _learn_without(rows: DataFrame, learn: Callable[[DataFrame], Model], column:
     return concurrently(rows.sparkSession, lambda fold: learn(rows.where(F.col(column) != fold)), folds)
 
 
-def _extended(
-    curves: Mapping[int, Curve], models: Mapping[int, BoostedTrees], rows: DataFrame, patience: int
-) -> dict[int, Curve]:
-    """The curves carried on over the models' further trees, one stretch at a time, while their patience lasts."""
-    curves = dict(curves)
+def _curves(models: Sequence[BoostedTrees], rows: DataFrame, patience: int) -> list[Curve]:
+    """Follow each fold's model over its trees, one stretch at a time, while its patience lasts."""
+    curves = [Curve.follow([], patience)] * len(models)
     while stretches := {
         fold: model.cut(min(len(curves[fold].aucs) + STRETCH, model.rounds))
-        for fold, model in models.items()
+        for fold, model in enumerate(models)
         if not curves[fold].lost_patience and len(curves[fold].aucs) < model.rounds
     }:
         margins = union_all(
             model.staged_margins(rows.where(F.col("fold") == fold), after=len(curves[fold].aucs))
             for fold, model in stretches.items()
         )
-        measured = roc_auc(margins, ["fold", "round_no"], "margin")
-        found = {(row.fold, row.round_no): row.auc for row in measured.collect()}
+        found = {(row.fold, row.round_no): row.auc for row in staged_aucs(margins).collect()}
         for fold, model in stretches.items():
             known = curves[fold].aucs
             added = (found.get((fold, tree + 1)) for tree in range(len(known), model.rounds))

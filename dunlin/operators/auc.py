@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import or_zero
@@ -28,14 +28,18 @@ def count_ties(rows: DataFrame, by: Sequence[str], score: str, label: str = "lab
     )
 
 
-def auc_of_ties(ties: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+def auc_of_ties(ties: DataFrame, by: Sequence[str], score: str, slice_of: Column | None = None) -> DataFrame:
     """`roc_auc` from `count_ties`.
 
     No pair is ever formed. Ties are joined into slices of the score range, and slices into the group; at each
-    step a part's positives win against all negatives of the parts below it.
+    step a part's positives win against all negatives of the parts below it. Where the range is known,
+    `slice_of` numbers slices that rise with the score; that saves a sampling pass and a shuffle.
     """
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    sliced = with_slices(ties, [*by, score]).repartitionById(shuffle_partitions(ties.sparkSession), SLICE)
+    if slice_of is None:
+        sliced = with_slices(ties, [*by, score]).repartitionById(shuffle_partitions(ties.sparkSession), SLICE)
+    else:
+        sliced = ties.withColumn(SLICE, slice_of)
     runs = sliced.withColumn("wins", pairs / 2)
     groups = _join_parts(_join_parts(runs, [*by, SLICE], score), by, SLICE)
     return groups.select(*by, "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))

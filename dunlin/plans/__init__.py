@@ -1,10 +1,12 @@
 """The batch jobs.
 
 Each takes a session and the folder of the input tables, and returns its result. Those that write take an
-`output_dir`; without one they use a new folder under `spark.checkpoint.dir`. Those that train take a `budget`.
+`output_dir`; without one they use a new folder under `spark.checkpoint.dir`. Those that train take a `budget`,
+and use the full one without it.
 """
 
-from dunlin.plans.behaviour import lead_segments, transcript_intent_model
+from dunlin.plans.behaviour import call_answer_backtest, lead_segments, transcript_intent_model
+from dunlin.plans.daily import daily_rescoring_run, rescore_deliveries
 from dunlin.plans.decisions import (
     action_success_cube,
     action_uplift,
@@ -24,8 +26,10 @@ from dunlin.plans.features import (
     feature_drift,
     feature_matrix,
     feature_statistics,
+    remark_keyword_discovery,
     stratified_folds,
     target_strata,
+    undeclared_column_features,
 )
 from dunlin.plans.ingestion import (
     infer_log_schemas,
@@ -102,6 +106,7 @@ __all__ = [
     "bot_and_human_recency",
     "budget_worklist",
     "calibrated_scores",
+    "call_answer_backtest",
     "call_fatigue",
     "call_limit_breaches",
     "call_streaks",
@@ -113,6 +118,7 @@ __all__ = [
     "cross_validate",
     "customer_profile",
     "daily_channel_activity",
+    "daily_rescoring_run",
     "distant_visits",
     "dormant_leads",
     "early_stopping_curve",
@@ -145,6 +151,8 @@ __all__ = [
     "recent_activity_features",
     "recovery_scoring_run",
     "remark_flags",
+    "remark_keyword_discovery",
+    "rescore_deliveries",
     "roi_intervals",
     "roi_report",
     "saved_model_scoring",
@@ -161,6 +169,7 @@ __all__ = [
     "transcript_intent_model",
     "transcript_signals",
     "tune_and_score",
+    "undeclared_column_features",
     "visit_summary",
     "visit_worklists",
     "visit_zones",

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dunlin.models import intents, segments
+from dunlin.models import backtest, intents, segments
+from dunlin.operators.auc import roc_auc
 from dunlin.profiles.summaries import customer_profile
 from dunlin.sources.inputs import read_table, read_tables
-from dunlin.sources.schemas import REMOTE_LOGS
+from dunlin.sources.schemas import CALL_LOGS, LEAD, REMOTE_LOGS
 from dunlin.sources.storage import output_folder
 
 
@@ -23,3 +24,16 @@ def lead_segments(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def transcript_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn intents from what borrowers said, to fill in the bot calls that have no usable tag."""
     return intents.predict_intents(read_table(spark, data_dir, "callbacks"))
+
+
+def call_answer_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict whether each human call is answered from what was known before it, retraining every month.
+
+    Writes `call_history`, the calls with their features as of each call, `call_scores` and `monthly_auc`.
+    """
+    output = output_folder(spark, output_dir)
+    history = backtest.call_history(read_tables(spark, data_dir, "messages", *CALL_LOGS))
+    calls = (output / "call_history").write_table(history, ["month"])
+    scores = (output / "call_scores").write_table(backtest.scores_by_month(calls))
+    (output / "monthly_auc").write_table(roc_auc(scores, ["month"]))
+    return scores.select(LEAD, "start_time", "label", *backtest.COUNTS, "idle_days", "training_rows", "score")

@@ -7,8 +7,10 @@ from dunlin.decisions.uplift import UpliftStudy
 from dunlin.features.examples import enrich_leads
 from dunlin.models.boosting import BoostedTrees
 from dunlin.models.scorer import Scorer
-from dunlin.models.settings import QUICK_BUDGET, Budget
+from dunlin.models.settings import Budget, default_budget
 from dunlin.operators.frames import require_unique
+from dunlin.operators.skew import lookup_category
+from dunlin.plans import training
 from dunlin.plans.preparation import TRAINING_TABLES, enriched_examples, prepare
 from dunlin.profiles.summaries import customer_profile
 from dunlin.sources.inputs import Tables, read_table, read_tables
@@ -20,7 +22,7 @@ def next_best_action(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK_BUDGET,
+    budget: Budget | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score every action for every lead and rank them by expected recovery after cost.
@@ -28,8 +30,9 @@ def next_best_action(
     Uses the model saved in `model_dir`, or else trains one. Replaces `ranked_actions`, and `next_best_action`
     with each lead's first choice.
     """
-    tables, leads, scorer = _leads_and_model(spark, data_dir, budget, model_dir)
     output = output_folder(spark, output_dir)
+    budget = None if model_dir else training.recorded_budget(budget, output)
+    tables, leads, scorer = _leads_and_model(spark, data_dir, budget, model_dir)
     prices = actions.price_list(tables["action_costs"])
     ranked = (output / "ranked_actions").write_table(actions.rank_actions(leads, prices, scorer))
     (output / "next_best_action").write_table(ranked.where(ranked["action_rank"] == 1).drop("action_rank"))
@@ -37,7 +40,7 @@ def next_best_action(
 
 
 def policy_comparison(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Compare the predicted return of the suggested actions with the best ones, and with one action for all.
 
@@ -75,7 +78,7 @@ def action_success_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_uplift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Estimate how much each dearer action raises each lead's chance of paying over a message.
 
@@ -84,11 +87,12 @@ def action_uplift(
     """
     tables = read_tables(spark, data_dir, *TRAINING_TABLES)
     output = output_folder(spark, output_dir)
+    budget = training.recorded_budget(budget, output)
     profile = pin(customer_profile(tables))
     study = UpliftStudy.fit(pin(enriched_examples(tables, profile)), budget.tree_settings())
     averages = (output / "average_uplift").write_table(study.average())
     per_lead = study.per_lead(enrich_leads(tables["leads"], profile))
-    compared = per_lead.join(averages, returns.ACTION).select(
+    compared = lookup_category(per_lead, returns.ACTION, averages, "inner").select(
         *per_lead.columns, "average_uplift", "std_error", "observed_difference"
     )
     return (output / "lead_uplift").write_table(compared)
@@ -99,7 +103,7 @@ def _examples_leads_and_costs(spark: SparkSession, data_dir: str) -> list[DataFr
 
 
 def _leads_and_model(
-    spark: SparkSession, data_dir: str, budget: Budget, model_dir: str | None
+    spark: SparkSession, data_dir: str, budget: Budget | None, model_dir: str | None
 ) -> tuple[Tables, DataFrame, Scorer]:
     to_learn_from = () if model_dir else EXAMPLE_TABLES
     tables = read_tables(spark, data_dir, "leads", "action_costs", *REMOTE_LOGS, *to_learn_from)
@@ -110,5 +114,5 @@ def _leads_and_model(
     else:
         profile = pin(profile)
         data = prepare(tables, examples=pin(enriched_examples(tables, profile)))
-        scorer = Scorer(data.space, BoostedTrees.fit(data.train, budget.tree_settings()))
+        scorer = Scorer(data.space, BoostedTrees.fit(data.train, (budget or default_budget()).tree_settings()))
     return tables, enrich_leads(tables["leads"], profile), scorer

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.features import categories, diagnostics, folds
+from dunlin.features import categories, diagnostics, folds, keywords, undeclared
 from dunlin.features.examples import CATEGORIES, both_splits, numeric_features, with_amounts, with_label
 from dunlin.features.space import FeatureSpace
 from dunlin.operators.skew import lookup
 from dunlin.plans.preparation import MODEL_TABLES, TRAINING_TABLES, enriched_examples, write_matrices
 from dunlin.profiles.summaries import profile_features
-from dunlin.sources.inputs import read_table, read_tables
-from dunlin.sources.schemas import EXAMPLE_TABLES, LEAD
+from dunlin.session import concurrently
+from dunlin.sources.inputs import FEATURE_TABLES, read_table, read_tables, read_with_undeclared
+from dunlin.sources.schemas import EXAMPLE_TABLES, LEAD, REMOTE_LOGS
 from dunlin.sources.storage import output_folder, pin
 
 
@@ -20,7 +21,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `train_matrix`, `test_matrix` and `feature_space.json`. The returned view has fixed columns: it
     names a row's level flags in `hot_features` instead of having a column for each.
     """
-    examples = pin(enriched_examples(read_tables(spark, data_dir, *MODEL_TABLES)))
+    examples = _stored_by_split(enriched_examples(read_tables(spark, data_dir, *MODEL_TABLES)))
     space = FeatureSpace.fit(examples)
     write_matrices(examples, space, output_folder(spark, output_dir))
     numeric = set(numeric_features(examples))
@@ -34,6 +35,23 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def undeclared_column_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make every numeric column that the accounts and examples carry beyond the declared ones a feature of both splits.
+
+    Writes `train_matrix`, `test_matrix`, `feature_space.json` and `undeclared_columns`, which gives each such column's
+    type and whether it was kept, zero-filled in the other split, or dropped. Returns the new features' values.
+    """
+    output = output_folder(spark, output_dir)
+    frames, types = zip(*concurrently(spark, lambda name: read_with_undeclared(spark, data_dir, name), FEATURE_TABLES))
+    tables = read_tables(spark, data_dir, *REMOTE_LOGS) | dict(zip(FEATURE_TABLES, frames))
+    columns = undeclared.review(tables, dict(zip(FEATURE_TABLES, types)))
+    examples = _stored_by_split(enriched_examples(undeclared.without_dropped(tables, columns)))
+    space = FeatureSpace.fit(examples)
+    write_matrices(examples, space, output)
+    (output / "undeclared_columns").write_table(undeclared.report(spark, columns))
+    return undeclared.feature_values(examples, space, columns)
+
+
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace action, bucket and state by integer codes that both splits share.
 
@@ -89,6 +107,16 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.approx_feature_bins(enriched_examples(read_tables(spark, data_dir, *TRAINING_TABLES)))
 
 
+def remark_keyword_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which words of the visit remarks go with success or failure, to choose the keywords that become flags."""
+    return keywords.word_correlations(*read_tables(spark, data_dir, "field_visits", "train_examples").values())
+
+
+def _stored_by_split(examples: DataFrame) -> DataFrame:
+    """Unlike pinned rows, these can be read one split and a few columns at a time."""
+    return output_folder(examples.sparkSession, None).write_table(examples, ["split"])
+
+
 def _with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, leads = read_tables(spark, data_dir, *EXAMPLE_TABLES, "leads").values()
     return with_amounts(lookup(both_splits(train, test), LEAD, leads))

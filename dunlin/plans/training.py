@@ -11,7 +11,7 @@ from dunlin.functions.numbers import clip
 from dunlin.models import importance, search
 from dunlin.models.boosting import BoostedTrees
 from dunlin.models.scorer import Scorer
-from dunlin.models.settings import Budget
+from dunlin.models.settings import Budget, default_budget
 from dunlin.models.validation import Curve, FoldModels, fit_early_stopped
 from dunlin.session import concurrently, together
 from dunlin.sources.csv_files import write_scores
@@ -23,6 +23,14 @@ log = logging.getLogger(__name__)
 SCORE_FILE = "scores.csv"
 
 
+def recorded_budget(budget: Budget | None, output: Location) -> Budget:
+    """The given budget or else the default, after noting it in `budget.json`."""
+    budget, record = budget or default_budget(), output / "budget.json"
+    if record.read_json() != asdict(budget):
+        record.write_json(asdict(budget))
+    return budget
+
+
 def train_fold_models(train: DataFrame, budget: Budget, output: Location) -> tuple[FoldModels, list[Curve]]:
     """Train the early-stopped fold models, and record budget and outcome in `cross_validation.json`."""
     settings = budget.tree_settings()

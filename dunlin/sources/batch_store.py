@@ -112,7 +112,8 @@ class BatchStore:
             for part in commit["tables"][name]["emptied"]:
                 self._partition(name, part).write_table(staged.drop(PART).limit(0))
 
-        concurrently(self.folder.spark, publish, [name for name, entry in commit["tables"].items() if "emptied" in entry])
+        keyed = [name for name, entry in commit["tables"].items() if "emptied" in entry]
+        concurrently(self.folder.spark, publish, keyed)
         (self.folder / "_commits/published.json").write_json(commit["batch"])
 
     def _last_commit(self) -> dict:

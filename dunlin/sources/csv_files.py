@@ -27,13 +27,14 @@ from dunlin.functions.csv_text import (
 from dunlin.functions.numbers import or_zero
 from dunlin.functions.times import parse_logged_time
 from dunlin.operators.frames import quoted
+from dunlin.operators.running import BEFORE
 from dunlin.sources.schemas import ddl
 from dunlin.sources.storage import Location
 
 WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # With no quote, and two non-characters as separator, Spark's parser yields whole lines and checks each file's header.
-WHOLE_LINES = {"header": True, "enforceSchema": False, "quote": "", "sep": "￿￾", "mode": "FAILFAST"}
+WHOLE_LINES = {"header": True, "enforceSchema": False, "quote": "", "sep": "\uffff\ufffe", "mode": "FAILFAST"}
 
 TIME_PATTERN_SETTING = "spark.dunlin.csv.timePattern"
 TIME_ZONE_SETTING = "spark.dunlin.csv.timeZone"
@@ -122,8 +123,8 @@ class CsvTable:
         if kind == "string":
             return text
         if kind == "timestamp_ntz":
-            settings = self.records.sparkSession.conf
-            value = parse_logged_time(text, *(settings.get(key, None) for key in (TIME_PATTERN_SETTING, TIME_ZONE_SETTING)))
+            setting = self.records.sparkSession.conf.get
+            value = parse_logged_time(text, setting(TIME_PATTERN_SETTING, None), setting(TIME_ZONE_SETTING, None))
         else:
             value = text.try_cast(kind)
         return F.when(text.isNotNull(), F.coalesce(value, _stop(F.lit(f"unreadable {kind} in column {name}"), text)))
@@ -184,14 +185,13 @@ def _spanning_records(spark: SparkSession, path: str, header: str) -> DataFrame:
     lines = lines.withColumn("odd", (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2)
 
     def odd_before(by: Sequence[str], order: str) -> Column:
-        return or_zero(F.sum("odd").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
+        return or_zero(F.sum("odd").over(Window.partitionBy(*by).orderBy(order).rowsBetween(*BEFORE)))
 
     per_split = lines.groupBy(*split).agg(F.sum("odd").alias("odd"))
-    placed = lines.join(per_split.select(*split, odd_before(["file"], "split").alias("carried")), split).withColumns(
-        {
-            "before": F.col("carried") + odd_before(split, "place"),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(Window.partitionBy(*split).orderBy("place")) == 1),
-        }
+    carried = per_split.select(*split, odd_before(["file"], "split").alias("carried"))
+    is_first = F.row_number().over(Window.partitionBy(*split).orderBy("place")) == 1
+    placed = lines.join(carried, split).withColumns(
+        {"before": F.col("carried") + odd_before(split, "place"), "is_header": (F.col("split") == 0) & is_first}
     )
     is_whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")

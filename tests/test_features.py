@@ -7,11 +7,11 @@ import pytest
 
 from dunlin import plans
 from dunlin.errors import InputError
-from dunlin.features import folds, space
+from dunlin.features import folds
 from dunlin.features.examples import both_splits
 from dunlin.features.space import FeatureSpace
 from dunlin.session import small_table
-from dunlin.sources.inputs import EXTRA_COLUMNS_SETTING, read_table
+from dunlin.sources.inputs import EXTRA_COLUMNS_SETTING, UNDECLARED_FEATURES_SETTING, read_table
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, configured, specified, to_pandas, write_tables
 
@@ -70,7 +70,7 @@ def test_a_lead_is_never_split_between_lead_folds(spark, medium_dir):
     assert dealt[dealt["lead_code"].isna()]["fold"].nunique() > 1
 
 
-def test_both_splits_get_a_flag_for_every_level_and_their_shared_numbers(spark):
+def test_both_splits_get_a_flag_for_every_level_and_every_number(spark):
     train = small_table(
         spark,
         [(1, "a", 5, 9, 1.0), (2, "b", 6, 9, 0.0), (3, None, None, 9, 0.0)],
@@ -78,13 +78,13 @@ def test_both_splits_get_a_flag_for_every_level_and_their_shared_numbers(spark):
     )
     examples = both_splits(train, small_table(spark, [(4, "b", 7), (5, "B", 8)], "id int, x string, age int"))
     matrix = FeatureSpace.fit(examples, ["x"]).matrix(examples, ["id"])
-    assert matrix.columns == ["id", "age", "x_B", "x_a", "x_b~"]
+    assert matrix.columns == ["id", "age", "only_in_train", "x_B", "x_a", "x_b~"]
     assert sorted(map(tuple, matrix.collect())) == [
-        (1, 5, 0, 1, 0),
-        (2, 6, 0, 0, 1),
-        (3, None, 0, 0, 0),
-        (4, 7, 0, 0, 1),
-        (5, 8, 1, 0, 0),
+        (1, 5, 9, 0, 1, 0),
+        (2, 6, 9, 0, 0, 1),
+        (3, None, 9, 0, 0, 0),
+        (4, 7, 0, 0, 0, 1),
+        (5, 8, 0, 1, 0, 0),
     ]
 
 
@@ -97,10 +97,55 @@ def test_an_extra_numeric_column_of_the_accounts_becomes_a_feature(spark, tmp_pa
     assert {row.age for row in matrix.collect()} == {44, None}
 
 
-def test_too_many_levels_stop_the_job_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(space, "MAX_LEVELS", 2)
-    with pytest.raises(InputError, match="over 2 levels"):
-        FeatureSpace.fit(small_table(spark, [("a",), ("b",), ("c",)], "x string"), ["x"])
+def test_an_undeclared_column_is_reported_or_kept(spark, tmp_path, caplog):
+    (tmp_path / "leads.csv").write_text("lead_code,total_due,dpd_bucket,state,income,note\nbusy,10,0-30,North,44,x\n")
+    assert "income" not in read_table(spark, str(tmp_path), "leads").columns
+    assert "ignoring the column(s) income, note" in caplog.text
+    with configured(spark, {UNDECLARED_FEATURES_SETTING: "true"}):
+        assert read_table(spark, str(tmp_path), "leads").dtypes[4:] == [("income", "bigint")]
+
+
+def test_undeclared_numbers_become_features_of_both_splits(spark, tmp_path):
+    files = {
+        "leads": "lead_code,total_due,dpd_bucket,state,net.pay,empty,code\nA,1,b,N, 1e2 ,NA,12d\nB,1,b,N,NaN,,7\n",
+        "train_examples": "id,lead_code,suggested_action,target,spent,fold\n1,A,call,1,5,0\n2,B,call,0,,1\n",
+        "test_examples": "id,lead_code,suggested_action\n1,unknown,call\n",
+    }
+    for table, content in files.items():
+        (tmp_path / f"{table}.csv").write_text(content)
+    logs = {name: rows for name, rows in messy_tables().items() if name not in files}
+    found = plans.undeclared_column_features(spark, write_tables(tmp_path, logs), f"{tmp_path}/out").collect()
+    present = [row for row in found if row.feature_value is not None]
+    assert {(row.split, row.id, row.feature): (row.feature_value, row.filled) for row in present} == {
+        ("train", 1, "net.pay"): (100, False),
+        ("train", 1, "spent"): (5, False),
+        ("test", 1, "spent"): (0, True),
+    }
+    names = spark.read.parquet(f"{tmp_path}/out/test_matrix").columns[1:]
+    assert len(found) == 9 and all(names[row.feature_index] == row.feature for row in found)
+    assert {tuple(row)[1:] for row in spark.read.parquet(f"{tmp_path}/out/undeclared_columns").collect()} == {
+        ("net.pay", "double", "kept"),
+        ("empty", "double", "kept"),
+        ("code", "string", "dropped"),
+        ("spent", "bigint", "zero-filled"),
+        ("fold", "bigint", "dropped"),
+    }
+
+
+def test_vectors_stay_sparse_with_very_many_levels(spark):
+    # The number x_05 sorts into the middle of the flags of x.
+    rows = [(number, f"{number:05d}", 2.5) for number in range(10_500)] + [(-1, None, None), (-2, "", 0.0)]
+    examples = small_table(spark, rows, "id int, x string, x_05 double")
+    space = FeatureSpace.fit(examples, ["x"])
+    some = examples.where("id in (-2, -1, 7, 10499)").union(spark.sql("SELECT -3, 'new', 1D"))
+    vectors = dict(space.matrix(some, ["id"]).collect())
+    assert {number: {space.names[at]: v[int(at)] for at in v.indices} for number, v in vectors.items()} == {
+        -3: {"x_05": 1},
+        -2: {"x_": 1},
+        -1: {"x_05": space.missing},
+        7: {"x_00007": 1, "x_05": 2.5},
+        10499: {"x_10499": 1, "x_05": 2.5},
+    }
 
 
 def test_the_written_matrices_agree_with_the_vocabulary(spark, messy_dir, tmp_path):

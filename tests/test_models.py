@@ -1,5 +1,6 @@
 """The parts of training and evaluation, each against a brute-force version."""
 
+import inspect
 import math
 from dataclasses import replace
 from itertools import combinations
@@ -7,7 +8,9 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
+from dunlin.cli import JOBS
 from dunlin.errors import InputError
 from dunlin.features.space import FeatureSpace
 from dunlin.models import evaluation, search, validation
@@ -15,13 +18,13 @@ from dunlin.models.boosting import BoostedTrees, arrange_for_training
 from dunlin.models.explanations import explain_scores
 from dunlin.models.importance import fold_importances
 from dunlin.models.scorer import Scorer
-from dunlin.models.settings import FULL_BUDGET, Budget, TreeSettings
+from dunlin.models.settings import BUDGET_VARIABLE, FULL_BUDGET, Budget, TreeSettings, default_budget
 from dunlin.models.validation import Curve, fit_early_stopped
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location
 from tests.support import Stopped, assert_same_rows, pairwise_auc, to_pandas
 
-SETTINGS = TreeSettings(n_estimators=5, num_leaves=8, learning_rate=0.2)
+SETTINGS = TreeSettings(n_estimators=5, max_depth=3, learning_rate=0.2)
 
 
 @pytest.fixture(scope="module")
@@ -85,11 +88,38 @@ def test_training_does_not_depend_on_the_layout_of_the_input(examples, space, ro
     assert_same_rows(again.score(rows).select("id", "score"), saved[0].trees.score(rows).select("id", "score"))
 
 
+def test_training_does_not_depend_on_the_size_of_the_cluster(examples, space, rows, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trees = BoostedTrees.fit(arrange_for_training(space.with_vector(examples), count=70_000), SETTINGS)
+        assert trees.partitions == 3
+        return to_pandas(trees.score(rows).select("id", "score"))
+
+    assert_same_rows(scores(cores=1), scores(cores=64))
+
+
+def test_no_job_lowers_the_budget_by_itself(monkeypatch):
+    monkeypatch.delenv(BUDGET_VARIABLE, raising=False)
+    parameters = (inspect.signature(job).parameters for job in JOBS.values())
+    assert {each["budget"].default for each in parameters if "budget" in each} == {None}
+    assert (default_budget().trees, default_budget().patience, default_budget().candidates) == (1000, 100, 50)
+
+
+def test_the_search_reports_the_depth_that_it_trains_with(spark, rows):
+    candidates = search.draw_candidates(FULL_BUDGET)
+    reported = search.trials_table(spark, [search.Trial(*each, [0.5] * 5) for each in enumerate(candidates)]).collect()
+    assert [row.max_depth for row in reported] == [candidate.for_mllib()["maxDepth"] for candidate in candidates]
+    assert {row.num_leaves for row in reported} == {None}
+    deepest = max(candidates, key=lambda candidate: candidate.max_depth)
+    model = BoostedTrees.fit(rows, replace(deepest, n_estimators=1)).model
+    assert model.getMaxDepth() == deepest.max_depth >= model.trees[0].depth > 6
+
+
 def test_early_stopping_equals_training_the_whole_budget_and_reading_the_curve(rows, monkeypatch):
     monkeypatch.setattr(validation, "STRETCH", 3)
     settings = replace(SETTINGS, n_estimators=9, learning_rate=0.1)
     models, curves = fit_early_stopped(rows, settings, patience=1)
-    assert {model.model.getNumTrees for model in models.models} == {4, 9}
+    assert {model.model.getNumTrees for model in models.models} == {9}
 
     fold = max(range(5), key=lambda fold: curves[fold].best_round)
     whole, held_out = BoostedTrees.fit(rows.where(f"fold != {fold}"), settings), rows.where(f"fold = {fold}")

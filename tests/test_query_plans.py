@@ -5,9 +5,12 @@ import re
 import pytest
 
 from dunlin import plans
+from dunlin.decisions import returns
+from dunlin.models.validation import staged_aucs
 from dunlin.profiles import summaries
+from dunlin.sources import quality
 from dunlin.sources.inputs import read_tables
-from dunlin.sources.schemas import ALL_LOGS
+from dunlin.sources.schemas import ALL_LOGS, SCHEMAS
 from tests.support import physical_plan
 
 
@@ -23,8 +26,35 @@ def test_the_customer_profile_never_reads_transcripts(spark, small_dir):
     assert "transcript_json" not in physical_plan(summaries.customer_profile(read_tables(spark, small_dir, *ALL_LOGS)))
 
 
-def test_each_transcript_is_parsed_once(spark, small_dir):
-    assert physical_plan(plans.transcript_signals(spark, small_dir)).count("from_json") == 1
+def test_a_transcript_is_parsed_again_only_if_the_first_parse_fails(spark, small_dir):
+    plan = physical_plan(plans.transcript_signals(spark, small_dir))
+    assert plan.count("from_json") == 2
+    assert "coalesce(transform(array(from_json" in plan
+
+
+def test_coverage_scans_each_log_once(spark, small_dir):
+    assert physical_plan(plans.log_coverage(spark, small_dir)).count("FileScan") == 4
+
+
+def test_validation_shuffles_no_long_text(spark, small_dir):
+    plan = physical_plan(quality.validation_report(read_tables(spark, small_dir, *SCHEMAS)))
+    assert not re.search(r"Exchange .*(transcript_json|remarks)#", plan)
+
+
+def test_prices_are_broadcast_whatever_the_threshold(spark, small_dir, as_if_large):
+    priced = returns.priced_examples(*read_tables(spark, small_dir, "train_examples", "leads", "action_costs").values())
+    assert "BroadcastHashJoin [suggested_action" in physical_plan(priced)
+
+
+def test_folds_are_numbered_where_the_sorted_rows_lie(spark, small_dir, as_if_large):
+    assert "Exchange" not in physical_plan(plans.stratified_folds(spark, small_dir))
+
+
+def test_the_auc_of_every_tree_needs_no_range_shuffle(spark):
+    margins = spark.range(100).selectExpr("id % 5 as fold", "id % 3 as round_no", "id % 2 as label", "id / 9 as margin")
+    plan = physical_plan(staged_aucs(margins))
+    assert "rangepartitioning" not in plan
+    assert plan.count("Exchange") == 3
 
 
 def test_worklists_are_cut_to_length_before_the_shuffle(spark, small_dir):

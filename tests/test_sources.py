@@ -14,7 +14,17 @@ from dunlin.sources.inputs import FILE_NAME_SETTING, fingerprint, read_table
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location, shared_folder
 from tests.messy import messy_tables
-from tests.support import Stopped, add_file, assert_same_rows, at, configured, file_times, frame, specified, write_tables
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_same_rows,
+    at,
+    configured,
+    file_times,
+    frame,
+    specified,
+    write_tables,
+)
 
 BALANCES = StoredTable("balances", key=("lead",))
 NOTES = StoredTable("notes")

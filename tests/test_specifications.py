@@ -40,6 +40,7 @@ EXACT_JOBS = [
     "profile_upsert",
     "recent_activity_features",
     "remark_flags",
+    "remark_keyword_discovery",
     "roi_report",
     "segment_engagement",
     "sms_delivery",
@@ -58,6 +59,7 @@ ROWS_WITHOUT_DATA = {
     "feature_drift": 30,
     "feature_statistics": 54,
     "input_validation": 35,
+    "log_coverage": 4,
 }
 
 
