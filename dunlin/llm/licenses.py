@@ -102,7 +102,7 @@ SENTENCES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software without specific prior",
     "unlicense-dedication": "this is free and unencumbered software released into the public domain",
     **{f"grant-{name}": rf"\b{GRANT}{spelling}\b" for name, (spelling, _) in NAMED.items()},
-    "public-domain": "(?:released|placed|dedicated|this (?:work|file|software|text) is) (?:in|into|to) the public domain",
+    "public-domain": "(?:released|placed|dedicated|(?:work|file|software|text) is) (?:in|into|to) the public domain",
     "rights-reserved": "all rights reserved",
     "no-warranty": "provided (?:.{0,60} )?as is|without any warranty|on an as is basis",
     "see-license": "(?:obtain|received) a copy of the|see the (?:.{0,40} )?license",
@@ -128,7 +128,9 @@ RULES = (
 )
 
 
-def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Recognise the licences stated anywhere in the texts of `docs` (doc_id, text).
 
     Returns doc_id, the `sentence_ids` in the order of the text, the sorted `licenses` (SPDX names where a version is

@@ -18,7 +18,8 @@ def test_every_stage_takes_effect_and_passes_odd_rows(spark, tmp_path, odd_docs)
     clean = {doc_id: prose(doc_id, 200) for doc_id in range(100, 220)}
     spam = {doc_id: junk(doc_id, 200) for doc_id in range(300, 320)}
     copies = {400: clean[100], 401: f"{clean[101]} One more word."}
-    quoting = {500: " ".join(words_of(clean[102])[:70]) + "\n" + prose(500, 200), 501: clean[103][:700].rpartition(" ")[0]}
+    quotes = [" ".join(words_of(clean[doc_id])[:70]) for doc_id in (102, 103)]
+    quoting = {500: f"{quotes[0]}\n{prose(500, 200)}", 501: quotes[1]}
     ordinary = [(doc_id, text, "en", "abc"[doc_id % 3]) for doc_id, text in (clean | spam | copies | quoting).items()]
     write_labels(spark, tmp_path, [(doc_id, int(doc_id in clean)) for doc_id in clean | spam])
 

@@ -31,7 +31,8 @@ def base_counts(text):
 
 
 def test_statistics_match_their_definitions(spark):
-    texts = ["a a a a", "a b c", "a b c", "a b", "c a b c", "x\nx\n\n\n x\nx\r\n \n ", "A b c a b c #|<é>", junk(3, 90)]
+    texts = ["a a a a", "a b c", "a b c", "a b", "c a b c", "x\nx\n\n\n x\nx\r\n \n ", "A b c a b c #|<é>"]
+    texts += [junk(3, 90)]
     counted = rows_of(text_statistics(documents(spark, enumerate(texts), partitions=1)))
     assert {row["doc_id"]: tuple(map(row.get, BASE)) for row in counted} == dict(enumerate(map(base_counts, texts)))
 

@@ -29,7 +29,7 @@ def read_in_ranges(content, step):
 
 @pytest.mark.parametrize("step", [1, 7, 100, 10_000])
 def test_every_record_is_read_once_wherever_the_ranges_are_cut(step):
-    # Level 0 stores a block unchanged, so these decoys appear verbatim in the file: bare magic, a gzip file, an archive.
+    # Level 0 stores a block unchanged, so these decoys appear verbatim: bare magic, a gzip file, an archive.
     decoys = [GZIP_MAGIC * 5, gzip.compress(b"no record"), resource(b"inner") + resource(b"archive")]
     blocks = [b"", b"plain", *decoys, b"\r\n\r\nlast"]
     content = b"".join(resource(block, level=0) for block in blocks)
@@ -72,7 +72,8 @@ def test_pages_come_back_from_many_ranges(spark, tmp_path, without_broadcasts):
 
 def test_odd_rows(spark, tmp_path):
     # The url of page 4 is a made-up attempt to smuggle in a header.
-    rows = [(1, None, None), (2, "", ""), (3, "u", "é" * 900_000), (4, "a b\r\nWARC-Type: x", "\r\n\r\n"), (5, "u", "z")]
+    rows = [(1, None, None), (2, "", ""), (3, "u", "é" * 900_000), (4, "a b\r\nWARC-Type: x", "\r\n\r\n")]
+    rows += [(5, "u", "z")]
     table = pages(spark, [*rows, (5, "u", "z"), (5, "u", "a"), (None, "u", "no id")])
     table.withColumns(dict.fromkeys(("digest", "payload", "original"), F.lit(1))).write.parquet(
         str(tmp_path / "pages.parquet")
