@@ -19,7 +19,7 @@ from dunlin.llm import passage_pages
 from dunlin.llm.arrays import PIECE_BYTES, even_pieces, text_pieces, text_slices, whole_groups
 from dunlin.llm.compact_windows import CELLS, WINDOWS, PassageSearch, compact_windows, signature_cells
 from dunlin.llm.passage_pages import PAGE_WORDS, SLACK, WORD_HASH
-from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, join_stored, one_row_per_id, store, wrapped
+from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, one_row_per_id, store, wrapped
 from dunlin.llm.words import Words
 from dunlin.operators.skew import lookup
 
@@ -84,9 +84,10 @@ def _candidates(cells: DataFrame, scratch: Scratch) -> DataFrame:
         F.max("doc_id").alias("latest"),
         F.max("tied").alias("any_tied"),
     )
-    sources = scratch.store(signatures.where("earliest.source_id < latest").select("signature", "earliest.*", "any_tied"))
+    sources = signatures.where("earliest.source_id < latest").select("signature", "earliest.*", "any_tied")
+    sourced = lookup(cells, "signature", scratch.store(sources), how="inner")
     # Tied centres can misalign equal passages. The earliest cell then stays in too, to be matched by its digests.
-    paired = join_stored(cells, "signature", sources).where("any_tied or doc_id != source_id or centre != source_centre")
+    paired = sourced.where("any_tied or doc_id != source_id or centre != source_centre")
     return paired.groupBy(
         "doc_id",
         F.expr(f"centre div {PAGE_WORDS}").alias("page"),
@@ -132,7 +133,7 @@ def _equal_among(unequal: DataFrame, scratch: Scratch) -> DataFrame:
         ((F.min("doc_id") < F.max("doc_id")) & (F.min("first_word") == F.max("first_word"))).alias("repeated"),
     )
     earliest = scratch.store(holders.where("repeated").drop("repeated"))
-    matched = join_stored(unequal.select("doc_id", "start", "end", "digest"), "digest", earliest)
+    matched = lookup(unequal.select("doc_id", "start", "end", "digest"), "digest", earliest, how="inner")
     return matched.where("doc_id != source_id").drop("digest")
 
 
