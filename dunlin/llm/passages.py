@@ -61,7 +61,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     edges = passages.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("at"))
     marked = wrapped(one_row_per_id(docs)).join(broadcast_if_few(edges, passages.count()), "doc_id", "left")
     text = F.col("row.text").cast("string")
-    shortened = F.coalesce(without(F.when(F.col("at").isNotNull(), text), "at"), text)
+    # Marked like this, the function is not run a second time for a later filter on the text.
+    shortened = F.coalesce(without.asNondeterministic()(F.when(F.col("at").isNotNull(), text), "at"), text)
     return marked.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")
 
 
@@ -69,7 +70,8 @@ def _cells(docs: DataFrame, search: PassageSearch) -> DataFrame:
     def join_intervals(batches: Batches) -> Batches:
         return (cells for windows in whole_groups(batches, "doc_id") for cells in signature_cells(windows, search))
 
-    windows = docs.mapInArrow(lambda batches: compact_windows(batches, search), WINDOWS)
+    # Which windows are known to be shared depends on the order of rows, so a retried task must see the same one.
+    windows = docs.sortWithinPartitions("doc_id").mapInArrow(lambda batches: compact_windows(batches, search), WINDOWS)
     salted = windows.select("min_hash", "doc_id", "place", F.when(F.col("known_shared"), F.col("doc_id")).alias("salt"))
     alike = Window.partitionBy("min_hash", "salt")
     shared = F.col("salt").isNotNull() | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
