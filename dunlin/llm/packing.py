@@ -35,7 +35,7 @@ SEQUENCES = pa.schema(
 )
 
 IDS_PER_TASK = 1 << 32
-TASKS_PER_MERGE = 16
+TASKS_PER_MERGE = 8
 SEQUENCES_PER_BATCH = 256
 
 # A leftover that is emptier than this even after merging is filled up by cutting a document.

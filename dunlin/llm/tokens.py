@@ -1,8 +1,9 @@
 """Token ids of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+import re
+import string
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,12 @@ TOKEN = np.dtype("<u4")
 CACHE_SLOTS = 1 << 22
 CACHE_TOKENS = 1 << 23
 
-# A tokenizer that gives this text the same ids whole and word by word does not look across white space.
-PROBE = " It's 1 2,\tthen\n\nthe  END. 'll ́é\r\n\x0b\x0c(x) "
+# The letters of Latin-1, and the marks at which a word is cut where they follow one of a to z.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+IS_MARK = bytes(chr(byte) in string.punctuation.replace("'", "") for byte in range(256))
+
+# A tokenizer that gives this text the same ids whole and word by word ignores case and looks across no cut.
+PROBE = f" It's 1 2.5,\tthen\n\nthe  END. 'll \u0301\xe9\r\n\x0b\x0c(x) e.g., a.'s <|endoftext|> {LETTERS} \xc9t\xe9"
 
 
 class Encoder:
@@ -33,34 +38,42 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = np.array_equal(self._tokenize([PROBE])[0], self._tokenize(PROBE.split())[0])
         self._slots = np.zeros(cache_slots, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._pool, self._filled = np.empty(cache_tokens, TOKEN), 0
+        self._ids_of_word = _word_tokenizer(self._tokenizer)
+        probe = pa.array([PROBE])
+        self.by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_words(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets by text."""
-        if not self.by_word:
-            return self._tokenize(texts.fill_null("").to_pylist())
+        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        return _flattened(encoding.ids for encoding in encodings)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._filled > 0.9 * len(self._pool):
             self._slots[:], self._filled = 0, 0
-        words = Words(texts)
-        hashes = words.hashes()
+        words = Words(texts, fold_case=True)
+        starts, ends = _cut_at_marks(words)
+        hashes = words.range_hashes(starts, ends)
         entries = self._slots.take(self._slot_of(hashes))
         missed = np.flatnonzero(entries["hash"] != hashes)
-        _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        entries[missed] = self._learn(words, missed[first], hashes[missed[first]])[which]
+        unknown, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        lengths = (ends - starts)[missed[first]]
+        spellings = to_binary(words.data[ranges(starts[missed[first]], lengths)], offsets_of(lengths))
+        entries[missed] = self._learn(spellings.cast(pa.string()), unknown)[which]
         counts = entries["count"].astype(np.int64)
-        return self._pool[ranges(entries["start"], counts)], offsets_of(counts)[words.offsets]
+        return self._pool[ranges(entries["start"], counts)], offsets_of(counts)[np.searchsorted(starts, words.bounds)]
 
-    def _learn(self, words: Words, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Tokenize some distinct words, and return their new cache entries."""
-        lengths = words.ends[chosen] - words.starts[chosen]
-        spellings = to_binary(words.data[ranges(words.starts[chosen], lengths)], offsets_of(lengths))
-        ids, offsets = self._tokenize(spellings.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = _flattened(map(self._ids_of_word, words.to_numpy(zero_copy_only=False)))
         if self._filled + len(ids) > len(self._pool):
             self._pool = np.resize(self._pool, self._filled + len(ids))
         self._pool[self._filled : self._filled + len(ids)] = ids
-        entries = np.empty(len(chosen), self._slots.dtype)
+        entries = np.empty(len(words), self._slots.dtype)
         entries["hash"], entries["start"], entries["count"] = hashes, self._filled + offsets[:-1], np.diff(offsets)
         self._slots[self._slot_of(hashes)] = entries
         self._filled += len(ids)
@@ -69,9 +82,40 @@ class Encoder:
     def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % len(self._slots)).astype(np.int64)
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(rows), TOKEN), offsets_of(np.fromiter(map(len, rows), np.int64))
+
+def _cut_at_marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words' starts and ends, with "word," as two, so that the cache needs no entry for each ending."""
+    marks = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(IS_MARK), bool))
+    before = words.data[marks - 1]
+    cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+    return tuple(np.sort(np.concatenate([edges, cuts]), kind="stable") for edges in (words.starts, words.ends))
+
+
+def _word_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Normalising costs more than the model does, so for words of plain letters it is done once for each letter."""
+
+    def as_the_model_sees(letter: str) -> str:
+        text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer is not None else letter
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer is not None else [(text, 0)]
+        return "".join(piece for piece, _ in pieces)
+
+    spelling = {ord(letter): as_the_model_sees(letter) for letter in LETTERS}
+    is_plain, tokenize = re.compile(f"[{LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        if is_plain(word):
+            return [token.id for token in tokenize(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return ids_of
+
+
+def _flattened(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = [], [0]
+    for row in rows:
+        ids += row
+        offsets.append(len(ids))
+    return np.array(ids, TOKEN), np.array(offsets)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
