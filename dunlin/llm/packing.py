@@ -86,7 +86,13 @@ class BestFit:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, open_windows: int = 128, pad_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 4096,
+    open_windows: int = 128,
+    pad_id: int = 0,
+    parse_specials: bool = True,
 ) -> DataFrame:
     """Pack `docs` (doc_id, text) into sequences of at most `capacity` tokens, each document followed by `end_id`.
 
@@ -94,13 +100,14 @@ def pack_documents(
     integers) and `pieces`, which gives for each piece its doc_id, `start` within the document, `length`, the
     document's `doc_tokens`, and its `offset` in the sequence. `ids` is padded to `capacity` with `pad_id`, unless
     `n_tokens` is a power of two. A document is cut only if it exceeds `capacity`, or to fill the last sequences.
+    As in the tokenizer itself, a special token that a text spells out gets its id, unless `parse_specials` is off.
 
     Every row is packed, so a repeated row is packed again and a null doc_id stays null. A null or empty text is the
     end token alone. Other columns are ignored, and an empty table gives no sequences.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, parse_specials)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = BestFit(capacity, open_windows), count(TaskContext.get().partitionId() * IDS_PER_TASK)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,21 +24,25 @@ LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0
 IS_MARK = bytes(chr(byte) in string.punctuation.replace("'", "") for byte in range(256))
 
 # A tokenizer that gives this text the same ids whole and word by word ignores case and looks across no cut.
-PROBE = f" It's 1 2.5,\tthen\n\nthe  END. 'll \u0301\xe9\r\n\x0b\x0c(x) e.g., a.'s <|endoftext|> {LETTERS} \xc9t\xe9"
+PROBE = f" It's 1 2.5,\tthen\n\nthe  END. 'll \u0301\xe9\r\n\x0b\x0c(x) e.g., a.'s <|b|> {LETTERS} \xc9t\xe9"
 
 
 class Encoder:
-    """Encodes batches of texts. Special tokens are not added, and their spellings in a text are ordinary text.
+    """Encodes batches of texts. No special token is added; one that a text spells out counts with `parse_specials`.
 
     Where the tokenizer treats each word by itself, it sees a word only once: the ids are remembered in a cache of
     fixed size, addressed by the word's 64-bit hash. That gives the same ids more than ten times faster.
     """
 
-    def __init__(self, vocabulary: str, cache_slots: int = CACHE_SLOTS, cache_tokens: int = CACHE_TOKENS):
+    def __init__(
+        self, vocabulary: str, parse_specials: bool, cache_slots: int = CACHE_SLOTS, cache_tokens: int = CACHE_TOKENS
+    ):
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not parse_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(rf"\Q{token.content}\E" for token in added if parse_specials or not token.special)
         self._slots = np.zeros(cache_slots, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._pool, self._filled = np.empty(cache_tokens, TOKEN), 0
         self._ids_of_word = _word_tokenizer(self._tokenizer)
@@ -46,7 +51,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets by text."""
-        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+        # An added token is matched before the text is cut into words.
+        spells_added = self._added and pc.any(pc.match_substring_regex(texts, self._added)).as_py()
+        return self._encode_words(texts) if self.by_word and not spells_added else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
@@ -118,7 +125,7 @@ def _flattened(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ids, TOKEN), np.array(offsets)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+def shared_encoder(spark: SparkSession, tokenizer_path: str, parse_specials: bool) -> Callable[[], Encoder]:
     """A function that gives a task its worker's `Encoder`.
 
     The vocabulary travels as a broadcast, so executors need no copy of the file. A worker keeps a broadcast value
@@ -130,7 +137,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
         if "encoder" not in held.value:
             # Spark already runs one task on each core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            held.value["encoder"] = Encoder(held.value["vocabulary"])
+            held.value["encoder"] = Encoder(held.value["vocabulary"], parse_specials)
         return held.value["encoder"]
 
     return encoder

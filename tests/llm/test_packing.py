@@ -21,13 +21,12 @@ TRICKY = st.sampled_from([*"aZsé'.,!#<|1 \n\tßÿİΣ̸́  \x1c\x85", "'ll",
 @pytest.fixture(scope="module")
 def ids_of(tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
 def cramped_encoder(tokenizer_path):
-    return Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), cache_slots=16, cache_tokens=64)
+    return Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), True, cache_slots=16, cache_tokens=64)
 
 
 def pieces_of(*lengths):
@@ -48,10 +47,15 @@ def test_the_word_cache_never_changes_the_ids(cramped_encoder, ids_of, texts):
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(tokenizer_path):
     path, text = Path(tokenizer_path).with_name("byte_bpe_50k.json"), "Two  spaces,\n\nthen more."
-    ids, _ = Encoder(path.read_text(encoding="utf-8")).encode(pa.array([text]))
+    ids, _ = Encoder(path.read_text(encoding="utf-8"), parse_specials=True).encode(pa.array([text]))
     assert Tokenizer.from_file(str(path)).encode(text).ids == ids.tolist()
 
 
+def test_special_tokens_can_be_read_as_ordinary_text(tokenizer_path, ids_of):
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), parse_specials=False)
+    assert encoder.encode(pa.array(["<|endoftext|>"]))[0].tolist() == ids_of("<| endoftext |>")
+
+
 def test_the_best_window_takes_a_piece_and_the_fullest_makes_way():
     packer = BestFit(capacity=10, limit=2)
     assert lengths_in(packer.place(pieces_of(5, 7, 2, 6, 10, 4, 8))) == [[7, 2], [10], [6, 4]]
