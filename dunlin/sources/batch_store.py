@@ -114,7 +114,7 @@ class BatchStore:
 
         keyed = [name for name, entry in commit["tables"].items() if "emptied" in entry]
         concurrently(self.folder.spark, publish, keyed)
-        (self.folder / "_commits/published.json").write_json(commit["batch"])
+        (self.folder / "_commits/published.json").write_json({"batch": commit["batch"]})
 
     def _last_commit(self) -> dict:
         spark = self.folder.spark
@@ -123,7 +123,7 @@ class BatchStore:
             buckets = int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark))))
             return {"batch": -1, "stream_position": -1, "buckets": buckets, "tables": {}}
         last = max(commits, key=lambda commit: commit["batch"])
-        if (self.folder / "_commits/published.json").read_json() != last["batch"]:
+        if (self.folder / "_commits/published.json").read_json() != {"batch": last["batch"]}:
             self._publish(last)
         return last
 
