@@ -69,12 +69,17 @@ def format_preferences(
     are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, template, "chosen").unionByName(_turns(rejected, template, "rejected"))
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES]
-    parts = turns.groupBy("conv_id", F.expr(f"turn.number div {int(turns_per_part)}").alias("stretch")).agg(*sides)
+    stretches = turns.groupBy("conv_id", F.expr(f"turn.number div {int(turns_per_part)}").alias("stretch"))
 
-    # Only one flag for each part goes through the window, and the texts stay where they were gathered.
+    def gathered(side: str, value: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, value)))
+
+    parts = stretches.agg(*(gathered(side, F.col("turn")).alias(side) for side in SIDES))
+
+    # Whether an earlier part differs is found from hashes, so the texts are shuffled only once.
+    differs = gathered("chosen", F.xxhash64("turn")) != gathered("rejected", F.xxhash64("turn"))
     in_order = Window.partitionBy("conv_id").orderBy("stretch")
-    history = parts.select("conv_id", "stretch", (F.col("chosen") != F.col("rejected")).alias("differs")).select(
+    history = stretches.agg(differs.alias("differs")).select(
         "conv_id",
         "stretch",
         (F.row_number().over(in_order) - 1).alias("part"),
