@@ -61,7 +61,7 @@ def format_preferences(
     spans of code points, counted from 0 in that completion. The prompt never carries loss.
 
     A row covers `turns_per_part` turn numbers, so an ordinary pair is one row with `part` 0. A longer one continues
-    in parts 1, 2 and so on, whose prompts and completions join up in that order; no task ever holds it whole.
+    in parts 1, 2 and so on, whose prompts and completions join up in that order, and which spread over tasks.
 
     Repeated rows count once. Turns with equal numbers are ordered by role and text, and those without a number come
     last, in a part of their own. A null role is "unknown", a null text is empty, and rows without conv_id are left out.

@@ -150,8 +150,8 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
     head = HTTP_HEAD % len(page["payload"])
     if not is_revisit:
         return encode_record(headers, head + page["payload"], level)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"], page["digest"], date)}
-    return encode_record(headers | reference, head, level)
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"], page["digest"], date)}
+    return encode_record(headers | revisit, head, level)
 
 
 def _record_id(page_id: int, digest: str, date: str) -> str:
