@@ -30,4 +30,4 @@ def word_correlations(visits: DataFrame, examples: DataFrame) -> DataFrame:
     )
     spread = F.sqrt(having * (total - having) * positive * (total - positive))
     compared = counted.withColumn("overall", covered.agg(F.struct(*sums)).scalar())
-    return compared.select(*counted.columns, F.try_divide(total * both - having * positive, spread).alias("correlation"))
+    return compared.withColumn("correlation", F.try_divide(total * both - having * positive, spread)).drop("overall")

@@ -57,7 +57,7 @@ def test_a_call_is_described_by_strictly_earlier_contacts(spark, messy_dir, as_i
         past = contacts[(contacts["lead_code"] == row.lead_code) & (contacts["event_time"] < row.start_time)]
         reached = (past.loc[past["channel"] == channel, "reached"] for channel in ("message", "call", "bot"))
         assert [getattr(row, name) for name in COUNTS] == [n for own in reached for n in (len(own), own.sum())]
-        assert row.idle_days == (row.start_time - past["event_time"].max()).days if len(past) else pd.isna(row.idle_days)
+        assert row.idle_days == pytest.approx((row.start_time - past["event_time"].max()).days, nan_ok=True)
         known = found["label"][month < month[row.Index]]
         assert (row.training_rows, pd.isna(row.score)) == (len(known), known.nunique() < 2)
 

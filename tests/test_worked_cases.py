@@ -125,7 +125,8 @@ def test_an_empty_log_shows_in_the_coverage(run):
 def test_a_word_counts_once_for_each_example_of_its_leads(run):
     remarks = [("A", "Paid, PAID ok"), ("A", "paid"), ("B", "ok É"), ("C", None), (None, "lost")]
     visits = [(lead, None, None, None, None, remark) for lead, remark in remarks]
-    examples = [(1, "A", None, 0.9), (2, "A", None, 0.6), (3, "B", None, 0.5), (4, "C", None, None), (5, "D", None, 1.0)]
+    targets = [("A", 0.9), ("A", 0.6), ("B", 0.5), ("C", None), ("D", 1.0)]
+    examples = [(number, lead, None, target) for number, (lead, target) in enumerate(targets)]
     assert sorted(run(plans.remark_keyword_discovery, field_visits=visits, train_examples=examples)) == [
         ("ok", 2, 3, 2, pytest.approx(3**-0.5)),
         ("paid", 1, 2, 2, 1),
