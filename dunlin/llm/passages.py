@@ -19,7 +19,7 @@ from dunlin.llm import passage_pages
 from dunlin.llm.arrays import PIECE_BYTES, even_pieces, text_pieces, text_slices, whole_groups
 from dunlin.llm.compact_windows import CELLS, WINDOWS, PassageSearch, compact_windows, signature_cells
 from dunlin.llm.passage_pages import PAGE_WORDS, SLACK, WORD_HASH
-from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, one_row_per_id, store, wrapped
+from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, one_row_per_id, store, with_key_totals, wrapped
 from dunlin.llm.words import Words
 from dunlin.operators.skew import lookup
 
@@ -41,11 +41,11 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     docs = one_row_per_id(id_and_text(docs))
     with Scratch(docs.sparkSession) as scratch:
-        cells = scratch.store(_cells(docs, search))
-        candidates = scratch.store(_candidates(cells, scratch))
+        with Scratch(docs.sparkSession) as briefly:
+            candidates = scratch.store(_candidates(briefly.store(_cells(docs, search))))
         findings = scratch.store(_verified(candidates, _pages(docs, candidates, search, scratch), search))
         verified = findings.where("source_id is not null").select("doc_id", "start", "end", "source_id")
-        return store(_merged(verified.unionByName(_equal_among(findings.where("digest is not null"), scratch))))
+        return store(_merged(verified.unionByName(_equal_among(findings.where("digest is not null")))))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -63,7 +63,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     text = F.col("row.text").cast("string")
     # Marked like this, the function is not run a second time for a later filter on the text.
     shortened = F.coalesce(without.asNondeterministic()(F.when(F.col("at").isNotNull(), text), "at"), text)
-    return marked.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")
+    # Taking doc_id from the join lets a later join on it reuse the partitioning.
+    row = F.col("row").withField("text", shortened).withField("doc_id", F.col("doc_id"))
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def _cells(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -79,15 +81,11 @@ def _cells(docs: DataFrame, search: PassageSearch) -> DataFrame:
     return collided.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(join_intervals, CELLS)
 
 
-def _candidates(cells: DataFrame, scratch: Scratch) -> DataFrame:
+def _candidates(cells: DataFrame) -> DataFrame:
     """Intervals of passages on one page, each with the page of its source and the `shift` from one to the other."""
-    signatures = cells.groupBy("signature").agg(
-        F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("centre").alias("source_centre"))).alias("earliest"),
-        F.max("doc_id").alias("latest"),
-        F.max("tied").alias("any_tied"),
-    )
-    sources = signatures.where("earliest.source_id < latest").select("signature", "earliest.*", "any_tied")
-    sourced = lookup(cells, "signature", scratch.store(sources), how="inner")
+    earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("centre").alias("source_centre")))
+    totalled = with_key_totals(cells, "signature", earliest=earliest, latest=F.max("doc_id"), any_tied=F.max("tied"))
+    sourced = totalled.select("*", "earliest.*").where("source_id < latest")
     # Tied centres can misalign equal passages. The earliest cell then stays in too, to be matched by its digests.
     paired = sourced.where("any_tied or doc_id != source_id or centre != source_centre")
     return paired.groupBy(
@@ -128,15 +126,12 @@ def _verified(candidates: DataFrame, pages: DataFrame, search: PassageSearch) ->
     return by_page.join(pages, ["doc_id", "page"]).mapInArrow(verify, passage_pages.FINDINGS)
 
 
-def _equal_among(unequal: DataFrame, scratch: Scratch) -> DataFrame:
-    """Those of the given single passages that an earlier document has as well."""
-    holders = unequal.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"),
-        ((F.min("doc_id") < F.max("doc_id")) & (F.min("first_word") == F.max("first_word"))).alias("repeated"),
-    )
-    earliest = scratch.store(holders.where("repeated").drop("repeated"))
-    matched = lookup(unequal.select("doc_id", "start", "end", "digest"), "digest", earliest, how="inner")
-    return matched.where("doc_id != source_id").drop("digest")
+def _equal_among(unequal: DataFrame) -> DataFrame:
+    """Those of the given single passages that an earlier document has as well. The first word guards the digest."""
+    words = {"lowest_word": F.min("first_word"), "highest_word": F.max("first_word")}
+    matched = with_key_totals(unequal.drop("source_id"), "digest", source_id=F.min("doc_id"), **words)
+    repeats = matched.where("doc_id != source_id and lowest_word = highest_word")
+    return repeats.select("doc_id", "start", "end", "source_id")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlin.operators.skew import lookup
+from dunlin.operators.frames import named
+from dunlin.operators.skew import lookup, route_by_weight
 from dunlin.sources.storage import shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.dunlin.llm.broadcastRows"
@@ -71,6 +72,18 @@ def join_stored(rows: DataFrame, key: str, narrow: DataFrame, how: str = "inner"
     return rows.join(F.broadcast(narrow), key, how) if _is_few(narrow) else lookup(rows, key, narrow, how=how)
 
 
+def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over the stored rows that share a key, in one shuffle. Rows of heavy keys stay where they are."""
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
+
+    def heavy(part: DataFrame) -> DataFrame:
+        return part.join(F.broadcast(part.groupBy(key).agg(*named(totals))), key)
+
+    return route_by_weight(rows, key, ordinary, heavy)
+
+
 def _is_few(narrow: DataFrame, rows: int | None = None) -> bool:
     limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return (narrow.count() if rows is None else rows) <= limit
