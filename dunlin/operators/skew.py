@@ -23,28 +23,33 @@ HEAVY_KEYS_PER_PARTITION = 4
 BROADCAST_BYTES = 8 << 20
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list:
+def heavy_keys(rows: DataFrame, key: str, count: int | None = None) -> list:
     """The keys with more rows than one task should get, null included, estimated from a thin sample.
 
     At most four are named for each shuffle partition, the heaviest first. That bounds the list, and any key
-    beyond it holds under a quarter of an average partition, which the ordinary route handles well.
+    beyond it holds under a quarter of an average partition, which the ordinary route handles well. Given the
+    `count` of rows, every key above that quarter is heavy, however small the partitions are.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    most_keys = HEAVY_KEYS_PER_PARTITION * shuffle_partitions(spark)
+    if count is not None:
+        threshold = min(threshold, max(count // most_keys, SIGHTINGS))
     sightings = min(SIGHTINGS, threshold)
     seen = rows.select(key).sample(sightings / threshold, seed=0).groupBy(key).count()
     heaviest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count"), key)
-    return [row[key] for row in heaviest.take(HEAVY_KEYS_PER_PARTITION * shuffle_partitions(spark))]
+    return [row[key] for row in heaviest.take(most_keys)]
 
 
 def route_by_weight(
-    rows: DataFrame, key: str, ordinary: Route, heavy: Route, weigh: DataFrame | None = None
+    rows: DataFrame, key: str, ordinary: Route, heavy: Route, weigh: DataFrame | None = None, count: int | None = None
 ) -> DataFrame:
     """Send the rows of heavy keys through `heavy` and all others through `ordinary`, and unite the results.
 
     Where `rows` are costly to compute, `weigh` can name the frame they derive from to look for heavy keys in.
+    `count` is passed on to `heavy_keys`.
     """
-    keys = heavy_keys(rows if weigh is None else weigh, key)
+    keys = heavy_keys(rows if weigh is None else weigh, key, count)
     if not keys:
         return ordinary(rows)
     is_heavy = _is_among(F.col(key), keys)
