@@ -2,10 +2,10 @@
 
 1. Documents with equal sets collapse to one representative.
 2. Representatives that agree on a whole band share a bucket. In ordinary buckets the signatures are screened, and
-   the survivors connect into *neighbourhoods*. Overfull buckets that overlap connect into *crowds*.
+   the survivors connect into *neighbourhoods*. Overfull buckets and neighbourhoods connect into *crowds*.
 3. Only members of such groups have their full sets made. A group is verified in one block if it fits. A larger one is
-   dealt into blocks twice over, which connects a mass of near copies at linear cost.
-4. What the blocks of a dealt group can have missed is then settled exactly: members that share too few shingles with
+   dealt into small hands twice over, which connects a mass of near copies at linear cost.
+4. What the hands of a dealt group can have missed is then settled exactly: members that share too few shingles with
    other classes are ruled out by counting, and only the others are compared with the whole group, tile by tile.
 
 No step lists the pairs of a group or drops a candidate, and no task holds more than a block.
@@ -25,7 +25,10 @@ from dunlin.operators.frames import union_all
 
 BLOCK_MEMBERS = 1024
 BUCKETS_PER_BLOCK = 4
+
+# A group that needs several blocks is dealt this many times, into so many hands for each block.
 DEALS = 2
+HANDS_PER_BLOCK = 12
 
 # A document with more shingles than this takes up several places in a block.
 SHINGLES_PER_PLACE = 1024
@@ -81,18 +84,26 @@ class Linker:
         overfull = F.col("members") * BUCKETS_PER_BLOCK > self.block_members
         signed = originals.select("doc_id", "signature").join(broadcast_if_few(members.where(~overfull)), "doc_id")
         survivors = link_blocks(signed.select(*_strangers(F.col("bucket")), "signature"), self.screen)
-        grouped = union_all(
-            connected_components(links, scratch).select("doc_id", F.xxhash64("component_id", F.lit(kind)).alias("group"))
-            for kind, links in enumerate([survivors, members.where(overfull)])
-        )
-        sized = scratch.store(originals.select("doc_id", "n_shingles").join(broadcast_if_few(grouped), "doc_id"))
-        blocks = scratch.store(sized.groupBy("group").agg(self._blocks_for(F.lit(True)).alias("blocks")))
-        return scratch.store(join_stored(sized, "group", blocks))
+
+        def grouped(links: DataFrame, kind: str) -> DataFrame:
+            parts = broadcast_if_few(connected_components(links, scratch))
+            sized = originals.select("doc_id", "n_shingles").join(parts, "doc_id")
+            blocks = scratch.store(sized.groupBy("component_id").agg(self._blocks_for(F.lit(True)).alias("blocks")))
+            group = F.xxhash64("component_id", F.lit(kind))
+            return scratch.store(join_stored(sized, "component_id", blocks).withColumn("group", group))
+
+        neighbourhoods = grouped(survivors, "neighbourhood")
+        too_large = neighbourhoods.where("blocks > 1").select("doc_id", "component_id")
+        crowding = members.where(overfull).select("doc_id", "other").union(too_large)
+        if not crowding.count():
+            return neighbourhoods.drop("component_id")
+        return neighbourhoods.where("blocks = 1").unionByName(grouped(crowding, "crowd")).drop("component_id")
 
     def _links_in_blocks(self, groups: DataFrame, sets: DataFrame) -> DataFrame:
         deal = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(DEALS))))
         dealt = sets.join(broadcast_if_few(groups), "doc_id").withColumn("deal", deal)
-        block = F.xxhash64("group", "deal", F.pmod(F.xxhash64("doc_id", "deal"), "blocks"))
+        hands = F.when(F.col("blocks") > 1, F.col("blocks") * HANDS_PER_BLOCK).otherwise(1)
+        block = F.xxhash64("group", "deal", F.pmod(F.xxhash64("doc_id", "deal"), hands))
         return link_blocks(dealt.select(*_strangers(block), "signature", "shingles"), self.screen, self.threshold)
 
     def _links_across_blocks(self, dealt: DataFrame, sets: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
