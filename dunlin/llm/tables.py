@@ -81,7 +81,7 @@ def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     def heavy(part: DataFrame) -> DataFrame:
         return part.join(F.broadcast(part.groupBy(key).agg(*named(totals))), key)
 
-    return route_by_weight(rows, key, ordinary, heavy)
+    return route_by_weight(rows, key, ordinary, heavy, count=rows.count())
 
 
 def _is_few(narrow: DataFrame, rows: int | None = None) -> bool:
