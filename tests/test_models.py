@@ -15,6 +15,7 @@ from dunlin.errors import InputError
 from dunlin.features.space import FeatureSpace
 from dunlin.models import evaluation, search, validation
 from dunlin.models.boosting import BoostedTrees, arrange_for_training
+from dunlin.models.calibration import calibrate, fit_calibration
 from dunlin.models.explanations import explain_scores
 from dunlin.models.importance import fold_importances
 from dunlin.models.scorer import Scorer
@@ -245,7 +246,8 @@ def test_gains_equal_sorting_the_whole_list(spark, scored, either_scale, size):
     assert_same_rows(evaluation.score_gains(spark.createDataFrame(scored[:size])), expected.reset_index())
 
 
-def test_calibration_equals_pooling_adjacent_violators(spark, scored):
+@pytest.mark.parametrize("block_steps", [16, 100_000])
+def test_calibration_equals_pooling_adjacent_violators(spark, scored, block_steps):
     pools = []
     for score, labels in scored.groupby("score")["label"]:
         pools.append(([score], labels.sum(), len(labels)))
@@ -254,5 +256,15 @@ def test_calibration_equals_pooling_adjacent_violators(spark, scored):
     expected = {score: positives / size for scores, positives, size in pools for score in scores}
 
     spread = spark.createDataFrame(scored).repartition(6)
-    found = to_pandas(evaluation.calibrate(spread, evaluation.fit_calibration(spread)))
+    found = to_pandas(calibrate(spread, fit_calibration(spread, block_steps)))
     assert list(found["calibrated"]) == pytest.approx(list(found["score"].map(expected)))
+
+
+def test_a_calibration_with_more_steps_than_a_block_holds(spark, as_if_large):
+    # Of five examples at each score, so many succeed. The only violation lies on the edge between two blocks.
+    successes = {0.1: 0, 0.2: 1, 0.3: 2, 0.4: 4, 0.5: 3, 0.6: 4, 0.7: 5}
+    rows = [(score, int(place < count)) for score, count in successes.items() for place in range(5)]
+    calibration = fit_calibration(spark.createDataFrame(rows, "score double, label int"), block_steps=4)
+    assert dict(calibration.collect()) == {0.1: 0, 0.2: 0.2, 0.3: 0.4, 0.4: 0.7, 0.5: 0.7, 0.6: 0.8, 0.7: 1}
+    unseen = spark.createDataFrame(enumerate([0.0, 0.2, 0.25, 0.45, 0.9]), "id long, score double")
+    assert [row.calibrated for row in calibrate(unseen, calibration).orderBy("id").collect()] == [0, 0.2, 0.2, 0.7, 1]
