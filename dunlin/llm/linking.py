@@ -4,9 +4,10 @@
 2. Representatives that agree on a whole band share a bucket. In ordinary buckets the signatures are screened, and
    the survivors connect into *neighbourhoods*. Overfull buckets and neighbourhoods connect into *crowds*.
 3. Only members of such groups have their full sets made. A group is verified in one block if it fits. A larger one is
-   dealt into small hands twice over, which connects a mass of near copies at linear cost.
-4. What the hands of a dealt group can have missed is then settled exactly: members that share too few shingles with
-   other classes are ruled out by counting, and only the others are compared with the whole group, tile by tile.
+   dealt into small hands twice over, and its most typical member, the *centre*, joins every hand. That connects a mass
+   of near copies at linear cost, even if each resembles only their common original.
+4. What the hands of a dealt group can have missed is then settled exactly. Counting the shingles that each member
+   shares with other classes bounds the similarity of every pair, and only pairs that the bound allows meet in tiles.
 
 No step lists the pairs of a group or drops a candidate, and no task holds more than a block.
 """
@@ -21,7 +22,8 @@ from dunlin.llm.blocks import Screen, link_blocks
 from dunlin.llm.components import connected_components
 from dunlin.llm.minhash import SIGNATURE_VALUE, MinHasher
 from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, join_stored, one_row_per_id, store
-from dunlin.operators.frames import union_all
+from dunlin.operators.running import accumulate, group_sum, running_sum, sum_before
+from dunlin.operators.skew import lookup
 
 BLOCK_MEMBERS = 1024
 BUCKETS_PER_BLOCK = 4
@@ -58,9 +60,12 @@ class Linker:
             groups = self._groups(originals, scratch)
             involved = broadcast_if_few(groups.select("doc_id"))
             sets = scratch.store(self.hasher.full_sets(docs.join(involved, "doc_id", "left_semi")))
-            linked = connected_components(self._links_in_blocks(groups, sets), scratch)
-            dealt = groups.where("blocks > 1")
-            if dealt.count():
+            dealt, hands = groups.where("blocks > 1"), _in_hands(sets.join(broadcast_if_few(groups), "doc_id"))
+            if any_dealt := dealt.count() > 0:
+                hands = hands.unionByName(_centres_in_hands(dealt, sets, scratch), allowMissingColumns=True)
+            blocks = hands.select(*_strangers(F.col("block")), "signature", "shingles")
+            linked = connected_components(link_blocks(blocks, self.screen, self.threshold), scratch)
+            if any_dealt:
                 found = self._links_across_blocks(dealt, sets, linked, scratch)
                 linked = connected_components(found.union(linked), scratch)
 
@@ -70,7 +75,7 @@ class Linker:
             return store(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
     def _groups(self, originals: DataFrame, scratch: Scratch) -> DataFrame:
-        """The members of neighbourhoods and crowds: doc_id, n_shingles, `group` and the group's number of `blocks`."""
+        """The members of neighbourhoods and crowds: doc_id, n_shingles, `group`, and its `blocks` and `centre`."""
         width = self.band_rows * SIGNATURE_VALUE.itemsize
         keys = [
             F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -85,10 +90,17 @@ class Linker:
         signed = originals.select("doc_id", "signature").join(broadcast_if_few(members.where(~overfull)), "doc_id")
         survivors = link_blocks(signed.select(*_strangers(F.col("bucket")), "signature"), self.screen)
 
+        # The more of its bands a document shares with many others, the more typical it is of them.
+        company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
+        centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
+        needed = F.ceil(F.sum(_places()) / (SHINGLES_PER_PLACE * self.block_members)).alias("blocks")
+
         def grouped(links: DataFrame, kind: str) -> DataFrame:
             parts = broadcast_if_few(connected_components(links, scratch))
             sized = originals.select("doc_id", "n_shingles").join(parts, "doc_id")
-            blocks = scratch.store(sized.groupBy("component_id").agg(self._blocks_for(F.lit(True)).alias("blocks")))
+            # A neighbourhood is never dealt, so any of its members will do as the centre.
+            weighed = sized.join(company, "doc_id") if kind == "crowd" else sized.withColumn("company", F.lit(0))
+            blocks = scratch.store(weighed.groupBy("component_id").agg(needed, centre))
             group = F.xxhash64("component_id", F.lit(kind))
             return scratch.store(join_stored(sized, "component_id", blocks).withColumn("group", group))
 
@@ -99,15 +111,11 @@ class Linker:
             return neighbourhoods.drop("component_id")
         return neighbourhoods.where("blocks = 1").unionByName(grouped(crowding, "crowd")).drop("component_id")
 
-    def _links_in_blocks(self, groups: DataFrame, sets: DataFrame) -> DataFrame:
-        deal = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(DEALS))))
-        dealt = sets.join(broadcast_if_few(groups), "doc_id").withColumn("deal", deal)
-        hands = F.when(F.col("blocks") > 1, F.col("blocks") * HANDS_PER_BLOCK).otherwise(1)
-        block = F.xxhash64("group", "deal", F.pmod(F.xxhash64("doc_id", "deal"), hands))
-        return link_blocks(dealt.select(*_strangers(block), "signature", "shingles"), self.screen, self.threshold)
-
     def _links_across_blocks(self, dealt: DataFrame, sets: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
-        """Every missing link has an end outside its group's largest class. Such members lead, if they can link."""
+        """Every missing link has an end outside its group's largest class. Such members lead, if they can link.
+
+        Only crowds are dealt, and they do not overlap, so a document is a member of one group here.
+        """
         classed = dealt.join(broadcast_if_few(linked), "doc_id", "left").select(
             "doc_id", "n_shingles", "group", F.coalesce("component_id", "doc_id").alias("known")
         )
@@ -117,26 +125,48 @@ class Linker:
         members = scratch.store(join_stored(classed, "group", outline).withColumn("leads", F.expr("known != largest")))
 
         # A member meets another class in at most `shared` shingles, and its partner has at least `least` in all.
+        part, whole = self.threshold.as_integer_ratio()
         shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
         least_union = F.col("n_shingles") + F.greatest(F.col("least") - shared, F.lit(0))
-        can_link = shared * self.threshold.denominator >= least_union * self.threshold.numerator
-        counted = members.join(_private_shingles(members, sets, scratch), ["group", "doc_id"], "left")
-        remaining = scratch.store(counted.where(~F.col("leads") | can_link))
-
-        shape = self._blocks_for(F.col("leads")).alias("rows"), self._blocks_for(F.lit(True)).alias("columns")
-        grid = join_stored(remaining, "group", scratch.store(remaining.groupBy("group").agg(*shape).where("rows > 0")))
-        loaded = sets.join(broadcast_if_few(grid), "doc_id")
-        tiles = union_all(
-            [
-                _across(loaded.where("leads"), own="rows", every="columns"),
-                _across(loaded.withColumn("leads", F.lit(False)), own="columns", every="rows"),
-            ]
+        can_link = shared * whole >= least_union * part
+        # A link needs common * (part + whole) >= part * both sizes, and common is at most the mean of both `shared`.
+        surplus = shared * (part + whole) - 2 * part * F.col("n_shingles")
+        counted = members.join(_private_shingles(members, sets, scratch), "doc_id", "left")
+        remaining = scratch.store(counted.where(~F.col("leads") | can_link).withColumn("surplus", surplus))
+
+        loaded = sets.join(broadcast_if_few(scratch.store(self.staircase(remaining))), "doc_id")
+        return link_blocks(in_tiles(loaded), self.screen, self.threshold)
+
+    def staircase(self, members: DataFrame) -> DataFrame:
+        """Lay out `members` (group, doc_id, n_shingles, known, leads, surplus) so that those who can link share a tile.
+
+        Two can link if one leads and their surpluses add up to 0 or more. Leading members fill the rows of a grid and
+        all members its columns, both from the highest surplus down, so that these pairs form a staircase in one corner.
+        Each gets its `line`, a row if it `leads` and else a column, and the number of `tiles` that it needs along it.
+        """
+        leads, size = F.col("leads"), SHINGLES_PER_PLACE * self.block_members
+        roles = members.where(leads).unionByName(members.withColumn("leads", F.lit(False)))
+        in_rows, in_columns = (F.when(role, _places()).otherwise(0) for role in (leads, ~leads))
+        # In this order, the possible partners of a leading member are exactly the others that come after it.
+        swept = accumulate(
+            roles.withColumn("position", F.when(leads, -F.col("surplus")).otherwise(F.col("surplus"))),
+            ["group"],
+            ["position", F.desc("leads"), "doc_id"],
+            earlier=sum_before(in_rows),
+            passed=running_sum(in_columns),
+            partners=group_sum(in_columns),
         )
-        return link_blocks(tiles, self.screen, self.threshold)
+        earlier, later = F.col("earlier"), F.col("partners") - F.col("passed")
+        line = F.floor(F.when(leads, earlier).otherwise(later) / size).alias("line")
+        tiles = F.ceil(F.when(leads, later).otherwise(earlier) / size).alias("tiles")
+        return swept.select("group", "doc_id", "known", "leads", line, tiles).where("tiles > 0")
 
-    def _blocks_for(self, counted: Column) -> Column:
-        places = F.greatest(F.col("n_shingles"), F.lit(SHINGLES_PER_PLACE))
-        return F.ceil(F.sum(F.when(counted, places)) / (SHINGLES_PER_PLACE * self.block_members))
+
+def in_tiles(placed: DataFrame) -> DataFrame:
+    """Copy each member of a staircase to its tiles, which `block` names."""
+    copied = placed.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tile = F.when(F.col("leads"), F.xxhash64("group", "line", "step")).otherwise(F.xxhash64("group", "step", "line"))
+    return copied.withColumn("block", tile).drop("group", "line", "tiles", "step")
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -151,19 +181,36 @@ def _strangers(block: Column) -> list[Column]:
     return [block.alias("block"), F.col("doc_id"), F.col("doc_id").alias("known"), F.lit(True).alias("leads")]
 
 
-def _across(members: DataFrame, own: str, every: str) -> DataFrame:
-    """Put each member on one line of its group's grid, and copy it to every tile of that line."""
-    placed = members.withColumn(own, F.pmod(F.xxhash64("doc_id"), own))
-    copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-    tile = F.xxhash64("group", "rows", "columns").alias("block")
-    return copied.select(tile, "doc_id", "known", "leads", "signature", "shingles")
+def _in_hands(members: DataFrame) -> DataFrame:
+    """A row for each `block` that a member is dealt to. A group that fits one block stays together."""
+    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(DEALS)))))
+    hands = F.when(F.col("blocks") > 1, F.col("blocks") * HANDS_PER_BLOCK).otherwise(1)
+    return dealt.withColumn("block", F.xxhash64("group", "deal", F.pmod(F.xxhash64("doc_id", "deal"), hands)))
+
+
+def _centres_in_hands(dealt: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The set of a group's centre for each `block` of that group. A join makes the copies, so no one task does."""
+    seats = scratch.store(_in_hands(dealt).select(F.col("centre").alias("doc_id"), "block").distinct())
+    centres = sets.join(broadcast_if_few(dealt.where("doc_id = centre")), "doc_id", "left_semi")
+    return lookup(seats, "doc_id", centres, how="inner")
+
+
+def _places() -> Column:
+    """The room that a member takes up in a block, in shingles."""
+    return F.greatest(F.col("n_shingles"), F.lit(SHINGLES_PER_PLACE))
 
 
 def _private_shingles(members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """How many of each leading member's shingles no other class of its group has."""
+    """A lower bound on how many of each member's shingles no other class of its group has.
+
+    It is exact for leading members. In the largest class, only shingles with a single holder count, so that the mass
+    of a group need not be joined to its shingles again.
+    """
     held = sets.join(broadcast_if_few(members), "doc_id").withColumn("shingle", F.explode("shingles"))
-    held = held.select("group", "doc_id", "known", "leads", F.xxhash64("group", "shingle").alias("shingle"))
-    in_one_class = (F.min("known") == F.max("known")) & F.max("leads")
-    private = scratch.store(held.groupBy("shingle").agg(in_one_class.alias("own")).where("own").select("shingle"))
-    found = join_stored(held.where("leads"), "shingle", private)
-    return found.groupBy("group", "doc_id").agg(F.count("*").alias("private"))
+    held = held.select("doc_id", "known", "leads", F.xxhash64("group", "shingle").alias("shingle"))
+    sole_holder = F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")
+    in_one_class = ((F.min("known") == F.max("known")) & F.max("leads")).alias("own")
+    private = scratch.store(held.groupBy("shingle").agg(sole_holder, in_one_class).where("own or doc_id is not null"))
+    of_several = join_stored(held.where("leads"), "shingle", private.where("doc_id is null").select("shingle"))
+    found = private.where("doc_id is not null").select("doc_id").union(of_several.select("doc_id"))
+    return found.groupBy("doc_id").agg(F.count("*").alias("private"))

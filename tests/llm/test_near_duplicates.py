@@ -1,10 +1,15 @@
 import random
+from collections import defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
 
+from dunlin.llm import linking
 from dunlin.llm.components import connected_components
+from dunlin.llm.linking import Linker, in_tiles
+from dunlin.llm.minhash import MinHasher
 from dunlin.llm.near_duplicates import bayesian_screen, near_duplicate_classes
 from dunlin.llm.queries import corpus_table, duplicate_classes
 from dunlin.llm.tables import Scratch
@@ -43,6 +48,51 @@ def test_classes_stay_exact_when_groups_outgrow_their_blocks(spark, without_broa
     assert by_id(classes, "component_id") == expected
 
 
+def tile_sides(tiles):
+    """For each tile, the ids that lead in it and those that do not."""
+    sides = defaultdict(lambda: ([], []))
+    for row in rows_of(tiles.select("block", "doc_id", "leads")):
+        sides[row["block"]][not row["leads"]].append(row["doc_id"])
+    return list(sides.values())
+
+
+def test_edits_of_one_original_are_not_all_compared_with_each_other(spark, monkeypatch):
+    chance, original, met = random.Random(3), word_list("original", 200), []
+
+    def edit(number, changes):
+        return replaced(original, *chance.sample(range(5, 195, 5), changes), mark=f"edit{number}x")
+
+    # Four changes link an edit to the original alone, and five to nothing. The shortened copy defeats a bound by size.
+    lists = [*(edit(n, 4 if n < 150 else 5) for n in range(250)), original[:165], original]
+    chance.shuffle(lists)
+    texts = {doc_id: " ".join(words) for doc_id, words in enumerate(lists)}
+    expected = brute_force_classes(texts)
+    assert len(set(expected.values())) == 101
+
+    def watched(placed):
+        met.extend(pair for sides in tile_sides(in_tiles(placed)) for pair in product(*sides))
+        return in_tiles(placed)
+
+    monkeypatch.setattr(linking, "in_tiles", watched)
+    classes = near_duplicate_classes(documents(spark, texts.items()), block_members=16)
+    assert by_id(classes, "component_id") == expected
+    # Only the 100 unlinked edits are left, and they meet just the one column that holds the original.
+    assert 0 < len(met) <= 100 * 16
+
+
+def test_the_staircase_holds_every_possible_pair_once_in_bounded_tiles(spark, as_if_large):
+    chance = random.Random(4)
+    members = [(n % 3, n, 100, n, n % 3 < 2 and chance.random() < 0.6, chance.randint(-20, 8)) for n in range(300)]
+    columns = "group long, doc_id long, n_shingles long, known long, leads boolean, surplus long"
+    table = small_table(spark, members, columns)
+    linker = Linker(MinHasher(), Fraction(4, 5), 5, bayesian_screen(0.8, 0.01, looks=4), block_members=7)
+    tiles = tile_sides(in_tiles(linker.staircase(table)))
+    met = [pair for sides in tiles for pair in product(*sides)]
+    possible = {(a[1], b[1]) for a, b in product(members, members) if a[0] == b[0] and a[4] and a[5] + b[5] >= 0}
+    assert possible <= set(met) and len(set(met)) == len(met) < 2 * len(possible)
+    assert max(len(side) for sides in tiles for side in sides) == 7
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     first, second = word_list(1, 104), word_list(2, 104)
     lists = [first, first[:84], second, second[:83], ["A", "b"], ["a", "B"], ["É"], ["é"], ["b", "a"]]
