@@ -1,8 +1,9 @@
 """Finding licence statements by sentences and rules, in Spark's built-in functions and without a shuffle.
 
-A text is cut into sentences. Those with a legal keyword are normalised and each is replaced by the identifier of the
-known sentence that it matches. Rules then look for sequences of identifiers, in order of priority, and use up what
-they match: the three-clause BSD text is thus never reported as the two-clause one as well.
+A text is cut into sentences. Those with a legal keyword are normalised, one that grants a list of licences is restated
+as a sentence for each, and every sentence is replaced by the identifier of the known one that it matches. Rules then
+look for sequences of identifiers, in order of priority, and use up what they match: the three-clause BSD text is thus
+never reported as the two-clause one as well.
 """
 
 from collections.abc import Mapping, Sequence
@@ -47,7 +48,7 @@ class Rule:
 GRANT = (
     r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it|this file to you) "
     r"(?:\w+ ){0,3}?under|(?:governed|covered) by|subject to|spdx license identifier) "
-    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    r"(?:the terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an? )?"
 )
 VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"
 GPL = r"(?:gnu )?(?:general public license(?: gpl)?|gpl)"
@@ -90,6 +91,11 @@ NAMED = {
     for suffix, version in (("-4.0", f"{VERSION}4"), ("-3.0", f"{VERSION}3"), ("", ""))
 }
 
+# A name that follows a grant, or follows the name before it with nothing but the words of a list between them.
+LIST_WORDS = r"(?:\d|only|later|licenses?|international|or|and|the|an?|under|terms of|at your option)"
+ANY_NAME = "|".join(spelling for spelling, _ in NAMED.values())
+LISTED_NAME = rf"(?:\b{GRANT}|\G(?!^)(?: {LIST_WORDS}){{0,8}} )({ANY_NAME})\b"
+
 # Known sentences by identifier; the first that matches names a sentence. Most are the licences' own standard wording.
 SENTENCES = {
     DENIAL: rf"\b(?:not|never|no longer|cannot|\w+n t) (?:be |been )?{GRANT}",
@@ -135,8 +141,8 @@ def scan_licenses(
 
     Returns doc_id, the `sentence_ids` in the order of the text, the sorted `licenses` (SPDX names where a version is
     stated), and `category`: the most restrictive of `CATEGORIES` among them, "unknown" if the text speaks of a licence
-    that no rule matches, and "none" otherwise. A sentence that denies a licence grants nothing, and one that names
-    several counts for the first only.
+    that no rule matches, and "none" otherwise. A sentence that denies a licence grants nothing. One that lists several,
+    such as "MIT OR GPL-3.0", counts for each, so its category errs on the strict side where the list is a choice.
 
     Every row gets a result, repeated rows and null ids included; a null or empty text has no licence. Other columns
     are ignored, and an empty table gives no rows.
@@ -144,7 +150,8 @@ def scan_licenses(
     texts = id_and_text(docs).withColumn("lowered", F.lower("text"))
     cut = F.when(_is_legal(F.col("lowered")), F.split("text", SENTENCE_END)).otherwise(F.array().cast("array<string>"))
     normalised = F.transform(F.filter(F.transform(cut, lambda sentence: F.lower(sentence)), _is_legal), _normalised)
-    identified = F.array_compact(F.transform(normalised, lambda sentence: _identifier(sentence, sentences)))
+    statements = F.flatten(F.transform(normalised, _single_grants))
+    identified = F.array_compact(F.transform(statements, lambda sentence: _identifier(sentence, sentences)))
     scanned = texts.select("doc_id", identified.alias("sentence_ids"))
 
     matched = scanned.withColumn("matched", _matching_rules(F.col("sentence_ids"), rules))
@@ -166,6 +173,13 @@ def _normalised(lowered: Column) -> Column:
     return F.replace(F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " ")), F.lit("licenc"), F.lit("licens"))
 
 
+def _single_grants(sentence: Column) -> Column:
+    """A sentence for each licence of a list that is granted at once. Any other sentence stays as it is."""
+    names = F.regexp_extract_all(sentence, F.lit(LISTED_NAME), 1)
+    restated = F.transform(names, lambda name: F.concat(F.lit("licensed under "), name))
+    return F.when((F.size(names) > 1) & ~sentence.rlike(SENTENCES[DENIAL]), restated).otherwise(F.array(sentence))
+
+
 def _identifier(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The first known sentence that matches, else `UNKNOWN` if the sentence speaks of licensing, else null."""
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items())

@@ -41,6 +41,12 @@ CASES = [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under a Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
     ("Released under the MIT License. Released under the MIT License.", ["MIT"], "permissive"),
+    ("// SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"], "permissive"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later AND BSD-3-Clause", ["BSD-3-Clause", "GPL-2.0"], "copyleft"),
+    ("Dual-licensed under either the MIT License or, at your option, the GPL v3.", ["GPL-3.0", "MIT"], "copyleft"),
+    ("Released under ISC, Apache 2.0 and CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0", "ISC"], "restricted"),
+    ("Licensed under the ISC License by people who studied at MIT.", ["ISC"], "permissive"),
+    ("This file is not licensed under the MIT License or the GPL.", [], "none"),
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("Licensed under the Example Community Terms.", [], "unknown"),
