@@ -3,6 +3,8 @@
 Rows of different lengths are held as one flat array and its `offsets`: row `i` is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -102,12 +104,12 @@ def text_slices(texts: pa.Array) -> list[slice]:
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches cut by `text_slices`."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in _then_released(batches) for part in text_slices(batch["text"]))
 
 
 def even_pieces(batches: Iterable[pa.RecordBatch], size: int = 8 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes."""
-    for batch in batches:
+    for batch in _then_released(batches):
         step = max(len(batch) * size // max(batch.nbytes, 1), 1)
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
@@ -124,3 +126,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(piece[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def _then_released(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """After a task's last batch, hand freed memory back. Spark reuses workers, and each would keep its own peak."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -14,7 +14,13 @@ from dunlin.sources.storage import shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.dunlin.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+STORE_SETTINGS = {
+    # Nothing reads a write's shuffle files once the table exists.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, all of it outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 class Scratch:
@@ -29,7 +35,7 @@ class Scratch:
     def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute a frame once and return it as stored."""
         spark, path = frame.sparkSession, (self._folder / uuid.uuid4().hex).path
-        with _shuffles_released(spark):
+        with _store_settings(spark):
             frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
@@ -48,15 +54,16 @@ def store(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends. Nothing reads them once the table exists."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def _store_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STORE_SETTINGS` for the length of one write."""
+    before = {key: held for key, value in STORE_SETTINGS.items() if (held := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, STORE_SETTINGS[key])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def broadcast_if_few(narrow: DataFrame, rows: int | None = None) -> DataFrame:
