@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dunlin.llm.blocks import Screen, link_blocks
 from dunlin.llm.components import connected_components
 from dunlin.llm.minhash import SIGNATURE_VALUE, MinHasher
-from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, join_stored, one_row_per_id, store
+from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, join_stored, one_row_per_id, store_narrow
 from dunlin.operators.running import accumulate, group_sum, running_sum, sum_before
 from dunlin.operators.skew import lookup
 
@@ -51,30 +51,32 @@ class Linker:
         docs = one_row_per_id(id_and_text(docs))
         with Scratch(docs.sparkSession) as scratch:
             sketches = scratch.store(self.hasher.sketches(docs))
+            documents = sketches.count()
+            narrow = scratch.sized_for(documents)
             worded = sketches.where("n_shingles > 0")
             equal = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("times"))
-            repeats = join_stored(worded.select("doc_id", "digest"), "digest", scratch.store(equal.where("times > 1")))
-            copies = scratch.store(repeats.where("doc_id != original").select("doc_id", "original"))
+            repeats = join_stored(worded.select("doc_id", "digest"), "digest", narrow.store(equal.where("times > 1")))
+            copies = narrow.store(repeats.where("doc_id != original").select("doc_id", "original"))
             originals = worded.join(broadcast_if_few(copies), "doc_id", "left_anti")
 
-            groups = self._groups(originals, scratch)
+            groups = self._groups(originals, documents, scratch)
             involved = broadcast_if_few(groups.select("doc_id"))
             sets = scratch.store(self.hasher.full_sets(docs.join(involved, "doc_id", "left_semi")))
             dealt, hands = groups.where("blocks > 1"), _in_hands(sets.join(broadcast_if_few(groups), "doc_id"))
             if any_dealt := dealt.count() > 0:
-                hands = hands.unionByName(_centres_in_hands(dealt, sets, scratch), allowMissingColumns=True)
+                hands = hands.unionByName(_centres_in_hands(dealt, sets, narrow), allowMissingColumns=True)
             blocks = hands.select(*_strangers(F.col("block")), "signature", "shingles")
-            linked = connected_components(link_blocks(blocks, self.screen, self.threshold), scratch)
+            linked = connected_components(link_blocks(blocks, self.screen, self.threshold), narrow)
             if any_dealt:
                 found = self._links_across_blocks(dealt, sets, linked, scratch)
-                linked = connected_components(found.union(linked), scratch)
+                linked = connected_components(found.union(linked), narrow)
 
             of_copies = join_stored(copies, "original", linked.toDF("original", "component_id"), "left")
             labels = linked.union(of_copies.select("doc_id", F.coalesce("component_id", "original")))
             labelled = sketches.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
-            return store(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+            return store_narrow(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), documents)
 
-    def _groups(self, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    def _groups(self, originals: DataFrame, documents: int, scratch: Scratch) -> DataFrame:
         """The members of neighbourhoods and crowds: doc_id, n_shingles, `group`, and its `blocks` and `centre`."""
         width = self.band_rows * SIGNATURE_VALUE.itemsize
         keys = [
@@ -83,8 +85,9 @@ class Linker:
         ]
         bands = originals.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
         sizes = bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("other"))
-        shared = scratch.store(sizes.where("members > 1"))
-        members = scratch.store(join_stored(bands, "bucket", shared))
+        per_document, per_band = scratch.sized_for(documents), scratch.sized_for(documents * len(keys))
+        shared = per_band.store(sizes.where("members > 1"))
+        members = per_band.store(join_stored(bands, "bucket", shared))
 
         overfull = F.col("members") * BUCKETS_PER_BLOCK > self.block_members
         signed = originals.select("doc_id", "signature").join(broadcast_if_few(members.where(~overfull)), "doc_id")
@@ -96,13 +99,13 @@ class Linker:
         needed = F.ceil(F.sum(_places()) / (SHINGLES_PER_PLACE * self.block_members)).alias("blocks")
 
         def grouped(links: DataFrame, kind: str) -> DataFrame:
-            parts = broadcast_if_few(connected_components(links, scratch))
+            parts = broadcast_if_few(connected_components(links, per_band))
             sized = originals.select("doc_id", "n_shingles").join(parts, "doc_id")
             # A neighbourhood is never dealt, so any of its members will do as the centre.
             weighed = sized.join(company, "doc_id") if kind == "crowd" else sized.withColumn("company", F.lit(0))
-            blocks = scratch.store(weighed.groupBy("component_id").agg(needed, centre))
+            blocks = per_document.store(weighed.groupBy("component_id").agg(needed, centre))
             group = F.xxhash64("component_id", F.lit(kind))
-            return scratch.store(join_stored(sized, "component_id", blocks).withColumn("group", group))
+            return per_document.store(join_stored(sized, "component_id", blocks).withColumn("group", group))
 
         neighbourhoods = grouped(survivors, "neighbourhood")
         too_large = neighbourhoods.where("blocks > 1").select("doc_id", "component_id")
@@ -116,13 +119,14 @@ class Linker:
 
         Only crowds are dealt, and they do not overlap, so a document is a member of one group here.
         """
+        narrow = scratch.sized_for(dealt.count())
         classed = dealt.join(broadcast_if_few(linked), "doc_id", "left").select(
             "doc_id", "n_shingles", "group", F.coalesce("component_id", "doc_id").alias("known")
         )
         by_class = classed.groupBy("group", "known").agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"))
         largest = F.max_by("known", F.struct("size", "known")).alias("largest")
-        outline = scratch.store(by_class.groupBy("group").agg(largest, F.min("least").alias("least")))
-        members = scratch.store(join_stored(classed, "group", outline).withColumn("leads", F.expr("known != largest")))
+        outline = narrow.store(by_class.groupBy("group").agg(largest, F.min("least").alias("least")))
+        members = narrow.store(join_stored(classed, "group", outline).withColumn("leads", F.expr("known != largest")))
 
         # A member meets another class in at most `shared` shingles, and its partner has at least `least` in all.
         part, whole = self.threshold.as_integer_ratio()
@@ -132,9 +136,9 @@ class Linker:
         # A link needs common * (part + whole) >= part * both sizes, and common is at most the mean of both `shared`.
         surplus = shared * (part + whole) - 2 * part * F.col("n_shingles")
         counted = members.join(_private_shingles(members, sets, scratch), "doc_id", "left")
-        remaining = scratch.store(counted.where(~F.col("leads") | can_link).withColumn("surplus", surplus))
+        remaining = narrow.store(counted.where(~F.col("leads") | can_link).withColumn("surplus", surplus))
 
-        loaded = sets.join(broadcast_if_few(scratch.store(self.staircase(remaining))), "doc_id")
+        loaded = sets.join(broadcast_if_few(narrow.store(self.staircase(remaining))), "doc_id")
         return link_blocks(in_tiles(loaded), self.screen, self.threshold)
 
     def staircase(self, members: DataFrame) -> DataFrame:

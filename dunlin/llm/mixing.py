@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm import cube
-from dunlin.llm.tables import Scratch, broadcast_if_few, group_key, id_and_text, one_row_per_id, store, wrapped
+from dunlin.llm.tables import Scratch, broadcast_if_few, group_key, id_and_text, one_row_per_id, store_narrow, wrapped
 from dunlin.operators.frames import union_all
 from dunlin.operators.running import accumulate, row_number
 from dunlin.operators.skew import lookup
@@ -53,8 +53,10 @@ def mix_sources(
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.store(unique.select("doc_id", "source", group_key("source").alias("key"), size.alias("size")))
+        documents = sized.count()
+        narrow = scratch.sized_for(documents)
         sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-        targets = _targets(scratch.store(_weighted(sources, weights)), budget_share, max_repeats)
+        targets = _targets(narrow.store(_weighted(sources, weights)), budget_share, max_repeats)
         planned = targets.withColumns(
             {
                 "rate": F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)),
@@ -63,10 +65,11 @@ def mix_sources(
         ).drop("weight", "documents")
         units = lookup(sized, "key", planned).withColumn("chance", F.col("rate") - F.floor("rate"))
         most_blocks = planned.agg(F.max("blocks")).first()[0] or 1
-        drawn = _draw(units, most_blocks, block_documents, seed, scratch)
+        drawn = _draw(units, most_blocks, block_documents, seed, narrow)
         copies = F.floor("rate") + F.col("chance").cast("long")
         taken = (copies * F.col("size")).alias("taken")
-        return store(drawn.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken))
+        mix = drawn.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken)
+        return store_narrow(mix, documents)
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -19,7 +19,15 @@ from dunlin.llm import passage_pages
 from dunlin.llm.arrays import PIECE_BYTES, even_pieces, text_pieces, text_slices, whole_groups
 from dunlin.llm.compact_windows import CELLS, WINDOWS, PassageSearch, compact_windows, signature_cells
 from dunlin.llm.passage_pages import PAGE_WORDS, SLACK, WORD_HASH
-from dunlin.llm.tables import Scratch, broadcast_if_few, id_and_text, one_row_per_id, store, with_key_totals, wrapped
+from dunlin.llm.tables import (
+    Scratch,
+    broadcast_if_few,
+    id_and_text,
+    one_row_per_id,
+    store_narrow,
+    with_key_totals,
+    wrapped,
+)
 from dunlin.llm.words import Words
 from dunlin.operators.skew import lookup
 
@@ -45,7 +53,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
             candidates = scratch.store(_candidates(briefly.store(_cells(docs, search))))
         findings = scratch.store(_verified(candidates, _pages(docs, candidates, search, scratch), search))
         verified = findings.where("source_id is not null").select("doc_id", "start", "end", "source_id")
-        return store(_merged(verified.unionByName(_equal_among(findings.where("digest is not null")))))
+        spans = verified.unionByName(_equal_among(findings.where("digest is not null")))
+        return store_narrow(_merged(spans), findings.count())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -104,7 +113,8 @@ def _pages(docs: DataFrame, candidates: DataFrame, search: PassageSearch, scratc
         return (passage_pages.cut_pages(batch, search) for batch in text_pieces(batches))
 
     wanted = candidates.select("doc_id", "page").union(candidates.select("source_id", "source_page"))
-    by_document = scratch.store(wanted.groupBy("doc_id").agg(F.collect_set("page").alias("pages")))
+    narrow = scratch.sized_for(wanted.count())
+    by_document = narrow.store(wanted.groupBy("doc_id").agg(F.collect_set("page").alias("pages")))
     total = by_document.agg(F.sum(F.size("pages"))).first()[0] or 0
     return scratch.store(docs.join(broadcast_if_few(by_document, total), "doc_id").mapInArrow(cut, passage_pages.PAGES))
 

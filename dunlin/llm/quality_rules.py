@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.binomial import lower_tail_cutoff, upper_bound
-from dunlin.llm.tables import group_key, store
+from dunlin.llm.tables import Scratch, group_key, store
 from dunlin.llm.text_statistics import STATISTICS, share, text_statistics
 from dunlin.operators.skew import lookup
 
@@ -100,9 +100,10 @@ def apply_quality_rules(
     counted = store(text_statistics(docs, F.col(stratum).cast("string").alias("stratum")))
     measured = counted.withColumns({"key": group_key("stratum"), "base_failed": base_failed})
     passing = measured.where(~F.col("base_failed"))
-    scales = store(_scales(passing, rules))
+    summaries = Scratch(docs.sparkSession).sized_for(counted.count())
+    scales = summaries.store(_scales(passing, rules))
     holdout = lookup(passing.join(quality_labels(labels), "doc_id"), "key", scales.drop("stratum"))
-    certified = _certified_rungs(holdout, rules, max_false_rejection, error)
+    certified = _certified_rungs(holdout, rules, max_false_rejection, error, summaries)
 
     distance = F.get(F.lit(list(LADDER)), "rung")
     by_rule = F.map_from_arrays(
@@ -110,7 +111,7 @@ def apply_quality_rules(
     )
     evidence = ["pooled", "good_labels", "false_rejections", "risk_bound"]
     chosen = F.when(F.col("rung").isNotNull(), by_rule).alias("cutoffs")
-    cutoffs = store(scales.join(certified, "key", "left").select("key", "stratum", chosen, *evidence))
+    cutoffs = summaries.store(scales.join(certified, "key", "left").select("key", "stratum", chosen, *evidence))
 
     broken = [F.when(rule.measure() > F.col("cutoffs")[rule.name], rule.name) for rule in rules]
     judged = lookup(measured, "key", cutoffs.select("key", "cutoffs")).select(
@@ -155,7 +156,9 @@ def _cutoff(rule: Rule, distance: Column) -> Column:
     return median + distance * F.greatest(upper - lower, F.lit(rule.least_spread))
 
 
-def _certified_rungs(holdout: DataFrame, rules: Sequence[Rule], risk: float, error: float) -> DataFrame:
+def _certified_rungs(
+    holdout: DataFrame, rules: Sequence[Rule], risk: float, error: float, scratch: Scratch
+) -> DataFrame:
     """The chosen rung and its evidence for each stratum that has one."""
 
     def rejects(distance: Column) -> Column:
@@ -165,7 +168,7 @@ def _certified_rungs(holdout: DataFrame, rules: Sequence[Rule], risk: float, err
     # Repeated rows are no further evidence.
     documents = holdout.groupBy("key", "doc_id", "good").agg(F.max(rejecting).alias("rejecting"))
     tallies = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
-    histograms = store(documents.groupBy("key", "rejecting").agg(*tallies))
+    histograms = scratch.store(documents.groupBy("key", "rejecting").agg(*tallies))
     strata = histograms.groupBy("key").agg(F.sum("good").alias("labels")).where("labels > 0")
     error_each = error / max(strata.count(), 1)
     pooled = F.col("labels") < math.log(error_each) / math.log1p(-risk)

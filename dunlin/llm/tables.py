@@ -1,5 +1,7 @@
 """Intermediate tables in the shared folder, and joins that leave long texts where they are when they can."""
 
+import copy
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,11 +12,16 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.frames import named
 from dunlin.operators.skew import lookup, route_by_weight
+from dunlin.session import shuffle_partitions
 from dunlin.sources.storage import shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.dunlin.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+SHORT_ROWS_PER_FILE = 1_000_000
+# Gathering rows takes a shuffle, which must replace at least this many files by one.
+FILES_GATHERED = 4
+
 STORE_SETTINGS = {
     # Nothing reads a write's shuffle files once the table exists.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -31,12 +38,25 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._folder = shared_folder(spark) / f"corpus-{uuid.uuid4().hex}"
+        self._files: int | None = None
+
+    def sized_for(self, rows: int) -> Self:
+        """The same folder, for tables of up to about `rows` short rows.
+
+        They are computed as widely as any other table, and then gathered into few files, though one for each core at
+        least. A tiny file from every task would cost more to create, commit and reopen than its rows cost to move.
+        """
+        spark, sized = self._folder.spark, copy.copy(self)
+        files = max(spark.sparkContext.defaultParallelism, math.ceil(rows / SHORT_ROWS_PER_FILE))
+        sized._files = files if files * FILES_GATHERED <= shuffle_partitions(spark) else None
+        return sized
 
     def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute a frame once and return it as stored."""
         spark, path = frame.sparkSession, (self._folder / uuid.uuid4().hex).path
+        gathered = frame.repartition(self._files) if self._files else frame
         with _store_settings(spark):
-            frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+            gathered.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Self:
@@ -53,6 +73,11 @@ def store(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return Scratch(frame.sparkSession).store(frame, partition_by)
 
 
+def store_narrow(frame: DataFrame, rows: int) -> DataFrame:
+    """`store` for a table of up to about `rows` short rows, in as few files as they need."""
+    return Scratch(frame.sparkSession).sized_for(rows).store(frame)
+
+
 @contextmanager
 def _store_settings(spark: SparkSession) -> Iterator[None]:
     """Apply `STORE_SETTINGS` for the length of one write."""

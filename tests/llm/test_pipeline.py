@@ -3,9 +3,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from dunlin.llm.tables import store
+from dunlin.llm.tables import FILES_GATHERED, store
 from dunlin.session import small_table
 from tests.llm.corpus import by_id, documents, junk, prose, rows_of, words_of
+from tests.support import configured
 
 pytestmark = pytest.mark.usefixtures("tokenizer_path")
 
@@ -14,6 +15,15 @@ def write_labels(spark, folder, rows):
     small_table(spark, rows, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
 
 
+@pytest.fixture(params=[1, FILES_GATHERED], ids=["direct", "gathered"])
+def either_file_layout(request, spark):
+    """With several shuffle partitions for each core, narrow tables are gathered before they are written."""
+    partitions = request.param * spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield
+
+
+@pytest.mark.usefixtures("either_file_layout")
 def test_every_stage_takes_effect_and_passes_odd_rows(spark, tmp_path, odd_docs):
     clean = {doc_id: prose(doc_id, 200) for doc_id in range(100, 220)}
     spam = {doc_id: junk(doc_id, 200) for doc_id in range(300, 320)}

@@ -1,7 +1,8 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from dunlin.llm.tables import STORE_SETTINGS, store
+from dunlin.llm.tables import SHORT_ROWS_PER_FILE, STORE_SETTINGS, store, store_narrow
+from tests.support import configured
 
 
 def test_long_texts_reach_python_in_small_batches_and_the_session_keeps_its_settings(spark):
@@ -14,3 +15,14 @@ def test_long_texts_reach_python_in_small_batches_and_the_session_keeps_its_sett
     assert sum(batch.rows for batch in seen) == 200
     assert max(batch.bytes for batch in seen) < 3 << 20
     assert [spark.conf.get(key) for key in STORE_SETTINGS] == before
+
+
+def test_short_rows_are_computed_widely_and_stored_in_as_many_files_as_they_need(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = 8 * cores
+    rows = spark.range(0, 100 * tasks, numPartitions=tasks).withColumn("task", F.spark_partition_id())
+    with configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        tables = [store_narrow(rows, files * SHORT_ROWS_PER_FILE) for files in (0, 2 * cores, tasks)]
+    assert [len(table.inputFiles()) for table in tables] == [cores, 2 * cores, tasks]
+    for table in tables:
+        assert sorted(table.collect()) == [(number, number // 100) for number in range(100 * tasks)]
