@@ -6,6 +6,7 @@
 4. Candidates are verified on the words of both sides.
 5. The earliest cell may only resemble a passage that two later documents share. Passages that differ from their source
    are therefore matched among themselves, so that no exact repeat can be lost.
+6. What is still uncut is compared with every other earlier document that could be its source.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from dunlin.llm import passage_pages
 from dunlin.llm.arrays import PIECE_BYTES, even_pieces, text_pieces, text_slices, whole_groups
 from dunlin.llm.compact_windows import CELLS, WINDOWS, PassageSearch, compact_windows, signature_cells
 from dunlin.llm.passage_pages import PAGE_WORDS, SLACK, WORD_HASH
+from dunlin.llm.passage_sources import completed
 from dunlin.llm.tables import (
     Scratch,
     broadcast_if_few,
@@ -54,7 +56,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         findings = scratch.store(_verified(candidates, _pages(docs, candidates, search, scratch), search))
         verified = findings.where("source_id is not null").select("doc_id", "start", "end", "source_id")
         spans = verified.unionByName(_equal_among(findings.where("digest is not null")))
-        return store_narrow(_merged(spans), findings.count())
+        narrow = scratch.sized_for(findings.count())
+        ids = narrow.store(candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+        spans = completed(docs, ids, narrow.store(_merged(spans)), search, scratch)
+        return store_narrow(_merged(spans), spans.count())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

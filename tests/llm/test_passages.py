@@ -89,6 +89,25 @@ def test_copies_and_near_copies_are_cut_to_the_word(spark):
     assert by_id(remove_passages(docs, found), "text") == texts | {n: " ".join([*before[n], f"end{n}"]) for n in cut}
 
 
+def test_a_variant_of_a_later_holder_is_cut(spark):
+    texts = {}
+    for chain in range(20):
+        passage = word_list(f"chain {chain}", 50)
+        for step, places in enumerate([(), (10,), (10, 30)]):
+            texts[3 * chain + step] = " ".join(replaced(passage, *places))
+    spans = spans_of(find_repeated_passages(documents(spark, texts.items())))
+    assert all(doc_id % 3 for doc_id in spans)
+    assert [spans[last] for last in range(2, 60, 3)] == [[(0, 50, last - 1)] for last in range(2, 60, 3)]
+
+
+def test_the_only_similar_holder_is_found_in_a_crowd(spark):
+    # Every shingle of the source has dozens of earlier holders, and none of those is similar enough.
+    passage = word_list("crowded", 50)
+    crowd = [replaced(passage, *[(6, 18), (30, 42)][n % 2], mark=f"edit{n}-") for n in range(100)]
+    texts = [" ".join(words) for words in (*crowd, passage, replaced(passage, 24))]
+    assert spans_of(find_repeated_passages(documents(spark, enumerate(texts)))) == {101: [(0, 50, 100)]}
+
+
 def test_no_exact_repeat_is_lost_among_repetitive_texts(spark, without_broadcasts):
     # With three words, min-hashes tie all the time, and the earliest holder of a signature is rarely the true source.
     chance = random.Random(3)
