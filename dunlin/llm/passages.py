@@ -6,7 +6,8 @@
 4. Candidates are verified on the words of both sides.
 5. The earliest cell may only resemble a passage that two later documents share. Passages that differ from their source
    are therefore matched among themselves, so that no exact repeat can be lost.
-6. What is still uncut is compared with every other earlier document that could be its source.
+6. What is still uncut is compared with every earlier document that could be its source, in stretches of any length:
+   a long one can be similar as a whole although none of the shortest passages within it is.
 """
 
 from collections.abc import Iterator
@@ -46,6 +47,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     Every exact repeat of `min_words` or more is found. With the default search, a single near-duplicate passage that
     is just on the threshold becomes a candidate with probability 0.97, and longer or closer ones more often still.
 
+    A near duplicate has `min_words` or more, begins and ends on the same shingles as a stretch of its source, and
+    reaches the threshold as a whole. It is reported whole, with the words in which it differs.
+
     Repeats within one document are left alone, as are null, empty and short texts. Null and repeated ids are settled
     by `one_row_per_id`. Other columns are ignored, and an empty table gives no rows.
     """

@@ -1,4 +1,4 @@
-"""Near-duplicate stretches of one text, on arrays of shingle hashes.
+"""Near-duplicate stretches of one text, of any length from the shortest passage on, in arrays of shingle hashes.
 
 A stretch repeats a source if some stretch of the source begins and ends on the same two shingles, and their sets of
 shingles reach the threshold. Anchoring both ends keeps it from reaching into the unrelated words around a copy.
@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from dunlin.llm.arrays import PIECE_BYTES, offsets_of
+from dunlin.llm.arrays import PIECE_BYTES, offsets_of, ranges
 from dunlin.llm.compact_windows import PassageSearch
 from dunlin.llm.linking import exact_share
 
@@ -69,12 +69,30 @@ def similar_stretches(own: np.ndarray, theirs: np.ndarray, search: PassageSearch
 def _anchors(
     own: np.ndarray, theirs: np.ndarray, furthest: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Each pair of places where a stretch can begin, in order, with the pairs where it can end, the furthest first."""
-    for head in np.flatnonzero(furthest >= 0).tolist():
-        tail = head + search.tokens - 1
-        for their_head in np.flatnonzero(theirs == own[head]).tolist():
-            if len(their_tails := their_head + np.flatnonzero(theirs[their_head:] == own[tail])):
-                yield head, their_head, np.full(len(their_tails), tail), their_tails
+    """Each pair of places where a stretch can begin, in order, with the pairs where it can end, the furthest first.
+
+    One more equal shingle on both sides never lowers the similarity, so only the ends of matching runs need trying.
+    """
+    heads, their_heads = _run_starts(own, theirs)
+    from_end, from_their_end = _run_starts(own[::-1], theirs[::-1])
+    tails, their_tails = len(own) - 1 - from_end, len(theirs) - 1 - from_their_end
+    starts = from_end.searchsorted(len(own) - 1 - furthest[heads])
+    stops = from_end.searchsorted(len(own) - heads - search.tokens, "right")
+    for run in np.flatnonzero(starts < stops):
+        ends = starts[run] + np.flatnonzero(their_tails[starts[run] : stops[run]] >= their_heads[run])
+        if len(ends):
+            yield int(heads[run]), int(their_heads[run]), tails[ends], their_tails[ends]
+
+
+def _run_starts(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of places with equal codes that do not follow such a pair, in the order of `own`."""
+    base = len(own) + len(theirs) + 2
+    keys, their_keys = own * base + np.append(0, own[:-1] + 2), theirs * base + np.append(1, theirs[:-1] + 2)
+    order = np.argsort(their_keys)
+    # Places with the same code lie together, and those that also have the same code before them are skipped.
+    edges = their_keys[order].searchsorted(np.column_stack([own * base, keys, keys + 1, (own + 1) * base]).ravel())
+    starts, counts = edges[::2], edges[1::2] - edges[::2]
+    return np.repeat(np.arange(len(counts)) // 2, counts), order[ranges(starts, counts)]
 
 
 def _furthest_tails(available: np.ndarray, previous: np.ndarray, search: PassageSearch) -> np.ndarray:

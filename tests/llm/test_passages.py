@@ -1,5 +1,7 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,9 @@ from hypothesis import strategies as st
 
 from dunlin.llm.arrays import offsets_of
 from dunlin.llm.compact_windows import PassageSearch, cartesian_nodes, compact_windows
-from dunlin.llm.passage_pages import SLACK
 from dunlin.llm.passages import find_repeated_passages, remove_passages
 from dunlin.llm.queries import corpus_table, deduplicated_passages
+from dunlin.llm.stretches import similar_stretches, undecided
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, folded_words, jaccard, replaced, rows_of, word_list, words_of
 
 
@@ -25,20 +27,63 @@ def exactly_repeated(texts, length=50):
     return covered
 
 
+def shingles_of(text, search):
+    words = folded_words(text)
+    return tuple(map(hash, zip(*(words[step:] for step in range(search.shingle_words)))))
+
+
+def all_stretches(shingles, bits):
+    """Start, end and set of every stretch. A set is an integer with one bit for each shingle."""
+    for start in range(len(shingles)):
+        held = 0
+        for end, shingle in enumerate(shingles[start:], start + 1):
+            held |= 1 << bits.setdefault(shingle, len(bits))
+            yield start, end, held
+
+
 def nearly_repeated(texts, search):
-    """Every (doc_id, word position) within a passage that is similar enough to any stretch of an earlier document
-    which begins with the same shingle."""
-    earlier, covered = defaultdict(set), set()
+    """Every (doc_id, word position) within a passage of any length that is similar enough to any stretch of an earlier
+    document which begins and ends with the same shingles."""
+    earlier, bits, covered = defaultdict(lambda: defaultdict(set)), {}, set()
+
+    def resembles(own, by_size):
+        size = own.bit_count()
+        # Unequal sets have a union larger than their intersection.
+        alike = (sets for n, sets in by_size.items() if min(n, size) / max(n, size, min(n, size) + 1) >= threshold)
+        shares = ((own & other).bit_count() / (own | other).bit_count() for sets in alike for other in sets)
+        return own in by_size.get(size, ()) or any(share >= threshold for share in shares)
+
+    threshold = search.threshold
     for doc_id in sorted(texts):
-        words = folded_words(texts[doc_id])
-        shingles = tuple(map(hash, zip(*(words[step:] for step in range(search.shingle_words)))))
-        for start in range(len(shingles) - search.tokens + 1):
-            own = shingles[start : start + search.tokens]
-            stretches = (rest[:end] for rest in earlier.get(own[0], ()) for end in range(1, len(rest) + 1))
-            if any(s[-1] == own[-1] and float(jaccard(set(own), set(s))) >= search.threshold for s in stretches):
-                covered.update((doc_id, place) for place in range(start, start + search.min_words))
-        for start, shingle in enumerate(shingles):
-            earlier[shingle].add(shingles[start : start + search.tokens + 2 * SLACK])
+        shingles, reached = shingles_of(texts[doc_id], search), 0
+        stretches = list(all_stretches(shingles, bits))
+        for start, end, own in stretches:
+            wanted = end > reached and end - start >= search.tokens
+            if wanted and resembles(own, earlier[shingles[start], shingles[end - 1]]):
+                reached = end
+                covered.update((doc_id, place) for place in range(start, end + search.shingle_words - 1))
+        for start, end, own in stretches:
+            earlier[shingles[start], shingles[end - 1]][own.bit_count()].add(own)
+    return covered
+
+
+def nearly_repeated_by_runs(texts, search):
+    """The same for texts too long to list their stretches: from each start of a matching run to each end of one."""
+    shingled = {doc_id: shingles_of(texts[doc_id], search) for doc_id in sorted(texts)}
+    holders, covered, threshold = defaultdict(list), set(), Fraction(str(search.threshold))
+    for doc_id, own in shingled.items():
+        matches = defaultdict(set)
+        for here, shingle in enumerate(own):
+            for source, there in holders[shingle]:
+                matches[source].add((here, there))
+        for source, equal in matches.items():
+            heads, tails = ([(a, b) for a, b in equal if (a + step, b + step) not in equal] for step in (-1, 1))
+            for (head, their_head), (tail, their_tail) in product(heads, tails):
+                stretch, theirs = own[head : tail + 1], shingled[source][their_head : their_tail + 1]
+                if len(stretch) >= search.tokens and jaccard(set(stretch), set(theirs)) >= threshold:
+                    covered.update((doc_id, place) for place in range(head, tail + search.shingle_words))
+        for here, shingle in enumerate(own):
+            holders[shingle].append((doc_id, here))
     return covered
 
 
@@ -108,6 +153,26 @@ def test_the_only_similar_holder_is_found_in_a_crowd(spark):
     assert spans_of(find_repeated_passages(documents(spark, enumerate(texts)))) == {101: [(0, 50, 100)]}
 
 
+def test_a_long_passage_that_is_similar_only_as_a_whole_is_cut(spark):
+    short, long = word_list("short", 98), word_list("long", 900)
+    planted = [short, replaced(short, 48, 49), long, [*long[:450], *word_list("inserted", 70), *long[450:]]]
+    texts = [" ".join([f"edge{doc_id}", *words, f"end{doc_id}"]) for doc_id, words in enumerate(planted)]
+    assert spans_of(find_repeated_passages(documents(spark, enumerate(texts)))) == {1: [(1, 99, 0)], 3: [(1, 971, 2)]}
+
+
+@given(st.lists(st.text("abcd", min_size=2, max_size=30), min_size=2, max_size=2), st.sampled_from([0.5, 0.8]))
+@settings(deadline=None, max_examples=500)
+def test_stretches_of_all_lengths_agree_with_brute_force(letters, threshold):
+    texts = dict(enumerate(map(" ".join, letters)))
+    search = PassageSearch(min_words=6, shingle_words=2, threshold=threshold)
+    theirs, own = (np.array(shingles_of(text, search)) for text in texts.values())
+    spans = list(similar_stretches(own, theirs, search))
+    covered = {(1, place) for start, end in spans for place in range(start, end)}
+    assert covered == nearly_repeated(texts, search) == nearly_repeated_by_runs(texts, search)
+    asked = undecided(own, np.isin(own, theirs), np.empty((0, 2), np.int64), search)
+    assert all(asked[start] and asked[end - search.shingle_words] for start, end in spans)
+
+
 def test_no_exact_repeat_is_lost_among_repetitive_texts(spark, without_broadcasts):
     # With three words, min-hashes tie all the time, and the earliest holder of a signature is rarely the true source.
     chance = random.Random(3)
@@ -126,7 +191,7 @@ def test_the_sample_corpus_loses_its_repeats(spark, medium_dir):
     rows, expected = rows_of(deduplicated_passages(spark, medium_dir)), exactly_repeated(texts)
     covered = {(row["doc_id"], at) for row in rows for p in row["passages"] for at in range(p["start"], p["end"])}
     assert len(rows) == len(texts)
-    near = nearly_repeated(texts, PassageSearch())
+    near = nearly_repeated_by_runs(texts, PassageSearch())
     assert expected <= covered <= near and len(covered) > 0.99 * len(near)
     for row in rows:
         words = words_of(texts[row["doc_id"]])
