@@ -8,12 +8,14 @@ length, each node owns an interval of start positions, `first` to `last`.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
 from dunlin.llm.arrays import mix, numbers, offsets_of, owners, ranges, run_offsets, text_pieces
+from dunlin.llm.binomial import binomial_cdf
 from dunlin.llm.minhash import permutations
 from dunlin.llm.words import Words
 
@@ -35,20 +37,31 @@ REMEMBERED_HASHES = 1 << 20
 class PassageSearch:
     """Two passages of `min_words` are candidates if `needed` of their `hashes` min-hashes agree.
 
-    They are near duplicates if their sets of shingles then have a Jaccard similarity of `threshold` or more.
+    They are near duplicates if their sets of shingles then have a Jaccard similarity of `threshold` or more. A pair
+    just on the threshold fails to become a candidate with at most `miss_probability`.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    miss_probability: float = 0.002
     needed: int = 2
     seed: int = 0
 
     def __post_init__(self):
-        if not (1 < self.tokens <= MAX_TOKENS and 1 <= self.needed <= self.hashes <= MAX_TOKENS):
+        if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
+            raise ValueError("the threshold and the miss probability must lie between 0 and 1")
+        if not (1 < self.tokens <= MAX_TOKENS and 1 <= self.needed <= self.hashes):
             raise ValueError(f"a passage needs 2 to {MAX_TOKENS} shingles, and `needed` must be within `hashes`")
 
+    @cached_property
+    def hashes(self) -> int:
+        """The fewest hash functions that keep to the miss probability."""
+        for count in range(self.needed, MAX_TOKENS + 1):
+            if binomial_cdf(self.needed - 1, count, self.threshold)[-1] <= self.miss_probability:
+                return count
+        raise ValueError(f"this miss probability needs more than {MAX_TOKENS} hash functions")
+
     @property
     def tokens(self) -> int:
         return self.min_words - self.shingle_words + 1

@@ -44,8 +44,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     earlier document that the stretch draws on. Stretches of one document neither overlap nor touch. White space and
     the case of A to Z do not matter.
 
-    Every exact repeat of `min_words` or more is found. With the default search, a single near-duplicate passage that
-    is just on the threshold becomes a candidate with probability 0.97, and longer or closer ones more often still.
+    Every exact repeat of `min_words` or more is found. A near duplicate can be missed only if its document or its
+    source shares no signature with any other document. For a lone passage of `min_words` just on the threshold, the
+    chance of that is at most the search's `miss_probability`, 0.002 by default.
 
     A near duplicate has `min_words` or more, begins and ends on the same shingles as a stretch of its source, and
     reaches the threshold as a whole. It is reported whole, with the words in which it differs.

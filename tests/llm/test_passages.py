@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -109,8 +110,8 @@ def test_each_long_subsequence_lies_in_one_window_that_has_its_minimum(rows, wid
 def test_a_passage_in_every_document_sends_two_rows_a_min_hash_to_the_same_task():
     batch = pa.record_batch({"doc_id": range(5000), "text": [" ".join(word_list(0, 50))] * 5000})
     windows = pa.Table.from_batches(compact_windows([batch], PassageSearch())).to_pandas()
-    assert len(windows) == 4 * 5000
-    assert windows[~windows["known_shared"]].groupby("min_hash").size().tolist() == [2] * 4
+    assert len(windows) == 6 * 5000
+    assert windows[~windows["known_shared"]].groupby("min_hash").size().tolist() == [2] * 6
 
 
 def test_copies_and_near_copies_are_cut_to_the_word(spark):
@@ -134,6 +135,21 @@ def test_copies_and_near_copies_are_cut_to_the_word(spark):
     assert by_id(remove_passages(docs, found), "text") == texts | {n: " ".join([*before[n], f"end{n}"]) for n in cut}
 
 
+def test_the_number_of_hashes_follows_from_the_miss_probability():
+    assert [PassageSearch(miss_probability=chance).hashes for chance in (0.03, 0.002, 1e-6)] == [4, 6, 11]
+    assert PassageSearch(threshold=0.5).hashes == 13
+    with pytest.raises(ValueError, match="more than 256"):
+        PassageSearch(threshold=0.001)
+
+
+def test_lone_passages_on_the_threshold_are_rarely_missed(spark):
+    originals = [word_list(f"lone {number}", 50) for number in range(2000)]
+    texts = map(" ".join, [*originals, *(replaced(words, 25) for words in originals)])
+    found = find_repeated_passages(documents(spark, enumerate(texts)))
+    # Three misses are expected, and over ten would happen for one seed in 3,000.
+    assert found.where("source_id = doc_id - 2000").count() >= 1990
+
+
 def test_a_variant_of_a_later_holder_is_cut(spark):
     texts = {}
     for chain in range(20):
