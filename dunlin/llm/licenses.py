@@ -23,7 +23,21 @@ DENIAL = "denial"
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
 # A sentence is looked at only if it holds one of these. None has white space, which might be a line break in the text.
-KEYWORDS = ("licen", "right", "redistribut", "permission", "warrant", "domain", "commons", "under")
+# Every wording of a grant, and every other sentence that a rule needs, must hold one.
+KEYWORDS = (
+    "licen",
+    "right",
+    "redistribut",
+    "permission",
+    "warrant",
+    "domain",
+    "commons",
+    "under",
+    "governed",
+    "covered",
+    "subject",
+    "endorse",
+)
 
 SENTENCE_END = "|".join(
     [

@@ -1,8 +1,8 @@
 from collections import Counter
 
-from dunlin.llm.licenses import scan_licenses
+from dunlin.llm.licenses import NAMED, scan_licenses
 from dunlin.llm.queries import document_licenses
-from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of
+from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, rows_of
 from tests.support import physical_plan
 
 # The notices below are made up for the test from the licences' standard sentences; the holders do not exist.
@@ -47,6 +47,12 @@ CASES = [
     ("Released under ISC, Apache 2.0 and CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0", "ISC"], "restricted"),
     ("Licensed under the ISC License by people who studied at MIT.", ["ISC"], "permissive"),
     ("This file is not licensed under the MIT License or the GPL.", [], "none"),
+    ("This file is covered by the GNU GPL v3.", ["GPL-3.0"], "copyleft"),
+    ("Use is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("This code is governed\nby the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("This file is not covered by the GPL.", [], "none"),
+    ("The subject is covered by the next lecture.", [], "none"),
+    (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAMES.replace("permission", "leave"), ["BSD-3-Clause"], "permissive"),
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("Licensed under the Example Community Terms.", [], "unknown"),
@@ -62,6 +68,15 @@ def test_notices_are_recognised(spark):
     assert rows[1]["sentence_ids"] == ["copyright", "rights-reserved", "bsd-permission", "bsd-source", "bsd-binary"]
 
 
+def test_the_keywords_hide_no_licence(spark, monkeypatch):
+    grants = ("Released under", "Governed by", "Covered by", "Subject to", "SPDX-License-Identifier:")
+    texts = [text for text, *_ in CASES] + [f"{grant} {name}." for grant in grants for name in NAMED]
+    docs = documents(spark, enumerate(texts))
+    filtered = by_id(scan_licenses(docs), "licenses")
+    monkeypatch.setattr("dunlin.llm.licenses.KEYWORDS", ("",))
+    assert filtered == by_id(scan_licenses(docs), "licenses")
+
+
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, medium_dir):
     scanned = document_licenses(spark, medium_dir)
     assert not any(node in physical_plan(scanned) for node in ("Python", "Arrow", "Exchange"))
