@@ -8,6 +8,7 @@ length, each node owns an interval of start positions, `first` to `last`.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 from itertools import combinations
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 
 from dunlin.llm.arrays import mix, numbers, offsets_of, owners, ranges, run_offsets, text_pieces
 from dunlin.llm.binomial import binomial_cdf
+from dunlin.llm.linking import exact_share
 from dunlin.llm.minhash import permutations
 from dunlin.llm.words import Words
 
@@ -24,7 +26,13 @@ PLACE = np.dtype([("centre", "<u4"), ("before", "u1"), ("further", "u1"), ("func
 MAX_TOKENS = 256
 
 WINDOWS = "min_hash long, doc_id long, place long, known_shared boolean"
-CELLS = "signature long, doc_id long, centre long, first long, last long, tied boolean"
+CELLS = "signature long, doc_id long, place long"
+PLACE_COLUMNS = {
+    "centre": "place & 4294967295",
+    "first": "(place & 4294967295) - (place >> 32 & 255)",
+    "last": "(place & 4294967295) - (place >> 32 & 255) + (place >> 40 & 255)",
+    "tied": "(place >> 56) > 0",
+}
 
 # Equal hashes are ordered by their positions times this odd number, which keeps the tree of a repetitive text shallow.
 SCATTER = 0x9E3779B1
@@ -62,6 +70,10 @@ class PassageSearch:
                 return count
         raise ValueError(f"this miss probability needs more than {MAX_TOKENS} hash functions")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        return exact_share(self.threshold)
+
     @property
     def tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
@@ -126,16 +138,9 @@ def signature_cells(windows: pa.RecordBatch, search: PassageSearch) -> Iterator[
             own, met = np.repeat(np.arange(len(first)), overlaps), other[ranges(start, overlaps)]
             anchor, signature = anchor[own], mix(signature[own]).view(np.int64) ^ min_hash[met]
             first, last = np.maximum(first[own], firsts[met]), np.minimum(last[own], lasts[met])
-        yield pa.record_batch(
-            {
-                "signature": signature,
-                "doc_id": doc_id[anchor],
-                "centre": place["centre"][anchor].astype(np.int64),
-                "first": first - origin[anchor],
-                "last": last - origin[anchor],
-                "tied": place["tied"][anchor],
-            }
-        )
+        narrowed = place[anchor]
+        narrowed["before"], narrowed["further"] = origin[anchor] + narrowed["centre"] - first, last - first
+        yield pa.record_batch({"signature": signature, "doc_id": doc_id[anchor], "place": narrowed.view(np.int64)})
 
 
 def _windows_of(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:

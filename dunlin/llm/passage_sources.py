@@ -4,27 +4,33 @@ Pairing all holders of a signature would take the square of their number for eve
 undecided only while it has a stretch that is not cut yet and consists mostly of shingles that earlier documents hold.
 Each pass compares it with more holders of the rarest of those, one of which any source must have. A shingle whose
 holders have all been tried no longer counts, so the passes go on until every stretch is cut or has no source.
+
+Documents that ask for the same holders are dealt into one hand, and a source's text is sent once to a hand, with a bit
+for each document that it must meet. So no table has a row for each pair.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.arrays import PIECE_BYTES, even_pieces, from_lists, mix, numbers, offsets_of, owners, text_pieces
+from dunlin.llm.arrays import from_lists, offsets_of, run_offsets, text_pieces
 from dunlin.llm.compact_windows import PassageSearch
-from dunlin.llm.stretches import similar_stretches, undecided
-from dunlin.llm.tables import Scratch, broadcast_if_few, with_key_totals
+from dunlin.llm.shared_shingles import shared_shingles
+from dunlin.llm.stretches import Shingled, undecided, wanted_stretches
+from dunlin.llm.tables import Scratch, broadcast_if_few
 from dunlin.llm.words import Words
+from dunlin.operators.running import with_place
 from dunlin.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-HELD = "shingle long, doc_id long"
 UNDECIDED = "doc_id long, text string, seen array<struct<shingle: long, holders: long>>, decisive long"
 SPANS = "doc_id long, start long, end long, source_id long"
 
@@ -32,6 +38,12 @@ SPANS = "doc_id long, start long, end long, source_id long"
 FIRST_HOLDERS = 4
 WIDENING = 16
 
+# A hand has a seat for each bit of a long. Its sources are split into tiles of about this many comparisons.
+SEATS = 64
+TILE_PAIRS = 4096
+
+UNCUT = np.iinfo(np.int64).max
+
 
 def completed(docs: DataFrame, ids: DataFrame, spans: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """The stored `SPANS`, and further ones that cover all stretches repeated among the documents with stored `ids`.
@@ -40,50 +52,36 @@ def completed(docs: DataFrame, ids: DataFrame, spans: DataFrame, search: Passage
     """
     count = ids.count()
     narrow = scratch.sized_for(count)
-    by_text = _having(docs, ids, count).groupBy(F.sha2("text", 256))
-    variants = _having(docs, narrow.store(by_text.agg(F.min("doc_id").alias("doc_id")).select("doc_id")), count)
-    shared = _shared_shingles(variants, search, scratch)
+    by_text = _having(docs, ids, count).groupBy(F.sha2("text", 256), F.octet_length("text").alias("bytes"))
+    firsts = narrow.store(by_text.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "bytes"))
+    variants = _having(docs, firsts.select("doc_id"), count)
+    shared = shared_shingles(variants, firsts.agg(F.sum("bytes")).first()[0] or 0, search.shingle_words, scratch)
     later = shared.where("doc_id > earliest").groupBy("doc_id")
     asking = variants.join(later.agg(F.collect_list(F.struct("shingle", "holders")).alias("seen")), "doc_id")
     # A document has the same turn under all its shingles, so neighbouring shingles lead to the same sources.
     turn = F.pmod(F.xxhash64("doc_id"), 1 << 32) / (1 << 32) * F.col("holders")
-    compared, tried, width = spans.select("doc_id", "source_id").limit(0), 0, FIRST_HOLDERS
+    tried, width = 0, FIRST_HOLDERS
     while True:
-        found = spans.groupBy("doc_id").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("found"))
+        listed = F.flatten(F.collect_set(F.array("start", "end", "source_id")))
+        found = spans.groupBy("doc_id").agg(listed.alias("found"))
         marked = asking.join(found, "doc_id", "left")
         asking = narrow.store(marked.mapInArrow(partial(_still_undecided, tried=tried, search=search), UNDECIDED))
-        listed = asking.select("doc_id", "decisive", F.inline("seen"))
-        asked = listed.where("holders <= decisive").select("doc_id", "shingle")
+        asked = asking.select("doc_id", "decisive", F.inline("seen")).where("holders <= decisive")
         if not (shingle_count := asked.count()):
             return spans
         due = shared.where((turn < width) | (F.col("doc_id") == F.col("earliest")))
-        offered = _having(due, asked.select("shingle"), shingle_count).selectExpr("shingle", "doc_id as source_id")
-        met = asked.join(offered, "shingle").where("source_id < doc_id").select("doc_id", "source_id").distinct()
-        pairs = narrow.store(met.join(compared, ["doc_id", "source_id"], "left_anti"))
-        spans = spans.unionByName(narrow.store(_compared(pairs, asking, docs, search)))
-        compared, tried, width = compared.unionByName(pairs), width, width * WIDENING
+        offered = _having(due, asked.select("shingle"), shingle_count).select("shingle", "doc_id")
+        seated = broadcast_if_few(_seated(asked), asking.count())
+        meetings = narrow.store(_meetings(asked.join(seated, "doc_id"), offered))
+        hands = asking.select("doc_id", "text").join(seated, "doc_id").join(found, "doc_id", "left")
+        spans = spans.unionByName(narrow.store(_compared(meetings, hands, docs, search)))
+        tried, width = width, width * WIDENING
 
 
 def _having(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(broadcast_if_few(keys, key_count), keys.columns, "left_semi")
 
 
-def _shared_shingles(docs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """A row for each holder of each shingle that has several, with the `earliest` and the number of `holders`."""
-
-    def held(batches: Batches) -> Batches:
-        for batch in text_pieces(batches):
-            shingles, offsets = Words(batch["text"], fold_case=True).shingles(search.shingle_words)
-            row = owners(offsets)
-            once = np.sort(np.unique(shingles ^ mix(row), return_index=True)[1])
-            yield pa.record_batch({"shingle": shingles[once].view(np.int64), "doc_id": batch["doc_id"].take(row[once])})
-
-    with Scratch(docs.sparkSession) as briefly:
-        rows = briefly.store(docs.mapInArrow(held, HELD))
-        totalled = with_key_totals(rows, "shingle", earliest=F.min("doc_id"), holders=F.count("*"))
-        return scratch.store(totalled.where("holders > 1"))
-
-
 def _still_undecided(batches: Batches, tried: int, search: PassageSearch) -> Batches:
     """The `UNDECIDED` documents, each with those of its `seen` shingles whose other holders are worth trying."""
     for batch in text_pieces(batches):
@@ -94,7 +92,7 @@ def _still_undecided(batches: Batches, tried: int, search: PassageSearch) -> Bat
             listed = offsets[row] + np.argsort(shingles[offsets[row] : offsets[row + 1]])
             entry = listed.take(np.searchsorted(shingles[listed], own), mode="clip")
             available = (shingles[entry] == own) & (holders[entry] > tried)
-            known = edges[bounds[row] : bounds[row + 1]].reshape(-1, 2)
+            known = edges[bounds[row] : bounds[row + 1]].reshape(-1, 3)[:, :2]
             in_question = undecided(own, available, known, search)
             kept.append(np.unique(entry[in_question]))
             if in_question.any():
@@ -111,25 +109,81 @@ def _decisive_holders(own: np.ndarray, holders: np.ndarray, found: np.ndarray, s
     return counts[bisect_left(counts, True, key=lambda count: not undecided(own, holders > count, found, search).any())]
 
 
-def _compared(pairs: DataFrame, asking: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The `SPANS` that the document of each stored pair repeats from its source."""
+def _seated(asked: DataFrame) -> DataFrame:
+    """Each document's `hand` and its bit in `seats`. Those that ask for the same common shingle are neighbours."""
+    commonest = asked.groupBy("doc_id").agg(F.max("holders").alias("holders"), F.max("shingle").alias("shingle"))
+    placed = with_place(commonest, ["holders", "shingle", "doc_id"], "place")
+    return placed.selectExpr("doc_id", f"place div {SEATS} as hand", f"shiftleft(1L, int(place % {SEATS})) as seats")
+
+
+def _meetings(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each hand and each offered holder, the `seats` that ask for one of its shingles."""
+    seats = F.bit_or("seats").alias("seats")
+    by_hand = asked.groupBy("hand", "shingle").agg(seats, F.max("doc_id").alias("latest"))
+    return by_hand.join(offered, "shingle").where("doc_id < latest").groupBy("hand", "doc_id").agg(seats)
 
-    def compare(batches: Batches) -> Batches:
-        for batch in even_pieces(batches, PIECE_BYTES):
-            sides = (_shingles_by_text(batch[name], search) for name in ("text", "source_text"))
-            spans = [
-                (doc_id, start, end, source_id)
-                for doc_id, source_id, own, theirs in zip(*numbers(batch, "doc_id", "source_id"), *sides)
-                for start, end in similar_stretches(own, theirs, search)
-            ]
-            columns = np.array(spans, np.int64).reshape(-1, 4).T
-            yield pa.record_batch(dict(zip(("doc_id", "start", "end", "source_id"), columns)))
 
-    texts = docs.selectExpr("doc_id as source_id", "text as source_text")
-    sourced = pairs.join(_having(texts, pairs.select("source_id"), pairs.count()), "source_id")
+def _compared(meetings: DataFrame, hands: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The `SPANS` that the stored meetings add to the documents of the hands, or give an earlier source."""
+    count = meetings.count()
+    sizes = meetings.groupBy("hand").agg(F.ceil(F.sum(F.bit_count("seats")) / TILE_PAIRS).alias("tiles"))
+    tiled = meetings.join(sizes, "hand").withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
+    sources = docs.join(broadcast_if_few(tiled, count), "doc_id").withColumn("is_source", F.lit(True))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    own = hands.join(broadcast_if_few(sizes, count), "hand").select("*", every_tile, F.lit(False).alias("is_source"))
+    rows = own.unionByName(sources, allowMissingColumns=True)
     # The work lies in the comparisons, so these rows must not be gathered into few tasks by their size.
-    dealt = sourced.repartition(shuffle_partitions(pairs.sparkSession), "doc_id")
-    return dealt.join(asking.select("doc_id", "text"), "doc_id").mapInArrow(compare, SPANS)
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "hand", "tile")
+    in_order = dealt.sortWithinPartitions("hand", "tile", "is_source", "doc_id")
+    return in_order.mapInArrow(partial(_compare_tiles, search=search), SPANS)
+
+
+def _compare_tiles(batches: Batches, search: PassageSearch) -> Batches:
+    """Hold one hand at a time while its sources pass by."""
+    rows = (
+        row | {"shingles": shingles}
+        for batch in text_pieces(batches)
+        for row, shingles in zip(batch.drop_columns("text").to_pylist(), _shingles_by_text(batch["text"], search))
+    )
+    for _, tile in groupby(rows, itemgetter("hand", "tile")):
+        hand = {}
+        for row in tile:
+            if not row["is_source"]:
+                hand[row["seats"]] = _Repeats(row["doc_id"], row["shingles"], row["found"] or [], search)
+                continue
+            theirs = Shingled.of_source(row["shingles"])
+            for seat, repeats in hand.items():
+                if seat & row["seats"] and row["doc_id"] < repeats.doc_id:
+                    repeats.compare(theirs, row["doc_id"])
+        spans = np.array([span for repeats in hand.values() for span in repeats.news()], np.int64).reshape(-1, 4)
+        yield pa.record_batch(dict(zip(("doc_id", "start", "end", "source_id"), spans.T)))
+
+
+class _Repeats:
+    """The passages of one document. Each word holds the earliest source of its passage, or else `UNCUT`."""
+
+    def __init__(self, doc_id: int, shingles: np.ndarray, found: list[int], search: PassageSearch):
+        self.doc_id, self._own, self._search = doc_id, Shingled(shingles), search
+        self._sources = np.full(len(shingles) + search.shingle_words - 1, UNCUT)
+        self._add(zip(found[::3], found[1::3], found[2::3]))
+        self._known = self._sources.copy()
+
+    def compare(self, theirs: Shingled, source_id: int) -> None:
+        wanted = self._sources > source_id
+        if wanted.any() and (stretches := list(wanted_stretches(self._own, theirs, wanted, self._search))):
+            self._add((start, end, source_id) for start, end in stretches)
+
+    def news(self) -> Iterator[tuple[int, int, int, int]]:
+        """The `SPANS` that are not as they were found."""
+        for start, end in pairwise(run_offsets(self._sources).tolist()):
+            if (self._sources[start:end] < self._known[start:end]).any():
+                yield self.doc_id, start, end, self._sources[start]
+
+    def _add(self, spans: Iterable[tuple[int, int, int]]) -> None:
+        for start, end, source_id in spans:
+            self._sources[start:end] = np.minimum(self._sources[start:end], source_id)
+        runs = run_offsets(self._sources == UNCUT)
+        self._sources = np.minimum.reduceat(self._sources, runs[:-1]).repeat(np.diff(runs))
 
 
 def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:

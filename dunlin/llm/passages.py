@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dunlin.llm import passage_pages
 from dunlin.llm.arrays import PIECE_BYTES, even_pieces, text_pieces, text_slices, whole_groups
-from dunlin.llm.compact_windows import CELLS, WINDOWS, PassageSearch, compact_windows, signature_cells
+from dunlin.llm.compact_windows import CELLS, PLACE_COLUMNS, WINDOWS, PassageSearch, compact_windows, signature_cells
 from dunlin.llm.passage_pages import PAGE_WORDS, SLACK, WORD_HASH
 from dunlin.llm.passage_sources import completed
 from dunlin.llm.tables import (
@@ -102,8 +102,10 @@ def _cells(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _candidates(cells: DataFrame) -> DataFrame:
     """Intervals of passages on one page, each with the page of its source and the `shift` from one to the other."""
-    earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("centre").alias("source_centre")))
-    totalled = with_key_totals(cells, "signature", earliest=earliest, latest=F.max("doc_id"), any_tied=F.max("tied"))
+    place = {name: F.expr(unpacked) for name, unpacked in PLACE_COLUMNS.items()}
+    earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), place["centre"].alias("source_centre")))
+    totals = {"earliest": earliest, "latest": F.max("doc_id"), "any_tied": F.max(place["tied"])}
+    totalled = with_key_totals(cells, "signature", **totals).withColumns(place)
     sourced = totalled.select("*", "earliest.*").where("source_id < latest")
     # Tied centres can misalign equal passages. The earliest cell then stays in too, to be matched by its digests.
     paired = sourced.where("any_tied or doc_id != source_id or centre != source_centre")

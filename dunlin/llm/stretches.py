@@ -5,12 +5,53 @@ shingles reach the threshold. Anchoring both ends keeps it from reaching into th
 """
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 
-from dunlin.llm.arrays import PIECE_BYTES, offsets_of, ranges
+from dunlin.llm.arrays import PIECE_BYTES, offsets_of, ranges, run_offsets
 from dunlin.llm.compact_windows import PassageSearch
-from dunlin.llm.linking import exact_share
+
+
+class Shingled:
+    """A text's shingles as `codes` into the sorted `distinct` ones, prepared once for all its comparisons."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.distinct, self.codes = np.unique(shingles, return_inverse=True)
+
+    @classmethod
+    def of_source(cls, shingles: np.ndarray) -> Self:
+        """Lengths do not count in a source, so a run of one shingle is the same as a single one."""
+        return cls(shingles[run_offsets(shingles)[:-1]])
+
+    @cached_property
+    def previous(self) -> np.ndarray:
+        return _previous(self.codes)
+
+    @cached_property
+    def runs(self) -> tuple["_Runs", "_Runs"]:
+        """Its places indexed forwards and backwards."""
+        return _Runs(self.codes), _Runs(self.codes[::-1])
+
+
+class _Runs:
+    """The places of a text, ordered by their code and then by the code before."""
+
+    def __init__(self, codes: np.ndarray):
+        self.base = len(codes) + 3
+        keys = codes * self.base + np.append(1, codes[:-1] + 2)
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def starts(self, own: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one of `places` in `own` and one here that have equal codes and do not follow such a pair."""
+        lowest = own[places] * self.base
+        keys = lowest + (own[places - 1] + 2) * (places > 0)
+        # Places with the same code lie together, and those that also have the same code before them are skipped.
+        edges = self.keys.searchsorted(np.column_stack([lowest, keys, keys + 1, lowest + self.base]).ravel())
+        starts, counts = edges[::2], edges[1::2] - edges[::2]
+        return places.repeat(2).repeat(counts), self.order[ranges(starts, counts)]
 
 
 def undecided(own: np.ndarray, available: np.ndarray, found: np.ndarray, search: PassageSearch) -> np.ndarray:
@@ -21,7 +62,7 @@ def undecided(own: np.ndarray, available: np.ndarray, found: np.ndarray, search:
     left_over, asked = offsets_of(~_within(*found.T, len(own) + search.shingle_words - 1)), np.zeros_like(available)
     if not left_over[-1]:
         return asked
-    previous, threshold, reached = _previous(own), exact_share(search.threshold), -1
+    previous, threshold, reached = _previous(own), search.exact_threshold, -1
     furthest = _furthest_tails(available, previous, search)
     gains = available * threshold.denominator - threshold.numerator
     for head in np.flatnonzero((furthest >= 0) & ~np.append(False, available[:-1])).tolist():
@@ -38,61 +79,78 @@ def undecided(own: np.ndarray, available: np.ndarray, found: np.ndarray, search:
 
 def similar_stretches(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """Start and end, in words, of stretches that repeat `theirs`. Together they cover every such stretch of `own`."""
-    distinct, codes = np.unique(np.concatenate([own, theirs]), return_inverse=True)
-    own, theirs = codes[: len(own)], codes[len(own) :]
-    own_previous = _previous(own)
-    furthest = _furthest_tails(np.bincount(theirs, minlength=len(distinct))[own] > 0, own_previous, search)
-    if furthest.max() < 0:
-        return
-    their_previous, threshold, reached = _previous(theirs), exact_share(search.threshold), -1
-    for head, their_head, tails, their_tails in _anchors(own, theirs, furthest, search):
-        if tails[0] <= reached:
+    wanted = np.ones(len(own) + search.shingle_words - 1, bool)
+    return wanted_stretches(Shingled(own), Shingled.of_source(theirs), wanted, search)
+
+
+def wanted_stretches(
+    own: Shingled, theirs: Shingled, wanted: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int]]:
+    """`similar_stretches` that need cover only the stretches with a word that is marked as `wanted`."""
+    foreign = len(theirs.distinct)
+    nearest = theirs.distinct.searchsorted(own.distinct)
+    codes = np.where(theirs.distinct.take(nearest, mode="clip") == own.distinct, nearest, foreign)[own.codes]
+    threshold, reached = search.exact_threshold, -1
+    anchors, (tails, their_tails, closing) = _anchors(own, codes, theirs, wanted, search)
+    for head, their_head, opening, first, stop in anchors.tolist():
+        if tails[first] <= reached:
+            continue
+        ends = slice(first, stop)
+        open_ends = (closing[ends] >= opening) & (their_tails[ends] >= their_head) & (tails[ends] > reached)
+        if not open_ends.any():
             continue
+        tail, their_tail = tails[ends][open_ends], their_tails[ends][open_ends]
         # Each distinct shingle counts at its first place from the head on.
-        firsts = head + np.flatnonzero(own_previous[head : tails[0] + 1] < head)
-        their_firsts = their_head + np.flatnonzero(their_previous[their_head:] < their_head)
-        size, their_size = firsts.searchsorted(tails, "right"), their_firsts.searchsorted(their_tails, "right")
+        firsts = head + np.flatnonzero(own.previous[head : tail[0] + 1] < head)
+        their_firsts = their_head + np.flatnonzero(theirs.previous[their_head : their_tail.max() + 1] < their_head)
+        size, their_size = firsts.searchsorted(tail, "right"), their_firsts.searchsorted(their_tail, "right")
         needed = -(-(size + their_size) * threshold.numerator // (threshold.numerator + threshold.denominator))
-        possible = np.flatnonzero((np.minimum(size, their_size) >= needed) & (tails > reached))
-        places = np.full(len(distinct), len(theirs))
-        places[theirs[their_firsts]] = their_firsts
-        met, step = places[own[firsts]], max(PIECE_BYTES // len(firsts), 1)
+        places = np.full(foreign + 1, len(theirs.codes))
+        places[theirs.codes[their_firsts]] = their_firsts
+        met, step = places[codes[firsts]], max(PIECE_BYTES // len(firsts), 1)
+        most = np.minimum(np.cumsum(met < len(theirs.codes))[size - 1], np.sort(met).searchsorted(their_tail, "right"))
+        possible = np.flatnonzero(most >= needed)
         for skip in range(0, len(possible), step):
             part = possible[skip : skip + step]
-            common = ((firsts <= tails[part, None]) & (met <= their_tails[part, None])).sum(axis=1)
+            common = ((firsts <= tail[part, None]) & (met <= their_tail[part, None])).sum(axis=1)
             if len(similar := part[common >= needed[part]]):
-                reached = int(tails[similar[0]])
+                reached = int(tail[similar[0]])
                 yield head, reached + search.shingle_words
                 break
 
 
 def _anchors(
-    own: np.ndarray, theirs: np.ndarray, furthest: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Each pair of places where a stretch can begin, in order, with the pairs where it can end, the furthest first.
+    own: Shingled, codes: np.ndarray, theirs: Shingled, wanted: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of places where a stretch can begin, in order, and those where it can end, the furthest first.
+
+    `codes` are the own shingles in the source's numbering. Each pair has a balance, which rises with the shingles that
+    both texts hold and falls with those that only one does, so a stretch cannot end lower than it begins. A row of the
+    beginnings also has the range of its possible ends.
 
     One more equal shingle on both sides never lowers the similarity, so only the ends of matching runs need trying.
+    A shingle that repeats its neighbour leaves the sets as they are, so only the outermost one does.
     """
-    heads, their_heads = _run_starts(own, theirs)
-    from_end, from_their_end = _run_starts(own[::-1], theirs[::-1])
-    tails, their_tails = len(own) - 1 - from_end, len(theirs) - 1 - from_their_end
-    starts = from_end.searchsorted(len(own) - 1 - furthest[heads])
-    stops = from_end.searchsorted(len(own) - heads - search.tokens, "right")
-    for run in np.flatnonzero(starts < stops):
-        ends = starts[run] + np.flatnonzero(their_tails[starts[run] : stops[run]] >= their_heads[run])
-        if len(ends):
-            yield int(heads[run]), int(their_heads[run]), tails[ends], their_tails[ends]
-
-
-def _run_starts(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of places with equal codes that do not follow such a pair, in the order of `own`."""
-    base = len(own) + len(theirs) + 2
-    keys, their_keys = own * base + np.append(0, own[:-1] + 2), theirs * base + np.append(1, theirs[:-1] + 2)
-    order = np.argsort(their_keys)
-    # Places with the same code lie together, and those that also have the same code before them are skipped.
-    edges = their_keys[order].searchsorted(np.column_stack([own * base, keys, keys + 1, (own + 1) * base]).ravel())
-    starts, counts = edges[::2], edges[1::2] - edges[::2]
-    return np.repeat(np.arange(len(counts)) // 2, counts), order[ranges(starts, counts)]
+    available, left_over = codes < len(theirs.distinct), offsets_of(wanted)
+    furthest, changes = _furthest_tails(available, own.previous, search), codes[1:] != codes[:-1]
+    adds = (furthest >= 0) & (left_over[furthest + search.shingle_words] > left_over[: len(codes)])
+    if not adds.any():
+        return np.empty((0, 5), np.int64), np.empty((3, 0), np.int64)
+    forwards, backwards = theirs.runs
+    heads, their_heads = forwards.starts(codes, np.flatnonzero(adds & np.append(True, changes)))
+    closes = available & np.append(changes, True) & (np.maximum.accumulate(furthest * adds) >= np.arange(len(codes)))
+    from_end, from_their_end = backwards.starts(codes[::-1], np.flatnonzero(closes[::-1]))
+    tails, their_tails = len(codes) - 1 - from_end, len(theirs.codes) - 1 - from_their_end
+
+    held = np.bincount(codes, minlength=len(theirs.distinct))[theirs.codes] > 0
+    losses = offsets_of(~held & (theirs.previous < 0)) * search.exact_threshold.numerator
+    balance = _balance(available, own.previous, search)
+    opening, closing = balance[heads] - losses[their_heads], balance[tails + 1] - losses[their_tails + 1]
+    first_adding = left_over.searchsorted(left_over[heads], "right") - search.shingle_words
+    stops = from_end.searchsorted(len(codes) - 1 - np.maximum(heads + search.tokens - 1, first_adding), "right")
+    starts = np.maximum.accumulate(closing).searchsorted(opening)
+    beginnings = np.column_stack([heads, their_heads, opening, starts, stops])[starts < stops]
+    return beginnings, np.stack([tails, their_tails, closing])
 
 
 def _furthest_tails(available: np.ndarray, previous: np.ndarray, search: PassageSearch) -> np.ndarray:
@@ -101,9 +159,7 @@ def _furthest_tails(available: np.ndarray, previous: np.ndarray, search: Passage
     Both ends and the threshold's share of the distinct shingles must be `available`. Those count each time they occur
     and the others only the first time, so the bound also holds for a text that repeats itself.
     """
-    threshold, places = exact_share(search.threshold), np.flatnonzero(available)
-    gains = np.where(available, threshold.denominator - threshold.numerator, -threshold.numerator * (previous < 0))
-    balance = offsets_of(gains)
+    places, balance = np.flatnonzero(available), _balance(available, previous, search)
     best_ahead = np.maximum.accumulate(balance[places + 1][::-1])[::-1]
     tails = places[np.searchsorted(-best_ahead, -balance[places], side="right") - 1]
     furthest = np.full(len(available), -1)
@@ -111,9 +167,18 @@ def _furthest_tails(available: np.ndarray, previous: np.ndarray, search: Passage
     return furthest
 
 
+def _balance(available: np.ndarray, previous: np.ndarray, search: PassageSearch) -> np.ndarray:
+    threshold = search.exact_threshold
+    gain, loss = threshold.denominator - threshold.numerator, threshold.numerator
+    return offsets_of(np.where(available, gain, -loss * (previous < 0)))
+
+
 def _previous(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before; -1 for its first occurrence."""
-    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    previous = np.full(len(values), -1)
+    if np.diff(np.sort(values)).all():
+        return previous
+    order = np.argsort(values, kind="stable")
     again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
     previous[order[again + 1]] = order[again]
     return previous

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import defaultdict
 from fractions import Fraction
 from itertools import product
@@ -13,7 +14,9 @@ from dunlin.llm.arrays import offsets_of
 from dunlin.llm.compact_windows import PassageSearch, cartesian_nodes, compact_windows
 from dunlin.llm.passages import find_repeated_passages, remove_passages
 from dunlin.llm.queries import corpus_table, deduplicated_passages
+from dunlin.llm.shared_shingles import packed_shingles, sifted
 from dunlin.llm.stretches import similar_stretches, undecided
+from dunlin.llm.tables import Scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, folded_words, jaccard, replaced, rows_of, word_list, words_of
 
 
@@ -189,6 +192,47 @@ def test_stretches_of_all_lengths_agree_with_brute_force(letters, threshold):
     assert all(asked[start] and asked[end - search.shingle_words] for start, end in spans)
 
 
+def test_long_runs_of_one_word_are_compared_quickly():
+    search, words = PassageSearch(), word_list("stutter", 16)
+    texts = (" ".join(word for word in order for _ in range(400)) for order in (words, words[::-1]))
+    own, theirs = (np.array(shingles_of(text, search)) for text in texts)
+    started = time.process_time()
+    spans = list(similar_stretches(own, theirs, search))
+    assert time.process_time() - started < 2
+    assert spans == [(start, start + 400) for start in range(0, 6400, 400)]
+
+
+def test_a_crowd_without_sources_stores_no_row_for_each_pair(spark, monkeypatch):
+    passage, store, sizes = word_list("crowded", 50), Scratch.store, []
+
+    def watched_store(scratch, frame):
+        stored = store(scratch, frame)
+        if not {"signature", "shingle", "page"} & set(frame.columns):
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", watched_store)
+    # Each of the last 30 has every shingle but five from the 200 before, and is similar enough to none of them.
+    crowd = [replaced(passage, *[(5, 44), (15, 30)][n % 2], mark=f"edit{n}-") for n in range(200)]
+    askers = [replaced(passage, 10 + n, mark=f"ask{n}-") for n in range(30)]
+    texts = {doc_id: " ".join(words) for doc_id, words in enumerate([*crowd, *askers])}
+    spans = spans_of(find_repeated_passages(documents(spark, texts.items())))
+    covered = {(doc_id, place) for doc_id, own in spans.items() for start, end, _ in own for place in range(start, end)}
+    assert covered == nearly_repeated_by_runs(texts, PassageSearch())
+    assert max(sizes) <= 2 * len(texts)
+
+
+def test_a_shingle_in_every_document_is_spread_and_lone_ones_are_sifted_out():
+    texts = [f"common own{doc_id} pair{doc_id % 200}" for doc_id in range(400)]
+    docs = pa.record_batch({"doc_id": range(400), "text": texts})
+    tasks = (packed_shingles([docs.slice(start, 20)], width=1, buckets=50) for start in range(0, 400, 20))
+    blocks = pa.Table.from_batches([block for task in tasks for block in task]).to_pandas()
+    buckets = [pa.record_batch(part.reset_index(drop=True)) for _, part in blocks.groupby("bucket")]
+    kept = [held for bucket in buckets for held in sifted([bucket])]
+    assert sorted(pa.Table.from_batches(kept).to_pandas().groupby("shingle").size()) == [2] * 200 + [400]
+    assert max(map(len, kept)) < 150
+
+
 def test_no_exact_repeat_is_lost_among_repetitive_texts(spark, without_broadcasts):
     # With three words, min-hashes tie all the time, and the earliest holder of a signature is rarely the true source.
     chance = random.Random(3)
