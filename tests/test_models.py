@@ -2,6 +2,8 @@
 
 import inspect
 import math
+import threading
+import time
 from dataclasses import replace
 from itertools import combinations
 
@@ -21,6 +23,7 @@ from dunlin.models.importance import fold_importances
 from dunlin.models.scorer import Scorer
 from dunlin.models.settings import BUDGET_VARIABLE, FULL_BUDGET, Budget, TreeSettings, default_budget
 from dunlin.models.validation import Curve, fit_early_stopped
+from dunlin.session import concurrently
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location
 from tests.support import Stopped, assert_same_rows, pairwise_auc, to_pandas
@@ -219,6 +222,23 @@ def test_a_stopped_search_refits_no_finished_candidate(spark, rows, tmp_path, mo
     assert all(trial.mean_auc > 0.7 for trial in trials)
 
 
+@pytest.mark.parametrize(("rows_for_each_byte", "expected"), [(0, 10), (1, 1)])
+def test_folds_train_side_by_side_only_if_memory_holds_them(spark, rows, monkeypatch, rows_for_each_byte, expected):
+    heap, running, seen = spark._jvm.Runtime.getRuntime().maxMemory(), [], []
+    monkeypatch.setattr(type(rows), "count", lambda _: rows_for_each_byte * heap)
+    all_started = threading.Barrier(expected, timeout=60)
+
+    def learn(training_rows):
+        running.append(training_rows)
+        all_started.wait()
+        time.sleep(0.2)
+        seen.append(len(running))
+        running.pop()
+
+    concurrently(spark, lambda _: validation.FoldModels.fit(rows, learn), range(2))
+    assert (len(seen), max(seen)) == (10, expected)
+
+
 def test_segment_quality_equals_working_out_each_segment(spark, scored, either_scale):
     found = evaluation.segment_quality(spark.createDataFrame(scored), ["kind"]).collect()
     segments = {"(all)": scored} | dict(list(scored.fillna("(none)").groupby("kind")))
