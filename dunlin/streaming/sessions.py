@@ -6,16 +6,15 @@ is the state, so a contact of any age can still extend a session or join two.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import flag
 from dunlin.functions.times import seconds_between, span
-from dunlin.operators.frames import union_all
 from dunlin.operators.running import BEFORE, THROUGH
-from dunlin.sources.batch_store import DELETED, BatchStore, Changes, StoredTable
+from dunlin.operators.skew import route_by_weight
+from dunlin.sources.batch_store import BatchStore, Changes, StoredTable
 from dunlin.sources.schemas import LEAD, LOGS
-from dunlin.sources.storage import pin
 
 BOUNDS = ("session_start", "session_end")
 SESSION_GAP = timedelta(hours=6)
@@ -30,34 +29,13 @@ SESSIONS = StoredTable(
 
 
 def session_changes(contacts: DataFrame, store: BatchStore, gap: timedelta = SESSION_GAP) -> Changes:
-    """The sessions that new contacts create or alter, and the deletion of those that they supersede."""
-    pieces = _pieces(contacts, gap)
-    if store.batches():
-        pieces = pin(pieces)
-        stored = store.read(SESSIONS, matching=pieces.select(LEAD).distinct(), parts=_parts_near(pieces, gap))
-        pieces = union_all([pieces, stored])
-
-    # A lead has at most one new and one stored piece for each `gap` of time, however many contacts it has.
-    in_order = Window.partitionBy(LEAD).orderBy(*BOUNDS)
-    opens = F.col("session_start") > F.max("session_end").over(in_order.rowsBetween(*BEFORE)) + span(gap)
-    session = F.sum("opens").over(in_order.rangeBetween(*THROUGH))
-    numbered = pieces.withColumn("opens", flag(opens)).withColumn("session", session)
-    sessions = numbered.groupBy(LEAD, "session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("contacts").alias("contacts"),
-        F.sum("reached").alias("reached"),
-        F.bit_or("channel_bits").alias("channel_bits"),
-        F.bool_or("is_new").alias("changed"),
-        F.collect_list(F.when(F.col("is_new").isNull(), F.struct(*BOUNDS))).alias("absorbed"),
-    )
+    """The sessions of the days around new contacts, with those contacts merged in."""
+    pieces = route_by_weight(contacts, LEAD, _pieces, lambda busy: _by_slot(_pieces(busy), gap))
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        return _sessions(pieces if stored is None else pieces.unionByName(stored.drop("channels")), gap)
 
-    # A session is stored under its own bounds, which come first; any other bounds that it absorbed are deleted.
-    keys = F.array_union(F.array(F.struct(*BOUNDS)), "absorbed")
-    versions = sessions.where("changed").select("*", F.posexplode(keys).alias("place", "key"))
-    superseded = (F.col("place") > 0).alias(DELETED)
-    channels = F.bit_count("channel_bits").alias("channels")
-    return {SESSIONS: versions.select(LEAD, "key.*", "contacts", "reached", channels, "channel_bits", superseded)}
+    return {SESSIONS: store.rewrite(SESSIONS, _parts_near(contacts, gap), merge)}
 
 
 def stored_sessions(store: BatchStore) -> DataFrame:
@@ -65,23 +43,47 @@ def stored_sessions(store: BatchStore) -> DataFrame:
     return store.read(SESSIONS).drop("channel_bits")
 
 
-def _parts_near(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """The partitions that can hold a session within `gap` of a piece."""
-    first, last = (F.col("session_start") - span(gap)).cast("date"), (F.col("session_end") + span(gap)).cast("date")
-    days = F.sequence(F.date_sub(first, 1), last).cast("array<string>")
-    return pieces.select(F.explode(F.array_append(days, LONG)))
+def _sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    # A busy lead has at most one new and one stored piece for each `gap` of time, however many contacts it has.
+    in_order = Window.partitionBy(LEAD).orderBy(*BOUNDS)
+    opens = F.col("session_start") > F.max("session_end").over(in_order.rowsBetween(*BEFORE)) + span(gap)
+    session = F.sum("opens").over(in_order.rangeBetween(*THROUGH))
+    numbered = pieces.withColumn("opens", flag(opens)).withColumn("session", session)
+    sessions, channels = _summed(numbered, F.col("session")), F.bit_count("channel_bits").alias("channels")
+    return sessions.select(LEAD, *BOUNDS, "contacts", "reached", channels, "channel_bits")
+
 
+def _parts_near(contacts: DataFrame, gap: timedelta) -> DataFrame:
+    """The partitions that can hold a session within `gap` of a contact."""
+    first, last = (F.col("event_time") - span(gap)).cast("date"), (F.col("event_time") + span(gap)).cast("date")
+    reaches = contacts.select(first.alias("first"), last.alias("last")).distinct()
+    days = F.sequence(F.date_sub("first", 1), "last").cast("array<string>")
+    return reaches.select(F.explode(F.array_append(days, LONG)))
 
-def _pieces(contacts: DataFrame, gap: timedelta) -> DataFrame:
-    """Contacts summed by lead and fixed slot of time. A slot is as long as the gap, so it cannot hold two sessions."""
-    time = F.col("event_time")
-    slot = F.floor(seconds_between(F.lit("0001-01-01").cast("timestamp_ntz"), time) / gap.total_seconds())
+
+def _pieces(contacts: DataFrame) -> DataFrame:
+    """Each contact as a session of its own."""
     channel = F.array_position(F.lit([log.channel for log in LOGS.values()]), F.col("channel"))
-    return contacts.groupBy(LEAD, slot.alias("slot")).agg(
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_end"),
-        F.count("*").alias("contacts"),
-        F.count_if("reached").alias("reached"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), channel.cast("int"))).alias("channel_bits"),
-        F.lit(True).alias("is_new"),
-    ).drop("slot")
+    return contacts.select(
+        LEAD,
+        *(F.col("event_time").alias(bound) for bound in BOUNDS),
+        F.lit(1).cast("bigint").alias("contacts"),
+        F.col("reached").cast("bigint"),
+        F.call_function("shiftleft", F.lit(1), channel.cast("int")).alias("channel_bits"),
+    )
+
+
+def _by_slot(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Pieces summed by lead and fixed slot of time. A slot is as long as the gap, so it cannot hold two sessions."""
+    seconds = seconds_between(F.lit("0001-01-01").cast("timestamp_ntz"), F.col("session_start"))
+    return _summed(pieces, F.floor(seconds / gap.total_seconds()))
+
+
+def _summed(pieces: DataFrame, group: Column) -> DataFrame:
+    return pieces.groupBy(LEAD, group.alias("group")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("contacts").alias("contacts"),
+        F.sum("reached").alias("reached"),
+        F.bit_or("channel_bits").alias("channel_bits"),
+    ).drop("group")

@@ -9,14 +9,27 @@ from pyspark.errors import StreamingQueryException
 from dunlin import plans, streaming
 from dunlin.errors import InputError
 from dunlin.models.settings import Budget
+from dunlin.outreach.contacts import contacts
 from dunlin.session import small_table
 from dunlin.sources import deliveries
 from dunlin.sources.batch_store import BatchStore
 from dunlin.sources.schemas import CALL_LOGS, DATED_LOGS, REMOTE_LOGS
 from dunlin.sources.storage import Location
 from dunlin.streaming.runner import Pace
+from dunlin.streaming.sessions import SESSIONS, session_changes
 from tests.messy import messy_tables
-from tests.support import Stopped, add_file, assert_same_rows, at, file_times, specified, to_pandas, write_tables
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_same_rows,
+    at,
+    file_times,
+    frame,
+    physical_plan,
+    specified,
+    to_pandas,
+    write_tables,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -98,6 +111,17 @@ def test_a_late_contact_joins_two_sessions(spark, tmp_path):
     assert [row.contacts for row in spark.read.parquet(f"{tmp_path}/out/session_stream/sessions").collect()] == [3]
 
 
+def test_contacts_are_merged_into_stored_sessions_in_one_shuffle(spark, tmp_path, as_if_large):
+    store = BatchStore(Location(spark, str(tmp_path)))
+    for time in ("2025-01-02 01:00", "2025-01-01 23:00"):
+        changes = session_changes(contacts({"messages": frame(spark, "messages", [("A", "READ", at(time))])}), store)
+        plan = physical_plan(changes[SESSIONS].rows)
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+        store.commit(changes)
+    expected = [("A", at("2025-01-01 23:00"), at("2025-01-02 01:00"), 2, 2, 1)]
+    assert [row[:6] for row in spark.read.parquet(f"{tmp_path}/sessions").collect()] == expected
+
+
 def test_a_session_of_many_days_is_extended_without_touching_other_days(spark, tmp_path):
     start, step = at("2025-01-01 00:00"), timedelta(hours=5)
     landing = write_tables(tmp_path / "in", dict.fromkeys(DATED_LOGS, ()))
