@@ -134,3 +134,16 @@ def test_an_upsert_resumes_after_a_stop_without_the_old_logs(spark, messy_dir, t
         assert store.batches() == 4
     verdicts = specified(messy_dir, "ingest_log_files")["verdict"]
     assert store.read(deliveries.QUARANTINE).count() == (verdicts != "ok").sum()
+
+
+def test_an_upsert_joins_nothing_to_the_stored_tallies(spark, messy_dir, monkeypatch):
+    frames = type(spark.range(0))
+    join, joined = frames.join, []
+
+    def watched_join(left, right, *args, **options):
+        joined.extend([*left.columns, *right.columns])
+        return join(left, right, *args, **options)
+
+    monkeypatch.setattr(frames, "join", watched_join)
+    assert_same_rows(plans.profile_upsert(spark, messy_dir), specified(messy_dir, "profile_upsert"))
+    assert "message_rows" not in joined
