@@ -8,7 +8,9 @@ from dunlin.features.examples import CATEGORIES, both_splits, numeric_features,
 from dunlin.features.space import FeatureSpace
 from dunlin.operators.skew import lookup
 from dunlin.plans.preparation import MODEL_TABLES, TRAINING_TABLES, enriched_examples, write_matrices
-from dunlin.profiles.summaries import profile_features
+from dunlin.profiles.measures import summarise_merged
+from dunlin.profiles.summaries import profile_features, profile_measures
+from dunlin.profiles.tallies import merge_logs, remote_tallies
 from dunlin.session import concurrently
 from dunlin.sources.inputs import FEATURE_TABLES, read_table, read_tables, read_with_undeclared
 from dunlin.sources.schemas import EXAMPLE_TABLES, LEAD, REMOTE_LOGS
@@ -45,7 +47,10 @@ def undeclared_column_features(spark: SparkSession, data_dir: str, output_dir: s
     frames, types = zip(*concurrently(spark, lambda name: read_with_undeclared(spark, data_dir, name), FEATURE_TABLES))
     tables = read_tables(spark, data_dir, *REMOTE_LOGS) | dict(zip(FEATURE_TABLES, frames))
     columns = undeclared.review(tables, dict(zip(FEATURE_TABLES, types)))
-    examples = _stored_by_split(enriched_examples(undeclared.without_dropped(tables, columns)))
+    # The ends of the logs come from the tallies, so that no CSV file is parsed a second time.
+    tallies = output_folder(spark, None).write_table(merge_logs(remote_tallies(tables)))
+    profile = summarise_merged(tallies, profile_measures())
+    examples = _stored_by_split(enriched_examples(undeclared.without_dropped(tables, columns), profile))
     space = FeatureSpace.fit(examples)
     write_matrices(examples, space, output)
     (output / "undeclared_columns").write_table(undeclared.report(spark, columns))

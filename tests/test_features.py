@@ -12,8 +12,9 @@ from dunlin.features.examples import both_splits
 from dunlin.features.space import FeatureSpace
 from dunlin.session import small_table
 from dunlin.sources.inputs import EXTRA_COLUMNS_SETTING, UNDECLARED_FEATURES_SETTING, read_table
+from dunlin.sources.storage import Location
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, configured, specified, to_pandas, write_tables
+from tests.support import assert_same_rows, configured, physical_plan, specified, to_pandas, write_tables
 
 
 def examples_with(spark, targets):
@@ -165,3 +166,15 @@ def test_a_lead_listed_twice_stops_the_job(spark, tmp_path, job):
     tables = messy_tables()
     with pytest.raises(InputError, match="'busy' 2 times"):
         job(spark, write_tables(tmp_path, tables | {"leads": tables["leads"] + tables["leads"][:1]}))
+
+
+def test_undeclared_features_scan_each_log_once(spark, messy_dir, monkeypatch):
+    write_table, scans = Location.write_table, []
+
+    def watched_write(location, rows, *args):
+        scans.extend(line for line in physical_plan(rows).splitlines() if "FileScan" in line)
+        return write_table(location, rows, *args)
+
+    monkeypatch.setattr(Location, "write_table", watched_write)
+    plans.undeclared_column_features(spark, messy_dir)
+    assert sum("sent_at" in scan for scan in scans) == 1
