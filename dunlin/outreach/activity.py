@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.numbers import or_zero
 from dunlin.functions.times import fractional_days_since
 from dunlin.operators.frames import named
+from dunlin.operators.skew import route_by_weight
 from dunlin.outreach.contacts import attempts, contacts, is_contact
 from dunlin.sources.inputs import Tables
 from dunlin.sources.schemas import LEAD
@@ -16,6 +17,9 @@ HORIZON_DAYS = (7, 30, 90)
 HALF_LIFE_DAYS = 14.0
 REACH_DAYS = 7
 
+# Active days are counted as the bits of a long.
+DAYS_PER_MASK = 64
+
 
 def recent_activity(
     logs: Tables, horizons: Sequence[int] = HORIZON_DAYS, half_life_days: float = HALF_LIFE_DAYS
@@ -26,14 +30,23 @@ def recent_activity(
     """
     rows = attempts(logs)
     end = rows.agg(F.max("event_time")).scalar()
-    aged = rows.where(is_contact()).withColumn("age", fractional_days_since(F.col("event_time"), end))
     age, reached = F.col("age"), F.col("reached")
-    return aged.groupBy(LEAD).agg(
-        *(F.count_if(age < days).alias(f"contacts_{days}d") for days in horizons),
-        *(F.count_if(reached & (age < days)).alias(f"reached_{days}d") for days in horizons),
-        F.count_distinct(F.col("event_time").cast("date")).alias("active_days"),
-        or_zero(F.sum(F.when(reached, F.pow(0.5, age / half_life_days)))).alias("engagement"),
-    )
+    day = F.unix_date(F.col("event_time").cast("date"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, DAYS_PER_MASK))
+    measures = {
+        **{f"contacts_{days}d": F.count_if(age < days) for days in horizons},
+        **{f"reached_{days}d": F.count_if(reached & (age < days)) for days in horizons},
+        "active_days": F.bit_count(F.bit_or(day_bit)),
+        "engagement": F.sum(F.when(reached, F.pow(0.5, age / half_life_days))),
+    }
+
+    def summed(part: DataFrame) -> DataFrame:
+        aged = part.withColumn("age", fractional_days_since(F.col("event_time"), end))
+        periods = aged.groupBy(LEAD, F.floor(day / DAYS_PER_MASK)).agg(*named(measures))
+        return periods.groupBy(LEAD).agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
+
+    # Summing before the shuffle pays only for busy leads. For the others it would hold a wide row for each contact.
+    return route_by_weight(rows.where(is_contact()), LEAD, lambda part: summed(part.repartition(LEAD)), summed)
 
 
 def daily_channel_activity(logs: Tables, reach_days: int = REACH_DAYS) -> DataFrame:

@@ -57,6 +57,12 @@ def test_the_auc_of_every_tree_needs_no_range_shuffle(spark):
     assert plan.count("Exchange") == 3
 
 
+def test_recent_activity_sums_ordinary_leads_after_a_single_shuffle(spark, small_dir):
+    plan = physical_plan(plans.recent_activity_features(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_worklists_are_cut_to_length_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(plans.visit_worklists(spark, small_dir)))
 
