@@ -25,8 +25,7 @@ from dunlin.llm.words import Words
 PLACE = np.dtype([("centre", "<u4"), ("before", "u1"), ("further", "u1"), ("function", "u1"), ("tied", "?")])
 MAX_TOKENS = 256
 
-WINDOWS = "min_hash long, doc_id long, place long, known_shared boolean"
-CELLS = "signature long, doc_id long, place long"
+CELLS = "min_hash long, signature long, doc_id long, place long"
 PLACE_COLUMNS = {
     "centre": "place & 4294967295",
     "first": "(place & 4294967295) - (place >> 32 & 255)",
@@ -98,7 +97,7 @@ def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
 
 
 def compact_windows(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The `WINDOWS` of a task's documents under every hash function.
+    """The windows of a task's documents under every hash function: `min_hash`, doc_id and `place`.
 
     Once the task has passed on a min-hash from two documents, further windows with it are marked `known_shared`.
     They need not meet the others, so even a min-hash that every document has gathers only a few rows from each task.
@@ -122,7 +121,7 @@ def signature_cells(windows: pa.RecordBatch, search: PassageSearch) -> Iterator[
     """Join the intervals of some documents' windows across every choice of `needed` hash functions.
 
     Each of the resulting `CELLS` is an interval of passages that agree in all chosen min-hashes, their `signature`.
-    It keeps the centre of the first function's window, by which two cells can be aligned unless that is `tied`.
+    It keeps the first function's `min_hash` and its centre, by which two cells can be aligned unless that is `tied`.
     """
     min_hash, doc_id, place = numbers(windows, "min_hash", "doc_id", "place")
     place, origin = place.view(PLACE), owners(run_offsets(doc_id)) << 32
@@ -138,9 +137,10 @@ def signature_cells(windows: pa.RecordBatch, search: PassageSearch) -> Iterator[
             own, met = np.repeat(np.arange(len(first)), overlaps), other[ranges(start, overlaps)]
             anchor, signature = anchor[own], mix(signature[own]).view(np.int64) ^ min_hash[met]
             first, last = np.maximum(first[own], firsts[met]), np.minimum(last[own], lasts[met])
-        narrowed = place[anchor]
+        narrowed = place.take(anchor)
         narrowed["before"], narrowed["further"] = origin[anchor] + narrowed["centre"] - first, last - first
-        yield pa.record_batch({"signature": signature, "doc_id": doc_id[anchor], "place": narrowed.view(np.int64)})
+        cells = {"signature": signature, "doc_id": doc_id[anchor], "place": narrowed.view(np.int64)}
+        yield pa.record_batch({"min_hash": min_hash[anchor]} | cells)
 
 
 def _windows_of(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:

@@ -11,8 +11,8 @@ for each document that it must meet. So no table has a row for each pair.
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from functools import cached_property, partial
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dunlin.llm.arrays import from_lists, offsets_of, run_offsets, text_pieces
 from dunlin.llm.compact_windows import PassageSearch
 from dunlin.llm.shared_shingles import shared_shingles
-from dunlin.llm.stretches import Shingled, undecided, wanted_stretches
+from dunlin.llm.stretches import Shingled, could_add, undecided, wanted_stretches
 from dunlin.llm.tables import Scratch, broadcast_if_few
 from dunlin.llm.words import Words
 from dunlin.operators.running import with_place
@@ -31,7 +31,7 @@ from dunlin.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-UNDECIDED = "doc_id long, text string, seen array<struct<shingle: long, holders: long>>, decisive long"
+UNDECIDED = "doc_id long, text string, seen array<struct<shingle: long, holders: long, earliest: long>>, decisive long"
 SPANS = "doc_id long, start long, end long, source_id long"
 
 # About how many holders of a shingle the first pass tries, and by what factor each further pass widens that.
@@ -42,6 +42,10 @@ WIDENING = 16
 SEATS = 64
 TILE_PAIRS = 4096
 
+# A source is first screened against all its short texts at once, if it has at least this many of them to meet.
+SCREENED_TEXTS = 3
+SHORT_SHINGLES = 4096
+
 UNCUT = np.iinfo(np.int64).max
 
 
@@ -56,22 +60,23 @@ def completed(docs: DataFrame, ids: DataFrame, spans: DataFrame, search: Passage
     firsts = narrow.store(by_text.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "bytes"))
     variants = _having(docs, firsts.select("doc_id"), count)
     shared = shared_shingles(variants, firsts.agg(F.sum("bytes")).first()[0] or 0, search.shingle_words, scratch)
-    later = shared.where("doc_id > earliest").groupBy("doc_id")
-    asking = variants.join(later.agg(F.collect_list(F.struct("shingle", "holders")).alias("seen")), "doc_id")
+    seen = F.collect_list(F.struct("shingle", "holders", "earliest")).alias("seen")
+    asking = variants.join(shared.where("doc_id > earliest").groupBy("doc_id").agg(seen), "doc_id")
     # A document has the same turn under all its shingles, so neighbouring shingles lead to the same sources.
     turn = F.pmod(F.xxhash64("doc_id"), 1 << 32) / (1 << 32) * F.col("holders")
     tried, width = 0, FIRST_HOLDERS
     while True:
         listed = F.flatten(F.collect_set(F.array("start", "end", "source_id")))
-        found = spans.groupBy("doc_id").agg(listed.alias("found"))
+        found = broadcast_if_few(spans.groupBy("doc_id").agg(listed.alias("found")), spans.count())
         marked = asking.join(found, "doc_id", "left")
-        asking = narrow.store(marked.mapInArrow(partial(_still_undecided, tried=tried, search=search), UNDECIDED))
+        asking = scratch.store(marked.mapInArrow(partial(_still_undecided, tried=tried, search=search), UNDECIDED))
         asked = asking.select("doc_id", "decisive", F.inline("seen")).where("holders <= decisive")
-        if not (shingle_count := asked.count()):
+        if not (askers := asking.count()):
             return spans
-        due = shared.where((turn < width) | (F.col("doc_id") == F.col("earliest")))
-        offered = _having(due, asked.select("shingle"), shingle_count).select("shingle", "doc_id")
-        seated = broadcast_if_few(_seated(asked), asking.count())
+        wanted = asked.where("holders > 2").select("shingle")
+        due = shared.where(F.col("holders") > max(tried, 2)).where((turn < width) | F.expr("doc_id = earliest"))
+        offered = _having(due, wanted, wanted.count()).select("shingle", "doc_id")
+        seated = broadcast_if_few(_seated(asked), askers)
         meetings = narrow.store(_meetings(asked.join(seated, "doc_id"), offered))
         hands = asking.select("doc_id", "text").join(seated, "doc_id").join(found, "doc_id", "left")
         spans = spans.unionByName(narrow.store(_compared(meetings, hands, docs, search)))
@@ -117,10 +122,14 @@ def _seated(asked: DataFrame) -> DataFrame:
 
 
 def _meetings(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each hand and each offered holder, the `seats` that ask for one of its shingles."""
-    seats = F.bit_or("seats").alias("seats")
-    by_hand = asked.groupBy("hand", "shingle").agg(seats, F.max("doc_id").alias("latest"))
-    return by_hand.join(offered, "shingle").where("doc_id < latest").groupBy("hand", "doc_id").agg(seats)
+    """For each hand and each offered holder, the `seats` that ask for one of its shingles.
+
+    A shingle with two holders needs no offer: its only source is the earliest.
+    """
+    seats, only_sources = F.bit_or("seats").alias("seats"), asked.where("holders = 2")
+    by_hand = asked.where("holders > 2").groupBy("hand", "shingle").agg(seats, F.max("doc_id").alias("latest"))
+    met = by_hand.join(offered, "shingle").where("doc_id < latest").select("hand", "doc_id", "seats")
+    return met.union(only_sources.select("hand", "earliest", "seats")).groupBy("hand", "doc_id").agg(seats)
 
 
 def _compared(meetings: DataFrame, hands: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -146,31 +155,69 @@ def _compare_tiles(batches: Batches, search: PassageSearch) -> Batches:
         for row, shingles in zip(batch.drop_columns("text").to_pylist(), _shingles_by_text(batch["text"], search))
     )
     for _, tile in groupby(rows, itemgetter("hand", "tile")):
-        hand = {}
+        hand = _Hand(search)
         for row in tile:
-            if not row["is_source"]:
-                hand[row["seats"]] = _Repeats(row["doc_id"], row["shingles"], row["found"] or [], search)
-                continue
-            theirs = Shingled.of_source(row["shingles"])
-            for seat, repeats in hand.items():
-                if seat & row["seats"] and row["doc_id"] < repeats.doc_id:
-                    repeats.compare(theirs, row["doc_id"])
-        spans = np.array([span for repeats in hand.values() for span in repeats.news()], np.int64).reshape(-1, 4)
+            if row["is_source"]:
+                hand.meet(Shingled.of_source(row["shingles"]), row["doc_id"], row["seats"])
+            else:
+                hand.seated[row["seats"]] = _Repeats(row["doc_id"], row["shingles"], row["found"] or [], search)
+        spans = np.array([span for repeats in hand.seated.values() for span in repeats.news()], np.int64).reshape(-1, 4)
         yield pa.record_batch(dict(zip(("doc_id", "start", "end", "source_id"), spans.T)))
 
 
+class _Hand:
+    """The documents that meet the same sources. All are `seated` before the first source comes."""
+
+    def __init__(self, search: PassageSearch):
+        self.seated: dict[int, _Repeats] = {}
+        self._search = search
+
+    def meet(self, theirs: Shingled, source_id: int, seats: int) -> None:
+        asking = [seat for seat, repeats in self.seated.items() if seat & seats and source_id < repeats.doc_id]
+        for seat in set(asking).difference(self._hopeless(asking, theirs, source_id)):
+            self.seated[seat].compare(theirs, source_id)
+
+    def _hopeless(self, asking: list[int], theirs: Shingled, source_id: int) -> Iterable[int]:
+        short = [seat for seat in asking if len(self.seated[seat].own.codes) <= SHORT_SHINGLES]
+        if len(short) < SCREENED_TEXTS or len(theirs.codes) > SHORT_SHINGLES:
+            return ()
+        held, entries = self._index
+        nearest = held.searchsorted(theirs.distinct)
+        shared, code_of = np.flatnonzero(held.take(nearest, mode="clip") == theirs.distinct), np.full(len(held), -1)
+        code_of[nearest[shared]] = shared
+        codes = code_of[np.concatenate([entries[seat] for seat in short])]
+        wanted = np.concatenate([self.seated[seat].latest_sources() for seat in short]) > source_id
+        owns = [self.seated[seat].own for seat in short]
+        return compress(short, ~could_add(owns, codes, theirs, wanted, self._search))
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """The distinct shingles of all short texts, and each of those texts as places among them."""
+        short = {seat: each.own for seat, each in self.seated.items() if len(each.own.codes) <= SHORT_SHINGLES}
+        held = np.sort(np.concatenate([own.distinct for own in short.values()]))
+        held = held[run_offsets(held)[:-1]]
+        return held, {seat: held.searchsorted(own.distinct)[own.codes] for seat, own in short.items()}
+
+
 class _Repeats:
     """The passages of one document. Each word holds the earliest source of its passage, or else `UNCUT`."""
 
     def __init__(self, doc_id: int, shingles: np.ndarray, found: list[int], search: PassageSearch):
-        self.doc_id, self._own, self._search = doc_id, Shingled(shingles), search
+        self.doc_id, self.own, self._search = doc_id, Shingled(shingles), search
         self._sources = np.full(len(shingles) + search.shingle_words - 1, UNCUT)
         self._add(zip(found[::3], found[1::3], found[2::3]))
         self._known = self._sources.copy()
 
+    def latest_sources(self) -> np.ndarray:
+        """For each shingle, the latest of its words' sources."""
+        if self._latest is None:
+            words = range(self._search.shingle_words)
+            self._latest = np.max([self._sources[word : word + len(self.own.codes)] for word in words], axis=0)
+        return self._latest
+
     def compare(self, theirs: Shingled, source_id: int) -> None:
         wanted = self._sources > source_id
-        if wanted.any() and (stretches := list(wanted_stretches(self._own, theirs, wanted, self._search))):
+        if wanted.any() and (stretches := list(wanted_stretches(self.own, theirs, wanted, self._search))):
             self._add((start, end, source_id) for start, end in stretches)
 
     def news(self) -> Iterator[tuple[int, int, int, int]]:
@@ -184,6 +231,7 @@ class _Repeats:
             self._sources[start:end] = np.minimum(self._sources[start:end], source_id)
         runs = run_offsets(self._sources == UNCUT)
         self._sources = np.minimum.reduceat(self._sources, runs[:-1]).repeat(np.diff(runs))
+        self._latest = None
 
 
 def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:

@@ -11,18 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.arrays import from_binary, mix, owners, ranges, run_offsets, text_pieces, to_binary, whole_groups
+from dunlin.llm.arrays import mix, owners, ranges, run_offsets, text_pieces
+from dunlin.llm.buckets import BLOCKS, Columns, Groups, bucket_count, by_bucket, gathered, packed, unpacked
 from dunlin.llm.tables import Scratch, with_key_totals
 from dunlin.llm.words import Words
 
 Batches = Iterator[pa.RecordBatch]
 
-BLOCKS = "bucket long, shingles binary, ids binary"
-HELD = "shingle long, doc_id long"
-
-# A bucket takes the shingles of about this much text, and a task packs about this many shingles at a time.
-BUCKET_BYTES = 1 << 22
-PACKED_SHINGLES = 1 << 19
+HELD = "shingle long, doc_id long, earliest long, holders long"
 
 
 def shared_shingles(docs: DataFrame, text_bytes: int, width: int, scratch: Scratch) -> DataFrame:
@@ -30,54 +26,50 @@ def shared_shingles(docs: DataFrame, text_bytes: int, width: int, scratch: Scrat
 
     `text_bytes` is about the size of all texts.
     """
-    pack = partial(packed_shingles, width=width, buckets=text_bytes // BUCKET_BYTES + 1)
+    pack = partial(packed_shingles, width=width, buckets=bucket_count(docs.sparkSession, text_bytes))
     # Where a common shingle goes depends on the order of rows, so a retried task must see the same one.
     blocks = docs.sortWithinPartitions("doc_id").mapInArrow(pack, BLOCKS)
-    with Scratch(docs.sparkSession) as briefly:
-        rows = briefly.store(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sifted, HELD))
-        return scratch.store(with_key_totals(rows, "shingle", earliest=F.min("doc_id"), holders=F.count("*")))
+    rows = scratch.store(by_bucket(blocks).mapInArrow(sifted, HELD))
+    spread = rows.where("holders is null").select("shingle", "doc_id")
+    totalled = scratch.store(with_key_totals(spread, "shingle", earliest=F.min("doc_id"), holders=F.count("*")))
+    return rows.where("holders is not null").unionByName(totalled)
 
 
 def packed_shingles(batches: Batches, width: int, buckets: int) -> Batches:
     """The distinct shingles of each text as `BLOCKS`, in which every shared one meets another holder.
 
     Of four or more holders that are packed together, two go to the shingle's own bucket and the rest to some other, so
-    even a shingle that every document has is spread out.
+    even a shingle that every document has is spread out. All of them are marked.
     """
-    for shingles, ids in _held(batches, width):
-        order = np.argsort(shingles)
-        counts = np.diff(run_offsets(shingles[order]))
-        spare = order[(ranges(0, counts) >= 2) & np.repeat(counts >= 4, counts)]
-        bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
-        bucket[spare] = mix(shingles[spare] ^ mix(ids[:1])) % buckets
-        order = np.argsort(bucket, kind="stable")
-        runs = run_offsets(bucket[order])
-        packed = {"shingles": to_binary(shingles[order], runs), "ids": to_binary(ids[order], runs)}
-        yield pa.record_batch({"bucket": bucket[order[runs[:-1]]].astype(np.int64)} | packed)
+    for shingles, ids in gathered(_held(batch, width) for batch in text_pieces(batches)):
+        groups, spread, homes = Groups(shingles), np.empty(len(ids), bool), shingles.copy()
+        spread[groups.order] = crowded = np.repeat(groups.sizes >= 4, groups.sizes)
+        spare = groups.order[crowded & (ranges(0, groups.sizes) >= 2)]
+        homes[spare] = mix(shingles[spare] ^ mix(ids[:1]))
+        yield packed([shingles, ids, spread], homes, buckets)
 
 
 def sifted(batches: Batches) -> Batches:
-    """From `BLOCKS` in the order of their buckets, the `HELD` shingles that have company there."""
-    for blocks in whole_groups(batches, "bucket"):
-        shingles, ids = (from_binary(blocks[name], np.int64)[0] for name in ("shingles", "ids"))
-        order = np.argsort(shingles)
-        counts = np.diff(run_offsets(shingles[order]))
-        kept = order[np.repeat(counts > 1, counts)]
-        yield pa.record_batch({"shingle": shingles[kept], "doc_id": ids[kept]})
-
-
-def _held(batches: Batches, width: int) -> Iterator[list[np.ndarray]]:
-    """The distinct shingles of each text and their documents' ids, about `PACKED_SHINGLES` at a time."""
-    pieces = []
-    for batch in text_pieces(batches):
-        shingles, offsets = Words(batch["text"], fold_case=True).shingles(width)
-        row = owners(offsets)
-        keys, once = shingles ^ mix(row), np.zeros(len(row), bool)
-        order = np.argsort(keys)
-        once[order[run_offsets(keys[order])[:-1]]] = True
-        pieces.append((shingles[once], batch["doc_id"].to_numpy()[row[once]]))
-        if sum(len(held) for held, _ in pieces) >= PACKED_SHINGLES:
-            yield [np.concatenate(column) for column in zip(*pieces)]
-            pieces = []
-    if pieces:
-        yield [np.concatenate(column) for column in zip(*pieces)]
+    """From `BLOCKS` in the order of their buckets, the `HELD` shingles that have company there.
+
+    The totals are null for a shingle that is spread over several buckets.
+    """
+    for shingles, ids, spread in unpacked(batches, np.int64, np.int64, bool):
+        everyone = Groups(shingles)
+        kept = everyone.order[np.repeat(everyone.sizes > 1, everyone.sizes)]
+        groups = Groups(shingles[kept])
+        kept = kept[groups.order]
+        unknown = groups.total(np.logical_or, spread[kept])
+        earliest = pa.array(groups.total(np.minimum, ids[kept]), mask=unknown)
+        holders = pa.array(groups.sizes.repeat(groups.sizes), mask=unknown)
+        yield pa.record_batch(dict(shingle=shingles[kept], doc_id=ids[kept], earliest=earliest, holders=holders))
+
+
+def _held(docs: pa.RecordBatch, width: int) -> Columns:
+    """The distinct shingles of each text, and their documents' ids."""
+    shingles, offsets = Words(docs["text"], fold_case=True).shingles(width)
+    row = owners(offsets)
+    keys, once = shingles ^ mix(row), np.zeros(len(row), bool)
+    order = np.argsort(keys)
+    once[order[run_offsets(keys[order])[:-1]]] = True
+    return shingles[once], docs["doc_id"].to_numpy()[row[once]]

@@ -4,13 +4,13 @@ A stretch repeats a source if some stretch of the source begins and ends on the
 shingles reach the threshold. Anchoring both ends keeps it from reaching into the unrelated words around a copy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 
-from dunlin.llm.arrays import PIECE_BYTES, offsets_of, ranges, run_offsets
+from dunlin.llm.arrays import PIECE_BYTES, offsets_of, owners, ranges, run_offsets
 from dunlin.llm.compact_windows import PassageSearch
 
 
@@ -22,12 +22,22 @@ class Shingled:
 
     @classmethod
     def of_source(cls, shingles: np.ndarray) -> Self:
-        """Lengths do not count in a source, so a run of one shingle is the same as a single one."""
-        return cls(shingles[run_offsets(shingles)[:-1]])
+        """Lengths do not count in a source, so a run of one shingle is the same as a single one.
+
+        Likewise, a cycle needs only three turns: one for a stretch to begin in, a whole one, and one to end in.
+        """
+        whole = cls(shingles[run_offsets(shingles)[:-1]])
+        if len(whole.distinct) == len(whole.codes):
+            return whole
+        periods = np.where(whole.previous < 0, len(whole.codes), np.arange(len(whole.codes)) - whole.previous)
+        runs = run_offsets(periods)
+        period = periods[runs[:-1]]
+        spare = np.maximum(np.diff(runs) // period - 2, 0) * period
+        return cls(whole.distinct[np.delete(whole.codes, ranges(runs[:-1], spare))]) if spare.any() else whole
 
     @cached_property
     def previous(self) -> np.ndarray:
-        return _previous(self.codes)
+        return np.full(len(self.codes), -1) if len(self.distinct) == len(self.codes) else _previous(self.codes)
 
     @cached_property
     def runs(self) -> tuple["_Runs", "_Runs"]:
@@ -77,6 +87,36 @@ def undecided(own: np.ndarray, available: np.ndarray, found: np.ndarray, search:
     return asked & available
 
 
+def could_add(
+    owns: Sequence[Shingled], codes: np.ndarray, theirs: Shingled, wanted: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """For several texts at once, False if `wanted_stretches` can find nothing in one source.
+
+    `codes` are the shingles of all texts in the source's numbering, or else -1, and `wanted` marks those that have a
+    wanted word. The test is the balance of `_anchors`, at the most favourable place of each shingle in the source.
+    """
+    available = codes >= 0
+    places = np.flatnonzero(available)
+    row, code = owners(offsets_of([len(own.codes) for own in owns]))[places], codes[places]
+    # The source's distinct shingles are ranked by their first places.
+    novel = theirs.previous < 0
+    first_rank, last_rank = np.argsort(theirs.codes[novel])[code], np.zeros(len(theirs.distinct), np.int64)
+    np.maximum.at(last_rank, theirs.codes, np.cumsum(novel) - 1)
+    origin = row * len(theirs.distinct)
+    losses = np.full(len(owns) * len(theirs.distinct), search.exact_threshold.numerator)
+    losses[origin + first_rank] = 0
+    losses = np.cumsum(losses)
+    balance = _balance(available, np.concatenate([own.previous for own in owns]), search)
+    # Each text starts so far below the one before that no stretch can end in another text than its own.
+    drop = row * (search.exact_threshold.denominator * (len(codes) + 1))
+    opening = balance[places] - losses[origin + last_rank[code]] - drop
+    closing = np.full(len(codes) + search.tokens, np.iinfo(np.int64).min)
+    closing[places] = balance[places + 1] - losses[origin + first_rank] - drop
+    next_wanted = np.append(np.flatnonzero(wanted), len(codes))[offsets_of(wanted)[places]]
+    best = np.maximum.accumulate(closing[::-1])[::-1][np.maximum(places + search.tokens - 1, next_wanted)]
+    return np.bincount(row[best >= opening], minlength=len(owns)) > 0
+
+
 def similar_stretches(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """Start and end, in words, of stretches that repeat `theirs`. Together they cover every such stretch of `own`."""
     wanted = np.ones(len(own) + search.shingle_words - 1, bool)

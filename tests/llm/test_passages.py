@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dunlin.llm import passage_candidates
 from dunlin.llm.arrays import offsets_of
 from dunlin.llm.compact_windows import PassageSearch, cartesian_nodes, compact_windows
 from dunlin.llm.passages import find_repeated_passages, remove_passages
 from dunlin.llm.queries import corpus_table, deduplicated_passages
 from dunlin.llm.shared_shingles import packed_shingles, sifted
-from dunlin.llm.stretches import similar_stretches, undecided
+from dunlin.llm.stretches import Shingled, could_add, similar_stretches, undecided
 from dunlin.llm.tables import Scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, folded_words, jaccard, replaced, rows_of, word_list, words_of
 
@@ -192,6 +193,64 @@ def test_stretches_of_all_lengths_agree_with_brute_force(letters, threshold):
     assert all(asked[start] and asked[end - search.shingle_words] for start, end in spans)
 
 
+def screened(source, owns, wanted, search):
+    theirs, shingles = Shingled.of_source(source), np.concatenate(owns)
+    codes = np.where(np.isin(shingles, source), theirs.distinct.searchsorted(shingles), -1)
+    return could_add(list(map(Shingled, owns)), codes, theirs, np.concatenate(wanted), search).tolist()
+
+
+@given(st.lists(st.text("abcxyz", min_size=1, max_size=16), min_size=2, max_size=6), st.integers(0, 8))
+@settings(deadline=None, max_examples=500)
+def test_screening_keeps_every_text_with_a_wanted_stretch(letters, word):
+    search = PassageSearch(min_words=3, shingle_words=1, threshold=0.6)
+    source, *owns = (np.array(shingles_of(" ".join(text), search)) for text in letters)
+    for own, kept in zip(owns, screened(source, owns, [np.arange(len(own)) == word for own in owns], search)):
+        assert kept or not any(start <= word < end for start, end in similar_stretches(own, source, search))
+
+
+def test_screening_rules_out_texts_that_differ_too_much():
+    passage, search = word_list("screened", 50), PassageSearch()
+    texts = [passage, passage[:30], passage[26:], replaced(passage, 25), replaced(passage, 24, 27), passage]
+    source, *owns = (np.array(shingles_of(" ".join(words), search)) for words in texts)
+    wanted = [np.full(len(own), own is not owns[-1]) for own in owns]
+    assert screened(source, owns, wanted, search) == [False, False, True, False, False]
+
+
+@given(st.lists(st.tuples(st.lists(st.integers(0, 5), min_size=1, max_size=4), st.integers(1, 7)), max_size=3))
+@settings(deadline=None, max_examples=300)
+def test_a_shortened_source_offers_the_same_stretches(cycles):
+    def offered(text):
+        return {(text[a], text[b], frozenset(text[a : b + 1])) for b in range(len(text)) for a in range(b + 1)}
+
+    text = [shingle for cycle, turns in cycles for shingle in cycle * turns]
+    source = Shingled.of_source(np.array(text, np.int64))
+    assert offered(source.distinct[source.codes].tolist()) == offered(text)
+
+
+def test_a_line_that_a_source_repeats_is_compared_three_times_at_most():
+    assert len(Shingled.of_source(np.tile(np.arange(31), 300)).codes) == 3 * 31
+
+
+def test_only_cells_of_heavy_min_hashes_are_stored_and_the_candidates_are_the_same(spark, monkeypatch):
+    chance, passage, store, stored = random.Random(5), word_list("packed", 300), Scratch.store, set()
+    texts = [replaced(passage, 7 * n)[n:] for n in range(12)] + [chance.choices("ab", k=120) for _ in range(8)]
+    docs = documents(spark, enumerate(map(" ".join, texts))).select("doc_id", "text")
+
+    def watched_store(scratch, frame):
+        stored.update(frame.columns)
+        return store(scratch, frame)
+
+    def candidates():
+        with Scratch(spark) as scratch:
+            return sorted(passage_candidates.find_candidates(docs, PassageSearch(), scratch).collect())
+
+    monkeypatch.setattr(Scratch, "store", watched_store)
+    in_buckets = candidates()
+    assert in_buckets and "signature" not in stored
+    monkeypatch.setattr(passage_candidates, "heavy_keys", lambda rows, *_: [key for key, in rows.collect() if key % 2])
+    assert candidates() == in_buckets and "signature" in stored
+
+
 def test_long_runs_of_one_word_are_compared_quickly():
     search, words = PassageSearch(), word_list("stutter", 16)
     texts = (" ".join(word for word in order for _ in range(400)) for order in (words, words[::-1]))
