@@ -133,6 +133,13 @@ def test_early_stopping_equals_training_the_whole_budget_and_reading_the_curve(r
     assert models.held_out_aucs(rows) == pytest.approx([max(curve.aucs) for curve in curves])
 
 
+@pytest.mark.parametrize("after", [0, 2])
+def test_examples_in_the_same_leaves_are_followed_once(rows, saved, after):
+    once, twice = (to_pandas(saved[0].trees.staged_margins(each, after)) for each in (rows, rows.union(rows)))
+    assert len(twice) == len(once)
+    assert twice.groupby("round_no")["copies"].sum().to_dict() == dict.fromkeys(range(after + 1, 5), 2 * rows.count())
+
+
 def test_a_reloaded_model_gives_the_same_scores(examples, saved):
     scorer, folder = saved
     both = to_pandas(Scorer.load(folder).score(scorer.score(examples), "reloaded"))
