@@ -6,6 +6,8 @@ import pytest
 
 from dunlin import plans
 from dunlin.decisions import returns
+from dunlin.models import evaluation
+from dunlin.models.settings import Budget
 from dunlin.models.validation import staged_aucs
 from dunlin.profiles import summaries
 from dunlin.sources import quality
@@ -57,6 +59,11 @@ def test_the_auc_of_every_tree_needs_no_range_shuffle(spark):
     assert plan.count("Exchange") == 3
 
 
+def test_gains_rank_stored_scores_and_do_not_score_again(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "score_gains", lambda scores: scores)
+    assert "UDF" not in physical_plan(plans.score_gains(spark, messy_dir, Budget(trees=1)))
+
+
 def test_recent_activity_sums_ordinary_leads_after_a_single_shuffle(spark, small_dir):
     plan = physical_plan(plans.recent_activity_features(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
