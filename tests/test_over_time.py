@@ -8,6 +8,7 @@ import pytest
 from dunlin import plans
 from dunlin.models.backtest import COUNTS
 from dunlin.models.settings import Budget
+from dunlin.plans import daily
 from dunlin.sources.batch_store import BatchStore
 from tests.messy import messy_tables
 from tests.support import Stopped, assert_same_rows, pairwise_auc, run_sql, specified, to_pandas, write_tables
@@ -47,6 +48,24 @@ def test_the_daily_run_follows_the_profile_and_resumes(spark, messy_dir, tmp_pat
     assert_same_rows(resumed, days)
 
 
+def test_daily_scoring_carries_only_the_leads_with_an_open_action(spark, messy_dir, tmp_path, monkeypatch):
+    tables, pin, sizes = messy_tables(), daily.pin, []
+    few_open = write_tables(tmp_path / "in", tables | {"test_examples": tables["test_examples"][:12]})
+
+    def watched_pin(frame):
+        pinned = pin(frame)
+        sizes.append(pinned.count())
+        return pinned
+
+    monkeypatch.setattr(daily, "pin", watched_pin)
+    days = to_pandas(plans.daily_rescoring_run(spark, few_open, str(tmp_path / "out"), Budget(trees=1)))
+    assert max(sizes) == 12
+    last = days[days["delivery_day"] == days["delivery_day"].max()].merge(run_sql(few_open, "FROM test_examples"))
+    profile = specified(messy_dir, "profile_upsert").set_index("lead_code")
+    for name in daily.REPORTED:
+        assert list(last[name].fillna(-1)) == list(last["lead_code"].map(profile[name]).fillna(-1))
+
+
 def test_a_call_is_described_by_strictly_earlier_contacts(spark, messy_dir, as_if_large):
     contacts = specified(messy_dir, "contacts").query("channel != 'visit'")
     calls = contacts.query("channel == 'call'").groupby(["lead_code", "event_time"])["reached"].max()
