@@ -59,7 +59,8 @@ def test_daily_scoring_carries_only_the_leads_with_an_open_action(spark, messy_d
 
     monkeypatch.setattr(daily, "pin", watched_pin)
     days = to_pandas(plans.daily_rescoring_run(spark, few_open, str(tmp_path / "out"), Budget(trees=1)))
-    assert max(sizes) == 12
+    training, *scoring = sizes
+    assert (training, max(scoring)) == (len(tables["train_examples"]), 12)
     last = days[days["delivery_day"] == days["delivery_day"].max()].merge(run_sql(few_open, "FROM test_examples"))
     profile = specified(messy_dir, "profile_upsert").set_index("lead_code")
     for name in daily.REPORTED:
