@@ -1,17 +1,38 @@
 """The jobs in which later data must never change an earlier result."""
 
 import json
+from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dunlin import plans
+from dunlin.codes import MESSAGE_STAGES
 from dunlin.models.backtest import COUNTS
+from dunlin.models.scorer import Scorer
 from dunlin.models.settings import Budget
+from dunlin.operators.frames import union_all
 from dunlin.plans import daily
+from dunlin.profiles.incremental import DAY, STEP, with_daily_profiles
+from dunlin.profiles.measures import summarise_merged
+from dunlin.profiles.summaries import profile_measures
+from dunlin.profiles.tallies import merge_tallies, remote_tallies
+from dunlin.session import small_table
 from dunlin.sources.batch_store import BatchStore
+from dunlin.sources.schemas import REMOTE_LOGS
 from tests.messy import messy_tables
-from tests.support import Stopped, assert_same_rows, pairwise_auc, run_sql, specified, to_pandas, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    frame,
+    pairwise_auc,
+    run_sql,
+    specified,
+    to_pandas,
+    write_tables,
+)
 from tests.test_model_jobs import exported_scores
 
 BUDGET = Budget(trees=3)
@@ -67,6 +88,50 @@ def test_daily_scoring_carries_only_the_leads_with_an_open_action(spark, messy_d
         assert list(last[name].fillna(-1)) == list(last["lead_code"].map(profile[name]).fillna(-1))
 
 
+def test_all_waiting_days_are_scored_in_one_pass(spark, messy_dir, tmp_path, monkeypatch):
+    score, passes = Scorer.score, []
+
+    def watched_score(scorer, examples):
+        passes.append(examples)
+        return score(scorer, examples)
+
+    monkeypatch.setattr(Scorer, "score", watched_score)
+    days = to_pandas(plans.daily_rescoring_run(spark, messy_dir, str(tmp_path), Budget(trees=1)))
+    assert days["delivery_day"].nunique() > len(passes) == 1
+
+    latest = exported_scores(tmp_path)
+    assert_same_rows(plans.rescore_deliveries(spark, messy_dir, str(tmp_path)), days)
+    assert exported_scores(tmp_path).equals(latest)
+
+
+def test_daily_profiles_equal_rebuilding_the_profile_after_each_day(spark, either_scale):
+    days = [date(2025, 7, day) for day in (1, 2, 3, 4)]
+    messages = [
+        ("busy", "2025-06-01"),
+        ("quiet", "2025-06-10"),
+        ("busy", "2025-07-01"),
+        ("closed", "2025-07-01"),
+        ("late", "2025-07-03"),
+        ("busy", "2025-07-03"),
+        ("busy", "2025-07-03"),
+        (None, "2025-07-04"),
+    ]
+    logs = {name: frame(spark, name, []) for name in REMOTE_LOGS}
+    sent = [(lead, MESSAGE_STAGES[2], at(day)) for lead, day in messages]
+    logs["messages"] = small_table(spark, sent, "lead_code string, status string, sent_at timestamp_ntz")
+    tallies, day = union_all(remote_tallies(logs)), F.col("last_message").cast("date")
+    leads = ["busy"] * 30 + ["quiet", "late", "unknown", None]
+    rows = small_table(spark, enumerate(leads), "id long, lead_code string")
+
+    known = [merge_tallies(tallies.where(day <= last)) for last in (date(2025, 6, 30), *days)]
+    expected = union_all(
+        rows.join(summarise_merged(so_far, profile_measures()), "lead_code", "left").withColumn(STEP, F.lit(step))
+        for step, so_far in enumerate(known)
+    )
+    found = with_daily_profiles(rows, known[0], days, tallies.where(day >= days[0]).withColumn(DAY, day))
+    assert_same_rows(found.select(*expected.columns), expected)
+
+
 def test_a_call_is_described_by_strictly_earlier_contacts(spark, messy_dir, as_if_large):
     contacts = specified(messy_dir, "contacts").query("channel != 'visit'")
     calls = contacts.query("channel == 'call'").groupby(["lead_code", "event_time"])["reached"].max()
