@@ -3,17 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dunlin import plans
 from dunlin.decisions import returns
-from dunlin.models import evaluation
+from dunlin.models import boosting, evaluation
 from dunlin.models.settings import Budget
 from dunlin.models.validation import staged_aucs
+from dunlin.plans.preparation import prepare
 from dunlin.profiles import summaries
 from dunlin.sources import quality
 from dunlin.sources.inputs import read_tables
 from dunlin.sources.schemas import ALL_LOGS, SCHEMAS
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(("profile", "logs"), [(summaries.customer_profile, 4), (summaries.five_channel_profile, 5)])
@@ -52,6 +54,22 @@ def test_folds_are_numbered_where_the_sorted_rows_lie(spark, small_dir, as_if_la
     assert "Exchange" not in physical_plan(plans.stratified_folds(spark, small_dir))
 
 
+def test_examples_reach_the_learner_in_a_single_shuffle(spark, as_if_large, monkeypatch):
+    def with_folds(rows):
+        return rows.withColumn("fold", F.col("id") % 5)
+
+    given = spark.range(40_000).selectExpr("id * 3 as id", "id / 40000 as target")
+    examples = given.selectExpr("*", "'train' as split", "int(target > 0.5) as label", "id % 7 as amount")
+    monkeypatch.setattr(boosting, "pin", lambda rows: rows)
+    data = prepare({"train_examples": given}, with_folds, examples, categories=())
+    # One shuffle is the examples', and the other that of their folds.
+    assert physical_plan(data.train).count("Exchange") == 2
+
+    expected = boosting.arrange_for_training(with_folds(data.space.with_vector(examples)), 40_000)
+    placed = "id", "fold", F.hash("features").alias("features"), F.monotonically_increasing_id().alias("place")
+    assert_same_rows(data.train.select(*placed), expected.select(*placed))
+
+
 def test_the_auc_of_every_tree_needs_no_range_shuffle(spark):
     margins = spark.range(100).selectExpr("id % 5 as fold", "id % 3 as round_no", "id % 2 as label", "id / 9 as margin")
     plan = physical_plan(staged_aucs(margins))
