@@ -30,6 +30,7 @@ from dunlin.models.boosting import arrange_for_training
 from dunlin.models.regression import TargetRegressor
 from dunlin.models.settings import TreeSettings
 from dunlin.models.validation import FoldModels
+from dunlin.operators.frames import union_all
 from dunlin.session import concurrently, together
 from dunlin.sources.schemas import LEAD
 from dunlin.sources.storage import pin
@@ -105,7 +106,9 @@ class UpliftStudy:
         learn = partial(_ActionModels.fit, arms=len(actions), settings=settings)
         models = FoldModels.fit(examples, learn, folds=HALVES)
         effects = F.array(*(_corrected_outcome(place) - _corrected_outcome(0) for place in range(len(actions))))
-        return cls(actions, space, pin(models.out_of_fold(examples, "expected").withColumn("effects", effects)), models)
+        # The forests sample these rows by position, so they are stored half by half.
+        halves = (models.out_of_fold(examples.where(F.col("fold") == half), "expected") for half in range(HALVES))
+        return cls(actions, space, pin(union_all(halves).withColumn("effects", effects)), models)
 
     def average(self) -> DataFrame:
         """For each dearer action, the plain `observed_difference` and the corrected `average_uplift`.

@@ -20,13 +20,15 @@ from dunlin.models.boosting import BoostedTrees, arrange_for_training
 from dunlin.models.calibration import calibrate, fit_calibration
 from dunlin.models.explanations import explain_scores
 from dunlin.models.importance import fold_importances
+from dunlin.models.regression import TargetRegressor
 from dunlin.models.scorer import Scorer
 from dunlin.models.settings import BUDGET_VARIABLE, FULL_BUDGET, Budget, TreeSettings, default_budget
 from dunlin.models.validation import Curve, fit_early_stopped
+from dunlin.operators.frames import union_all
 from dunlin.session import concurrently
 from dunlin.sources.stages import Stages
 from dunlin.sources.storage import Location
-from tests.support import Stopped, assert_same_rows, pairwise_auc, to_pandas
+from tests.support import Stopped, assert_same_rows, pairwise_auc, physical_plan, to_pandas
 
 SETTINGS = TreeSettings(n_estimators=5, max_depth=3, learning_rate=0.2)
 
@@ -140,6 +142,18 @@ def test_examples_in_the_same_leaves_are_followed_once(rows, saved, after):
     assert twice.groupby("round_no")["copies"].sum().to_dict() == dict.fromkeys(range(after + 1, 5), 2 * rows.count())
 
 
+def test_held_out_rows_are_scored_in_one_scan_and_only_by_their_own_model(rows, saved):
+    regressor = TargetRegressor.fit(rows.withColumn("target", rows["a"]), replace(SETTINGS, n_estimators=1))
+    models = [saved[0].trees.cut(5), saved[0].trees.cut(2), regressor]
+    found = validation.FoldModels(models).out_of_fold(rows)
+    plan = physical_plan(found)
+    # A model outside its branch would need a projection of its own.
+    assert (plan.count("Scan"), plan.count("Project")) == (1, 1)
+
+    expected = union_all(model.score(rows.where(f"fold = {fold}")) for fold, model in enumerate(models))
+    assert_same_rows(found.drop("features"), expected.drop("features"))
+
+
 def test_a_reloaded_model_gives_the_same_scores(examples, saved):
     scorer, folder = saved
     both = to_pandas(Scorer.load(folder).score(scorer.score(examples), "reloaded"))
